@@ -10,12 +10,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from passagemill.functions.matrices import row_dots, row_slices, unit_rows, value_codes
+from passagemill.functions.matrices import row_dots, unit_rows, value_codes
 
 # Cosines are compared at nine decimals, so that mathematically equal ones tie.
 SCORE_DECIMALS = 9
 
-_STRIPES_PER_HIT = 16
+# These sizes keep the intermediate matrices within the processor's cache.
+_QUESTIONS_AT_ONCE = 256
+_ROWS_AT_ONCE = 2048
+_RESCORED_NUMBERS_AT_ONCE = 1 << 15
+
+_STRIPES_PER_HIT = 8
 
 
 class Pairs(NamedTuple):
@@ -42,26 +47,24 @@ def best_pairs(
     search is approximate: the screen shortlists exactly that many rows per hit, and the hits are
     chosen among those by their unrounded cosine.
     """
-    k = np.minimum(k.astype(np.int64), len(rows))
-    depth = k * (candidates_per_hit or 1)
+    depth = np.minimum(k.astype(np.int64) * (candidates_per_hit or 1), len(rows))
     contenders = _without_spare_copies(rows, labels, depth.max())
     labels = None if labels is None else labels[contenders]
-    questions, rows = unit_rows(questions), unit_rows(rows[contenders])
-    rough_rows = np.ascontiguousarray(rows.T, np.float32)
-    slack = np.finfo(np.float32).eps * (rows.shape[1] + 4)
+    rows = unit_rows(rows[contenders])
+    rough_rows = rows.astype(np.float32)
 
     found = []
-    for span in row_slices(len(questions), len(rows)):
-        rough = questions[span].astype(np.float32) @ rough_rows
-        passed = np.flatnonzero(rough >= _floors(rough, depth[span], labels)[:, None] - slack)
-        pairs = Pairs(*np.divmod(passed, len(rows)), rough.ravel()[passed])
+    for start in range(0, len(questions), _QUESTIONS_AT_ONCE):
+        span = slice(start, start + _QUESTIONS_AT_ONCE)
+        asked = unit_rows(questions[span])
+        pairs = _screen(asked.astype(np.float32), rough_rows, depth[span], labels)
         if candidates_per_hit:
-            pairs = _rescore(_keep_best(pairs, depth[span], labels), questions[span], rows)
+            pairs = _rescore(_keep_best(pairs, depth[span], labels), asked, rows)
         else:
-            pairs = _rescore(pairs, questions[span], rows)
+            pairs = _rescore(pairs, asked, rows)
             pairs = pairs._replace(score=pairs.score.round(SCORE_DECIMALS) + 0.0)
         pairs = _keep_best(pairs, k[span], labels)
-        found.append((pairs.question + span.start, contenders[pairs.row], pairs.score))
+        found.append((pairs.question + start, contenders[pairs.row], pairs.score))
     return Pairs(*map(np.concatenate, zip(*found)))
 
 
@@ -77,28 +80,52 @@ def _without_spare_copies(rows: np.ndarray, labels: np.ndarray | None, depth: in
     return positions[_occurrence(vectors[positions]) < depth]
 
 
-def _floors(scores: np.ndarray, depth: np.ndarray, labels: np.ndarray | None) -> np.ndarray:
-    """For each question, a score that at least ``depth`` rivals reach; minus infinity if none.
-
-    The rivals are the maxima of disjoint sets of rows, which cost far less than a selection.
-    """
-    n_questions, n_rows = scores.shape
+def _screen(
+    questions: np.ndarray, rows: np.ndarray, depth: np.ndarray, labels: np.ndarray | None
+) -> Pairs:
+    """The pairs that are not clearly beaten by ``depth`` rivals, in row order for each question."""
+    slack = np.finfo(np.float32).eps * (rows.shape[1] + 4)
+    deepest, everyone = depth.max(), np.arange(len(questions))
+    rivals = np.full((len(questions), deepest), -np.inf, np.float32)
+    # A label may supply only one rival, so labelled rows are taken all at once.
+    step = max(_ROWS_AT_ONCE, deepest) if labels is None else len(rows)
+    found = []
+    for start in range(0, len(rows), step):
+        scores = rows[start : start + step] @ questions.T
+        rivals = np.sort(np.hstack([rivals, _maxima(scores, deepest, labels).T]))[:, -deepest:]
+        floor = rivals[everyone, deepest - depth] - slack
+        passed = np.flatnonzero(scores >= floor)
+        row, question = np.divmod(passed, len(questions))
+        found.append((question, row + start, scores.ravel()[passed]))
+    pairs = Pairs(*map(np.concatenate, zip(*found)))
+    pairs = pairs.take(pairs.score >= floor[pairs.question])
+    if labels is None:
+        return pairs
+    # One label may own most of a block, and all but its best rows are out of the race.
+    contests = (pairs.question, labels[pairs.row])
+    leaders = np.full((len(questions), labels.max() + 1), -np.inf, np.float32)
+    np.maximum.at(leaders, contests, pairs.score)
+    return pairs.take(pairs.score >= leaders[contests] - slack)
+
+
+def _maxima(scores: np.ndarray, depth: int, labels: np.ndarray | None) -> np.ndarray:
+    """The best scores of disjoint sets of rows, which cost far less to find than the top rows."""
+    n_rows, n_questions = scores.shape
+    n_sets = min(n_rows, _STRIPES_PER_HIT * depth)
     if labels is None:
-        stripes = min(n_rows, _STRIPES_PER_HIT * depth.max())
-        rivals = scores[:, : n_rows - n_rows % stripes].reshape(n_questions, -1, stripes).max(1)
-    else:
-        order = np.argsort(labels)
-        starts = np.flatnonzero(np.diff(labels[order], prepend=-1))
-        rivals = np.maximum.reduceat(scores.take(order, axis=1), starts, axis=1)
-    rivals.sort(axis=1)
-    place = rivals.shape[1] - depth
-    return np.where(place >= 0, rivals[np.arange(n_questions), place.clip(0)], -np.inf)
+        return scores[: n_rows - n_rows % n_sets].reshape(-1, n_sets, n_questions).max(axis=0)
+    order = np.argsort(labels % n_sets)
+    borders = np.flatnonzero(np.diff(labels[order] % n_sets)) + 1
+    return np.stack([scores[members].max(axis=0) for members in np.split(order, borders)])
 
 
 def _rescore(pairs: Pairs, questions: np.ndarray, rows: np.ndarray) -> Pairs:
-    spans = row_slices(len(pairs.row), rows.shape[1])
-    scores = [row_dots(questions[pairs.question[span]], rows[pairs.row[span]]) for span in spans]
-    return pairs._replace(score=np.concatenate(scores))
+    scores = np.empty(len(pairs.row))
+    step = max(1, _RESCORED_NUMBERS_AT_ONCE // rows.shape[1])
+    for start in range(0, len(scores), step):
+        span = slice(start, start + step)
+        scores[span] = row_dots(questions[pairs.question[span]], rows[pairs.row[span]])
+    return pairs._replace(score=scores)
 
 
 def _keep_best(pairs: Pairs, k: np.ndarray, labels: np.ndarray | None) -> Pairs:

@@ -6,8 +6,9 @@ with one subfolder per cell, and the table ``rejected``.
 
 import uuid
 from dataclasses import asdict, dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -149,11 +150,11 @@ class VectorIndex:
 
     def valid(self, rows: DataFrame) -> DataFrame:
         """The rows whose embedding this index can hold."""
-        return rows.where(self._status() == STATUS_OK)
+        return rows.where(_status(self.spec) == STATUS_OK)
 
     def invalid(self, rows: DataFrame) -> DataFrame:
         """The other rows, each with its ``reason``."""
-        return rows.withColumn("reason", self._status()).where(F.col("reason") != STATUS_OK)
+        return rows.withColumn("reason", _status(self.spec)).where(F.col("reason") != STATUS_OK)
 
     def entries_for(self, valid_rows: DataFrame) -> DataFrame:
         """Valid rows as entries, ready to be written."""
@@ -168,15 +169,12 @@ class VectorIndex:
     def with_stored_vector(self, valid_rows: DataFrame) -> DataFrame:
         if not self.spec.quantized:
             return valid_rows
-        return valid_rows.withColumn("em", quantize(F.col("embedding"))).drop("embedding")
+        return valid_rows.withColumn("em", _quantized()).drop("embedding")
 
     def by_cell(self, entries: DataFrame) -> DataFrame:
         """Bring each cell's rows together for few files, but split a crowded cell over tasks."""
         return entries if self.cells is None else entries.hint("rebalance", "cell_id")
 
-    def _status(self):
-        return status(F.col("embedding"), self.spec.dim, self.spec.quantized)
-
     @classmethod
     def _draft(
         cls, path: str, spec: IndexSpec, rows: DataFrame, cells: Cells | None
@@ -198,3 +196,14 @@ class VectorIndex:
             "row_schema": self.row_schema.jsonValue(),
         }
         storage.write_json(self.spark, storage.join_path(self.path, _MANIFEST), manifest)
+
+
+# Every load and micro-batch needs these two, and building one takes a hundred calls into the JVM.
+@cache
+def _status(spec: IndexSpec) -> Column:
+    return status(F.col("embedding"), spec.dim, spec.quantized)
+
+
+@cache
+def _quantized() -> Column:
+    return quantize(F.col("embedding"))

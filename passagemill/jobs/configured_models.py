@@ -3,15 +3,16 @@
 ``spark.passagemill.embedder``: ``.url``, ``.name`` and ``.dim`` for a served model, with optional
 ``.queryPrefix`` and ``.documentPrefix``; or ``.path`` for one learned from the corpus.
 ``spark.passagemill.languageModel`` and ``spark.passagemill.grader``: ``.url`` and ``.name``.
-Each served model also takes ``.tokenVariable``.
+Each served model also takes ``.authVariable``.
 """
 
 from pyspark.sql import SparkSession
 
 from passagemill.models.embedding import Embedder
 from passagemill.models.generation import LanguageModel
-from passagemill.models.served import Endpoint, ServedEmbedder, ServedLanguageModel
+from passagemill.models.served import ServedEmbedder, ServedLanguageModel
 from passagemill.operators.text_model import load_embedder
+from passagemill.sources.endpoint import Endpoint
 
 EMBEDDER = "spark.passagemill.embedder"
 LANGUAGE_MODEL = "spark.passagemill.languageModel"
@@ -43,4 +44,4 @@ def configured_language_model(
 
 def _endpoint(spark: SparkSession, role: str) -> Endpoint | None:
     url = spark.conf.get(f"{role}.url", None)
-    return Endpoint(url, spark.conf.get(f"{role}.tokenVariable", None)) if url else None
+    return Endpoint(url, spark.conf.get(f"{role}.authVariable", None)) if url else None

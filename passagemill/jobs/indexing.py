@@ -2,11 +2,12 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagemill.functions.vectors import STATUS_OK
+from passagemill.functions.vectors import STATUS_OK, quantize
 from passagemill.index.loading import LoadReport, append_new
 from passagemill.index.store import DEFAULT_DIM, IndexSpec, VectorIndex, save_cells
 from passagemill.jobs.embedding import Recipe, open_snapshots, write_snapshot
@@ -14,6 +15,9 @@ from passagemill.operators.cells import Cells
 from passagemill.operators.chunking import CHUNK_KEY
 from passagemill.operators.clustering import Clustering, train_cells
 from passagemill.operators.vector_checks import validate
+from passagemill.sources.endpoint import Endpoint
+from passagemill.sources.search_server import BulkClient, create_remote_index
+from passagemill.sources.sinks import Delivery, deliver
 from passagemill.sources.storage import join_path, write_parquet
 
 log = logging.getLogger(__name__)
@@ -40,9 +44,9 @@ def update_index(
     snapshot = spark.read.parquet(snapshot_path)
     if exec_date is not None:
         snapshot = snapshot.where(F.col("exec_date") == exec_date)
-    spec = IndexSpec(dim, model, ("chunk_id",) if "chunk_id" in snapshot.columns else PASSAGE_KEY)
+    spec = IndexSpec(dim, model, _key_of(snapshot))
     index = VectorIndex.open_or_create(join_path(index_root, index_name), spec, snapshot)
-    return append_new(index, snapshot, snapshot_label(snapshot, exec_date))
+    return append_new(index, snapshot, _label_of(snapshot, exec_date))
 
 
 def refresh(
@@ -58,19 +62,37 @@ def refresh(
     """
     spark = answers.sparkSession
     spec = IndexSpec(recipe.model.dim, recipe.model.name, PASSAGE_KEY)
-    # Opening the index first refuses the wrong model before a day's embedding has been paid for.
-    index = VectorIndex.open(spark, index_path, spec) if VectorIndex.exists(spark, index_path) else None
+    if VectorIndex.exists(spark, index_path):
+        # This refuses the wrong model before a day's embedding has been paid for.
+        VectorIndex.open(spark, index_path, spec)
     snapshots = open_snapshots(spark, snapshot_root)
     if not snapshots.is_complete(exec_date):
         write_snapshot(answers, snapshots, exec_date, recipe)
     snapshot = snapshots.read(exec_date)
-    index = index or VectorIndex.open_or_create(index_path, spec, snapshot)
-    return append_new(index, snapshot, snapshot_label(snapshot, exec_date))
+    index = VectorIndex.open_or_create(index_path, spec, snapshot)
+    return append_new(index, snapshot, _label_of(snapshot, exec_date))
 
 
-def snapshot_label(snapshot: DataFrame, exec_date: date | None) -> str:
-    """Names one writing of a snapshot. Spark's file names are unique, so a rewrite differs."""
-    return "\n".join([str(exec_date), *sorted(snapshot.inputFiles())])
+def push_to_search_server(
+    snapshot: DataFrame,
+    endpoint: Endpoint,
+    index_name: str,
+    report_path: str,
+    dim: int = DEFAULT_DIM,
+    delivery: Delivery = Delivery(),
+) -> DataFrame:
+    """The index job for an outside search server; returns a receipt for each row that was sent.
+
+    Under ``report_path`` it leaves the ``receipts``, and the ``rejected`` rows that were not sent.
+    """
+    key = _key_of(snapshot)
+    create_remote_index(endpoint, index_name, dim)
+    checked = quarantine_invalid(snapshot, dim, join_path(report_path, "rejected"))
+    documents = checked.where(F.col("status") == STATUS_OK).select(
+        *dict.fromkeys([*key, "chunk"]), quantize(F.col("embedding")).alias("em")
+    )
+    sink = partial(BulkClient, endpoint, index_name, key)
+    return deliver(documents, sink, join_path(report_path, "receipts"), key, delivery)
 
 
 def quarantine_invalid(rows: DataFrame, dim: int, quarantine_path: str) -> DataFrame:
@@ -89,3 +111,12 @@ def train_and_store_cells(
     n_skipped = rows.count() - int(clustering.sizes.sum())
     log.info("stored %d cells at %s; skipped %d rows", len(clustering.cells), path, n_skipped)
     return clustering, n_skipped
+
+
+def _key_of(snapshot: DataFrame) -> tuple[str, ...]:
+    return ("chunk_id",) if "chunk_id" in snapshot.columns else PASSAGE_KEY
+
+
+def _label_of(snapshot: DataFrame, exec_date: date | None) -> str:
+    """Names one writing of a snapshot. Spark's file names are unique, so a rewrite differs."""
+    return "\n".join([str(exec_date), *sorted(snapshot.inputFiles())])

@@ -1,30 +1,15 @@
 """An embedding model learned from a corpus: latent semantic analysis (Deerwester et al., 1990)."""
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from passagemill.functions.matrices import unit_rows
 from passagemill.models.words import hashed_words
 
-
-class TermWeights(NamedTuple):
-    """A sparse matrix of texts by words, whose rows have length 1."""
-
-    text_no: np.ndarray
-    word_no: np.ndarray
-    weight: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(dense.T)
-        sums = [np.bincount(self.text_no, self.weight * c[self.word_no], self.shape[0]) for c in columns]
-        return np.array(sums).T
-
-    def transposed(self) -> "TermWeights":
-        return TermWeights(self.word_no, self.text_no, self.weight, self.shape[::-1])
+_TEXTS_PER_BLOCK = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,14 +19,25 @@ class Vocabulary:
     hashes: np.ndarray
     rarity: np.ndarray
 
-    def weigh(self, texts: list[str]) -> TermWeights:
-        """The TF-IDF weights of the known words in each text."""
+    def weigh(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The TF-IDF matrix of the texts, with rows of length 1, a few texts at a time.
+
+        A block is the numbers of the words that those texts use, and a dense matrix over just these
+        words. That is small enough for a matrix product to beat sparse arithmetic.
+        """
         text_no, word_hash, repeats = word_counts(texts)
-        known = np.isin(word_hash, self.hashes)
-        text_no, word_no = text_no[known], np.searchsorted(self.hashes, word_hash[known])
+        word_no = np.searchsorted(self.hashes, word_hash)
+        known = np.append(self.hashes, -1)[word_no] == word_hash
+        text_no, word_no = text_no[known], word_no[known]
         weight = (1 + np.log(repeats[known])) * self.rarity[word_no]
-        lengths = np.sqrt(np.bincount(text_no, weight * weight, len(texts)))
-        return TermWeights(text_no, word_no, weight / lengths[text_no], (len(texts), len(self.hashes)))
+        weight /= np.sqrt(np.bincount(text_no, weight * weight))[text_no]
+        for first in range(0, len(texts), _TEXTS_PER_BLOCK):
+            end = min(first + _TEXTS_PER_BLOCK, len(texts))
+            span = slice(*np.searchsorted(text_no, [first, end]))
+            words, columns = np.unique(word_no[span], return_inverse=True)
+            block = np.zeros((end - first, len(words)), np.float32)
+            block[text_no[span] - first, columns] = weight[span]
+            yield words, block
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +61,8 @@ class LatentEmbedder:
         return f"latent-{hashlib.sha256(self.word_vectors.tobytes()).hexdigest()[:12]}"
 
     def embed_documents(self, texts: list[str]) -> np.ndarray:
-        return unit_rows(self.vocabulary.weigh(texts).times(self.word_vectors))
+        blocks = self.vocabulary.weigh(texts)
+        return unit_rows(np.vstack([block @ self.word_vectors[words] for words, block in blocks]))
 
     def embed_queries(self, texts: list[str]) -> np.ndarray:
         return self.embed_documents(texts)

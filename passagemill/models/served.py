@@ -4,51 +4,10 @@ Most model servers offer these two. Requests are made inside the tasks, so a ``l
 reaches a server on each executor's own machine.
 """
 
-import json
-import os
-import time
-import urllib.error
-import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from http import HTTPStatus
-from http.client import HTTPException
-from typing import Any
 
-
-@dataclass(frozen=True)
-class Endpoint:
-    """A JSON API that is retried with growing pauses when it is busy or unreachable.
-
-    ``token_variable`` names the environment variable that holds a bearer token on the executors.
-    The token itself is thus never pickled into a plan or written to a log.
-    """
-
-    url: str
-    token_variable: str | None = None
-    timeout_seconds: float = 300.0
-    max_attempts: int = 5
-    first_pause_seconds: float = 1.0
-
-    def post(self, route: str, document: dict[str, Any]) -> dict[str, Any]:
-        headers = {"Content-Type": "application/json"}
-        if self.token_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
-        address = f"{self.url.rstrip('/')}/{route}"
-        request = urllib.request.Request(address, json.dumps(document).encode(), headers)
-        for attempt in range(self.max_attempts - 1):
-            try:
-                return json.loads(self.exchange(request))
-            except (OSError, HTTPException) as error:
-                if not _may_pass(error):
-                    raise
-            time.sleep(self.first_pause_seconds * 2**attempt)
-        return json.loads(self.exchange(request))
-
-    def exchange(self, request: urllib.request.Request) -> bytes:
-        """Send one request and return the body of the response."""
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return response.read()
+from passagemill.sources.endpoint import Endpoint
 
 
 @dataclass(frozen=True)
@@ -99,10 +58,3 @@ class ServedLanguageModel:
             "temperature": self.temperature,
         }
         return self.endpoint.post("chat/completions", request)["choices"][0]["message"]["content"]
-
-
-def _may_pass(error: Exception) -> bool:
-    """Whether trying again could help, which it cannot if the server refused the request itself."""
-    if not isinstance(error, urllib.error.HTTPError):
-        return True
-    return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= 500

@@ -8,9 +8,11 @@ import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagemill.functions.matrices import regroup, split_by
@@ -21,7 +23,8 @@ from passagemill.sources.storage import no_rows
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
-_PROBE_BLOCK, _ROW_BLOCK = "_probe_block", "_row_block"
+_TILE_KEY = ["_task", "_tile"]
+_TASKS_PER_SLOT = 8
 
 
 def block_join(
@@ -76,35 +79,43 @@ def tile_join(
     spark = rows.sparkSession
     block_rows = BLOCK.rows(spark, row_bytes)
     n_probes, n_rows = concurrently(spark, lambda: _sizes(probes, on), lambda: _sizes(rows, on))
-    grid = {
-        group: (math.ceil(n_probes[group] / block_rows), math.ceil(n_rows[group] / block_rows))
-        for group in n_probes.keys() & n_rows.keys()
-    }
-    if not grid:
+    groups = sorted(n_probes.keys() & n_rows.keys(), key=lambda g: (-n_probes[g] * n_rows[g], g))
+    if not groups:
         return no_rows(spark, schema)
-
-    # Tiles cost far more time than their bytes suggest, so the task count is not left to Spark.
-    shuffled = sum(n_probes[g] * wide + n_rows[g] * high for g, (high, wide) in grid.items())
-    n_tasks = max(task_slots(spark), math.ceil(shuffled / (2 * block_rows)))
-    tile = [_PROBE_BLOCK, _ROW_BLOCK] if on is None else [on, _PROBE_BLOCK, _ROW_BLOCK]
-
-    def tiles(side: DataFrame, own: str, other: str):
-        placed = _with_block_counts(side, grid, on).withColumn(
-            own, F.pmod(F.xxhash64(*side.columns), F.col(own)).cast("int")
-        )
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    high, wide = (
+        np.array([math.ceil(sizes[group] / block_rows) for group in groups])
+        for sizes in (n_probes, n_rows)
+    )
+    n_tiles = high * wide
+    grid = pa.table({"_high": high, "_wide": wide, "_first_tile": n_tiles.cumsum() - n_tiles})
+    if on is None:
+        shape = {name: F.lit(size) for name, size in grid.to_pylist()[0].items()}
+        shaped = [side.withColumns(shape) for side in (probes, rows)]
+    else:
+        shapes = F.broadcast(spark.createDataFrame(grid.append_column(on, pa.array(groups))))
+        shaped = [side.join(shapes, on) for side in (probes, rows)]
+
+    # Tiles cost far more time than their bytes suggest, so they are dealt to the tasks in turn,
+    # the largest groups first, instead of being hashed and then merged by size.
+    n_tasks = min(int(n_tiles.sum()), _TASKS_PER_SLOT * task_slots(spark))
+
+    def tiles(side: DataFrame, columns: list[str], own: str, other: str) -> GroupedData:
+        place = {own: F.pmod(F.xxhash64(*columns), F.col(own)), other: F.col("_copy")}
+        copied = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        tile = F.col("_first_tile") + place["_high"].cast("bigint") * F.col("_wide") + place["_wide"]
+        numbered = copied.select(*columns, tile.alias("_tile"))
+        dealt = numbered.withColumn("_task", (F.col("_tile") % n_tasks).cast("int"))
         # Fresh column identities let both sides stem from the same table.
-        return copied.toDF(*copied.columns).repartition(n_tasks, *tile).groupBy(*tile)
+        return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "_task").groupBy(*_TILE_KEY)
 
     def compare(probe_block: pa.Table, row_block: pa.Table) -> pa.Table:
         if probe_block.num_rows == 0 or row_block.num_rows == 0:
-            return nothing
-        numbers = [_PROBE_BLOCK, _ROW_BLOCK]
-        return kernel(probe_block.drop_columns(numbers), row_block.drop_columns(numbers))
+            return to_arrow_schema(schema).empty_table()
+        return kernel(probe_block.drop_columns(_TILE_KEY), row_block.drop_columns(_TILE_KEY))
 
-    nothing = no_rows(spark, schema).toArrow()
-    paired = tiles(probes, _PROBE_BLOCK, _ROW_BLOCK).cogroup(tiles(rows, _ROW_BLOCK, _PROBE_BLOCK))
-    return paired.applyInArrow(compare, schema)
+    probe_tiles = tiles(shaped[0], probes.columns, own="_high", other="_wide")
+    row_tiles = tiles(shaped[1], rows.columns, own="_wide", other="_high")
+    return probe_tiles.cogroup(row_tiles).applyInArrow(compare, schema)
 
 
 def _sizes(side: DataFrame, on: str | None) -> dict[Any, int]:
@@ -112,13 +123,3 @@ def _sizes(side: DataFrame, on: str | None) -> dict[Any, int]:
         return dict(side.groupBy(on).count().collect())
     n_rows = side.count()
     return {None: n_rows} if n_rows else {}
-
-
-def _with_block_counts(
-    side: DataFrame, grid: dict[Any, tuple[int, int]], on: str | None
-) -> DataFrame:
-    if on is None:
-        return side.withColumns(dict(zip((_PROBE_BLOCK, _ROW_BLOCK), map(F.lit, grid[None]))))
-    high, wide = (pa.array(counts, pa.int32()) for counts in zip(*grid.values()))
-    table = pa.table({on: list(grid), _PROBE_BLOCK: high, _ROW_BLOCK: wide})
-    return side.join(F.broadcast(side.sparkSession.createDataFrame(table)), on)

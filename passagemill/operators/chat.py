@@ -9,6 +9,7 @@ the contexts of the sessions in the current Arrow batch.
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from string import Formatter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,11 +37,28 @@ class Chatbot:
         if self.max_context_chars is not None and self.max_context_chars < 0:
             raise ValueError("max_context_chars must not be negative")
 
-    def extend(self, context: str, addition: str) -> str:
-        context += addition
-        if self.max_context_chars is None:
-            return context
-        return context[max(0, len(context) - self.max_context_chars) :]
+    def prompt(self, context_pieces: list[str], question: str) -> str:
+        values = {"context": context_pieces, "question": [question], None: []}
+        pieces = []
+        for literal, name, _, _ in Formatter().parse(self.template):
+            pieces += [literal, *values[name]]
+        return "".join(pieces)
+
+
+class _Context:
+    """A session's growing text, kept in pieces so that it is copied only to make a prompt."""
+
+    def __init__(self, max_chars: int | None):
+        self.max_chars = max_chars
+        self.pieces: list[str] = []
+        self.n_chars = 0
+
+    def add(self, text: str) -> None:
+        self.pieces.append(text)
+        self.n_chars += len(text)
+        if self.max_chars is not None and self.n_chars > self.max_chars:
+            self.pieces = ["".join(self.pieces)[self.n_chars - self.max_chars :]]
+            self.n_chars = self.max_chars
 
 
 def replay(turns: DataFrame, chatbot: Chatbot) -> DataFrame:
@@ -90,24 +108,21 @@ def _answer_batch(chatbot: Chatbot, batch: pa.RecordBatch, contexts: dict) -> li
     sessions, questions, passages, answers = (
         batch[name].to_pylist() for name in ("session_id", "question", "passages", "answer")
     )
-    waves: dict[int, list[int]] = {}
-    for _, rows in groupby(range(batch.num_rows), sessions.__getitem__):
+    waves: dict[int, list[tuple[int, _Context]]] = {}
+    for session, rows in groupby(range(batch.num_rows), sessions.__getitem__):
+        context = contexts.setdefault(session, _Context(chatbot.max_context_chars))
         for depth, row in enumerate(rows):
-            waves.setdefault(depth, []).append(row)
+            waves.setdefault(depth, []).append((row, context))
 
     lengths = [0] * batch.num_rows
     for wave in waves.values():
-        for row in wave:
-            context = chatbot.extend(contexts.get(sessions[row], ""), passages[row])
-            contexts[sessions[row]], lengths[row] = context, len(context)
-        unanswered = [row for row in wave if answers[row] is None]
-        prompts = (
-            chatbot.template.format(context=contexts[sessions[row]], question=questions[row])
-            for row in unanswered
-        )
-        for row, answer in zip(unanswered, answer_all(chatbot.model, prompts)):
+        for row, context in wave:
+            context.add(passages[row])
+            lengths[row] = context.n_chars
+        due = {row: context for row, context in wave if answers[row] is None}
+        prompts = (chatbot.prompt(context.pieces, questions[row]) for row, context in due.items())
+        for row, answer in zip(due, answer_all(chatbot.model, prompts)):
             answers[row] = answer
-        for row in wave:
-            said = EXCHANGE.format(question=questions[row], answer=answers[row])
-            contexts[sessions[row]] = chatbot.extend(contexts[sessions[row]], said)
+        for row, context in wave:
+            context.add(EXCHANGE.format(question=questions[row], answer=answers[row]))
     return [pa.array(lengths, pa.int64()), pa.array(answers, pa.string())]

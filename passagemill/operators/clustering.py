@@ -1,7 +1,9 @@
 """Learning index cells by spherical k-means (Dhillon and Modha, 2001)."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from passagemill.functions.matrices import row_dots, sum_by_group, unit_rows
 from passagemill.operators.cells import Cells, cells_to_arrow
 from passagemill.operators.search import TOP_K
-from passagemill.operators.training import SEED, VectorPasses, seeding_sample
+from passagemill.operators.training import (
+    SEED,
+    Statistic,
+    VectorPasses,
+    seeding_sample,
+    sum_over_vectors,
+)
 from passagemill.settings import BROADCAST
 
 # Probing a cell costs about as much as scoring a few thousand rows, so smaller cells gain nothing.
 _ROWS_PER_CELL = 4096
 _MIN_CELLS = 16
+_MAX_CELLS = 16_384
 
 _SEEDING_ROWS = 2048
 _SEEDING_ROWS_PER_CELL = 32
@@ -62,9 +71,9 @@ class Clustering:
 def refine_cells(rows: DataFrame, dim: int, cells: Cells, steps: int) -> Clustering:
     """Run exactly ``steps`` k-means steps over all usable vectors, and assign them once more."""
     with VectorPasses(rows, dim) as vectors:
-        clustering = _cluster(vectors, cells)
+        clustering = _cluster(vectors.sum, cells)
         for _ in range(steps):
-            clustering = _cluster(vectors, clustering.recentred())
+            clustering = _cluster(vectors.sum, clustering.recentred())
     return clustering
 
 
@@ -83,11 +92,11 @@ def train_cells(
     """
     sample = seeding_sample(rows, dim, _seeding_size(n_cells), rows.count())
     with VectorPasses(rows, dim) as vectors:
-        clustering = _cluster(vectors, start or _seed(sample, n_cells)).without_empty_cells()
+        clustering = _cluster(vectors.sum, start or _seed(sample, n_cells)).without_empty_cells()
         for _ in range(max_steps):
             before = clustering.mean_cosine
             cells = _fill_up(clustering.recentred(), sample, n_cells)
-            clustering = _cluster(vectors, cells).without_empty_cells()
+            clustering = _cluster(vectors.sum, cells).without_empty_cells()
             if clustering.mean_cosine - before < min_gain:
                 break
     return replace(clustering, cells=_with_margin(clustering.cells, sample))
@@ -102,21 +111,21 @@ def cells_for_index(rows: DataFrame, dim: int) -> Cells | None:
     n_rows = rows.count()
     if n_rows < _ROWS_PER_CELL:
         return None
-    n_cells = max(_MIN_CELLS, min(n_rows // _ROWS_PER_CELL, math.isqrt(n_rows)))
+    n_cells = max(_MIN_CELLS, min(n_rows // _ROWS_PER_CELL, math.isqrt(n_rows), _MAX_CELLS))
     n_cells = min(n_cells, math.ceil(BROADCAST.rows(rows.sparkSession, 8 * dim) / 4))
     sample = seeding_sample(rows, dim, _seeding_size(n_cells), n_rows)
     if len(sample) == 0:
         return None
     share = min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / n_rows)
-    vectors = VectorPasses(rows.select("embedding").sample(share, SEED), dim)
-    return _with_margin(_cluster(vectors, _seed(sample, n_cells)).recentred(), sample)
+    add_up = partial(sum_over_vectors, rows.select("embedding").sample(share, SEED), dim)
+    return _with_margin(_cluster(add_up, _seed(sample, n_cells)).recentred(), sample)
 
 
-def _cluster(vectors: VectorPasses, cells: Cells) -> Clustering:
+def _cluster(add_up: Callable[[Statistic, tuple], np.ndarray], cells: Cells) -> Clustering:
     shape = (len(cells), cells.centroids.shape[1] + 1)
     if len(cells) == 0:
         return _clustering(cells, np.zeros(shape))
-    return _clustering(cells, vectors.sum(lambda block: _tally(cells, unit_rows(block)), shape))
+    return _clustering(cells, add_up(lambda block: _tally(cells, unit_rows(block)), shape))
 
 
 def _tally(cells: Cells, units: np.ndarray) -> np.ndarray:

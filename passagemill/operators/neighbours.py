@@ -11,6 +11,9 @@ from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, usable
 from passagemill.sources.storage import materialize
 
+# The cells' margin is tuned on the very vectors that ask here, so few extra probes are needed.
+_MIN_PROBES = 2
+
 
 def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame:
     """``chunk_id, hit_rank, neighbour_id, cosine`` for ``k`` approximate neighbours of each row.
@@ -28,7 +31,7 @@ def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame
     copies = materialize(copies)
 
     distinct = copies.where("copy_no = 1").select("vector", "embedding")
-    hits = CellSearch(copies, dim, cells).search(distinct, ["vector"], k + 1)
+    hits = CellSearch(copies, dim, cells, min_probes=_MIN_PROBES).search(distinct, ["vector"], k + 1)
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "score")))
     lists = hits.groupBy("vector").agg(in_order.alias("hits"))
 

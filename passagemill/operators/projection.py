@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.matrices import to_matrix, to_vectors
 from passagemill.operators.search import usable
-from passagemill.operators.training import VectorPasses
+from passagemill.operators.training import sum_over_vectors
 from passagemill.sources.storage import read_model_table, write_model_table
 
 
@@ -33,7 +33,7 @@ def learn_projection(rows: DataFrame, dim: int, width: int) -> Projection:
         extended = np.column_stack([np.ones(len(vectors)), vectors - origin])
         return extended.T @ extended
 
-    sums = VectorPasses(rows, dim).sum(moments, (dim + 1, dim + 1))
+    sums = sum_over_vectors(rows, dim, moments, (dim + 1, dim + 1))
     means = sums / max(sums[0, 0], 1)
     offset = means[0, 1:]
     axes = np.linalg.eigh(means[1:, 1:] - np.outer(offset, offset)).eigenvectors[:, ::-1][:, :width]

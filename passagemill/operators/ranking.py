@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-# The bits of a position that each level of `total_before` takes away. Only the first level handles
-# whole rows; the others see one small row per bucket.
-_LEVEL_BITS_LONG = (16, 24, 24)
-_LEVEL_BITS_INT = (16,)
+from passagemill.settings import BLOCK
+from passagemill.sources.storage import materialize
+
+_BUCKET_BITS = 16
+_TOTAL_BYTES = 64
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -43,33 +43,29 @@ def total_before(
     any before it must have few distinct values, as lengths and dates do.
 
     One window would sort a whole group in one task. Instead, rows are bucketed by the high bits of
-    that integer, each bucket is summed on its own, and the bucket totals are treated the same way
-    in turn. That bounds every window whatever the gaps or skew, and as nothing is sampled, a
-    recomputed task gives the same numbers.
+    that integer and each bucket is summed on its own. If the bucket totals are still too many for
+    one window, they are treated the same way in turn. That bounds every window whatever the gaps
+    or skew, and as nothing is sampled, a recomputed task gives the same numbers.
     """
     *leading, position = order
-    is_long = isinstance(rows.schema[position].dataType, LongType)
-    prepared = rows.withColumns({"_position": F.col(position), "_amount": amount})
-    levels = _LEVEL_BITS_LONG if is_long else _LEVEL_BITS_INT
-    summed = _total_before(prepared, list(within), leading, levels)
+    prepared = rows.withColumns({"_position": F.col(position).cast("bigint"), "_amount": amount})
+    summed = _by_buckets(prepared, list(within), leading, bits_left=64)
     return summed.select(*rows.columns, F.col("_before").alias(name))
 
 
-def _total_before(
-    rows: DataFrame, within: list[str], leading: list[str], levels: Sequence[int]
-) -> DataFrame:
-    if not levels:
-        window = Window.partitionBy(*within).orderBy(*leading, "_position")
-        return rows.withColumn("_before", _sum_of_earlier(window))
+def _by_buckets(rows: DataFrame, within: list[str], leading: list[str], bits_left: int) -> DataFrame:
+    """Add ``_before`` to rows with ``_position`` and ``_amount``."""
     bucket = [*within, *leading, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.shiftright("_position", levels[0]))
-    totals = bucketed.groupBy(*bucket).agg(F.sum("_amount").alias("_amount"))
-    upper = _total_before(
-        totals.withColumnRenamed("_bucket", "_position"), within, leading, levels[1:]
-    )
-    offsets = upper.select(
-        *within, *leading, F.col("_position").alias("_bucket"), F.col("_before").alias("_offset")
-    )
+    bucketed = rows.withColumn("_bucket", F.shiftright("_position", _BUCKET_BITS))
+    totals = materialize(bucketed.groupBy(*bucket).agg(F.sum("_amount").alias("_amount")))
+    totals = totals.withColumnRenamed("_bucket", "_position")
+    if bits_left > _BUCKET_BITS and totals.count() > BLOCK.rows(rows.sparkSession, _TOTAL_BYTES):
+        totals = _by_buckets(totals, within, leading, bits_left - _BUCKET_BITS)
+    else:
+        in_order = Window.partitionBy(*within).orderBy(*leading, "_position")
+        totals = totals.withColumn("_before", _sum_of_earlier(in_order))
+    offsets = totals.drop("_amount").withColumnsRenamed({"_position": "_bucket", "_before": "_offset"})
+
     inside = _sum_of_earlier(Window.partitionBy(*bucket).orderBy("_position"))
     joined = bucketed.withColumn("_inside", inside).join(offsets, bucket)
     return joined.select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias("_before"))

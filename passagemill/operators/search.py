@@ -1,6 +1,7 @@
 """Cosine top-k search for whole tables of questions."""
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ CANDIDATES_PER_HIT = 2
 
 def usable(rows: DataFrame, dim: int) -> DataFrame:
     """The rows whose ``embedding`` has ``dim`` finite components and is not zero."""
-    return rows.where(is_usable(F.col("embedding"), dim))
+    return rows.where(_has_usable_embedding(dim))
 
 
 def requested_hits() -> Column:
@@ -165,5 +166,10 @@ def attach_hits(questions: DataFrame, hits: DataFrame, question_key: Sequence[st
     return joined.withColumns(added).drop("_hits")
 
 
+@cache
+def _has_usable_embedding(dim: int) -> Column:
+    return is_usable(F.col("embedding"), dim)
+
+
 def _columns(*names: str | None) -> list[str]:
     return [name for name in dict.fromkeys(names) if name is not None]

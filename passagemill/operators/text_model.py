@@ -15,10 +15,11 @@ from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize, read_model_table, write_model_table
 
 _SPARE_DIRECTIONS = 16
+_MIN_TEXTS_PER_WORD = 2
 
 
 def train_embedder(
-    chunks: DataFrame, dim: int = 64, passes: int = 3, min_chunks_per_word: int = 2
+    chunks: DataFrame, dim: int = 64, passes: int = 3, max_words: int = 65_536
 ) -> LatentEmbedder:
     """Learn word vectors from the distinct ``chunk`` texts, so that reposts carry no extra weight.
 
@@ -30,13 +31,13 @@ def train_embedder(
         raise ValueError("training takes at least one pass")
     spark, width = chunks.sparkSession, dim + _SPARE_DIRECTIONS
     texts = spread(materialize(chunks.select("chunk").distinct()))
-    vocabulary = _common_words(texts, BROADCAST.rows(spark, 8 * width), min_chunks_per_word)
+    vocabulary = _common_words(texts, min(max_words, BROADCAST.rows(spark, 8 * width)))
     n_words = len(vocabulary.hashes)
     word_vectors = np.zeros((n_words, dim), np.float32)
     if n_words:
         image = np.random.default_rng(SEED).normal(size=(n_words, min(width, n_words)))
         for _ in range(passes):
-            basis = np.linalg.qr(image).Q
+            basis = np.linalg.qr(image).Q.astype(np.float32)
             image = _through_corpus(texts, vocabulary, basis)
         strongest = np.linalg.svd(image, full_matrices=False).U[:, :dim]
         word_vectors[:, : strongest.shape[1]] = strongest
@@ -63,7 +64,7 @@ def load_embedder(spark: SparkSession, path: str) -> LatentEmbedder:
     return LatentEmbedder(vocabulary, to_matrix(table["vector"]) if table.num_rows else nothing)
 
 
-def _common_words(texts: DataFrame, max_words: int, min_texts: int) -> Vocabulary:
+def _common_words(texts: DataFrame, max_words: int) -> Vocabulary:
     def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, hashes, _ = word_counts(batch["chunk"].to_pylist())
@@ -73,7 +74,7 @@ def _common_words(texts: DataFrame, max_words: int, min_texts: int) -> Vocabular
         texts.mapInArrow(count_per_batch, "hash bigint, n_texts bigint")
         .groupBy("hash")
         .agg(F.sum("n_texts").alias("n_texts"))
-        .where(F.col("n_texts") >= min_texts)
+        .where(F.col("n_texts") >= _MIN_TEXTS_PER_WORD)
         .orderBy(F.desc("n_texts"), "hash")
         .limit(max_words)
         .toArrow()
@@ -87,7 +88,9 @@ def _through_corpus(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray)
     """The basis multiplied by the TF-IDF matrix and then by its transpose."""
 
     def there_and_back(batch: pa.RecordBatch) -> np.ndarray:
-        weights = vocabulary.weigh(batch["chunk"].to_pylist())
-        return weights.transposed().times(weights.times(basis))
+        image = np.zeros_like(basis)
+        for words, block in vocabulary.weigh(batch["chunk"].to_pylist()):
+            image[words] += block.T @ (block @ basis[words])
+        return image
 
     return sum_over_batches(texts, there_and_back, basis.shape)

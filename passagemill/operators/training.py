@@ -14,6 +14,8 @@ from passagemill.settings import BROADCAST
 
 SEED = 0
 
+Statistic = Callable[[np.ndarray], np.ndarray]
+
 _TASKS_PER_SLOT = 4
 
 
@@ -33,10 +35,10 @@ def seeding_sample(rows: DataFrame, dim: int, size: int, n_rows: int) -> np.ndar
 
 
 class VectorPasses:
-    """Passes over the usable vectors of a table, each of which adds up a fixed-size statistic.
+    """A context in which to make several passes over the usable vectors of a table.
 
-    As a context manager it caches the vectors as packed matrices, which makes later passes several
-    times cheaper than decoding arrays again. A lost executor's share is simply recomputed.
+    It caches them as packed matrices, which makes later passes several times cheaper than decoding
+    arrays again. A lost executor's share is simply recomputed.
     """
 
     def __init__(self, rows: DataFrame, dim: int):
@@ -51,8 +53,8 @@ class VectorPasses:
     def __exit__(self, *_error: object) -> None:
         self._packed.unpersist()
 
-    def sum(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple) -> np.ndarray:
-        """Add up ``statistic(vectors)``, an array of the given shape, over all the vectors."""
+    def sum(self, statistic: Statistic, shape: tuple) -> np.ndarray:
+        """`sum_over_vectors`, from the cache."""
         dim = self._dim
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:
@@ -62,6 +64,12 @@ class VectorPasses:
         return sum_over_batches(self._packed, of_batch, shape)
 
 
+def sum_over_vectors(rows: DataFrame, dim: int, statistic: Statistic, shape: tuple) -> np.ndarray:
+    """Add up ``statistic(matrix)``, an array of the given shape, over a table's usable vectors."""
+    vectors = usable(rows, dim).select("embedding")
+    return sum_over_batches(vectors, lambda batch: statistic(to_matrix(batch["embedding"])), shape)
+
+
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple
 ) -> np.ndarray:

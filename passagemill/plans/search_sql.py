@@ -126,9 +126,11 @@ LEFT JOIN hits cut
 GROUP BY ALL
 """
 
+# The cosine's last digits are noise, which would hide that a score such as 437.5 is an exact half.
+_CLEAN_COSINE = f"round({cosine('q.embedding', 'v.embedding')}, 14)"
+
 SCORE_HISTOGRAM = f"""{_WITH_USABLE}, counts AS (
-    SELECT question_id,
-        round_even(1000 * (1 + {cosine("q.embedding", "v.embedding")}) / 2, 0)::INT AS score_milli,
+    SELECT question_id, round_even(1000 * (1 + {_CLEAN_COSINE}) / 2, 0)::INT AS score_milli,
         count(*) AS n_chunks
     FROM q, v GROUP BY ALL)
 SELECT *,

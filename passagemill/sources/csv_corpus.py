@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from passagemill.sources.storage import save_and_reload, write_parquet
 from passagemill.sources.tables import SCHEMAS
@@ -50,7 +51,11 @@ def read_csv(
         # Some text must stand for null. By default that is the empty one; this occurs in no file.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(path, inferSchema=True) if schema is None else reader.schema(schema).csv(path)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    fields = StructType.fromDDL(schema).fields
+    as_text = reader.schema(StructType([StructField(field.name, StringType()) for field in fields]))
+    return as_text.csv(path).select(*map(_typed, fields))
 
 
 def csv_to_parquet(
@@ -111,6 +116,16 @@ def import_records(records: DataFrame, path: str) -> DataFrame:
     return save_and_reload(parsed, path, partition_by=["status"])
 
 
+def _typed(field: StructField) -> Column:
+    """A field read as text, in its declared type. Unlike text, a quoted empty number is null."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    complaint = F.format_string(f"'%s' does not fit the type of {field.name}", text)
+    misfit = F.when(text != "", F.raise_error(complaint))
+    return F.coalesce(text.try_cast(field.dataType), misfit).alias(field.name)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).when(field != "", field)

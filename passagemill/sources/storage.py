@@ -3,14 +3,15 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -53,19 +54,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_and_reload(rows, scratch_path(rows.sparkSession, "step"))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the table made here is removed again."""
+    path = scratch_path(rows.sparkSession, "step")
+    try:
+        yield save_and_reload(rows, path)
+    finally:
+        file_system, made_here = _resolve(rows.sparkSession, path)
+        file_system.delete(made_here, True)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.range(1).select().limit(0).to(schema.toNullable())
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of zstd Parquet that marks its folder once every file is in place."""
-    return (
-        rows.write.format("parquet")
-        .option("compression", "zstd")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    options = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    # Vector components hardly ever repeat, and trying a dictionary on them doubles the time.
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType):
+            options[f"parquet.enable.dictionary#{field.name}.list.element"] = "false"
+    return rows.write.format("parquet").options(**options)
 
 
 def write_parquet(

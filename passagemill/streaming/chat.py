@@ -8,9 +8,10 @@ from passagemill.functions.prompts import is_stop
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chat import Chatbot, replay
 from passagemill.operators.conversations import TURN_KEY
+from passagemill.operators.ranking import latest_per_key
 from passagemill.operators.search import attach_hits
 from passagemill.sources.parts import KeyedTable
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialized
 from passagemill.streaming.runner import StreamRun
 
 _TRANSCRIPT = (
@@ -47,40 +48,51 @@ class LiveChat:
         return self._table.read().where(F.col("answer").isNotNull()).drop("retrieved")
 
     def _answer(self, batch: DataFrame, label: str) -> None:
-        """Replay the sessions that got new turns, from the earliest of those on.
+        if not self._table.holds(label):
+            with materialized(self._with_earlier_turns(batch)) as turns:
+                self._table.upsert(self._revise(turns), label)
 
-        Earlier turns only rebuild the context from their stored answers. A turn is searched for
-        once, however often it is answered.
-        """
-        if self._table.holds(label):
-            return
+    def _with_earlier_turns(self, batch: DataFrame) -> DataFrame:
+        """All turns of the batch's sessions, each once; ``is_stored`` tells the known ones apart."""
         stored = self._table.read()
-        new = batch.select(*TURN_KEY, "question", *(["embedding"] if self._searcher else []))
-        new = materialize(new.dropDuplicates(TURN_KEY).join(stored, list(TURN_KEY), "left_anti"))
-        earlier = stored.join(new.select("session_id").distinct(), "session_id", "left_semi")
-
-        turn_no = F.col("turn_no")
-        marks = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        sessions = marks.groupBy("session_id").agg(
-            F.min(F.when(F.col("is_new"), turn_no)).alias("first_new"),
+        if self._table.is_written():
+            # The range lets Parquet statistics skip the files of sessions that ended long ago.
+            lowest, highest = batch.agg(F.min("session_id"), F.max("session_id")).first()
+            stored = stored.where(F.col("session_id").between(lowest, highest))
+            stored = stored.join(batch.select("session_id").distinct(), "session_id", "left_semi")
+        arrived = batch.select(*TURN_KEY, "question", *(["embedding"] if self._searcher else []))
+        turns = arrived.withColumn("is_stored", F.lit(False)).unionByName(
+            stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
+        )
+        return latest_per_key(turns, TURN_KEY, ["is_stored"])
+
+    def _revise(self, turns: DataFrame) -> DataFrame:
+        """The rows that change: answers from each session's first new turn on, and withdrawals.
+
+        Turns before that only rebuild the context from their stored answers. A turn is searched
+        for once, however often it is answered.
+        """
+        turn_no, is_stored = F.col("turn_no"), F.col("is_stored")
+        sessions = turns.groupBy("session_id").agg(
+            F.min(F.when(~is_stored, turn_no)).alias("first_new"),
             F.min(F.when(is_stop(F.col("question")), turn_no)).alias("stop"),
         )
-        new, earlier = (side.join(sessions, "session_id") for side in (new, earlier))
+        turns = turns.join(sessions, "session_id")
         is_open = F.col("stop").isNull() | (turn_no < F.col("stop"))
-        is_stale = turn_no >= F.col("first_new")
+        is_due = turn_no >= F.col("first_new")
+
+        known = turns.where(is_open & is_stored).withColumn("answer", F.when(~is_due, F.col("answer")))
+        open_turns = self._retrieve(turns.where(is_open & ~is_stored)).unionByName(known)
+        prepared = open_turns.drop("embedding").withColumn("passages", F.col("retrieved"))
+        answered = replay(prepared, self._chatbot).where(is_due)
 
-        settled = earlier.where(is_open).withColumn("answer", F.when(~is_stale, F.col("answer")))
-        turns = self._retrieve(new.where(is_open)).unionByName(settled, allowMissingColumns=True)
-        answered = replay(turns.withColumn("passages", F.col("retrieved")), self._chatbot)
-        stops = new.where(turn_no == F.col("stop"))
-        withdrawn = earlier.where(~is_open & F.col("answer").isNotNull())
-        unanswered = stops.select(*TURN_KEY, "question").union(withdrawn.select(*TURN_KEY, "question"))
-        changes = answered.where(is_stale).unionByName(unanswered, allowMissingColumns=True)
-        self._table.upsert(changes, label)
+        is_new_stop = ~is_stored & (turn_no == F.col("stop"))
+        is_withdrawn = ~is_open & F.col("answer").isNotNull()
+        closed = turns.where(is_new_stop | is_withdrawn).select(*TURN_KEY, "question")
+        return answered.unionByName(closed, allowMissingColumns=True)
 
     def _retrieve(self, turns: DataFrame) -> DataFrame:
         if self._searcher is None:
             return turns.withColumn("retrieved", F.lit(""))
-        hits = self._searcher.passages(turns, TURN_KEY)
-        found = attach_hits(turns.drop("embedding"), hits, TURN_KEY)
-        return found.withColumnRenamed("passages", "retrieved")
+        found = attach_hits(turns, self._searcher.passages(turns, TURN_KEY), TURN_KEY)
+        return found.drop("retrieved").withColumnRenamed("passages", "retrieved")

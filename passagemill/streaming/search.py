@@ -8,7 +8,7 @@ from passagemill.operators.approximate import CellSearch
 from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, attach_hits, exact_search, requested_hits
 from passagemill.sources.parts import PartedTable
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialized
 from passagemill.streaming.runner import StreamRun
 
 
@@ -24,9 +24,9 @@ class SearchResults:
 
         def answer(batch: DataFrame, label: str) -> None:
             # The search reads its requests more than once, but the state must be updated only once.
-            new = materialize(batch)
-            hits = searcher.search(new, ["request_id"], requested_hits())
-            self._table.append(attach_hits(new.select("request_id"), hits, ["request_id"]), label)
+            with materialized(batch) as new:
+                hits = searcher.search(new, ["request_id"], requested_hits())
+                self._table.append(attach_hits(new, hits, ["request_id"]), label)
 
         unseen = requests.select("request_id", "topn", "embedding").dropDuplicates(["request_id"])
         return run.for_each_batch(unseen, answer)

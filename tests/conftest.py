@@ -1,11 +1,15 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from passagemill.session import get_session
 from tests.awkward_tables import awkward_rows, barren_rows, write_tables
 from tests.support import settings
 
+cloudpickle.register_pickle_by_value(tests)
+
 # Limits so low that small tables take the paths meant for large ones.
 TINY_LIMITS = {
     "spark.passagemill.broadcast.maxRows": 16,
@@ -15,6 +19,16 @@ TINY_LIMITS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-tables", action="store_true", help="add barren and empty tables")
+
+
+def pytest_generate_tests(metafunc):
+    if "any_tables" in metafunc.fixturenames:
+        more = ["barren", "empty"] if metafunc.config.getoption("--all-tables", False) else []
+        metafunc.parametrize("any_tables", ["sample", "awkward", *more], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
@@ -22,6 +36,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -58,7 +73,7 @@ def empty_tables(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {}, n_files=1)
 
 
-@pytest.fixture(params=["sample", "awkward", "barren", "empty"])
+@pytest.fixture
 def any_tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 

@@ -4,11 +4,13 @@ import math
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,18 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def failing_at(rows: DataFrame, condition: str, column: str) -> DataFrame:
+    """The same rows, but a task fails when it reads ``column`` of a row that meets the condition."""
+    value = F.when(F.expr(condition), F.raise_error("stopped on purpose")).otherwise(F.col(column))
+    return rows.repartition(4).withColumn(column, value)
+
+
+def file_times(root: str | Path) -> dict[str, int]:
+    """The modification time of every file under a local folder, by relative path."""
+    files = (path for path in Path(root).rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     chosen = rows.select(*columns) if columns else rows
