@@ -34,7 +34,9 @@ _ROWS_SHOWN = 100
 
 def convert_csv(spark: SparkSession, args: Arguments) -> None:
     """Convert semicolon-separated CSV files to Parquet."""
-    csv_corpus.csv_to_parquet(spark, args.input, args.output, line_end="\r\n" if args.crlf else "\n")
+    csv_corpus.csv_to_parquet(
+        spark, args.input, args.output, line_end="\r\n" if args.crlf else "\n"
+    )
 
 
 def embed(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +85,7 @@ def search(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def chat(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Answer a Parquet log of session_id, turn_no and question, with retrieval if given an index."""
+    """Answer a Parquet log of session_id, turn_no and question, from an index if given one."""
     turns = answered_turns(spark.read.parquet(args.input))
     if args.index:
         stored = VectorIndex.open(spark, args.index)

@@ -53,7 +53,7 @@ def quantize_component(component: Column, mode: str = "default") -> Column:
     """Cut a number to five decimals.
 
     Both modes scale it and add a half. ``"default"`` then cuts toward zero, which moves negative
-    numbers up by one step (-0.5 becomes -0.49999); ``"nearest"`` rounds down and has no such bias.
+    numbers up by one step (-0.5 becomes -0.49999); ``"nearest"`` takes the floor, with no bias.
     """
     if mode not in QUANTIZATION_MODES:
         raise ValueError(f"mode must be one of {QUANTIZATION_MODES}, not {mode!r}")
@@ -98,7 +98,8 @@ def hit_score(similarity: Column) -> Column:
 
 def fingerprint(vector: Column) -> Column:
     """A 128-bit hash that stands in for a vector as a grouping or join key."""
-    return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), vector)), 16, "0") for seed in (0, 1)]
+    return F.unhex(F.concat(*halves))
 
 
 def _shifted(component: Column) -> Column:

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.models.embedding import Embedder
@@ -11,7 +12,7 @@ from passagemill.operators.cells import Cells
 from passagemill.operators.inference import embed_chunks
 from passagemill.operators.search import usable
 from passagemill.session import concurrently
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialized, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -26,27 +27,36 @@ def build_index(
     return index, n_rows - n_stored
 
 
-def merge_copies(entries: DataFrame, dim: int) -> DataFrame:
-    """One row for each pair of equal ``chunk`` and usable ``embedding``.
+def recluster(index: VectorIndex, path: str) -> VectorIndex:
+    """Copy an index that has outgrown its cells into one with cells learned from all it holds."""
+    return VectorIndex.build(path, index.spec, index.rows())
 
-    It has the group's highest ``chunk_id``, ``n_copies``, ``first_date`` and ``last_date``.
+
+def merge_copies(rows: DataFrame, spec: IndexSpec) -> DataFrame:
+    """One row for each pair of equal ``chunk`` and usable vector.
+
+    It has the group's highest ``chunk_id``, ``n_copies``, ``first_date`` and ``last_date``. Rows
+    that were merged before count as the copies they stand for.
     """
+    tallies = StructType.fromDDL("n_copies bigint, first_date date")
+    tallied = rows.unionByName(no_rows(rows.sparkSession, tallies), allowMissingColumns=True)
     return (
-        usable(entries, dim)
-        .groupBy("chunk", "embedding")
+        usable(tallied, spec.dim)
+        .groupBy("chunk", *dict.fromkeys(["embedding", spec.vector_column]))
         .agg(
             F.max("chunk_id").alias("chunk_id"),
-            F.count("*").alias("n_copies"),
-            F.min("exec_date").alias("first_date"),
+            F.max("exec_date").alias("exec_date"),
+            F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"),
+            F.min(F.coalesce("first_date", "exec_date")).alias("first_date"),
             F.max("exec_date").alias("last_date"),
         )
-        .select("chunk_id", "chunk", "embedding", "n_copies", "first_date", "last_date")
     )
 
 
-def compact(entries: DataFrame, path: str, spec: IndexSpec) -> VectorIndex:
-    """Write the entries of an index that plain appends filled with copies to a new, lean one."""
-    return VectorIndex.build(path, spec, materialize(merge_copies(entries, spec.dim)))
+def compact(rows: DataFrame, path: str, spec: IndexSpec) -> VectorIndex:
+    """Write the `VectorIndex.rows` of an index that appends filled with copies to a lean one."""
+    with materialized(merge_copies(rows, spec)) as merged:
+        return VectorIndex.build(path, spec, merged)
 
 
 def migrate(chunks: DataFrame, path: str, model: Embedder) -> tuple[VectorIndex, int]:
@@ -55,5 +65,5 @@ def migrate(chunks: DataFrame, path: str, model: Embedder) -> tuple[VectorIndex,
     Also returns the number of texts left out because their new vector cannot be indexed.
     """
     texts = chunks.groupBy("chunk").agg(F.max("chunk_id").alias("chunk_id"))
-    embedded = materialize(embed_chunks(texts.select("chunk_id", "chunk"), model))
-    return build_index(path, IndexSpec(model.dim, model.name), embedded)
+    with materialized(embed_chunks(texts.select("chunk_id", "chunk"), model)) as embedded:
+        return build_index(path, IndexSpec(model.dim, model.name), embedded)

@@ -87,8 +87,10 @@ class VectorIndex:
         self.cells = cells
 
         placement = StructType.fromDDL("cell_cosine double, cell_id bigint")
-        vector = StructType.fromDDL("em array<double>" if spec.quantized else "embedding array<float>")
-        payload = [field for field in row_schema if field.name != "embedding"]
+        vector = StructType.fromDDL(
+            "em array<double>" if spec.quantized else "embedding array<float>"
+        )
+        payload = [field for field in row_schema if field.name not in ("embedding", "em")]
         entries = storage.join_path(path, "entries"), StructType([*payload, *vector, *placement])
         self.table = (
             KeyedTable(spark, *entries, spec.key, spec.version, partition_by=["cell_id"])
@@ -143,6 +145,11 @@ class VectorIndex:
         """The stored rows. A filter on ``cell_id`` reads that cell's files alone."""
         return self.table.read()
 
+    def rows(self) -> DataFrame:
+        """The entries in the form in which another index with this spec takes them."""
+        unplaced = self.entries().drop("cell_id", "cell_cosine")
+        return unplaced.withColumn("embedding", F.col(self.spec.vector_column).cast("array<float>"))
+
     def searcher(self, min_probes: int = MIN_PROBES) -> CellSearch:
         """A search over the entries stored at this moment; later writes do not disturb it."""
         entries = self.entries().withColumnRenamed(self.spec.vector_column, "embedding")
@@ -161,15 +168,19 @@ class VectorIndex:
         return self.with_stored_vector(self.by_cell(self.with_cell(valid_rows)))
 
     def with_cell(self, valid_rows: DataFrame) -> DataFrame:
+        """Add ``cell_id`` and ``cell_cosine``. An index without centroids has the one cell 0."""
         if self.cells is not None:
             return assign_cells(valid_rows, self.cells)
         only_cell = {"cell_id": F.lit(0).cast("bigint"), "cell_cosine": F.lit(None).cast("double")}
         return valid_rows.withColumns(only_cell)
 
     def with_stored_vector(self, valid_rows: DataFrame) -> DataFrame:
+        """Quantize if the index does. An existing ``em`` stays, as cutting twice shifts it."""
         if not self.spec.quantized:
             return valid_rows
-        return valid_rows.withColumn("em", _quantized()).drop("embedding")
+        if "em" not in valid_rows.columns:
+            valid_rows = valid_rows.withColumn("em", _quantized())
+        return valid_rows.drop("embedding")
 
     def by_cell(self, entries: DataFrame) -> DataFrame:
         """Bring each cell's rows together for few files, but split a crowded cell over tasks."""

@@ -26,7 +26,9 @@ class EmbeddingCheckpoint:
     the result is consistent even if the corpus changes in between.
     """
 
-    def __init__(self, spark: SparkSession, path: str, recipe: Recipe = Recipe(), n_slices: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, recipe: Recipe = Recipe(), n_slices: int = 16
+    ):
         self.spark = spark
         self.path = path
         self.recipe = recipe
@@ -52,7 +54,9 @@ class EmbeddingCheckpoint:
     def load(self) -> DataFrame:
         """The stored rows, without any model call. An unfinished checkpoint is refused."""
         if missing := self.missing_slices():
-            raise IncompleteCheckpoint(f"{self.path} lacks {len(missing)} of {self.n_slices} slices")
+            raise IncompleteCheckpoint(
+                f"{self.path} lacks {len(missing)} of {self.n_slices} slices"
+            )
         rows = self._vectors.read()
         log.info("reloaded %d embedded chunks from %s", rows.count(), self.path)
         return rows

@@ -15,7 +15,7 @@ class CorpusTable:
         self._table = PartedTable(spark, root, SCHEMAS["answer_updates"])
 
     def merge(self, updates: DataFrame, export: DataFrame | None = None) -> None:
-        """Apply updates in any order. The first merge starts from ``export``, the original corpus."""
+        """Apply updates in any order. The first merge starts from the original ``export``."""
         is_first = export is not None and not self._table.is_written()
         self._table.replace(merge_changes(export if is_first else self._table.read(), updates))
 

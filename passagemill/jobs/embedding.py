@@ -16,6 +16,7 @@ from passagemill.operators.chunking import TOPIC, WHOLE_CORPUS, Chunking, chunk_
 from passagemill.operators.inference import embed_chunks, embed_new_chunks
 from passagemill.operators.partitioning import spread
 from passagemill.sources.snapshots import SnapshotStore
+from passagemill.sources.storage import materialized
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +74,7 @@ def embed_daily(
     output_path: str,
     recipe: Recipe = Recipe(),
 ) -> SnapshotReport:
-    """Embed the Parquet corpus at ``input_path`` into that date's snapshot under ``output_path``."""
+    """Embed the Parquet corpus at ``input_path`` into a dated snapshot under ``output_path``."""
     answers = recipe.select(read_corpus(spark, input_path))
     return write_snapshot(answers, open_snapshots(spark, output_path), exec_date, recipe)
 
@@ -100,8 +101,9 @@ def embed_incrementally(
     if previous == exec_date:
         raise ValueError("a snapshot cannot be rebuilt from itself")
     snapshots = SnapshotStore(answers.sparkSession, root, f"{SNAPSHOT}, reused boolean")
-    chunks = chunk_answers(answers, recipe.chunking)
-    snapshots.write(embed_new_chunks(chunks, snapshots.read(previous), recipe.model), exec_date)
+    known = snapshots.read(previous)
+    with materialized(chunk_answers(answers, recipe.chunking)) as chunks:
+        snapshots.write(embed_new_chunks(chunks, known, recipe.model), exec_date)
     return snapshots.read(exec_date)
 
 

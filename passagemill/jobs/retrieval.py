@@ -1,6 +1,4 @@
-"""From questions as text to passages, over a stored corpus or an index."""
-
-from collections.abc import Sequence
+"""Finding passages for logs of chat turns and search requests, in a stored corpus or an index."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,15 @@ from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chunking import CHUNK_KEY
 from passagemill.operators.conversations import TURN_KEY
 from passagemill.operators.inference import embed_questions
-from passagemill.operators.search import attach_hits, exact_search, lookup_chunks
+from passagemill.operators.joins import salted_join
+from passagemill.operators.search import (
+    VECTOR_KEY,
+    attach_hits,
+    exact_search,
+    lookup_chunks,
+    once_per_vector,
+    requested_hits,
+)
 from passagemill.sources.storage import materialize, save_and_reload
 
 
@@ -23,26 +29,64 @@ def embed_and_store(
     return save_and_reload(recipe.embed(recipe.select(answers), carry), path)
 
 
-def with_exact_passages(questions: DataFrame, embedded: DataFrame, model: Embedder) -> DataFrame:
-    """Add ``n_hits`` and ``passages``: the exact best chunks for each row's ``question`` text.
+def with_corpus_passages(turns: DataFrame, embedded: DataFrame, model: Embedder) -> DataFrame:
+    """Add ``n_hits`` and ``passages``: the exact best chunks for each turn's ``question`` text.
 
-    Each distinct question is embedded and searched for once. Adaptive execution splits the rows of
-    a popular one when its passages are joined back.
+    Each distinct question is embedded and searched for once.
     """
-    distinct = questions.select("question").distinct()
     question_id = F.unhex(F.substring(F.sha2("question", 256), 1, 32))
-    asked = materialize(embed_questions(distinct, model).withColumn("question_id", question_id))
+    distinct = turns.select("question").distinct().withColumn("question_id", question_id)
+    asked = materialize(embed_questions(distinct, model))
     hits = exact_search(asked, embedded, model.dim, chunk_key=CHUNK_KEY)
     found = attach_hits(asked, lookup_chunks(hits, embedded, CHUNK_KEY), ["question_id"])
-    return questions.join(found.select("question", "n_hits", "passages"), "question")
+    return salted_join(turns, found.select("question", "n_hits", "passages"), "question", TURN_KEY)
 
 
-def with_indexed_passages(
-    questions: DataFrame, searcher: CellSearch, question_key: Sequence[str] = TURN_KEY
-) -> DataFrame:
-    """Replace each row's ``embedding`` by ``n_hits``, ``hit_ids`` and ``passages`` from an index."""
-    hits = searcher.passages(questions, question_key)
-    return attach_hits(questions.drop("embedding"), hits, question_key)
+def with_exact_passages(turns: DataFrame, chunks: DataFrame, dim: int) -> DataFrame:
+    """Replace each turn's ``embedding`` by its exact ``n_hits``, ``hit_ids`` and ``passages``."""
+
+    def find(distinct: DataFrame) -> DataFrame:
+        hits = lookup_chunks(exact_search(distinct, chunks, dim, question_key=VECTOR_KEY), chunks)
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
+
+    return once_per_vector(turns, TURN_KEY, find)
+
+
+def with_indexed_passages(turns: DataFrame, searcher: CellSearch) -> DataFrame:
+    """Like `with_exact_passages`, but approximately, from an index."""
+
+    def find(distinct: DataFrame) -> DataFrame:
+        hits = searcher.passages(distinct, VECTOR_KEY)
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
+
+    return once_per_vector(turns, TURN_KEY, find)
+
+
+def hits_of_turns(turns: DataFrame, searcher: CellSearch) -> DataFrame:
+    """One row for each turn and each of its hits in an index, with the hit's text."""
+    asked = turns.select(*TURN_KEY, "embedding")
+    return once_per_vector(
+        asked, TURN_KEY, lambda distinct: searcher.passages(distinct, VECTOR_KEY)
+    )
+
+
+def hits_of_requests(requests: DataFrame, searcher: CellSearch) -> DataFrame:
+    """One row for each request and each of the ``topn`` hits it asks for, with the hit's text."""
+
+    def find(distinct: DataFrame) -> DataFrame:
+        return searcher.passages(distinct, VECTOR_KEY, requested_hits())
+
+    return once_per_vector(requests, ["request_id"], find, along_with=["topn"])
+
+
+def with_hit_ids(requests: DataFrame, searcher: CellSearch) -> DataFrame:
+    """Replace each request's ``embedding`` by ``n_hits`` and ``hit_ids``, up to its ``topn``."""
+
+    def find(distinct: DataFrame) -> DataFrame:
+        hits = searcher.search(distinct, VECTOR_KEY, requested_hits())
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
+
+    return once_per_vector(requests, ["request_id"], find, along_with=["topn"])
 
 
 def embed_for_index(questions: DataFrame, index: VectorIndex, model: Embedder) -> DataFrame:

@@ -17,7 +17,7 @@ _CONFIDENCE_FACTOR = 1.96
 
 
 def score_answer_pairs(pairs: DataFrame, grader: LanguageModel | None = None) -> DataFrame:
-    """One row for each turn and ``criterion``, with a ``plain_score`` and a ``rag_score`` in 0 to 1.
+    """One row for each turn and ``criterion``, with ``plain_score`` and ``rag_score`` in 0 to 1.
 
     ``pairs`` holds ``session_id, turn_no, question, reply, plain_answer, rag_answer``. A criterion
     that does not apply to a turn gives no row.
@@ -34,7 +34,9 @@ def score_answer_pairs(pairs: DataFrame, grader: LanguageModel | None = None) ->
     asked, recorded = F.col("question_words"), F.col("reply_words")
     given = [F.col(f"{side}_words") for side in sides]
     scores = {
-        "question_coverage": [F.try_divide(_shared(asked, words), F.size(asked)) for words in given],
+        "question_coverage": [
+            F.try_divide(_shared(asked, words), F.size(asked)) for words in given
+        ],
         "reply_agreement": [
             F.try_divide(2 * _shared(recorded, words), F.array_size(recorded) + F.size(words))
             for words in given
@@ -76,7 +78,8 @@ def summarize_scores(scores: DataFrame) -> DataFrame:
         (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("std_error"),
     )
     doubt = _CONFIDENCE_FACTOR * F.col("std_error")
-    verdict = F.when(F.col("mean_gain") > doubt, "better").when(F.col("mean_gain") < -doubt, "worse")
+    mean_gain = F.col("mean_gain")
+    verdict = F.when(mean_gain > doubt, "better").when(mean_gain < -doubt, "worse")
     return summary.withColumn("verdict", verdict.otherwise("undecided"))
 
 

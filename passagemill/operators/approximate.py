@@ -49,7 +49,7 @@ class CellSearch:
         """``k`` hits for each usable question, or all entries if there are fewer.
 
         Each probed block shortlists ``2 * k`` candidates in single precision and returns the ``k``
-        of highest exact cosine. The result has both keys, ``hit_rank`` and that cosine as ``score``.
+        of highest exact cosine. A hit has both keys, ``hit_rank`` and that cosine as ``score``.
         """
         asked = usable(questions, self.dim)
         if self.cells is not None:

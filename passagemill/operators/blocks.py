@@ -8,7 +8,6 @@ import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from passagemill.sources.storage import no_rows
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+_PROBE_BLOCKS, _ROW_BLOCKS = "_probe_blocks", "_row_blocks"
 _TILE_KEY = ["_task", "_tile"]
 _TASKS_PER_SLOT = 8
 
@@ -76,48 +76,56 @@ def tile_join(
     blocks is one tile of a cogroup. A crowded group thus makes more tiles, never larger ones.
     Both tables are read twice, first to count them, so store them if they are costly to compute.
     """
-    spark = rows.sparkSession
-    block_rows = BLOCK.rows(spark, row_bytes)
-    n_probes, n_rows = concurrently(spark, lambda: _sizes(probes, on), lambda: _sizes(rows, on))
-    groups = sorted(n_probes.keys() & n_rows.keys(), key=lambda g: (-n_probes[g] * n_rows[g], g))
-    if not groups:
+    spark, arrow_schema = rows.sparkSession, to_arrow_schema(schema)
+    sizes = concurrently(spark, lambda: _sizes(probes, on), lambda: _sizes(rows, on))
+    grids, n_tiles = _lay_out(*sizes, BLOCK.rows(spark, row_bytes))
+    if n_tiles == 0:
         return no_rows(spark, schema)
-    high, wide = (
-        np.array([math.ceil(sizes[group] / block_rows) for group in groups])
-        for sizes in (n_probes, n_rows)
-    )
-    n_tiles = high * wide
-    grid = pa.table({"_high": high, "_wide": wide, "_first_tile": n_tiles.cumsum() - n_tiles})
-    if on is None:
-        shape = {name: F.lit(size) for name, size in grid.to_pylist()[0].items()}
-        shaped = [side.withColumns(shape) for side in (probes, rows)]
-    else:
-        shapes = F.broadcast(spark.createDataFrame(grid.append_column(on, pa.array(groups))))
-        shaped = [side.join(shapes, on) for side in (probes, rows)]
-
-    # Tiles cost far more time than their bytes suggest, so they are dealt to the tasks in turn,
-    # the largest groups first, instead of being hashed and then merged by size.
-    n_tasks = min(int(n_tiles.sum()), _TASKS_PER_SLOT * task_slots(spark))
-
-    def tiles(side: DataFrame, columns: list[str], own: str, other: str) -> GroupedData:
-        place = {own: F.pmod(F.xxhash64(*columns), F.col(own)), other: F.col("_copy")}
-        copied = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        tile = F.col("_first_tile") + place["_high"].cast("bigint") * F.col("_wide") + place["_wide"]
-        numbered = copied.select(*columns, tile.alias("_tile"))
-        dealt = numbered.withColumn("_task", (F.col("_tile") % n_tasks).cast("int"))
-        # Fresh column identities let both sides stem from the same table.
-        return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "_task").groupBy(*_TILE_KEY)
+    # Tiles cost far more time than their bytes suggest, so they are dealt to the tasks in turn
+    # instead of being hashed and then merged by size.
+    n_tasks = min(n_tiles, _TASKS_PER_SLOT * task_slots(spark))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        """Hash each row into one block of its own side, and copy it for each block of the other."""
+        copies = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        block = {own: F.pmod(F.xxhash64(*side.columns), F.col(own)), other: F.col("_copy")}
+        tile = F.col("_first_tile") + block[_PROBE_BLOCKS] * F.col(_ROW_BLOCKS) + block[_ROW_BLOCKS]
+        task = (tile % n_tasks).cast("int")
+        copied = _with_grid(side, grids, on).withColumn("_copy", copies)
+        # toDF also gives the columns new identities, so both sides may stem from one table.
+        dealt = copied.select(*side.columns, task, tile).toDF(*side.columns, *_TILE_KEY)
+        return dealt.repartitionById(n_tasks, "_task").groupBy(*_TILE_KEY)
 
     def compare(probe_block: pa.Table, row_block: pa.Table) -> pa.Table:
         if probe_block.num_rows == 0 or row_block.num_rows == 0:
-            return to_arrow_schema(schema).empty_table()
-        return kernel(probe_block.drop_columns(_TILE_KEY), row_block.drop_columns(_TILE_KEY))
+            return arrow_schema.empty_table()
+        kept = kernel(probe_block.drop_columns(_TILE_KEY), row_block.drop_columns(_TILE_KEY))
+        return kept.cast(arrow_schema)
 
-    probe_tiles = tiles(shaped[0], probes.columns, own="_high", other="_wide")
-    row_tiles = tiles(shaped[1], rows.columns, own="_wide", other="_high")
+    probe_tiles = in_tiles(probes, own=_PROBE_BLOCKS, other=_ROW_BLOCKS)
+    row_tiles = in_tiles(rows, own=_ROW_BLOCKS, other=_PROBE_BLOCKS)
     return probe_tiles.cogroup(row_tiles).applyInArrow(compare, schema)
 
 
+def _lay_out(
+    n_probes: dict[Any, int], n_rows: dict[Any, int], block_rows: int
+) -> tuple[dict[Any, dict[str, int]], int]:
+    """The grid of tiles of each group that both sides have, largest first, and the tiles in all."""
+    grids, n_tiles = {}, 0
+    for group in sorted(n_probes.keys() & n_rows.keys(), key=lambda g: -n_probes[g] * n_rows[g]):
+        high, wide = (math.ceil(sizes[group] / block_rows) for sizes in (n_probes, n_rows))
+        grids[group] = {_PROBE_BLOCKS: high, _ROW_BLOCKS: wide, "_first_tile": n_tiles}
+        n_tiles += high * wide
+    return grids, n_tiles
+
+
+def _with_grid(side: DataFrame, grids: dict[Any, dict[str, int]], on: str | None) -> DataFrame:
+    if on is None:
+        return side.withColumns({name: F.lit(n).cast("bigint") for name, n in grids[None].items()})
+    table = pa.Table.from_pylist([{on: group, **grid} for group, grid in grids.items()])
+    return side.join(F.broadcast(side.sparkSession.createDataFrame(table)), on)
+
+
 def _sizes(side: DataFrame, on: str | None) -> dict[Any, int]:
     if on is not None:
         return dict(side.groupBy(on).count().collect())

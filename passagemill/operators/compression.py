@@ -51,7 +51,8 @@ def compress(rows: DataFrame, codebook: np.ndarray) -> DataFrame:
         blocks = _blocks(unit_rows(to_matrix(vectors)), n_blocks)
         return to_vectors(_nearest_codewords(codebook, blocks).T)
 
-    return usable(rows, n_blocks * width).withColumn("code", encode.asNondeterministic()("embedding"))
+    kept = usable(rows, n_blocks * width)
+    return kept.withColumn("code", encode.asNondeterministic()("embedding"))
 
 
 def decompress(codes: DataFrame, codebook: np.ndarray) -> DataFrame:

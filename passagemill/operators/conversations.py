@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.functions.aggregates import total
@@ -13,12 +13,12 @@ from passagemill.sources.storage import materialize
 
 TURN_KEY = ("session_id", "turn_no")
 
+_STRETCH_BITS = 12
+
 
 def answered_turns(log: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each turn once, with its ``question``, unless its session has said the stop word by then."""
-    turns = _with_stop(log.select(*TURN_KEY, "question", *carry), log)
-    open_turns = turns.where("stop_turn_no IS NULL OR turn_no < stop_turn_no")
-    return open_turns.drop("stop_turn_no").dropDuplicates(TURN_KEY)
+    return _before_stop(log.select(*TURN_KEY, "question", *carry).dropDuplicates(TURN_KEY), log)
 
 
 def session_endings(log: DataFrame) -> DataFrame:
@@ -46,24 +46,24 @@ def with_history(turns: DataFrame) -> DataFrame:
 
 
 def turns_of_transcripts(messages: DataFrame) -> DataFrame:
-    """Turn role-tagged messages (``conv_id, turn, role, text``) into a log of chat turns.
+    """The turns to answer in role-tagged messages of ``conv_id, turn, role, text``.
 
-    A user's message is a question, and the next message is its reply if the assistant wrote it.
+    A user's message is a question, and the next message is its ``reply`` if the assistant wrote it.
     Of messages that claim the same turn, the least by role and text is kept.
     """
     spoken = messages.where(F.col("role").isin("user", "assistant")).dropna(subset=["turn", "text"])
-    unique = spoken.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("message"))
-    following = F.lead("message").over(Window.partitionBy("conv_id").orderBy("turn"))
-    return (
-        unique.withColumn("following", following)
-        .where(F.col("message.role") == "user")
+    role, text = F.col("message.role"), F.col("message.text")
+    unique = (
+        spoken.groupBy(F.col("conv_id").alias("session_id"), F.col("turn").alias("turn_no"))
+        .agg(F.min(F.struct("role", "text")).alias("message"))
         .select(
-            F.col("conv_id").alias("session_id"),
-            F.col("turn").alias("turn_no"),
-            F.col("message.text").alias("question"),
-            F.when(F.col("following.role") == "assistant", F.col("following.text")).alias("reply"),
+            *TURN_KEY,
+            F.when(role == "user", text).alias("question"),
+            F.when(role == "assistant", text).alias("reply"),
         )
     )
+    next_reply = F.lead("reply").over(Window.partitionBy("session_id").orderBy("turn_no"))
+    return _before_stop(unique, unique).withColumn("reply", next_reply).dropna(subset=["question"])
 
 
 def with_prompt(turns: DataFrame, template: str = PROMPT) -> DataFrame:
@@ -101,7 +101,29 @@ def context_growth(turns: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def with_first_turns(turns: DataFrame, log: DataFrame, **conditions: Column) -> DataFrame:
+    """Add, under each name, the session's lowest ``turn_no`` in ``log`` that meets the condition.
+
+    ``turns`` holds turns of that log, each once. A session is cut into stretches of turn numbers,
+    and only one small row per stretch meets the others, so it may be of any length.
+    """
+    stretch = F.shiftright("turn_no", _STRETCH_BITS).alias("_stretch")
+    firsts = [F.min(F.when(met, F.col("turn_no"))).alias(name) for name, met in conditions.items()]
+    whole_session = Window.partitionBy("session_id")
+    stretches = (
+        log.groupBy("session_id", stretch)
+        .agg(*firsts)
+        .withColumns({name: F.min(name).over(whole_session) for name in conditions})
+        .dropna(how="all", subset=list(conditions))
+    )
+    joined = turns.select("*", stretch).join(stretches, ["session_id", "_stretch"], "left")
+    return joined.drop("_stretch")
+
+
 def _with_stop(turns: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``stop_turn_no`` by a join, which unlike a window can split a very long session."""
-    stops = log.where(is_stop(F.col("question"))).groupBy("session_id")
-    return turns.join(stops.agg(F.min("turn_no").alias("stop_turn_no")), "session_id", "left")
+    return with_first_turns(turns, log, stop_turn_no=is_stop(F.col("question")))
+
+
+def _before_stop(turns: DataFrame, log: DataFrame) -> DataFrame:
+    marked = _with_stop(turns, log)
+    return marked.where("stop_turn_no IS NULL OR turn_no < stop_turn_no").drop("stop_turn_no")

@@ -65,7 +65,10 @@ def quantiles_of_length(
     )
     by_scope = Window.partitionBy("scope")
     running = histogram.unpivot("length", ["all", "kept"], "scope", "n").withColumns(
-        {"n_texts": F.sum("n").over(by_scope), "n_up_to": F.sum("n").over(by_scope.orderBy("length"))}
+        {
+            "n_texts": F.sum("n").over(by_scope),
+            "n_up_to": F.sum("n").over(by_scope.orderBy("length")),
+        }
     )
     place = F.greatest(F.expr("(per_mille * n_texts + 999) div 1000"), F.lit(1))
     return (

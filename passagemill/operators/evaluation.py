@@ -33,7 +33,9 @@ def recall_by_probes(
     asked, stored = usable(questions, dim), usable(chunks, dim).select("chunk_id", "embedding")
     nowhere = stored.withColumn("cell_id", F.lit(None).cast("bigint"))
     placed = assign_cells(stored, cells) if len(cells) else nowhere
-    probes = probe_cells(asked, cells, max(probe_counts)).select("question_id", "cell_id", "probe_no")
+    probes = probe_cells(asked, cells, max(probe_counts)).select(
+        "question_id", "cell_id", "probe_no"
+    )
     scans = probes.join(placed.groupBy("cell_id").agg(F.count("*").alias("n_rows")), "cell_id")
     hits = nearest(asked, placed, dim, k=k, carry=["cell_id"])
     hits = hits.groupBy("question_id", "cell_id").agg(F.count("*").alias("n_hits"))

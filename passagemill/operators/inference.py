@@ -16,6 +16,7 @@ from passagemill.functions.matrices import to_vectors
 from passagemill.functions.prompts import PROMPT, fill
 from passagemill.models.embedding import Embedder
 from passagemill.models.generation import LanguageModel, answer_all
+from passagemill.operators.joins import salted_join
 
 
 def embed_chunks(chunks: DataFrame, model: Embedder) -> DataFrame:
@@ -31,11 +32,11 @@ def embed_questions(questions: DataFrame, model: Embedder) -> DataFrame:
 def embed_new_chunks(chunks: DataFrame, known: DataFrame, model: Embedder) -> DataFrame:
     """Add ``embedding`` and ``reused``, calling the model only for texts that ``known`` lacks.
 
-    ``known`` holds ``chunk`` and ``embedding`` from the same model. It is reduced to one row per
-    text first, so a much-repeated text is a one-sided skew that adaptive execution splits.
+    ``known`` holds ``chunk`` and ``embedding`` from the same model. A text may recur in either
+    table any number of times.
     """
     stored = known.where(F.col("embedding").isNotNull()).select("chunk", "embedding")
-    matched = chunks.join(stored.dropDuplicates(["chunk"]), "chunk", "left")
+    matched = salted_join(chunks, stored.dropDuplicates(["chunk"]), "chunk", chunks.columns, "left")
     reused = F.col("embedding").isNotNull()
     embedding = F.coalesce("embedding", embedding_of(F.when(~reused, F.col("chunk")), model))
     return matched.select(*chunks.columns, embedding.alias("embedding"), reused.alias("reused"))

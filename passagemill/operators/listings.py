@@ -81,7 +81,8 @@ def inventory(listing: DataFrame, prefix: str) -> DataFrame:
             F.bool_or(name == SUCCESS_MARKER).alias("is_complete"),
         )
     )
-    dated = snapshots.select(F.col("folder").try_cast("date").alias("exec_date"), "*").drop("folder")
+    exec_date = F.col("folder").try_cast("date").alias("exec_date")
+    dated = snapshots.select(exec_date, "*").drop("folder")
     # This window sees one row per calendar day.
     current = F.max(F.when(F.col("is_complete"), F.col("exec_date"))).over(Window.partitionBy())
     real = dated.where(F.col("exec_date").isNotNull())

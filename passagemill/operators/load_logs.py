@@ -11,7 +11,7 @@ ATTEMPT_KEY = (*BATCH_KEY, "attempt_no")
 
 
 def report_by_writer(attempts: DataFrame) -> DataFrame:
-    """For each load and writer: batches, attempts, and the rows indexed, abandoned or still open."""
+    """For each load and writer: batches, attempts, and the rows indexed, abandoned or open."""
     batches = attempts.groupBy(*BATCH_KEY).agg(
         *_batch_outcome(), F.count_distinct("attempt_no").alias("n_attempts")
     )

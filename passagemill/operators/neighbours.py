@@ -7,6 +7,7 @@ from passagemill.functions.vectors import fingerprint
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.cells import assign_cells
 from passagemill.operators.clustering import cells_for_index
+from passagemill.operators.joins import salted_join
 from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, usable
 from passagemill.sources.storage import materialize
@@ -31,12 +32,13 @@ def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame
     copies = materialize(copies)
 
     distinct = copies.where("copy_no = 1").select("vector", "embedding")
-    hits = CellSearch(copies, dim, cells, min_probes=_MIN_PROBES).search(distinct, ["vector"], k + 1)
+    searcher = CellSearch(copies, dim, cells, min_probes=_MIN_PROBES)
+    hits = searcher.search(distinct, ["vector"], k + 1)
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "score")))
     lists = hits.groupBy("vector").agg(in_order.alias("hits"))
 
     others = F.slice(F.filter("hits", lambda hit: hit["chunk_id"] != F.col("chunk_id")), 1, k)
-    matched = rows.select("chunk_id", "vector").join(lists, "vector")
+    matched = salted_join(rows.select("chunk_id", "vector"), lists, "vector", ["chunk_id"])
     return matched.select("chunk_id", F.posexplode(others).alias("place", "hit")).select(
         "chunk_id",
         (F.col("place") + 1).alias("hit_rank"),

@@ -53,7 +53,9 @@ def total_before(
     return summed.select(*rows.columns, F.col("_before").alias(name))
 
 
-def _by_buckets(rows: DataFrame, within: list[str], leading: list[str], bits_left: int) -> DataFrame:
+def _by_buckets(
+    rows: DataFrame, within: list[str], leading: list[str], bits_left: int
+) -> DataFrame:
     """Add ``_before`` to rows with ``_position`` and ``_amount``."""
     bucket = [*within, *leading, "_bucket"]
     bucketed = rows.withColumn("_bucket", F.shiftright("_position", _BUCKET_BITS))
@@ -64,7 +66,9 @@ def _by_buckets(rows: DataFrame, within: list[str], leading: list[str], bits_lef
     else:
         in_order = Window.partitionBy(*within).orderBy(*leading, "_position")
         totals = totals.withColumn("_before", _sum_of_earlier(in_order))
-    offsets = totals.drop("_amount").withColumnsRenamed({"_position": "_bucket", "_before": "_offset"})
+    offsets = totals.drop("_amount").withColumnsRenamed(
+        {"_position": "_bucket", "_before": "_offset"}
+    )
 
     inside = _sum_of_earlier(Window.partitionBy(*bucket).orderBy("_position"))
     joined = bucketed.withColumn("_inside", inside).join(offsets, bucket)

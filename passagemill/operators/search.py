@@ -1,6 +1,6 @@
 """Cosine top-k search for whole tables of questions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 import numpy as np
@@ -12,15 +12,21 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from passagemill.functions.matrices import split_by, to_matrix, value_codes
 from passagemill.functions.prompts import PASSAGE, fill
 from passagemill.functions.scoring import best_pairs
-from passagemill.functions.vectors import is_usable
+from passagemill.functions.vectors import fingerprint, is_usable
 from passagemill.operators.blocks import block_join
+from passagemill.operators.joins import salted_join
 from passagemill.operators.ranking import latest_per_key, top_per_group
+from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize
 
 # A search returns ten hits unless asked otherwise; the index picks them from twice as many.
 TOP_K = 10
 CANDIDATES_PER_HIT = 2
 
+VECTOR_KEY = ("vector_key",)
+
+_HASH_BYTES = 8
+
 
 def usable(rows: DataFrame, dim: int) -> DataFrame:
     """The rows whose ``embedding`` has ``dim`` finite components and is not zero."""
@@ -126,6 +132,26 @@ def nearest(
     return ranked.select(*question_key, "hit_rank", *found, "score")
 
 
+def once_per_vector(
+    questions: DataFrame,
+    question_key: Sequence[str],
+    find: Callable[[DataFrame], DataFrame],
+    along_with: Sequence[str] = (),
+) -> DataFrame:
+    """Search once for all questions with an equal ``embedding`` and equal ``along_with`` columns.
+
+    ``find`` gets one row for each, keyed by `VECTOR_KEY`. What it returns under that key replaces
+    the ``embedding`` of all those questions, so a popular one costs no more than any other.
+    ``questions`` is read several times, so store it first if it is costly to compute.
+    """
+    (key,) = VECTOR_KEY
+    # A hash skips null components, so it takes the length to tell such a vector from a shorter one.
+    identity = F.struct(F.array_size("embedding"), "embedding", *along_with)
+    keyed = questions.withColumn(key, fingerprint(identity))
+    distinct = keyed.select(key, "embedding", *along_with).dropDuplicates([key])
+    return salted_join(keyed.drop("embedding"), find(distinct), key, question_key).drop(key)
+
+
 def lookup_chunks(
     hits: DataFrame, chunks: DataFrame, chunk_key: Sequence[str] = ("chunk_id",)
 ) -> DataFrame:
@@ -139,11 +165,13 @@ def lookup_chunks(
 def with_copy_counts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     """Add ``n_copies``: how many of ``chunks`` have each hit's text.
 
-    Only the texts that were hit are counted, so the store's other texts are never aggregated.
+    If the hits are few enough to broadcast their hashes, no other text is counted.
     """
     hits = materialize(hits)
-    were_hit = chunks.join(hits.select("chunk").distinct(), "chunk", "left_semi")
-    counts = were_hit.groupBy("chunk").agg(F.count("*").alias("n_copies"))
+    if hits.count() <= BROADCAST.rows(hits.sparkSession, _HASH_BYTES):
+        were_hit = F.broadcast(hits.select(F.xxhash64("chunk").alias("_hash")))
+        chunks = chunks.join(were_hit, F.xxhash64("chunk") == F.col("_hash"), "left_semi")
+    counts = chunks.groupBy("chunk").agg(F.count("*").alias("n_copies"))
     return hits.join(counts, "chunk").select(*hits.columns, "n_copies")
 
 

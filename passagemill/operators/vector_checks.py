@@ -72,11 +72,15 @@ def measure_drift(rows: DataFrame, dim: int) -> DataFrame:
     daily = latest_per_key(usable(rows, dim), ["chunk", "exec_date"], ["chunk_id"])
     measured = daily.withColumn("norm", vectors.norm(F.col("embedding")))
     history = Window.partitionBy("chunk").orderBy("exec_date")
-    earlier = {f"prev_{name}": F.lag(name).over(history) for name in ("chunk_id", "embedding", "norm")}
+    earlier = {
+        f"prev_{name}": F.lag(name).over(history) for name in ("chunk_id", "embedding", "norm")
+    }
     pairs = measured.withColumns(earlier).where(F.col("prev_chunk_id").isNotNull())
     pairs = pairs.withColumn("dot", vectors.dot(F.col("embedding"), F.col("prev_embedding")))
     cosine = (F.col("dot") / (F.col("norm") * F.col("prev_norm"))).alias("cosine")
-    return pairs.select("chunk_id", "exec_date", "prev_chunk_id", "dot", "norm", "prev_norm", cosine)
+    return pairs.select(
+        "chunk_id", "exec_date", "prev_chunk_id", "dot", "norm", "prev_norm", cosine
+    )
 
 
 def diff_snapshots(rows: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ WITH objects AS (
         max(last_modified) AS last_modified, bool_or(name = '_SUCCESS') AS is_complete
     FROM objects WHERE exec_date >= DATE '0001-01-01' GROUP BY exec_date)
 SELECT *,
-    is_complete AND exec_date = (SELECT max(exec_date) FROM snapshots WHERE is_complete) AS is_current
+    is_complete AND exec_date = (SELECT max(exec_date) FROM snapshots WHERE is_complete)
+        AS is_current
 FROM snapshots
 """

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagemill.jobs import retrieval
 from passagemill.jobs.configured_models import (
     GRADER,
     configured_embedder,
     configured_language_model,
 )
 from passagemill.jobs.embedding import Recipe
-from passagemill.jobs.retrieval import embed_and_store, with_exact_passages, with_indexed_passages
 from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.models.extractive import ExtractiveModel
 from passagemill.models.generation import DigestModel, LanguageModel
@@ -21,7 +21,7 @@ from passagemill.operators.chat import Chatbot, replay, replay_both_ways
 from passagemill.operators.chunking import TOPIC, chunk_answers
 from passagemill.operators.conversations import TURN_KEY, answered_turns
 from passagemill.operators.inference import answer_questions
-from passagemill.operators.search import attach_hits, exact_search, lookup_chunks
+from passagemill.operators.search import attach_hits
 from passagemill.operators.text_model import train_embedder
 from passagemill.plans.search import indexed_chunks, knn_join
 from passagemill.sources.storage import materialize, scratch_path
@@ -44,10 +44,9 @@ def history_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt for every user message of the transcripts, ready for any model to answer."""
-    log_of_turns = conversations.turns_of_transcripts(read_table(spark, data_dir, "conversations"))
-    turns = conversations.with_history(answered_turns(log_of_turns, carry=["reply"]))
-    prompts = conversations.with_prompt(turns).select(*TURN_KEY, "prompt")
-    return prompts.toDF("conv_id", "turn", "prompt")
+    turns = conversations.turns_of_transcripts(read_table(spark, data_dir, "conversations"))
+    prompts = conversations.with_prompt(conversations.with_history(turns))
+    return prompts.select(*TURN_KEY, "prompt").toDF("conv_id", "turn", "prompt")
 
 
 def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +91,16 @@ def rag_chat_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rag_context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast retrieval inflates each recorded session's context, and how much of it repeats."""
-    asked = _turns(spark, data_dir, "embedding")
-    hits = materialize(indexed_chunks(spark, data_dir).passages(asked, TURN_KEY))
-    return conversations.context_growth(_turns(spark, data_dir, "reply"), hits)
+    turns = _turns_to_search(spark, data_dir, "reply")
+    hits = materialize(retrieval.hits_of_turns(turns, indexed_chunks(spark, data_dir)))
+    return conversations.context_growth(turns, hits)
 
 
 def compare_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every turn's answer without retrieval beside its answer with exact retrieval."""
-    turns, chunks = _turns(spark, data_dir, "embedding"), read_table(spark, data_dir, "chunk_vectors")
-    hits = lookup_chunks(exact_search(turns, chunks, STORED_DIM, question_key=TURN_KEY), chunks)
-    both = replay_both_ways(attach_hits(turns, hits, TURN_KEY).drop("embedding", "hit_ids"), Chatbot())
+    chunks = read_table(spark, data_dir, "chunk_vectors")
+    turns = retrieval.with_exact_passages(_turns_to_search(spark, data_dir), chunks, STORED_DIM)
+    both = replay_both_ways(turns, Chatbot())
     return both.select(*TURN_KEY, "question", "n_hits", "plain_answer", "rag_answer")
 
 
@@ -135,16 +134,21 @@ def _turns(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     return answered_turns(read_table(spark, data_dir, "chat_turns"), carry)
 
 
+def _turns_to_search(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
+    return materialize(_turns(spark, data_dir, "embedding", *carry))
+
+
 def _with_corpus_passages(
     spark: SparkSession, data_dir: str, turns: DataFrame, model: Embedder
 ) -> DataFrame:
     answers = read_table(spark, data_dir, "answers")
-    embedded = embed_and_store(answers, scratch_path(spark, "embedded"), Recipe(model))
-    return with_exact_passages(turns, embedded, model)
+    embedded = retrieval.embed_and_store(answers, scratch_path(spark, "embedded"), Recipe(model))
+    return retrieval.with_corpus_passages(materialize(turns), embedded, model)
 
 
 def _indexed_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot) -> DataFrame:
-    turns = with_indexed_passages(_turns(spark, data_dir, "embedding"), indexed_chunks(spark, data_dir))
+    searcher = indexed_chunks(spark, data_dir)
+    turns = retrieval.with_indexed_passages(_turns_to_search(spark, data_dir), searcher)
     return replay(turns, chatbot).select(*TURN_KEY, "n_hits", "hit_ids", "context_chars", "answer")
 
 
@@ -159,7 +163,9 @@ def _best_available_models(spark: SparkSession, data_dir: str) -> tuple[Embedder
     return embedder, language_model
 
 
-def _with_model_names(rows: DataFrame, embedder: Embedder, language_model: LanguageModel) -> DataFrame:
+def _with_model_names(
+    rows: DataFrame, embedder: Embedder, language_model: LanguageModel
+) -> DataFrame:
     return rows.withColumns(
         {"embedding_model": F.lit(embedder.name), "language_model": F.lit(language_model.name)}
     )

@@ -16,7 +16,8 @@ def nonzero(vector: str) -> str:
 
 
 def usable(table: str, vector: str = "embedding") -> str:
-    return f"(SELECT * FROM {table} WHERE len({vector}) = 64 AND {finite(vector)} AND {nonzero(vector)})"
+    return f"""(
+    SELECT * FROM {table} WHERE len({vector}) = 64 AND {finite(vector)} AND {nonzero(vector)})"""
 
 
 def quantized(vector: str, cut: str = "trunc") -> str:

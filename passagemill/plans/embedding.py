@@ -51,7 +51,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A checkpoint that a first run stops halfway through, a second completes and a third reloads."""
+    """A checkpoint that a first run leaves half done, a second completes and a third reloads."""
     answers, path = read_table(spark, data_dir, "answers"), scratch_path(spark, "checkpoint")
     EmbeddingCheckpoint(spark, path, n_slices=2).fill(answers, max_slices=1)
     EmbeddingCheckpoint(spark, path, n_slices=2).fill(answers)
@@ -87,7 +87,8 @@ def train_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = recipe.embed(recipe.select(answers)).select(
         F.lit("chunk"), "answer_id", "chunk_no", "chunk", "embedding"
     )
-    questions = embed_questions(read_table(spark, data_dir, "saved_questions"), recipe.model).select(
+    saved = read_table(spark, data_dir, "saved_questions")
+    questions = embed_questions(saved, recipe.model).select(
         F.lit("question"), "question_id", F.lit(0), "question", "embedding"
     )
     return chunks.union(questions).toDF("kind", "item_id", "chunk_no", "text", "embedding")

@@ -30,7 +30,8 @@ _DAILY_CORPORA = """(
     versions AS (
         SELECT answer_id, text, is_deleted, changed_at, update_id FROM answer_updates
         UNION ALL SELECT answer_id, text, false, TIMESTAMP '-infinity', 0 FROM answers)
-    SELECT exec_date, answer_id, text FROM days JOIN versions ON changed_at < exec_date + TIME '05:00'
+    SELECT exec_date, answer_id, text
+    FROM days JOIN versions ON changed_at < exec_date + TIME '05:00'
     QUALIFY NOT is_deleted AND 1 = row_number() OVER (
         PARTITION BY exec_date, answer_id ORDER BY changed_at DESC, update_id DESC))"""
 

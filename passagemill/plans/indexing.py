@@ -68,7 +68,7 @@ def index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index after two daily runs: on the exported corpus, and on the corpus after its updates."""
+    """The index after two daily runs: one on the exported corpus and one after its updates."""
     snapshots, index = scratch_path(spark, "snapshots"), scratch_path(spark, "index")
     indexing.refresh(read_table(spark, data_dir, "answers"), FIRST_DAY, snapshots, index)
     indexing.refresh(updated_corpus(spark, data_dir), DAY_AFTER_UPDATES, snapshots, index)
@@ -120,7 +120,9 @@ def batched_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every stored row, from a rehearsal of the load against an unreliable sink."""
     sink = partial(UnreliableFolderClient, scratch_path(spark, "sink"))
     rows = read_table(spark, data_dir, "chunk_vectors")
-    receipts = deliver(rows, sink, scratch_path(spark, "receipts"), delivery=Delivery(pause_seconds=0))
+    receipts = deliver(
+        rows, sink, scratch_path(spark, "receipts"), delivery=Delivery(pause_seconds=0)
+    )
     return receipts.drop("error_text")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from passagemill.functions.vectors import hit_score
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs.embedding import Recipe
-from passagemill.jobs.retrieval import embed_and_store
+from passagemill.jobs.retrieval import embed_and_store, hits_of_requests
 from passagemill.operators import evaluation, search
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.cells import assign_cells, collect_cells, probe_cells
@@ -15,7 +15,7 @@ from passagemill.operators.inference import embed_questions
 from passagemill.operators.keywords import match_keyword_sets
 from passagemill.operators.neighbours import nearest_neighbours
 from passagemill.operators.search import exact_search, usable
-from passagemill.sources.storage import scratch_path
+from passagemill.sources.storage import materialize, scratch_path
 from passagemill.sources.tables import STORED_DIM, read_table
 
 TYPED_QUESTION = "choices of gaming pc"
@@ -28,8 +28,8 @@ def exact_topk(spark: SparkSession, data_dir: str, question: str = TYPED_QUESTIO
     """The ten passages of the whole corpus that best match one typed question."""
     recipe = Recipe(chunking=WHOLE_CORPUS)
     chunks = recipe.embed(recipe.select(read_table(spark, data_dir, "answers")))
-    typed = spark.range(1, numPartitions=1).toDF("question_id").withColumn("question", F.lit(question))
-    asked = embed_questions(typed, recipe.model)
+    one_row = spark.range(1, numPartitions=1).toDF("question_id")
+    asked = embed_questions(one_row.withColumn("question", F.lit(question)), recipe.model)
     hits = exact_search(asked, chunks, recipe.model.dim, chunk_key=CHUNK_KEY, carry=["chunk"])
     return hits.drop("question_id")
 
@@ -37,7 +37,9 @@ def exact_topk(spark: SparkSession, data_dir: str, question: str = TYPED_QUESTIO
 def corpus_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw corpus to each saved question's ten best passages on the topic."""
     recipe = Recipe()
-    chunks = embed_and_store(read_table(spark, data_dir, "answers"), scratch_path(spark, "embedded"))
+    chunks = embed_and_store(
+        read_table(spark, data_dir, "answers"), scratch_path(spark, "embedded")
+    )
     asked = embed_questions(_questions(spark, data_dir), recipe.model)
     return exact_search(asked, chunks, recipe.model.dim, chunk_key=CHUNK_KEY, carry=["chunk"])
 
@@ -48,7 +50,9 @@ def thread_search(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = read_table(spark, data_dir, "answers").where(F.col("thread_id").isNotNull())
     chunks = recipe.embed(recipe.select(answers), carry=("thread_id",))
     asked = embed_questions(_questions(spark, data_dir), recipe.model)
-    hits = exact_search(asked, chunks, recipe.model.dim, chunk_key=CHUNK_KEY, distinct_on="thread_id")
+    hits = exact_search(
+        asked, chunks, recipe.model.dim, chunk_key=CHUNK_KEY, distinct_on="thread_id"
+    )
     return hits.select("question_id", "hit_rank", "thread_id", *CHUNK_KEY, "score")
 
 
@@ -61,7 +65,9 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact hits of every logged request, found by key and then resolved to their text."""
     chunks, k = _chunks(spark, data_dir), search.requested_hits()
-    hits = exact_search(_requests(spark, data_dir), chunks, STORED_DIM, question_key=["request_id"], k=k)
+    hits = exact_search(
+        _requests(spark, data_dir), chunks, STORED_DIM, question_key=["request_id"], k=k
+    )
     return search.lookup_chunks(hits, chunks)
 
 
@@ -95,13 +101,15 @@ def cell_probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = collect_cells(read_table(spark, data_dir, "start_centroids"), STORED_DIM)
     probes = probe_cells(usable(_questions(spark, data_dir), STORED_DIM), cells, N_PROBES)
     chunks = usable(_chunks(spark, data_dir), STORED_DIM).select("chunk_id", "embedding")
-    return search.nearest(probes, assign_cells(chunks, cells), STORED_DIM, on="cell_id", carry=["cell_id"])
+    return search.nearest(
+        probes, assign_cells(chunks, cells), STORED_DIM, on="cell_id", carry=["cell_id"]
+    )
 
 
 def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered from a quantized index, with its own number of hits."""
     searcher = indexed_chunks(spark, data_dir, quantized=True)
-    hits = searcher.passages(_requests(spark, data_dir), ["request_id"], search.requested_hits())
+    hits = hits_of_requests(materialize(_requests(spark, data_dir)), searcher)
     score = hit_score(F.col("score")).alias("score")
     return hits.select("request_id", "hit_rank", "chunk_id", "chunk", score)
 
@@ -146,4 +154,5 @@ def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_requests").dropDuplicates(["request_id"])
+    log = read_table(spark, data_dir, "search_requests")
+    return log.select("request_id", "topn", "embedding").dropDuplicates(["request_id"])

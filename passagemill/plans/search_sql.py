@@ -48,7 +48,8 @@ _REQUEST_PAIRS = scored(
 
 EXACT_HITS_OF_REQUESTS = f"""
 SELECT request_id, hit_rank, chunk_id, score, chunk
-FROM {best(_REQUEST_PAIRS, "request_id", k="coalesce(topn, 10)")} JOIN chunk_vectors USING (chunk_id)
+FROM {best(_REQUEST_PAIRS, "request_id", k="coalesce(topn, 10)")}
+JOIN chunk_vectors USING (chunk_id)
 """
 
 _MATCHING_PAIRS = f"""(
@@ -82,14 +83,17 @@ SELECT exec_date, question_id, hit_rank, chunk_id, score, NOT EXISTS (
 FROM hits a
 """
 
+_CENTROIDS = "(SELECT cell_id, centroid AS embedding FROM start_centroids)"
+
 _PROBES = f"""(
     SELECT question_id, cell_id,
         row_number() OVER (PARTITION BY question_id ORDER BY score DESC, cell_id) AS probe_no
-    FROM {scored("saved_questions", "(SELECT cell_id, centroid AS embedding FROM start_centroids)")})"""
+    FROM {scored("saved_questions", _CENTROIDS)})"""
 
 _PLACED_PAIRS = f"""(
     SELECT * FROM {_PAIRS}
-    LEFT JOIN ({CELL_MEMBERSHIP}) USING (chunk_id) LEFT JOIN {_PROBES} USING (question_id, cell_id))"""
+    LEFT JOIN ({CELL_MEMBERSHIP}) USING (chunk_id)
+    LEFT JOIN {_PROBES} USING (question_id, cell_id))"""
 
 NEAREST_IN_FOUR_CELLS = f"""
 SELECT question_id, hit_rank, chunk_id, cell_id, score

@@ -72,7 +72,9 @@ def hit_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantization_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and bias of the index's quantization per snapshot, beside rounding to nearest."""
-    return vector_checks.measure_quantization(read_table(spark, data_dir, "chunk_vectors"), STORED_DIM)
+    return vector_checks.measure_quantization(
+        read_table(spark, data_dir, "chunk_vectors"), STORED_DIM
+    )
 
 
 def vector_to_chunk_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, root: str, fan_out_levels: int = 1) -> DataFrame:
-    """``object_key, last_modified, size_bytes`` for every file under ``root``; none if it is absent.
+    """``object_key, last_modified, size_bytes`` for every file under ``root``, if it exists.
 
     Keys are relative to the root. The folders found in the first ``fan_out_levels`` levels are
     dealt out to all tasks, which list everything below them.
@@ -108,7 +108,9 @@ class RunFolder:
                     file_system.delete_file(info.path)
 
         old = materialize(expired_objects(list_files(self._spark, root), "", cutoff))
-        return sum(_for_each_file(old.where(step), delete) for step in (_is_marker(), ~_is_marker()))
+        return sum(
+            _for_each_file(old.where(step), delete) for step in (_is_marker(), ~_is_marker())
+        )
 
 
 def _is_marker() -> Column:

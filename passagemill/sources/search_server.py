@@ -29,7 +29,7 @@ def create_remote_index(endpoint: Endpoint, name: str, dim: int) -> bool:
 
 
 class BulkClient:
-    """Sends a batch as one request. A document's id comes from its key, so resending is harmless."""
+    """Sends a batch as one request. Ids come from the rows' keys, so resending is harmless."""
 
     def __init__(self, endpoint: Endpoint, index_name: str, key: Sequence[str], _writer_no: int):
         self._endpoint = endpoint

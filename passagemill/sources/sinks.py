@@ -80,7 +80,9 @@ def deliver(
         with closing(sink(writer_no)) as client:
             for batch_no, batch in enumerate(regroup(batches, delivery.batch_rows)):
                 stored, attempts, error = _send(client, batch_no, batch, delivery.max_attempts)
-                numbers = [np.full(len(batch), n, np.int32) for n in (writer_no, batch_no, attempts)]
+                numbers = [
+                    np.full(len(batch), n, np.int32) for n in (writer_no, batch_no, attempts)
+                ]
                 status = pa.array(np.where(stored, "stored", "failed"))
                 errors = pa.repeat(pa.scalar(error, pa.string()), len(batch))
                 columns = [*batch.select(key).columns, status, *numbers, errors]

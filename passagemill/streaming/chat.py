@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagemill.functions.prompts import is_stop
+from passagemill.jobs.retrieval import with_indexed_passages
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chat import Chatbot, replay
-from passagemill.operators.conversations import TURN_KEY
+from passagemill.operators.conversations import TURN_KEY, with_first_turns
 from passagemill.operators.ranking import latest_per_key
-from passagemill.operators.search import attach_hits
 from passagemill.sources.parts import KeyedTable
 from passagemill.sources.storage import materialized
 from passagemill.streaming.runner import StreamRun
@@ -53,7 +53,7 @@ class LiveChat:
                 self._table.upsert(self._revise(turns), label)
 
     def _with_earlier_turns(self, batch: DataFrame) -> DataFrame:
-        """All turns of the batch's sessions, each once; ``is_stored`` tells the known ones apart."""
+        """All turns of the batch's sessions, each once; ``is_stored`` marks the known ones."""
         stored = self._table.read()
         if self._table.is_written():
             # The range lets Parquet statistics skip the files of sessions that ended long ago.
@@ -73,17 +73,18 @@ class LiveChat:
         for once, however often it is answered.
         """
         turn_no, is_stored = F.col("turn_no"), F.col("is_stored")
-        sessions = turns.groupBy("session_id").agg(
-            F.min(F.when(~is_stored, turn_no)).alias("first_new"),
-            F.min(F.when(is_stop(F.col("question")), turn_no)).alias("stop"),
+        turns = with_first_turns(
+            turns, turns, first_new=~is_stored, stop=is_stop(F.col("question"))
         )
-        turns = turns.join(sessions, "session_id")
+        turns = turns.where(F.col("first_new").isNotNull())
         is_open = F.col("stop").isNull() | (turn_no < F.col("stop"))
         is_due = turn_no >= F.col("first_new")
 
-        known = turns.where(is_open & is_stored).withColumn("answer", F.when(~is_due, F.col("answer")))
-        open_turns = self._retrieve(turns.where(is_open & ~is_stored)).unionByName(known)
-        prepared = open_turns.drop("embedding").withColumn("passages", F.col("retrieved"))
+        new = self._retrieve(turns.where(is_open & ~is_stored))
+        known = turns.where(is_open & is_stored).drop("embedding")
+        prepared = new.unionByName(known).withColumns(
+            {"passages": F.col("retrieved"), "answer": F.when(~is_due, F.col("answer"))}
+        )
         answered = replay(prepared, self._chatbot).where(is_due)
 
         is_new_stop = ~is_stored & (turn_no == F.col("stop"))
@@ -94,5 +95,5 @@ class LiveChat:
     def _retrieve(self, turns: DataFrame) -> DataFrame:
         if self._searcher is None:
             return turns.withColumn("retrieved", F.lit(""))
-        found = attach_hits(turns, self._searcher.passages(turns, TURN_KEY), TURN_KEY)
-        return found.drop("retrieved").withColumnRenamed("passages", "retrieved")
+        found = with_indexed_passages(turns.drop("n_hits", "hit_ids", "retrieved"), self._searcher)
+        return found.withColumnRenamed("passages", "retrieved")

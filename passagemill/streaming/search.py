@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from passagemill.jobs.retrieval import with_hit_ids
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.ranking import top_per_group
-from passagemill.operators.search import TOP_K, attach_hits, exact_search, requested_hits
+from passagemill.operators.search import TOP_K, exact_search
 from passagemill.sources.parts import PartedTable
 from passagemill.sources.storage import materialized
 from passagemill.streaming.runner import StreamRun
@@ -25,8 +26,7 @@ class SearchResults:
         def answer(batch: DataFrame, label: str) -> None:
             # The search reads its requests more than once, but the state must be updated only once.
             with materialized(batch) as new:
-                hits = searcher.search(new, ["request_id"], requested_hits())
-                self._table.append(attach_hits(new, hits, ["request_id"]), label)
+                self._table.append(with_hit_ids(new, searcher), label)
 
         unseen = requests.select("request_id", "topn", "embedding").dropDuplicates(["request_id"])
         return run.for_each_batch(unseen, answer)

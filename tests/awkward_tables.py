@@ -7,6 +7,7 @@ repeated or late log lines.
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,10 @@ from tests.support import arrow_table
 
 START = datetime(2025, 3, 1)
 DATES = [date(2025, 3, day) for day in (2, 3, 6, 8)]
-WORDS = "game hardware gaming pc of choices Café ÉCOLE naïve ½ 雲 x_y c++ 100% 🎮 é 42".split()
+WORDS = "game hardware gaming pc of choices Café ÉCOLE naïve ½ 雲 x_y c++ 100% 🎮 e\u0301 42".split()
 
 TEXTS = [
-    *(None, "", " ", "\n", "\r", "null", "42", '""', '"', "\\", '\\"', "﻿x", "#x", "a\x00b"),
+    *(None, "", " ", "\n", "\r", "null", "42", '""', '"', "\\", '\\"', "\ufeffx", "#x", "a\x00b"),
     ' a;b "c" \\ d\r\ne\rf\n  ',
     "answer_id;thread_id;text;votes",
     *("Game hardware", "endgame hardwares", "game", "game hardware" + "." * 1100),
@@ -58,7 +59,9 @@ def broken_vectors() -> list:
 def _odd_vectors() -> list:
     """Usable vectors that are tiny, huge, or zero in their first components."""
     tiny = [[value] * 64 for value in (4e-6, -1.4e-5, 6e-6, -1.6e-5, 1e-40)]
-    return [*tiny, [3e30, -2e30] * 32, [0.0] * 63 + [1.0], [-0.0] * 63 + [1.0], [0.0] * 7 + [2.0] * 57]
+    return [
+        *tiny, [3e30, -2e30] * 32, [0.0] * 63 + [1.0], [-0.0] * 63 + [1.0], [0.0] * 7 + [2.0] * 57
+    ]
 
 
 def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
@@ -89,7 +92,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         return mostly(sentence, "game hardware notice", TEXTS, count)
 
     def questions(count: int) -> list:
-        return mostly(sentence, "gaming pc", QUESTIONS + ["bye", "BYE", "Bye"] * (count // 40), count)
+        return mostly(
+            sentence, "gaming pc", QUESTIONS + ["bye", "BYE", "Bye"] * (count // 40), count
+        )
 
     def moment() -> datetime:
         border = rng.choice([timedelta(0), timedelta(hours=5), timedelta(minutes=10)])
@@ -104,15 +109,17 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
 
     answer_ids = ids(150)
     changed_ids = mostly(lambda: rng.choice(answer_ids + [777, 888]), answer_ids[0], [], 120)
-    passages = ["", " ", "a", "A", "é", "é", *(sentence()[:512] for _ in range(60))]
+    passages = ["", " ", "a", "A", "é", "e\u0301", *(sentence()[:512] for _ in range(60))]
     turns = [(5, turn) for turn in rng.sample(range(-3, 200_000), 40)]
     turns += [(session, turn) for session in ids(27)[:20] if session != 5 for turn in (0, 1, 3, 4)]
     asked = [sentence() for _ in range(40)] + questions(len(turns) - 40)
-    attempts = [(load, writer, batch, attempt) for load in (1, 2**62) for writer in range(2)
-                for batch in range(12) for attempt in range(1, 5) if rng.random() < 0.5]
-    centroids = [*topics.tolist(), topics[0].tolist(), *normal(size=(4, 64)).tolist(), [0.0] * 64, []]
-    keywords = [["game", "hardware"], [], [None], ["pc", None, "pc"], [""], ["c++", "100%"], ["_"],
-                ["."], ["é"], ["🎮"], ["nowhere"]]
+    possible_attempts = product((1, 2**62), range(2), range(12), range(1, 5))
+    attempts = [key for key in possible_attempts if rng.random() < 0.5]
+    centroids = [
+        *topics.tolist(), topics[0].tolist(), *normal(size=(4, 64)).tolist(), [0.0] * 64, []
+    ]
+    keywords = [["game", "hardware"], [], [None], ["pc", None, "pc"], [""], ["c++", "100%"], ["_"]]
+    keywords += [["."], ["é"], ["🎮"], ["nowhere"]]
 
     return {
         "answers": [(key, number(), text, number()) for key, text in zip(answer_ids, texts(150))],
@@ -150,8 +157,13 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "bulk_attempts": as_log(
             [
-                (*key, moment(), rng.choice([300, 7, 2**31 - 1]), rng.choice([None, 0, 0, 5]),
-                 rng.choice([None, None, "", "timeout"]))
+                (
+                    *key,
+                    moment(),
+                    rng.choice([300, 7, 2**31 - 1]),
+                    rng.choice([None, 0, 0, 5]),
+                    rng.choice([None, None, "", "timeout"]),
+                )
                 for key in attempts
             ]
         ),

@@ -10,6 +10,8 @@ from tests.support import settings
 
 cloudpickle.register_pickle_by_value(tests)
 
+QUICK_JVM_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Limits so low that small tables take the paths meant for large ones.
 TINY_LIMITS = {
     "spark.passagemill.broadcast.maxRows": 16,
@@ -36,7 +38,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -42,7 +42,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def failing_at(rows: DataFrame, condition: str, column: str) -> DataFrame:
-    """The same rows, but a task fails when it reads ``column`` of a row that meets the condition."""
+    """The same rows, but reading ``column`` fails the task where the condition holds."""
     value = F.when(F.expr(condition), F.raise_error("stopped on purpose")).otherwise(F.col(column))
     return rows.repartition(4).withColumn(column, value)
 

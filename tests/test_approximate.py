@@ -34,7 +34,8 @@ def check_ann_search(spark, data_dir):
     asked = {row["request_id"]: row["embedding"] for row in rows_of(data_dir, "search_requests")}
     for row in rows:
         cosine = store.units[store.place[row["chunk_id"]]] @ unit(asked[row["request_id"]])
-        assert row["score"] == round(row["score"], 3) == pytest.approx((1 + cosine) / 2, abs=0.00050001)
+        assert row["score"] == round(row["score"], 3)
+        assert row["score"] == pytest.approx((1 + cosine) / 2, abs=0.00050001)
         assert row["chunk"] == store.text[row["chunk_id"]]
 
 

@@ -28,7 +28,9 @@ class Echo:
 
 
 def test_passages_and_answers_enter_the_context_in_order(spark):
-    turns = frame(spark, [(1, 7, "q2", "\n AI: c2"), (1, 0, "q1", "\n AI: c1"), (2, 0, "q", "")], TURNS)
+    turns = frame(
+        spark, [(1, 7, "q2", "\n AI: c2"), (1, 0, "q1", "\n AI: c1"), (2, 0, "q", "")], TURNS
+    )
     second = "\n AI: c1\n User: q1 \n AI: <q1|\n AI: c1>\n AI: c2"
     assert tuples(replay(turns, Chatbot(Echo(), "{question}|{context}"))) == [
         (1, 0, "q1", 8, "<q1|\n AI: c1>"),
@@ -64,7 +66,9 @@ def test_answers_are_scored_by_each_criterion_that_applies(spark):
         def generate(self, prompts):
             return ["A." if "Answer A:\nquiet fan" in prompt else "B" for prompt in prompts]
 
-    rows = [(1, 0, "Which fan?", "a quiet fan", "no idea", "quiet fan"), (1, 1, "?", None, "x", "y")]
+    rows = [
+        (1, 0, "Which fan?", "a quiet fan", "no idea", "quiet fan"), (1, 1, "?", None, "x", "y")
+    ]
     assert tuples(score_answer_pairs(frame(spark, rows, PAIRS), LikesFans())) == [
         (1, 0, "model_preference", 0.0, 1.0),
         (1, 0, "question_coverage", 0.0, 0.5),
@@ -77,8 +81,11 @@ def test_one_long_session_cannot_decide_the_verdict(spark):
     rows = [(0, "lopsided", 0.0, 1.0)] * 100 + [(1, "lopsided", 1.0, 0.0)]
     rows += [(session, "gain", 0.25, 0.5 + session / 100) for session in range(5)]
     rows += [(session, "loss", 0.5, session / 100) for session in range(5)]
-    scores = frame(spark, rows, "session_id int, criterion string, plain_score double, rag_score double")
-    assert tuples(summarize_scores(scores), "criterion", "n_sessions", "n_rag_better", "verdict") == [
+    scores = frame(
+        spark, rows, "session_id int, criterion string, plain_score double, rag_score double"
+    )
+    summary = summarize_scores(scores)
+    assert tuples(summary, "criterion", "n_sessions", "n_rag_better", "verdict") == [
         ("gain", 5, 5, "better"),
         ("lopsided", 2, 100, "undecided"),
         ("loss", 5, 0, "worse"),

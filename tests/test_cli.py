@@ -22,12 +22,16 @@ def test_from_csv_to_answers(spark, tmp_path, capsys):
     assert "a fast monitor matters" in capsys.readouterr().out
 
     turns = [(1, 0, "which fan is quiet?"), (1, 1, "Bye")]
-    frame(spark, turns, "session_id bigint, turn_no int, question string").write.parquet(f"{tmp_path}/turns")
+    frame(
+        spark, turns, "session_id bigint, turn_no int, question string"
+    ).write.parquet(f"{tmp_path}/turns")
     run("chat --input {d}/turns --index {d}/index --output {d}/answers")
     answers = tuples(spark.read.parquet(f"{tmp_path}/answers"), "n_hits", "answer")
     assert answers == [(2, "a quiet fan is the game hardware to buy first")]
 
-    run("embed --exec-date 2025-03-02 --input {d}/corpus --output {d}/snap --keywords --max-chars 0")
+    run(
+        "embed --exec-date 2025-03-02 --input {d}/corpus --output {d}/snap --keywords --max-chars 0"
+    )
     run("copy-files --input {d}/snap --output {d}/live")
     run("list-files --root {d}/snap --latest _SUCCESS")
     assert "exec_date=2025-03-02/" in capsys.readouterr().out
@@ -44,6 +48,9 @@ def test_a_learned_model_is_picked_up_from_the_settings(spark, awkward_tables, t
     main(f"train-embedder --input {answers} --output {tmp_path}/model --dim 6".split())
     with settings(spark, {"spark.passagemill.embedder.path": tmp_path / "model"}):
         dates = "--first-date 2025-03-01 --last-date 2025-03-02"
-        main(f"backfill {dates} --input {answers} --updates {updates} --output {tmp_path}/snap".split())
-    sizes = spark.read.parquet(f"{tmp_path}/snap").selectExpr("string(exec_date)", "size(embedding)")
+        inputs = f"--input {answers} --updates {updates}"
+        main(f"backfill {dates} {inputs} --output {tmp_path}/snap".split())
+    sizes = spark.read.parquet(f"{tmp_path}/snap").selectExpr(
+        "string(exec_date)", "size(embedding)"
+    )
     assert tuples(sizes.distinct()) == [("2025-03-01", 6), ("2025-03-02", 6)]

@@ -25,7 +25,8 @@ def test_keywords_are_literal_case_sensitive_substrings(spark):
 @given(texts=st.lists(st.text(), min_size=20, max_size=40), size=st.integers(1, 6))
 def test_chunks_are_consecutive_runs_of_code_points(spark, texts, size):
     texts = [*texts, "a😀b\r\n😀\u2028"]
-    for whole, chunks in zip(texts, evaluate(spark, lambda x: text.split_chunks(x, size), texts, "string")):
+    split = evaluate(spark, lambda x: text.split_chunks(x, size), texts, "string")
+    for whole, chunks in zip(texts, split):
         assert "".join(chunks) == whole
         assert len(chunks) == math.ceil(len(whole) / size)
         assert all(len(chunk) == size for chunk in chunks[:-1])
@@ -45,7 +46,8 @@ def test_chunk_size_must_be_positive(spark):
 )
 def test_quantization(spark, mode, expected):
     vector = [0.123456, -0.123456, 0.5, -0.5, -0.00001, 0.000004, 2.0**100]
-    assert evaluate(spark, lambda x: vectors.quantize(x, mode), [vector], "array<float>") == [expected]
+    quantized = evaluate(spark, lambda x: vectors.quantize(x, mode), [vector], "array<float>")
+    assert quantized == [expected]
 
 
 def test_status_names_the_first_fault(spark):

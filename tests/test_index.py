@@ -26,7 +26,9 @@ def path(tmp_path):
 
 
 def test_a_load_accounts_for_every_row(spark, path):
-    first = frame(spark, [(1, "a", EAST), (2, "a", NORTH), (3, "b", None), (4, "c", [1e-9, 0])], ROWS)
+    first = frame(
+        spark, [(1, "a", EAST), (2, "a", NORTH), (3, "b", None), (4, "c", [1e-9, 0])], ROWS
+    )
     second = frame(spark, [(5, "a", EAST), (6, "b", [-0.5, 2.0])], ROWS)
     index = VectorIndex.open_or_create(path, IndexSpec(2, key=("chunk",)), first, AXES)
     assert loading.append_new(index, first, "first", ["chunk_id"]) == LoadReport(4, 1, 1, 2)
@@ -54,7 +56,9 @@ def test_a_load_that_stops_midway_resumes_without_lost_or_doubled_rows(spark, pa
 def test_a_rewritten_snapshot_is_loaded_again(spark, tmp_path):
     snapshot = str(tmp_path / "snapshot")
     for n_rows in (1, 2):
-        write_parquet(frame(spark, [(no, "x", EAST) for no in range(n_rows)], ROWS), snapshot, replace=True)
+        write_parquet(
+            frame(spark, [(no, "x", EAST) for no in range(n_rows)], ROWS), snapshot, replace=True
+        )
         assert update_index(spark, snapshot, str(tmp_path), "index", 2).n_added == 1
 
 
@@ -90,8 +94,11 @@ def test_mirroring_reports_each_kind_of_change_and_survives_a_stop(spark, path):
 
     assert loading.mirror(path, spec, second, days[1]) == SyncReport(1, 1, 1)
     assert loading.mirror(path, spec, second, days[1]) == SyncReport()
-    assert loading.mirror(path, spec, frame(spark, [(7, "bad", None)], ROWS), days[2]) == SyncReport()
-    assert tuples(VectorIndex.open(spark, path).entries(), "chunk", "inserted_date", "changed_date") == [
+    assert loading.mirror(
+        path, spec, frame(spark, [(7, "bad", None)], ROWS), days[2]
+    ) == SyncReport()
+    entries = VectorIndex.open(spark, path).entries()
+    assert tuples(entries, "chunk", "inserted_date", "changed_date") == [
         ("comes", days[1], days[1]),
         ("moves", days[0], days[1]),
         ("same", days[0], days[0]),
@@ -119,3 +126,20 @@ def test_a_search_sees_only_the_newest_version_of_an_upserted_entry(spark, path)
     question = frame(spark, [(0, EAST)], "question_id int, embedding array<float>")
     hits = VectorIndex.open(spark, path).searcher().passages(question, ["question_id"])
     assert tuples(hits, "hit_rank", "chunk") == [(1, "b"), (2, "a")]
+
+
+def test_compaction_and_reclustering_keep_quantized_vectors_and_the_old_index(spark, path):
+    def snapshot(chunk_id):
+        rows = frame(spark, [(chunk_id, "a", [-0.5, 1.0])], ROWS)
+        return rows.withColumn("exec_date", F.lit(date(2025, 1, chunk_id)))
+
+    old = VectorIndex.build(path, IndexSpec(2), snapshot(1).union(snapshot(2)))
+    before = file_times(path)
+    lean = rebuilding.compact(old.rows(), f"{path}-lean", old.spec)
+    loading.append_new(lean, snapshot(3), "third day")
+    leaner = rebuilding.compact(lean.rows(), f"{path}-leaner", lean.spec)
+    entries = rebuilding.recluster(leaner, f"{path}-reclustered").entries()
+    assert tuples(entries, "chunk_id", "em", "n_copies", "first_date", "last_date") == [
+        (3, [-0.49999, 1.0], 3, date(2025, 1, 1), date(2025, 1, 3))
+    ]
+    assert file_times(path) == before

@@ -24,7 +24,9 @@ NO_MODEL_CALLS = Recipe(PickyEmbedder())
 
 @pytest.fixture
 def answers(spark):
-    return frame(spark, [(1, "game hardware" + "!" * 600), (2, "old game hardware"), (3, "soup")], CORPUS)
+    return frame(
+        spark, [(1, "game hardware" + "!" * 600), (2, "old game hardware"), (3, "soup")], CORPUS
+    )
 
 
 @pytest.fixture
@@ -56,7 +58,9 @@ def test_an_unfinished_snapshot_is_never_indexed(spark, answers, root):
 def test_known_chunks_never_reach_the_model(spark, answers, root):
     embedding.write_snapshot(answers, open_snapshots(spark, root), DAYS[0])
     today = frame(spark, [(7, "old game hardware"), (8, "new game hardware")], CORPUS)
-    rows = embedding.embed_incrementally(today, root, *DAYS[:2], Recipe(PickyEmbedder(refuses="old")))
+    rows = embedding.embed_incrementally(
+        today, root, *DAYS[:2], Recipe(PickyEmbedder(refuses="old"))
+    )
     assert tuples(rows, "answer_id", "reused") == [(7, True), (8, False)]
 
 
@@ -64,8 +68,12 @@ def test_a_backfill_skips_complete_dates_and_completes_empty_ones(spark, root):
     def change(update_id, moment, text):
         return (update_id, 1, None, text, None, text is None, moment)
 
-    changes = [change(1, datetime(2025, 1, 2, 5), "game hardware 2"), change(2, datetime(2025, 1, 4), None)]
-    inputs = frame(spark, [(1, "game hardware")], CORPUS), frame(spark, changes, SCHEMAS["answer_updates"])
+    changes = [
+        change(1, datetime(2025, 1, 2, 5), "game hardware 2"), change(2, datetime(2025, 1, 4), None)
+    ]
+    inputs = frame(spark, [(1, "game hardware")], CORPUS), frame(
+        spark, changes, SCHEMAS["answer_updates"]
+    )
     store = open_snapshots(spark, root)
     assert embedding.backfill(*inputs, store, DAYS[1], DAYS[1]) == [DAYS[1]]
     before = file_times(store.path(DAYS[1]))

@@ -31,7 +31,9 @@ def assert_describes_its_cells(rows, units):
     for row, centroid, members in zip(rows, centroids, members_of(units, centroids)):
         assert np.linalg.norm(centroid) == pytest.approx(1)
         assert row.n_chunks == len(members)
-        assert row.mean_cosine == (pytest.approx((members @ centroid).mean()) if row.n_chunks else None)
+        assert row.mean_cosine == (
+            pytest.approx((members @ centroid).mean()) if row.n_chunks else None
+        )
 
 
 def matrix_in_store_order(table, column, store, width):

@@ -42,7 +42,9 @@ def test_the_hashing_embedder_follows_its_definition(texts):
 
 
 def test_exactly_the_unicode_letters_and_numbers_make_words():
-    everything = " ".join(chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code < 0xE000)
+    everything = " ".join(
+        chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code < 0xE000
+    )
     assert [word.decode() for word in spaced(everything).split()] == words_of(everything)
 
 
@@ -81,7 +83,9 @@ def test_a_wrong_number_or_length_of_vectors_fails_the_job(spark, reply, complai
         inference.embed_chunks(frame(spark, [("a",)], "chunk string"), Faulty()).collect()
 
 
-@pytest.mark.parametrize(("reply", "complaint"), [(["a", "b"], "2 answers to 1"), ([None], "not text")])
+@pytest.mark.parametrize(
+    ("reply", "complaint"), [(["a", "b"], "2 answers to 1"), ([None], "not text")]
+)
 def test_a_wrong_number_or_kind_of_answers_fails_the_job(spark, reply, complaint):
     class Faulty(DigestModel):
         def generate(self, prompts):
@@ -118,7 +122,9 @@ class PretendModelServer(Endpoint):
             raise HTTPError(request.full_url, self.faults.pop(), "", {}, None)
         body = json.loads(request.data)
         if request.full_url == "http://models.test/v1/embeddings":
-            items = [{"index": no, "embedding": [len(text), 1]} for no, text in enumerate(body["input"])]
+            items = [
+                {"index": no, "embedding": [len(text), 1]} for no, text in enumerate(body["input"])
+            ]
             return json.dumps({"data": items[::-1]}).encode()
         assert request.full_url == "http://models.test/v1/chat/completions"
         said = f"{request.get_header('Authorization')}: {body['messages'][0]['content'].upper()}"
@@ -128,7 +134,9 @@ class PretendModelServer(Endpoint):
 def test_served_models_run_inside_tasks(spark):
     server = PretendModelServer("http://models.test/v1/")
     questions = frame(spark, [("",), ("a",), ("abc",)], "question string").coalesce(1)
-    embedded = inference.embed_questions(questions, ServedEmbedder(server, "e", 2, query_prefix="q: "))
+    embedded = inference.embed_questions(
+        questions, ServedEmbedder(server, "e", 2, query_prefix="q: ")
+    )
     answered = inference.answer_questions(embedded, ServedLanguageModel(server, "m"), "{question}")
     assert tuples(answered, "embedding", "answer") == [
         ([0, 0], "None: "),
@@ -146,7 +154,9 @@ def test_a_busy_server_is_retried_with_the_secret_from_the_environment(monkeypat
 @pytest.mark.parametrize("faults", [[400], [503] * 5])
 def test_a_refusal_or_a_lasting_outage_is_raised(faults):
     with pytest.raises(HTTPError):
-        ServedLanguageModel(PretendModelServer("http://models.test/v1", faults=faults), "m").generate(["hi"])
+        ServedLanguageModel(
+            PretendModelServer("http://models.test/v1", faults=faults), "m"
+        ).generate(["hi"])
 
 
 def test_models_are_chosen_by_settings(spark):

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from passagemill.operators import keywords
 from passagemill.operators.cells import collect_cells
+from passagemill.operators.joins import salted_join
 from passagemill.operators.ranking import total_before
-from passagemill.operators.search import exact_search, lookup_chunks
+from passagemill.operators.search import exact_search, lookup_chunks, once_per_vector
 from passagemill.plans import chat, corpus, search, vectors
 from passagemill.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, frame, run_sql, settings, tuples
+from tests.test_approximate import check_ann_search, check_indexed_chat, check_neighbour_graph
 from tests.test_plans_against_sql import PLANS
 
 SQL_OF = dict(PLANS)
@@ -31,11 +33,20 @@ SQL_OF = dict(PLANS)
         corpus.corpus_chunking,
     ],
 )
-def test_tables_beyond_every_size_limit_give_the_same_result(spark, awkward_tables, tiny_limits, plan):
+def test_tables_beyond_every_size_limit_give_the_same_result(
+    spark, awkward_tables, tiny_limits, plan
+):
     assert_same_rows(plan(spark, awkward_tables).toArrow(), run_sql(awkward_tables, SQL_OF[plan]))
 
 
-def test_too_many_keyword_sets_to_compile_give_the_same_result(spark, awkward_tables, tiny_limits, monkeypatch):
+@pytest.mark.parametrize("check", [check_ann_search, check_indexed_chat, check_neighbour_graph])
+def test_approximate_plans_work_beyond_every_size_limit(spark, awkward_tables, tiny_limits, check):
+    check(spark, awkward_tables)
+
+
+def test_too_many_keyword_sets_to_compile_give_the_same_result(
+    spark, awkward_tables, tiny_limits, monkeypatch
+):
     monkeypatch.setattr(keywords, "_MAX_COMPILED_SETS", 2)
     matches = corpus.keyword_filter(spark, awkward_tables)
     assert "FlatMapCoGroupsInArrow" in executed_plan(matches)
@@ -48,7 +59,9 @@ def test_many_questions_are_neither_broadcast_nor_cross_joined(spark, awkward_ta
 
 
 def test_few_questions_leave_the_chunks_unshuffled(spark, sample_tables):
-    tables = (read_table(spark, sample_tables, name) for name in ("saved_questions", "chunk_vectors"))
+    tables = (
+        read_table(spark, sample_tables, name) for name in ("saved_questions", "chunk_vectors")
+    )
     plan = executed_plan(exact_search(*tables, 64))
     assert plan.count("Exchange") == 1
     assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial.*MapInArrow", plan)
@@ -60,7 +73,9 @@ def test_too_many_centroids_are_refused(spark, sample_tables, tiny_limits):
         collect_cells(read_table(spark, sample_tables, "start_centroids"), 64)
 
 
-@pytest.mark.parametrize("plan", [corpus.explode_chunks, corpus.keyword_filter, vectors.vector_quantize])
+@pytest.mark.parametrize(
+    "plan", [corpus.explode_chunks, corpus.keyword_filter, vectors.vector_quantize]
+)
 def test_row_wise_work_needs_neither_python_nor_a_shuffle(spark, sample_tables, plan):
     assert not re.search("Exchange|Python|Arrow|Join", executed_plan(plan(spark, sample_tables)))
 
@@ -80,8 +95,36 @@ def test_running_totals_restart_for_each_group_across_buckets(spark, tiny_limits
     assert tuples(summed) == [(*row, row[2] * (row[2] - 1) // 2) for row in rows]
 
 
+def test_a_salted_join_keeps_all_rows_and_spreads_a_crowded_key(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(20_000).groupBy(F.col("id").alias("key")).count()
+    limits = {
+        "spark.passagemill.block.maxRows": 100,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+    }
+    with settings(spark, limits):
+        joined = salted_join(rows, table, "key", ["id"], "left")
+        assert_same_rows(joined.toArrow(), rows.join(table, "key", "left").toArrow())
+        sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(sizes.values()) < 1.3 * 30_000 / len(sizes)
+
+
+def test_equal_vectors_are_searched_once(spark):
+    asked = [[1.0, 2.0]] * 5 + [[1.0, None, 2.0], None]
+    questions = frame(spark, list(enumerate(asked)), "no int, embedding array<float>")
+
+    def find(distinct):
+        assert distinct.count() == 3
+        return distinct.withColumnRenamed("embedding", "searched")
+
+    assert tuples(once_per_vector(questions, ["no"], find)) == list(enumerate(asked))
+
+
 def test_the_hits_of_a_popular_chunk_are_split_over_tasks(spark):
-    hits = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS chunk_id")
+    hits = spark.range(60_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id) AS chunk_id"
+    )
     chunks = spark.range(60_000).selectExpr("id AS chunk_id", "string(id) AS chunk")
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

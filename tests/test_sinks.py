@@ -37,9 +37,13 @@ class DiaryClient:
 
 
 def test_every_row_gets_a_receipt_from_an_even_share_of_full_batches(spark, any_tables):
-    missing = {row["chunk_id"]: row["embedding"] is None for row in rows_of(any_tables, "chunk_vectors")}
+    missing = {
+        row["chunk_id"]: row["embedding"] is None for row in rows_of(any_tables, "chunk_vectors")
+    }
     receipts = indexing.batched_sink(spark, any_tables).collect()
-    assert sorted((row.chunk_id, row.status == "failed") for row in receipts) == sorted(missing.items())
+    assert sorted(
+        (row.chunk_id, row.status == "failed") for row in receipts
+    ) == sorted(missing.items())
     writers = defaultdict(lambda: defaultdict(list))
     for row in receipts:
         writers[row.writer_no][row.batch_no].append(row)
@@ -110,13 +114,16 @@ class PretendSearchServer(Endpoint):
 
 def test_a_snapshot_pushed_twice_is_in_the_search_server_once(spark, tmp_path):
     server = PretendSearchServer("http://search.test", folder=tmp_path)
-    rows = frame(spark, [(1, "good", [0.123456, -0.5]), (2, "bad", [1.0, 0.0]), (3, "?", None)], ROWS)
+    rows = frame(
+        spark, [(1, "good", [0.123456, -0.5]), (2, "bad", [1.0, 0.0]), (3, "?", None)], ROWS
+    )
     for run in ("first", "second"):
         receipts = push_to_search_server(rows, server, "chunks", f"{tmp_path}/{run}", dim=2)
         assert tuples(receipts, "chunk_id", "status") == [(1, "stored"), (2, "failed")]
     documents = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
     assert documents == [{"chunk_id": 1, "chunk": "good", "em": [0.12346, -0.49999]}]
-    assert json.loads((tmp_path / "mapping").read_text())["mappings"]["properties"]["em"]["dims"] == 2
+    mapping = json.loads((tmp_path / "mapping").read_text())
+    assert mapping["mappings"]["properties"]["em"]["dims"] == 2
     assert tuples(spark.read.parquet(f"{tmp_path}/first/rejected"), "chunk_id") == [(3,)]
 
 

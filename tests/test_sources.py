@@ -1,4 +1,4 @@
-"""CSV, snapshots, tables in parts and file trees. The broken CSV lines are made up for the tests."""
+"""CSV, snapshots, tables and file trees. The broken CSV lines are made up for the tests."""
 
 import os
 from datetime import UTC, date, datetime
@@ -26,8 +26,12 @@ def read_files(root: Path) -> dict[str, bytes]:
     return {name: (root / name).read_bytes() for name in file_times(root)}
 
 
-def test_a_csv_export_converts_back_unchanged_and_replaces_earlier_output(spark, any_tables, tmp_path):
-    answers, csv, parquet = read_table(spark, any_tables, "answers"), f"{tmp_path}/c", f"{tmp_path}/p"
+def test_a_csv_export_converts_back_unchanged_and_replaces_earlier_output(
+    spark, any_tables, tmp_path
+):
+    answers, csv, parquet = read_table(
+        spark, any_tables, "answers"
+    ), f"{tmp_path}/c", f"{tmp_path}/p"
     storage.write_parquet(spark.range(3), parquet)
     csv_corpus.write_csv(answers, csv)
     assert_same_rows(csv_corpus.csv_to_parquet(spark, csv, parquet).toArrow(), answers.toArrow())
@@ -35,7 +39,9 @@ def test_a_csv_export_converts_back_unchanged_and_replaces_earlier_output(spark,
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_from_other_tools_keeps_its_line_breaks(spark, tmp_path, line_end):
-    lines = [csv_corpus.HEADER, '"1";"";"a\r\nb\nc\rd ""e"" \\";""', '2;3;"";4', "3;;;", "4;; x ;-1", ""]
+    lines = [
+        csv_corpus.HEADER, '"1";"";"a\r\nb\nc\rd ""e"" \\";""', '2;3;"";4', "3;;;", "4;; x ;-1", ""
+    ]
     write_files(tmp_path, {"corpus.csv": line_end.join(lines).encode()})
     assert tuples(csv_corpus.read_csv(spark, str(tmp_path), line_end=line_end)) == [
         (1, None, 'a\r\nb\nc\rd "e" \\', None),
@@ -62,7 +68,9 @@ def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path):
     records = frame(spark, [(1, "1;2;a;3"), (2, '1;2;"a;3')], "record_id bigint, raw_record string")
     csv_corpus.import_records(records, f"{tmp_path}/out")
     assert tuples(spark.read.parquet(f"{tmp_path}/out/status=ok"), "text") == [("a",)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/status=malformed"), "raw_record") == [('1;2;"a;3',)]
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/out/status=malformed"), "raw_record"
+    ) == [('1;2;"a;3',)]
 
 
 def test_a_rerun_replaces_only_its_own_date_even_with_no_rows(spark, tmp_path):
@@ -74,7 +82,9 @@ def test_a_rerun_replaces_only_its_own_date_even_with_no_rows(spark, tmp_path):
     store.write_many(frame(spark, [(DAYS[1], 9)], schema))
     assert store.dates() == DAYS and tuples(store.read_all()) == [(DAYS[1], 9), (DAYS[2], 2)]
     assert file_times(store.path(DAYS[2])) == untouched
-    assert all("2025-01-03" in name and ".zstd." in name for name in store.read(DAYS[2]).inputFiles())
+    assert all(
+        "2025-01-03" in name and ".zstd." in name for name in store.read(DAYS[2]).inputFiles()
+    )
     with pytest.raises(FileNotFoundError):
         store.read(date(2024, 1, 1))
 
@@ -110,7 +120,9 @@ def test_a_table_materialized_for_a_block_is_gone_afterwards(spark):
 
 
 def test_a_copy_takes_every_file_byte_for_byte_and_overwrites(spark, tmp_path):
-    files = {"top": b"\x00\xff", "d/_SUCCESS": b"", "d/.hidden": b"h", "d/ü 1%20#?/x.gz": b"not gzip"}
+    files = {
+        "top": b"\x00\xff", "d/_SUCCESS": b"", "d/.hidden": b"h", "d/ü 1%20#?/x.gz": b"not gzip"
+    }
     source, target = tmp_path / "snap 100%", tmp_path / "live"
     write_files(source, files)
     write_files(target, {"top": b"much longer than the new content", "own": b"stays"})
@@ -132,7 +144,9 @@ def test_expiry_goes_by_modification_time_and_stays_inside_its_folder(spark, tmp
     ages = {"2030-01-01/a": -1, "2030-01-01/_SUCCESS": -1, "2020-01-01/b": 0, "c": 1}
     write_files(root, dict.fromkeys(ages, b""))
     write_files(tmp_path, {"outside": b""})
-    for path, age in [(tmp_path / "outside", -1), *((root / name, age) for name, age in ages.items())]:
+    for path, age in [
+        (tmp_path / "outside", -1), *((root / name, age) for name, age in ages.items())
+    ]:
         os.utime(path, (midnight + age, midnight + age))
     assert [folder.expire(date(2025, 1, 2)) for _ in range(2)] == [2, 0]
     assert sorted(file_times(root)) == ["2020-01-01/b", "c"] and (tmp_path / "outside").exists()

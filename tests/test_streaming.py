@@ -71,7 +71,9 @@ def arrive(spark, tmp_path):
 def test_arriving_answers_are_embedded_once(spark, awkward_tables, root, tmp_path, arrive):
     answers = awkward_rows()["answers"]
     for share in (answers[:60], [], answers[60:]):
-        embed_arrivals(arrive("answers", share), root, StreamRun(f"{tmp_path}/progress")).awaitTermination()
+        embed_arrivals(
+            arrive("answers", share), root, StreamRun(f"{tmp_path}/progress")
+        ).awaitTermination()
     expected = run_sql(awkward_tables, embedding_sql.EMBEDDED_TOPIC_CHUNKS)
     assert_same_rows(spark.read.parquet(root).toArrow(), expected)
 
@@ -93,7 +95,8 @@ def test_the_index_keeps_each_texts_newest_vector(spark, awkward_tables, root, r
     index = VectorIndex.open(spark, root)
     entries = index.entries().select("chunk_id", "exec_date", "chunk", "em")
     assert_same_rows(entries.toArrow(), run_sql(awkward_tables, streams_sql.NEWEST_ENTRY_PER_TEXT))
-    faults = f"SELECT chunk_id, status AS reason FROM ({vectors_sql.VECTOR_STATUSES}) WHERE status <> 'ok'"
+    statuses = vectors_sql.VECTOR_STATUSES
+    faults = f"SELECT chunk_id, status AS reason FROM ({statuses}) WHERE status <> 'ok'"
     rejected = index.rejected.read().select("chunk_id", "reason")
     assert_same_rows(rejected.toArrow(), run_sql(awkward_tables, faults))
 
@@ -113,14 +116,18 @@ def test_each_request_is_answered_once(spark, awkward_tables, root, run_with_a_s
 
 
 def test_standing_hits_are_those_of_the_whole_stream(spark, awkward_tables, root, run_with_a_stop):
-    hits, questions = StandingHits(spark, root), read_table(spark, awkward_tables, "saved_questions")
+    hits, questions = StandingHits(spark, root), read_table(
+        spark, awkward_tables, "saved_questions"
+    )
     run_with_a_stop("chunk_vectors", lambda stream, run: hits.follow(stream, questions, 64, run))
     assert_same_rows(hits.read().toArrow(), run_sql(awkward_tables, streams_sql.STANDING_HITS))
 
 
 def test_plain_chat_ends_like_the_batch_replay(spark, awkward_tables, root, run_with_a_stop):
     run_with_a_stop("chat_turns", lambda stream, run: LiveChat(spark, root).follow(stream, run))
-    answers = LiveChat(spark, root).read().select("session_id", "turn_no", "context_chars", "answer")
+    answers = LiveChat(spark, root).read().select(
+        "session_id", "turn_no", "context_chars", "answer"
+    )
     assert_same_rows(answers.toArrow(), run_sql(awkward_tables, streams_sql.CHAT_ANSWERS))
 
 
@@ -130,11 +137,15 @@ def test_retrieval_chat_follows_from_its_hits(spark, awkward_tables, root, run_w
     brute_force.check_indexed_chat(awkward_tables, chat.read().toArrow().to_pylist())
 
 
-def test_a_late_turn_revises_later_answers_and_a_late_stop_withdraws_them(spark, root, tmp_path, arrive):
+def test_a_late_turn_revises_later_answers_and_a_late_stop_withdraws_them(
+    spark, root, tmp_path, arrive
+):
     def answers_after(turns, refused):
         rows = [(1, turn_no, START, question, None, None) for turn_no, question in turns]
         chat = LiveChat(spark, root, Chatbot(PickyModel(refuses=refused)))
-        chat.follow(arrive("chat_turns", rows), StreamRun(f"{tmp_path}/progress")).awaitTermination()
+        chat.follow(
+            arrive("chat_turns", rows), StreamRun(f"{tmp_path}/progress")
+        ).awaitTermination()
         return dict(tuples(chat.read(), "turn_no", "answer"))
 
     before = answers_after([(0, "first"), (4, "last")], refused="late")
