@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from passagemill.functions.matrices import row_dots, sum_by_group, unit_rows
+from passagemill.functions.matrices import row_dots, row_slices, sum_by_group, unit_rows
 from passagemill.operators.cells import Cells, cells_to_arrow
 from passagemill.operators.search import TOP_K
 from passagemill.operators.training import (
@@ -166,10 +166,12 @@ def _with_margin(cells: Cells, sample: np.ndarray, recall: float = 0.99) -> Cell
     """
     if len(cells) == 0 or len(sample) <= TOP_K:
         return cells
-    homes = cells.nearest(sample)
+    homes, trials = cells.nearest(sample), sample[:_TRIAL_QUESTIONS]
     shortfalls = []
-    for question in sample[:_TRIAL_QUESTIONS]:
-        neighbours = np.argpartition(-(sample @ question), (0, TOP_K))[1 : TOP_K + 1]
-        cosines = cells.cosines(question)
-        shortfalls.append(cosines.max() - cosines[homes[neighbours]])
-    return replace(cells, margin=float(np.quantile(shortfalls, recall)))
+    for span in row_slices(len(trials), len(sample)):
+        nearest = np.argpartition(-(trials[span] @ sample.T), TOP_K)[:, : TOP_K + 1]
+        cosines = cells.cosines(trials[span])
+        reached = np.take_along_axis(cosines, homes[nearest], axis=1)
+        # The smallest shortfall is that of the trial vector itself.
+        shortfalls.append(np.sort(cosines.max(axis=1, keepdims=True) - reached)[:, 1:])
+    return replace(cells, margin=float(np.quantile(np.vstack(shortfalls), recall)))

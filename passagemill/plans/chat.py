@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagemill.functions.prompts import PROMPT
 from passagemill.jobs import retrieval
 from passagemill.jobs.configured_models import (
     GRADER,
@@ -42,17 +43,19 @@ def history_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.with_history(_turns(spark, data_dir, "reply")).drop("reply")
 
 
-def render_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_prompt(spark: SparkSession, data_dir: str, template: str = PROMPT) -> DataFrame:
     """The prompt for every user message of the transcripts, ready for any model to answer."""
     turns = conversations.turns_of_transcripts(read_table(spark, data_dir, "conversations"))
-    prompts = conversations.with_prompt(conversations.with_history(turns))
+    prompts = conversations.with_prompt(conversations.with_history(turns), template)
     return prompts.select(*TURN_KEY, "prompt").toDF("conv_id", "turn", "prompt")
 
 
-def generate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_answers(
+    spark: SparkSession, data_dir: str, model: LanguageModel = DigestModel()
+) -> DataFrame:
     """The question of every search request answered on its own, without context or retrieval."""
     requests = read_table(spark, data_dir, "search_requests").select("request_id", "question")
-    return answer_questions(requests.distinct(), DigestModel()).drop("question")
+    return answer_questions(requests.distinct(), model).drop("question")
 
 
 def retrieved_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,31 +65,43 @@ def retrieved_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("passages", "context")
 
 
-def rag_batch_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rag_batch_answers(
+    spark: SparkSession, data_dir: str, model: LanguageModel = DigestModel()
+) -> DataFrame:
     """Each saved question answered from its exact ten best passages."""
-    answered = answer_questions(retrieved_context(spark, data_dir), DigestModel())
+    answered = answer_questions(retrieved_context(spark, data_dir), model)
     return answered.select("question_id", "hit_ids", "context", "answer")
 
 
-def chat_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_replay(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """The plain chatbot over all sessions, each answer feeding the next turn's context."""
-    return replay(_turns(spark, data_dir), Chatbot())
+    return replay(_turns(spark, data_dir), chatbot)
 
 
-def rag_chat_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def rag_chat_replay(
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder = HashingEmbedder(),
+    chatbot: Chatbot = Chatbot(),
+) -> DataFrame:
     """The retrieval chatbot end to end: embed the corpus, then answer with exact search."""
-    turns = _with_corpus_passages(spark, data_dir, _turns(spark, data_dir), HashingEmbedder())
-    return replay(turns, Chatbot()).select(*TURN_KEY, "context_chars", "answer")
+    turns = _with_corpus_passages(spark, data_dir, _turns(spark, data_dir), embedder)
+    return replay(turns, chatbot).select(*TURN_KEY, "context_chars", "answer")
 
 
-def rag_chat_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+def rag_chat_indexed(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """The production chatbot over all sessions, with ten passages per turn from the index."""
-    return _indexed_chat(spark, data_dir, Chatbot()).drop("context_chars")
+    return _indexed_chat(spark, data_dir, chatbot).drop("context_chars")
 
 
-def rag_chat_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+def rag_chat_capped(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel = DigestModel(),
+    max_context_chars: int = CONTEXT_LIMIT_CHARS,
+) -> DataFrame:
     """The indexed chatbot, giving the model only the tail of the growing context."""
-    return _indexed_chat(spark, data_dir, Chatbot(max_context_chars=CONTEXT_LIMIT_CHARS))
+    return _indexed_chat(spark, data_dir, Chatbot(model, PROMPT, max_context_chars))
 
 
 def rag_context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +111,11 @@ def rag_context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.context_growth(turns, hits)
 
 
-def compare_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_answers(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """Every turn's answer without retrieval beside its answer with exact retrieval."""
     chunks = read_table(spark, data_dir, "chunk_vectors")
     turns = retrieval.with_exact_passages(_turns_to_search(spark, data_dir), chunks, STORED_DIM)
-    both = replay_both_ways(turns, Chatbot())
+    both = replay_both_ways(turns, chatbot)
     return both.select(*TURN_KEY, "question", "n_hits", "plain_answer", "rag_answer")
 
 

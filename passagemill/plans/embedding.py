@@ -9,7 +9,7 @@ from passagemill.jobs import embedding
 from passagemill.jobs.checkpoint import EmbeddingCheckpoint
 from passagemill.jobs.embedding import Recipe, open_snapshots
 from passagemill.jobs.retrieval import embed_and_store
-from passagemill.models.embedding import HashingEmbedder
+from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators import text_model
 from passagemill.operators.changes import apply_changes
 from passagemill.operators.chunking import WHOLE_CORPUS, chunk_answers
@@ -24,55 +24,69 @@ LAST_DAY = date(2025, 3, 8)
 DAY_AFTER_UPDATES = date(2025, 3, 9)
 
 
-def daily_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_embedding(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """One day's snapshot: the answers on the topic, capped, chunked and embedded."""
     root = scratch_path(spark, "snapshots")
-    embedding.embed_daily(spark, LAST_DAY, table_path(data_dir, "answers"), root)
+    embedding.embed_daily(spark, LAST_DAY, table_path(data_dir, "answers"), root, recipe)
     return open_snapshots(spark, root).read(LAST_DAY)
 
 
-def sampled_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_embedding(
+    spark: SparkSession,
+    data_dir: str,
+    model: Embedder = HashingEmbedder(),
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+) -> DataFrame:
     """A trial run on a sample of whole answers, showing five components of each vector."""
     answers = read_table(spark, data_dir, "answers")
-    embedded, _ = embedding.embed_sample(answers, HashingEmbedder(), SAMPLE_FRACTION, SAMPLE_SEED)
+    embedded, _ = embedding.embed_sample(answers, model, fraction, seed)
     return embedded
 
 
-def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_chunks(
+    spark: SparkSession, data_dir: str, model: Embedder = HashingEmbedder()
+) -> DataFrame:
     """The whole corpus embedded and stored, without filter or cap."""
     answers = read_table(spark, data_dir, "answers")
-    return embed_and_store(answers, scratch_path(spark, "embedded"), Recipe(chunking=WHOLE_CORPUS))
+    return embed_and_store(answers, scratch_path(spark, "embedded"), Recipe(model, WHOLE_CORPUS))
 
 
-def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def embed_queries(
+    spark: SparkSession, data_dir: str, model: Embedder = HashingEmbedder()
+) -> DataFrame:
     """The question of every search request, embedded through the model's query call."""
     requests = read_table(spark, data_dir, "search_requests").select("request_id", "question")
-    return embed_questions(requests.distinct(), HashingEmbedder())
+    return embed_questions(requests.distinct(), model)
 
 
-def embedding_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_checkpoint(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()
+) -> DataFrame:
     """A checkpoint that a first run leaves half done, a second completes and a third reloads."""
     answers, path = read_table(spark, data_dir, "answers"), scratch_path(spark, "checkpoint")
-    EmbeddingCheckpoint(spark, path, n_slices=2).fill(answers, max_slices=1)
-    EmbeddingCheckpoint(spark, path, n_slices=2).fill(answers)
-    return EmbeddingCheckpoint(spark, path, n_slices=2).load()
+    EmbeddingCheckpoint(spark, path, recipe, n_slices=2).fill(answers, max_slices=1)
+    EmbeddingCheckpoint(spark, path, recipe, n_slices=2).fill(answers)
+    return EmbeddingCheckpoint(spark, path, recipe, n_slices=2).load()
 
 
-def incremental_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_embedding(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()
+) -> DataFrame:
     """The snapshot after the updates, which reuses the vectors of the snapshot before them."""
     root = scratch_path(spark, "snapshots")
-    embedding.embed_daily(spark, FIRST_DAY, table_path(data_dir, "answers"), root)
+    embedding.embed_daily(spark, FIRST_DAY, table_path(data_dir, "answers"), root, recipe)
     return embedding.embed_incrementally(
-        updated_corpus(spark, data_dir), root, FIRST_DAY, DAY_AFTER_UPDATES
+        updated_corpus(spark, data_dir), root, FIRST_DAY, DAY_AFTER_UPDATES, recipe
     ).drop("exec_date")
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_backfill(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Eight daily snapshots, each of the corpus as it stood when that day's run began."""
     snapshots = open_snapshots(spark, scratch_path(spark, "snapshots"))
     answers = read_table(spark, data_dir, "answers")
     updates = read_table(spark, data_dir, "answer_updates")
-    embedding.backfill(Recipe().select(answers), updates, snapshots, FIRST_DAY, LAST_DAY)
+    embedding.backfill(recipe.select(answers), updates, snapshots, FIRST_DAY, LAST_DAY, recipe)
     return snapshots.read_all()
 
 

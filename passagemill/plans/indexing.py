@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from passagemill.index import loading, rebuilding
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs import indexing
-from passagemill.models.embedding import HashingEmbedder
+from passagemill.jobs.embedding import Recipe
+from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators import load_logs, partitioning
 from passagemill.operators.cells import collect_cells
 from passagemill.operators.clustering import refine_cells
 from passagemill.plans.embedding import DAY_AFTER_UPDATES, FIRST_DAY, updated_corpus
-from passagemill.sources.sinks import WRITERS, Delivery, UnreliableFolderClient, deliver
+from passagemill.sources.sinks import WRITERS, Delivery, Sink, UnreliableFolderClient, deliver
 from passagemill.sources.snapshots import snapshot_dates
 from passagemill.sources.storage import join_path, scratch_path
 from passagemill.sources.tables import STORED_DIM, read_table, table_path
@@ -60,6 +61,7 @@ def index_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after merging in each day's snapshot with inserts, updates and deletes."""
     rows, path = read_table(spark, data_dir, "chunk_vectors"), scratch_path(spark, "index")
+    # Without any date, merging one empty snapshot still creates the index.
     for exec_date in snapshot_dates(rows) or [FIRST_DAY]:
         snapshot = rows.where(F.col("exec_date") == exec_date).drop("exec_date")
         loading.mirror(path, BY_TEXT, snapshot, exec_date)
@@ -67,11 +69,12 @@ def index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("chunk", "em", "inserted_date", "changed_date")
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The index after two daily runs: one on the exported corpus and one after its updates."""
     snapshots, index = scratch_path(spark, "snapshots"), scratch_path(spark, "index")
-    indexing.refresh(read_table(spark, data_dir, "answers"), FIRST_DAY, snapshots, index)
-    indexing.refresh(updated_corpus(spark, data_dir), DAY_AFTER_UPDATES, snapshots, index)
+    exported = recipe.select(read_table(spark, data_dir, "answers"))
+    indexing.refresh(exported, FIRST_DAY, snapshots, index, recipe)
+    indexing.refresh(updated_corpus(spark, data_dir), DAY_AFTER_UPDATES, snapshots, index, recipe)
     entries = VectorIndex.open(spark, index).entries()
     return entries.select("answer_id", "chunk_no", "exec_date", "chunk", "em")
 
@@ -83,10 +86,12 @@ def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("chunk_id", "chunk", "embedding", "n_copies", "first_date", "last_date")
 
 
-def model_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_migration(
+    spark: SparkSession, data_dir: str, model: Embedder = HashingEmbedder()
+) -> DataFrame:
     """A new index in which every stored text is embedded by another model."""
     rows = read_table(spark, data_dir, "chunk_vectors")
-    index, _ = rebuilding.migrate(rows, scratch_path(spark, "index"), HashingEmbedder())
+    index, _ = rebuilding.migrate(rows, scratch_path(spark, "index"), model)
     return index.entries().select("chunk_id", "chunk", "em")
 
 
@@ -116,14 +121,16 @@ def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitioning.rebalance(read_table(spark, data_dir, "chunk_vectors"), WRITERS)
 
 
-def batched_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A receipt for every stored row, from a rehearsal of the load against an unreliable sink."""
-    sink = partial(UnreliableFolderClient, scratch_path(spark, "sink"))
-    rows = read_table(spark, data_dir, "chunk_vectors")
-    receipts = deliver(
-        rows, sink, scratch_path(spark, "receipts"), delivery=Delivery(pause_seconds=0)
-    )
-    return receipts.drop("error_text")
+def batched_sink(
+    spark: SparkSession,
+    data_dir: str,
+    sink: Sink | None = None,
+    delivery: Delivery = Delivery(pause_seconds=0),
+) -> DataFrame:
+    """A receipt for every stored row sent to a sink: by default an unreliable stand-in."""
+    sink = sink or partial(UnreliableFolderClient, scratch_path(spark, "sink"))
+    rows, receipts = read_table(spark, data_dir, "chunk_vectors"), scratch_path(spark, "receipts")
+    return deliver(rows, sink, receipts, delivery=delivery).drop("error_text")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from passagemill.functions.vectors import hit_score
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs.embedding import Recipe
 from passagemill.jobs.retrieval import embed_and_store, hits_of_requests
+from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators import evaluation, search
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.cells import assign_cells, collect_cells, probe_cells
@@ -24,9 +25,14 @@ PROBE_COUNTS = (1, 2, 4, 8, 16, 32)
 PREFIX_WIDTHS = (5, 10, 32)
 
 
-def exact_topk(spark: SparkSession, data_dir: str, question: str = TYPED_QUESTION) -> DataFrame:
+def exact_topk(
+    spark: SparkSession,
+    data_dir: str,
+    question: str = TYPED_QUESTION,
+    model: Embedder = HashingEmbedder(),
+) -> DataFrame:
     """The ten passages of the whole corpus that best match one typed question."""
-    recipe = Recipe(chunking=WHOLE_CORPUS)
+    recipe = Recipe(model, WHOLE_CORPUS)
     chunks = recipe.embed(recipe.select(read_table(spark, data_dir, "answers")))
     one_row = spark.range(1, numPartitions=1).toDF("question_id")
     asked = embed_questions(one_row.withColumn("question", F.lit(question)), recipe.model)
@@ -34,19 +40,16 @@ def exact_topk(spark: SparkSession, data_dir: str, question: str = TYPED_QUESTIO
     return hits.drop("question_id")
 
 
-def corpus_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_search(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """From the raw corpus to each saved question's ten best passages on the topic."""
-    recipe = Recipe()
-    chunks = embed_and_store(
-        read_table(spark, data_dir, "answers"), scratch_path(spark, "embedded")
-    )
+    answers = read_table(spark, data_dir, "answers")
+    chunks = embed_and_store(answers, scratch_path(spark, "embedded"), recipe)
     asked = embed_questions(_questions(spark, data_dir), recipe.model)
     return exact_search(asked, chunks, recipe.model.dim, chunk_key=CHUNK_KEY, carry=["chunk"])
 
 
-def thread_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def thread_search(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Each saved question's ten best forum threads, judged by their best chunk."""
-    recipe = Recipe()
     answers = read_table(spark, data_dir, "answers").where(F.col("thread_id").isNotNull())
     chunks = recipe.embed(recipe.select(answers), carry=("thread_id",))
     asked = embed_questions(_questions(spark, data_dir), recipe.model)

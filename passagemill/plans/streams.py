@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from passagemill.index.store import VectorIndex
-from passagemill.jobs.embedding import EMBEDDED_CHUNKS
+from passagemill.jobs.embedding import EMBEDDED_CHUNKS, Recipe
+from passagemill.operators.chat import Chatbot
 from passagemill.plans.search import indexed_chunks
 from passagemill.sources.storage import scratch_path
 from passagemill.sources.tables import STORED_DIM, read_table, stream_table
@@ -14,16 +15,16 @@ from passagemill.streaming.runner import StreamRun
 from passagemill.streaming.search import SearchResults, StandingHits
 
 
-def stream_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_embedding(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The answers on the topic, chunked and embedded as their files arrive."""
-    path = scratch_path(spark, "embedded")
-    embed_arrivals(stream_table(spark, data_dir, "answers"), path, _run(spark)).awaitTermination()
+    answers, path = stream_table(spark, data_dir, "answers"), scratch_path(spark, "embedded")
+    embed_arrivals(answers, path, _run(spark), recipe).awaitTermination()
     return spark.read.schema(EMBEDDED_CHUNKS).parquet(path)
 
 
-def stream_chunk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chunk_upsert(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The embedded chunks, kept current under the stream of new, edited and deleted answers."""
-    chunks = LiveChunks(spark, scratch_path(spark, "chunks"))
+    chunks = LiveChunks(spark, scratch_path(spark, "chunks"), recipe)
     chunks.load(read_table(spark, data_dir, "answers"))
     chunks.follow(stream_table(spark, data_dir, "answer_updates"), _run(spark)).awaitTermination()
     return chunks.read()
@@ -61,17 +62,17 @@ def stream_standing_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.read()
 
 
-def stream_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """The plain chatbot over the stream of turns."""
-    chat = LiveChat(spark, scratch_path(spark, "transcripts"))
+    chat = LiveChat(spark, scratch_path(spark, "transcripts"), chatbot)
     chat.follow(stream_table(spark, data_dir, "chat_turns"), _run(spark)).awaitTermination()
     return chat.read().select("session_id", "turn_no", "context_chars", "answer")
 
 
-def stream_rag_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rag_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """The indexed retrieval chatbot over the stream of turns."""
     searcher = indexed_chunks(spark, data_dir)
-    chat = LiveChat(spark, scratch_path(spark, "transcripts"), searcher=searcher)
+    chat = LiveChat(spark, scratch_path(spark, "transcripts"), chatbot, searcher)
     chat.follow(stream_table(spark, data_dir, "chat_turns"), _run(spark)).awaitTermination()
     return chat.read().select("session_id", "turn_no", "n_hits", "hit_ids", "answer")
 

@@ -91,7 +91,8 @@ def deliver(
                     time.sleep(delivery.pause_seconds)
 
     busy = Observation()
-    sent = rows.repartition(delivery.writers).mapInArrow(write, schema)
+    # Sorting gives a repeated task the very same batches.
+    sent = rows.repartition(delivery.writers).sortWithinPartitions(*key).mapInArrow(write, schema)
     observed = sent.observe(busy, F.sort_array(F.collect_set("writer_no")).alias("writers"))
     receipts = save_and_reload(observed, receipts_path, partition_by=["status"])
     # With very few rows some writers get none; the others are numbered without gaps.

@@ -92,8 +92,9 @@ def write_parquet(
 
 def save_and_reload(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new folder and return the stored copy."""
-    write_parquet(rows, path, partition_by=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    parquet_writer(rows).partitionBy(*partition_by).save(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def exists(spark: SparkSession, path: str) -> bool:
