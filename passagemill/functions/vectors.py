@@ -77,13 +77,13 @@ def prefix(vector: Column, width: int | Column) -> Column:
 
 def dot(left: Column, right: Column) -> Column:
     """The inner product; null if the lengths differ or a component is null."""
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+    products = F.zip_with(_doubles(left), _doubles(right), lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
 
 def norm(vector: Column) -> Column:
     """The Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x))
+    return F.sqrt(F.aggregate(_doubles(vector), F.lit(0.0), lambda so_far, x: so_far + x * x))
 
 
 def cosine(left: Column, right: Column) -> Column:
@@ -102,5 +102,9 @@ def fingerprint(vector: Column) -> Column:
     return F.unhex(F.concat(*halves))
 
 
+def _doubles(vector: Column) -> Column:
+    return vector.cast("array<double>")
+
+
 def _shifted(component: Column) -> Column:
     return component.cast("double") * QUANTIZATION_SCALE + 0.5

@@ -12,7 +12,7 @@ from passagemill.operators.cells import Cells
 from passagemill.operators.inference import embed_chunks
 from passagemill.operators.search import usable
 from passagemill.session import concurrently
-from passagemill.sources.storage import materialized, no_rows
+from passagemill.sources.storage import materialize, no_rows, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,8 @@ def merge_copies(rows: DataFrame, spec: IndexSpec) -> DataFrame:
 
 def compact(rows: DataFrame, path: str, spec: IndexSpec) -> VectorIndex:
     """Write the `VectorIndex.rows` of an index that appends filled with copies to a lean one."""
-    with materialized(merge_copies(rows, spec)) as merged:
-        return VectorIndex.build(path, spec, merged)
+    with temporary_tables(rows.sparkSession):
+        return VectorIndex.build(path, spec, materialize(merge_copies(rows, spec)))
 
 
 def migrate(chunks: DataFrame, path: str, model: Embedder) -> tuple[VectorIndex, int]:
@@ -65,5 +65,6 @@ def migrate(chunks: DataFrame, path: str, model: Embedder) -> tuple[VectorIndex,
     Also returns the number of texts left out because their new vector cannot be indexed.
     """
     texts = chunks.groupBy("chunk").agg(F.max("chunk_id").alias("chunk_id"))
-    with materialized(embed_chunks(texts.select("chunk_id", "chunk"), model)) as embedded:
+    with temporary_tables(chunks.sparkSession):
+        embedded = materialize(embed_chunks(texts.select("chunk_id", "chunk"), model))
         return build_index(path, IndexSpec(model.dim, model.name), embedded)

@@ -16,7 +16,7 @@ from passagemill.operators.chunking import TOPIC, WHOLE_CORPUS, Chunking, chunk_
 from passagemill.operators.inference import embed_chunks, embed_new_chunks
 from passagemill.operators.partitioning import spread
 from passagemill.sources.snapshots import SnapshotStore
-from passagemill.sources.storage import materialized
+from passagemill.sources.storage import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,8 @@ def embed_incrementally(
         raise ValueError("a snapshot cannot be rebuilt from itself")
     snapshots = SnapshotStore(answers.sparkSession, root, f"{SNAPSHOT}, reused boolean")
     known = snapshots.read(previous)
-    with materialized(chunk_answers(answers, recipe.chunking)) as chunks:
+    with temporary_tables(answers.sparkSession):
+        chunks = materialize(chunk_answers(answers, recipe.chunking))
         snapshots.write(embed_new_chunks(chunks, known, recipe.model), exec_date)
     return snapshots.read(exec_date)
 

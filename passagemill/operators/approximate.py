@@ -38,6 +38,7 @@ class CellSearch:
         self.key = key
         self.min_probes = min_probes
         self.cells = cells
+        self.cell_rows = np.zeros(0, np.int64)
         if cells is not None:
             counts = dict(entries.groupBy("cell_id").count().collect())
             sizes = np.array([counts.get(cell_id, 0) for cell_id in cells.ids], np.int64)
@@ -62,6 +63,7 @@ class CellSearch:
             question_key=question_key,
             chunk_key=self.key,
             k=k,
+            carry=[] if self.cells is None else ["cell_id"],
             on=None if self.cells is None else "cell_id",
             candidates_per_hit=CANDIDATES_PER_HIT,
         )
@@ -70,4 +72,5 @@ class CellSearch:
         self, questions: DataFrame, question_key: Sequence[str], k: int | Column = TOP_K
     ) -> DataFrame:
         """`search`, with the ``chunk`` text of each hit."""
-        return lookup_chunks(self.search(questions, question_key, k), self.entries, self.key)
+        hits = self.search(questions, question_key, k)
+        return lookup_chunks(hits, self.entries, self.key, self.cell_rows.sum()).drop("cell_id")

@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -37,9 +38,11 @@ def block_join(
 ) -> DataFrame:
     """Run ``kernel`` over blocks of both tables, whose rows take up to ``row_bytes`` each.
 
-    ``on`` names a column with a bounded number of values, such as an index cell, in which a probe
-    and a row must agree. Probes within the broadcast limit go to every task, and ``rows`` is
-    scanned where it lies. More probes than that are handled by `tile_join`.
+    ``on`` names a column of ``rows`` with a bounded number of values, such as an index cell. In
+    ``probes`` that column is the array of the values that the probe is to meet.
+
+    Probes within the broadcast limit go to every task, and ``rows`` is scanned where it lies. More
+    probes than that are handled by `tile_join`.
     """
     spark = rows.sparkSession
     limit = BROADCAST.rows(spark, row_bytes)
@@ -49,16 +52,19 @@ def block_join(
     if head.num_rows == 0:
         return no_rows(spark, schema)
 
-    groups = split_by(head.combine_chunks(), on)
-    shared = spark.sparkContext.broadcast(groups)
+    members = _probes_by_group(head, on)
+    shared = spark.sparkContext.broadcast((head.drop_columns(on or []).combine_chunks(), members))
     block_rows = BLOCK.rows(spark, row_bytes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_probes, positions = shared.value
         for block in regroup(batches, block_rows):
-            for group, members in split_by(block, on).items():
-                yield from kernel(shared.value[group], members).to_batches()
+            for group, row_block in split_by(block, on).items():
+                for start in range(0, len(positions[group]), block_rows):
+                    probe_block = all_probes.take(positions[group][start : start + block_rows])
+                    yield from kernel(probe_block, row_block).to_batches()
 
-    probed = rows if on is None else rows.where(F.col(on).isin(list(groups)))
+    probed = rows if on is None else rows.where(F.col(on).isin(list(members)))
     return probed.mapInArrow(scan, schema)
 
 
@@ -77,6 +83,8 @@ def tile_join(
     Both tables are read twice, first to count them, so store them if they are costly to compute.
     """
     spark, arrow_schema = rows.sparkSession, to_arrow_schema(schema)
+    if on is not None:
+        probes = probes.withColumn(on, F.explode(on))
     sizes = concurrently(spark, lambda: _sizes(probes, on), lambda: _sizes(rows, on))
     grids, n_tiles = _lay_out(*sizes, BLOCK.rows(spark, row_bytes))
     if n_tiles == 0:
@@ -107,6 +115,15 @@ def tile_join(
     return probe_tiles.cogroup(row_tiles).applyInArrow(compare, schema)
 
 
+def _probes_by_group(probes: pa.Table, on: str | None) -> dict[Any, np.ndarray]:
+    """The positions of the probes that meet each group."""
+    if on is None:
+        return {None: np.arange(probes.num_rows)}
+    lists = probes[on].combine_chunks()
+    meetings = pa.table({"group": lists.flatten(), "probe": lists.value_parent_indices()})
+    return {group: rows["probe"].to_numpy() for group, rows in split_by(meetings, "group").items()}
+
+
 def _lay_out(
     n_probes: dict[Any, int], n_rows: dict[Any, int], block_rows: int
 ) -> tuple[dict[Any, dict[str, int]], int]:

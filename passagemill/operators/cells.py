@@ -86,10 +86,10 @@ def probe_cells(
     cell_rows: np.ndarray | None = None,
     min_rows: int | Column = 0,
 ) -> DataFrame:
-    """One row for each cell that a usable question searches: adds ``cell_id`` and ``probe_no``.
+    """Add ``cell_id`` to usable questions: the array of the cells to search, nearest first.
 
     A question takes its ``n_probes`` nearest cells, those within the cells' margin, and then
-    further ones until their ``cell_rows`` add up to ``min_rows``. ``probe_no`` counts from 0.
+    further ones until their ``cell_rows`` add up to ``min_rows``.
     """
     sizes = np.zeros(len(cells), np.int64) if cell_rows is None else cell_rows
 
@@ -110,6 +110,4 @@ def probe_cells(
         return pa.concat_arrays([choose(units[span], wanted[span]) for span in spans])
 
     chosen = probes.asNondeterministic()("embedding", F.lit(min_rows).cast("bigint"))
-    return questions.withColumn("_probes", chosen).select(
-        *questions.columns, F.posexplode("_probes").alias("probe_no", "cell_id")
-    )
+    return questions.withColumn("cell_id", chosen)

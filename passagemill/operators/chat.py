@@ -79,10 +79,11 @@ def replay_both_ways(turns: DataFrame, chatbot: Chatbot) -> DataFrame:
 
 
 def _by_session(turns: DataFrame) -> DataFrame:
-    # Model calls take far longer than these bytes suggest, so Spark must not merge the partitions.
+    # Model calls take far longer than these bytes suggest, so the number of tasks is fixed. The
+    # hash keeps Spark from reusing an earlier shuffle by session that it has merged by size.
     spark = turns.sparkSession
     n_tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return turns.repartition(n_tasks, "session_id").sortWithinPartitions(*TURN_KEY)
+    return turns.repartition(n_tasks, F.xxhash64("session_id")).sortWithinPartitions(*TURN_KEY)
 
 
 def _answer_in_order(turns: DataFrame, chatbot: Chatbot) -> DataFrame:

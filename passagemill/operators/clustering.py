@@ -158,7 +158,7 @@ def _fill_up(cells: Cells, sample: np.ndarray, n_cells: int) -> Cells:
     return Cells(np.arange(len(centroids)), centroids)
 
 
-def _with_margin(cells: Cells, sample: np.ndarray, recall: float = 0.99) -> Cells:
+def _with_margin(cells: Cells, sample: np.ndarray, recall: float = 0.95) -> Cells:
     """Set the margin that lets sampled vectors find ``recall`` of their sampled neighbours.
 
     Neighbours lie closer in the whole table than in a sample, so this errs on the wide side. Data

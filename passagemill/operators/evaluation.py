@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ def recall_by_probes(
     nowhere = stored.withColumn("cell_id", F.lit(None).cast("bigint"))
     placed = assign_cells(stored, cells) if len(cells) else nowhere
     probes = probe_cells(asked, cells, max(probe_counts)).select(
-        "question_id", "cell_id", "probe_no"
+        "question_id", F.posexplode("cell_id").alias("probe_no", "cell_id")
     )
     scans = probes.join(placed.groupBy("cell_id").agg(F.count("*").alias("n_rows")), "cell_id")
     hits = nearest(asked, placed, dim, k=k, carry=["cell_id"])
@@ -69,9 +69,10 @@ def recall_by_width(
         return cut.where(~is_zero(F.col("embedding")))
 
     asked, stored = at_each_width(questions, "question_id"), at_each_width(chunks, "chunk_id")
+    asked = asked.withColumn("n_dims", F.array("n_dims"))
     hits = nearest(asked, stored, dim, k=k, on="n_dims", within="n_dims")
 
-    def ids_at(width: int):
+    def ids_at(width: int) -> Column:
         return F.collect_list(F.when(F.col("n_dims") == width, F.col("chunk_id")))
 
     outcomes = [

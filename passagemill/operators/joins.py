@@ -1,15 +1,16 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Help for two joins that Spark plans badly by itself: very skewed and very selective ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.settings import BLOCK
+from passagemill.settings import BLOCK, BROADCAST
 
 # Keys beyond this many are joined unsalted, and none of those can hold over 1/4096 of the rows.
 _MAX_SALTED_KEYS = 4096
 _TYPICAL_ROW_BYTES = 4096
+_BYTES_PER_HASHED_KEY = 64
 
 
 def salted_join(
@@ -39,3 +40,15 @@ def salted_join(
     left = left.select(*rows.columns, F.pmod(F.xxhash64(*spread_by), shares).alias("_salt"))
     right = right.select(*table.columns, F.explode(F.sequence(F.lit(0), shares - 1)).alias("_salt"))
     return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop, in the scan, nearly all rows whose key is not in the stored table ``wanted``.
+
+    This only thins out the input of a later join. If the wanted keys are too many to broadcast
+    their hashes, all rows stay.
+    """
+    if wanted.count() > BROADCAST.rows(rows.sparkSession, _BYTES_PER_HASHED_KEY):
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*key).alias("_hash")))
+    return rows.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")

@@ -14,7 +14,7 @@ from passagemill.functions.prompts import PASSAGE, fill
 from passagemill.functions.scoring import best_pairs
 from passagemill.functions.vectors import fingerprint, is_usable
 from passagemill.operators.blocks import block_join
-from passagemill.operators.joins import salted_join
+from passagemill.operators.joins import narrowed_to, salted_join
 from passagemill.operators.ranking import latest_per_key, top_per_group
 from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize
@@ -25,7 +25,7 @@ CANDIDATES_PER_HIT = 2
 
 VECTOR_KEY = ("vector_key",)
 
-_HASH_BYTES = 8
+_MAX_CHUNK_BYTES = 2048
 
 
 def usable(rows: DataFrame, dim: int) -> DataFrame:
@@ -94,8 +94,8 @@ def nearest(
     Each block of chunks yields its own best ``k`` for each question, and only those are shuffled.
 
     Args:
-        on: A column of both tables, such as ``cell_id``. A question has a row for each value that
-            it searches, and meets only the chunks with that value.
+        on: A column of ``chunks``, such as ``cell_id``, that is an array in ``questions``. A
+            question meets only the chunks whose value it lists.
         candidates_per_hit: Choose each block's hits from a single-precision shortlist this many
             times as long. ``score`` is then not rounded.
     """
@@ -153,25 +153,33 @@ def once_per_vector(
 
 
 def lookup_chunks(
-    hits: DataFrame, chunks: DataFrame, chunk_key: Sequence[str] = ("chunk_id",)
+    hits: DataFrame,
+    chunks: DataFrame,
+    chunk_key: Sequence[str] = ("chunk_id",),
+    n_chunks: int | None = None,
 ) -> DataFrame:
-    """Add each hit's ``chunk`` text. Adaptive execution splits the hits of a popular chunk."""
+    """Add each hit's ``chunk`` text. Pass ``n_chunks`` if the size of the store is known.
+
+    Spark cannot foresee that a search yields few rows, and would shuffle all of a large store's
+    text to meet them. Such a store is first narrowed to the cells and the keys that were hit.
+    """
     if "chunk" in hits.columns:
         return hits
+    if (n_chunks or chunks.count()) > BROADCAST.rows(hits.sparkSession, _MAX_CHUNK_BYTES):
+        hits = materialize(hits)
+        if "cell_id" in hits.columns:
+            cell_ids = hits.agg(F.collect_set("cell_id")).first()[0]
+            chunks = chunks.where(F.col("cell_id").isin(cell_ids))
+        chunks = narrowed_to(chunks, hits, chunk_key)
     texts = chunks.select(*chunk_key, "chunk")
     return hits.join(texts, list(chunk_key)).select(*hits.columns, "chunk")
 
 
 def with_copy_counts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add ``n_copies``: how many of ``chunks`` have each hit's text.
-
-    If the hits are few enough to broadcast their hashes, no other text is counted.
-    """
+    """Add ``n_copies``: how many of ``chunks`` have each hit's text."""
     hits = materialize(hits)
-    if hits.count() <= BROADCAST.rows(hits.sparkSession, _HASH_BYTES):
-        were_hit = F.broadcast(hits.select(F.xxhash64("chunk").alias("_hash")))
-        chunks = chunks.join(were_hit, F.xxhash64("chunk") == F.col("_hash"), "left_semi")
-    counts = chunks.groupBy("chunk").agg(F.count("*").alias("n_copies"))
+    copies = narrowed_to(chunks, hits, ["chunk"])
+    counts = copies.groupBy("chunk").agg(F.count("*").alias("n_copies"))
     return hits.join(counts, "chunk").select(*hits.columns, "n_copies")
 
 

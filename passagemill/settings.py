@@ -21,7 +21,7 @@ class Limit:
 
 
 # What may be collected and sent to every task: questions, centroids and seeding samples.
-BROADCAST = Limit("spark.passagemill.broadcast", default_rows=262_144, default_bytes=128 << 20)
+BROADCAST = Limit("spark.passagemill.broadcast", default_rows=2_000_000, default_bytes=128 << 20)
 
 # What one task compares at a time, on either side of a block join.
 BLOCK = Limit("spark.passagemill.block", default_rows=32_768, default_bytes=64 << 20)

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def join_path(root: str, *names: str) -> str:
     return "/".join([str(root).rstrip("/"), *names])
@@ -51,18 +54,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``checkpoint()``, a table keeps column pruning and tells the optimizer its true size.
     """
-    return save_and_reload(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    _made_in_scope.get([]).append(path)
+    return save_and_reload(rows, path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, after which the table made here is removed again."""
-    path = scratch_path(rows.sparkSession, "step")
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that `materialize` made inside it."""
+    made: list[str] = []
+    scope = _made_in_scope.set(made)
     try:
-        yield save_and_reload(rows, path)
+        yield
     finally:
-        file_system, made_here = _resolve(rows.sparkSession, path)
-        file_system.delete(made_here, True)
+        _made_in_scope.reset(scope)
+        for path in made:
+            file_system, folder = _resolve(spark, path)
+            file_system.delete(folder, True)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

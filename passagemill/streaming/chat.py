@@ -11,7 +11,7 @@ from passagemill.operators.chat import Chatbot, replay
 from passagemill.operators.conversations import TURN_KEY, with_first_turns
 from passagemill.operators.ranking import latest_per_key
 from passagemill.sources.parts import KeyedTable
-from passagemill.sources.storage import materialized
+from passagemill.sources.storage import materialize
 from passagemill.streaming.runner import StreamRun
 
 _TRANSCRIPT = (
@@ -49,8 +49,8 @@ class LiveChat:
 
     def _answer(self, batch: DataFrame, label: str) -> None:
         if not self._table.holds(label):
-            with materialized(self._with_earlier_turns(batch)) as turns:
-                self._table.upsert(self._revise(turns), label)
+            turns = materialize(self._with_earlier_turns(batch))
+            self._table.upsert(self._revise(turns), label)
 
     def _with_earlier_turns(self, batch: DataFrame) -> DataFrame:
         """All turns of the batch's sessions, each once; ``is_stored`` marks the known ones."""

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from passagemill.sources.storage import temporary_tables
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -34,7 +36,9 @@ class StreamRun:
         """
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, f"stream {query_id or self.checkpoint} batch {batch_id}")
+            spark = rows.sparkSession
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with temporary_tables(spark):
+                handle(rows, f"stream {query_id or self.checkpoint} batch {batch_id}")
 
         return self.writer(stream).outputMode(mode).foreachBatch(labelled).start()

@@ -9,7 +9,7 @@ from passagemill.operators.approximate import CellSearch
 from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, exact_search
 from passagemill.sources.parts import PartedTable
-from passagemill.sources.storage import materialized
+from passagemill.sources.storage import materialize
 from passagemill.streaming.runner import StreamRun
 
 
@@ -25,8 +25,7 @@ class SearchResults:
 
         def answer(batch: DataFrame, label: str) -> None:
             # The search reads its requests more than once, but the state must be updated only once.
-            with materialized(batch) as new:
-                self._table.append(with_hit_ids(new, searcher), label)
+            self._table.append(with_hit_ids(materialize(batch), searcher), label)
 
         unseen = requests.select("request_id", "topn", "embedding").dropDuplicates(["request_id"])
         return run.for_each_batch(unseen, answer)

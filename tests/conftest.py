@@ -33,10 +33,11 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = get_session(
         "passagemill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM_START,
             "spark.sql.shuffle.partitions": "8",

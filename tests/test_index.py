@@ -75,6 +75,15 @@ def test_creating_an_index_that_exists_changes_nothing(spark, path):
     assert "PartitionFilters: [isnotnull(cell_id" in executed_plan(one_cell)
 
 
+def test_a_search_in_a_large_index_reads_only_the_probed_cells(spark, path, tiny_limits):
+    rows = frame(spark, [(no, str(no), [no % 2, 1 - no % 2]) for no in range(80)], ROWS)
+    searcher = VectorIndex.build(path, IndexSpec(2), rows, AXES).searcher(min_probes=1)
+    for unprobed in Path(path).rglob("cell_id=20/*.parquet"):
+        unprobed.write_text("made unreadable for the test")
+    question = frame(spark, [(0, EAST)], "question_id int, embedding array<float>")
+    assert tuples(searcher.passages(question, ["question_id"], k=2), "chunk") == [("77",), ("79",)]
+
+
 def test_an_unfinished_build_does_not_appear(spark, path):
     rows = frame(spark, [(1, "a", EAST), (2, "b", NORTH)], ROWS)
     with pytest.raises(Exception, match="stopped on purpose"):

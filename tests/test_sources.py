@@ -112,11 +112,12 @@ def test_upserts_keep_the_newest_version_through_merges(spark, tmp_path):
     assert len(table.live_folders()) == 3 and table.holds("step 0")
 
 
-def test_a_table_materialized_for_a_block_is_gone_afterwards(spark):
-    with storage.materialized(spark.range(3)) as rows:
-        files = rows.inputFiles()
-        assert rows.count() == 3
-    assert not any(storage.exists(spark, name) for name in files)
+def test_only_the_tables_made_inside_a_block_are_gone_afterwards(spark):
+    outside = storage.materialize(spark.range(3))
+    with storage.temporary_tables(spark):
+        files = storage.materialize(outside).inputFiles()
+    assert files and not any(storage.exists(spark, name) for name in files)
+    assert outside.count() == 3
 
 
 def test_a_copy_takes_every_file_byte_for_byte_and_overwrites(spark, tmp_path):
