@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.prompts import PROMPT
 from passagemill.functions.vectors import hit_score
-from passagemill.index.store import DEFAULT_DIM, IndexSpec, VectorIndex
+from passagemill.index.store import DEFAULT_DIM, VectorIndex
 from passagemill.jobs import embedding, indexing, retrieval
 from passagemill.jobs.configured_models import configured_embedder, configured_language_model
 from passagemill.models.embedding import Embedder, HashingEmbedder
@@ -55,7 +55,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def index(spark: SparkSession, args: Arguments) -> None:
     """Load a snapshot into a vector index, which is created unless it exists."""
     location = (args.input, args.index_root, args.index_name)
-    indexing.update_index(spark, *location, args.dim, model=args.model, exec_date=args.exec_date)
+    indexing.update_index(spark, *location, args.dim, args.exec_date)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -143,7 +143,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(index, "--input", "--index-root", "--index-name")
     options.add_argument("--dim", type=int, default=DEFAULT_DIM)
-    options.add_argument("--model", default=IndexSpec.model, help="the model behind the vectors")
     options.add_argument("--exec-date", type=date.fromisoformat, help="load only this date")
 
     options = command(push, "--input", "--url", "--index-name", "--report")

@@ -16,6 +16,7 @@ from passagemill.functions.vectors import STATUS_OK, quantize, status
 from passagemill.operators.approximate import MIN_PROBES, CellSearch
 from passagemill.operators.cells import Cells, assign_cells, cells_from_arrow, cells_to_arrow
 from passagemill.operators.clustering import cells_for_index
+from passagemill.operators.inference import ModelMismatch, require_model
 from passagemill.sources import storage
 from passagemill.sources.parts import KeyedTable, PartedTable
 
@@ -27,10 +28,6 @@ DEFAULT_DIM = 2048
 _MANIFEST = "index.json"
 
 
-class IndexMismatch(ValueError):
-    """The stored index was made for other vectors than the caller's."""
-
-
 @dataclass(frozen=True)
 class IndexSpec:
     """What an index holds. It is fixed when the index is created.
@@ -79,7 +76,7 @@ class VectorIndex:
         cells: Cells | None,
     ):
         if cells is not None and cells.centroids.shape[1] != spec.dim:
-            raise IndexMismatch(f"the centroids do not have {spec.dim} components")
+            raise ModelMismatch(f"the centroids do not have {spec.dim} components")
         self.spark = spark
         self.path = path
         self.spec = spec
@@ -111,7 +108,7 @@ class VectorIndex:
         facts = manifest["spec"]
         stored = IndexSpec(**facts | {name: tuple(facts[name]) for name in ("key", "version")})
         if spec is not None and spec != stored:
-            raise IndexMismatch(f"{path} holds {stored}, not {spec}")
+            raise ModelMismatch(f"{path} holds {stored}, not {spec}")
         cells = manifest["cells"] and load_cells(spark, storage.join_path(path, manifest["cells"]))
         return cls(spark, path, stored, StructType.fromJson(manifest["row_schema"]), cells)
 
@@ -156,12 +153,12 @@ class VectorIndex:
         return CellSearch(entries, self.spec.dim, self.cells, self.spec.key, min_probes)
 
     def valid(self, rows: DataFrame) -> DataFrame:
-        """The rows whose embedding this index can hold."""
-        return rows.where(_status(self.spec) == STATUS_OK)
+        """The rows whose embedding this index can hold. Another model's rows are refused."""
+        return rows.where(self._status_of(rows) == STATUS_OK)
 
     def invalid(self, rows: DataFrame) -> DataFrame:
         """The other rows, each with its ``reason``."""
-        return rows.withColumn("reason", _status(self.spec)).where(F.col("reason") != STATUS_OK)
+        return rows.withColumn("reason", self._status_of(rows)).where(F.col("reason") != STATUS_OK)
 
     def entries_for(self, valid_rows: DataFrame) -> DataFrame:
         """Valid rows as entries, ready to be written."""
@@ -186,6 +183,10 @@ class VectorIndex:
         """Bring each cell's rows together for few files, but split a crowded cell over tasks."""
         return entries if self.cells is None else entries.hint("rebalance", "cell_id")
 
+    def _status_of(self, rows: DataFrame) -> Column:
+        require_model(rows, self.spec.model)
+        return _status(self.spec.dim, self.spec.quantized and "em" not in rows.columns)
+
     @classmethod
     def _draft(
         cls, path: str, spec: IndexSpec, rows: DataFrame, cells: Cells | None
@@ -211,8 +212,8 @@ class VectorIndex:
 
 # Every load and micro-batch needs these two, and building one takes a hundred calls into the JVM.
 @cache
-def _status(spec: IndexSpec) -> Column:
-    return status(F.col("embedding"), spec.dim, spec.quantized)
+def _status(dim: int, to_be_quantized: bool) -> Column:
+    return status(F.col("embedding"), dim, to_be_quantized)
 
 
 @cache

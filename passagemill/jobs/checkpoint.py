@@ -39,7 +39,7 @@ class EmbeddingCheckpoint:
         self._claim()
 
     def missing_slices(self) -> list[int]:
-        return [no for no in range(self.n_slices) if not self._vectors.holds(f"slice {no}")]
+        return [int(no) for no in self._vectors.missing([str(no) for no in range(self.n_slices)])]
 
     def fill(self, answers: DataFrame, max_slices: int | None = None) -> None:
         """Embed the missing slices, or only ``max_slices`` of them to fit a time or cost budget."""
@@ -49,7 +49,7 @@ class EmbeddingCheckpoint:
             self._chunks.replace(chunks.withColumn("slice", dealt))
         for slice_no in self.missing_slices()[:max_slices]:
             chunks = self._chunks.read().where(F.col("slice") == slice_no)
-            self._vectors.append(embed_chunks(chunks, self.recipe.model), f"slice {slice_no}")
+            self._vectors.append(embed_chunks(chunks, self.recipe.model), str(slice_no))
 
     def load(self) -> DataFrame:
         """The stored rows, without any model call. An unfinished checkpoint is refused."""

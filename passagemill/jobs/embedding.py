@@ -96,11 +96,11 @@ def embed_incrementally(
 ) -> DataFrame:
     """Write a whole snapshot, but embed only the texts that the ``previous`` one lacks.
 
-    Both must stem from the same model. Returns the new snapshot, with the extra column ``reused``.
+    Another model's snapshot is refused. Returns the new one, with the extra column ``reused``.
     """
     if previous == exec_date:
         raise ValueError("a snapshot cannot be rebuilt from itself")
-    snapshots = SnapshotStore(answers.sparkSession, root, f"{SNAPSHOT}, reused boolean")
+    snapshots = open_snapshots(answers.sparkSession, root)
     known = snapshots.read(previous)
     with temporary_tables(answers.sparkSession):
         chunks = materialize(chunk_answers(answers, recipe.chunking))

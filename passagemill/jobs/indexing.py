@@ -14,6 +14,7 @@ from passagemill.jobs.embedding import Recipe, open_snapshots, write_snapshot
 from passagemill.operators.cells import Cells
 from passagemill.operators.chunking import CHUNK_KEY
 from passagemill.operators.clustering import Clustering, train_cells
+from passagemill.operators.inference import model_of, require_model
 from passagemill.operators.vector_checks import validate
 from passagemill.sources.endpoint import Endpoint
 from passagemill.sources.search_server import BulkClient, create_remote_index
@@ -32,8 +33,6 @@ def update_index(
     index_root: str,
     index_name: str,
     dim: int = DEFAULT_DIM,
-    *,
-    model: str = IndexSpec.model,
     exec_date: date | None = None,
 ) -> LoadReport:
     """Load a Parquet snapshot into the named index, which is created unless it exists.
@@ -44,7 +43,7 @@ def update_index(
     snapshot = spark.read.parquet(snapshot_path)
     if exec_date is not None:
         snapshot = snapshot.where(F.col("exec_date") == exec_date)
-    spec = IndexSpec(dim, model, _key_of(snapshot))
+    spec = IndexSpec(dim, model_of(snapshot) or IndexSpec.model, _key_of(snapshot))
     index = VectorIndex.open_or_create(join_path(index_root, index_name), spec, snapshot)
     return append_new(index, snapshot, _label_of(snapshot, exec_date))
 
@@ -69,6 +68,7 @@ def refresh(
     if not snapshots.is_complete(exec_date):
         write_snapshot(answers, snapshots, exec_date, recipe)
     snapshot = snapshots.read(exec_date)
+    require_model(snapshot, spec.model)
     index = VectorIndex.open_or_create(index_path, spec, snapshot)
     return append_new(index, snapshot, _label_of(snapshot, exec_date))
 

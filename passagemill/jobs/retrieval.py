@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.index.store import IndexMismatch, VectorIndex
+from passagemill.index.store import VectorIndex
 from passagemill.jobs.embedding import Recipe
 from passagemill.models.embedding import Embedder
 from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chunking import CHUNK_KEY
 from passagemill.operators.conversations import TURN_KEY
-from passagemill.operators.inference import embed_questions
+from passagemill.operators.inference import ModelMismatch, embed_questions
 from passagemill.operators.joins import salted_join
 from passagemill.operators.search import (
     VECTOR_KEY,
@@ -92,5 +92,5 @@ def with_hit_ids(requests: DataFrame, searcher: CellSearch) -> DataFrame:
 def embed_for_index(questions: DataFrame, index: VectorIndex, model: Embedder) -> DataFrame:
     """Embed questions once, after checking that the index holds this model's vectors."""
     if (index.spec.model, index.spec.dim) != (model.name, model.dim):
-        raise IndexMismatch(f"{index.path} holds {index.spec}, not the vectors of {model.name}")
+        raise ModelMismatch(f"{index.path} holds {index.spec}, not the vectors of {model.name}")
     return materialize(embed_questions(questions, model))

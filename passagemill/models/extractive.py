@@ -1,6 +1,6 @@
 """A language model without weights, whose answers can at least be read."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from passagemill.functions.prompts import EXCHANGE, PASSAGE, PROMPT
 from passagemill.models.words import spaced
@@ -11,6 +11,8 @@ _BEFORE_QUESTION = PROMPT.partition("{context}")[2].partition("{question}")[0]
 _BEFORE_STATEMENT = PASSAGE.partition("{")[0]
 _BEFORE_USER = EXCHANGE.partition("{")[0]
 
+_MAX_REMEMBERED_STATEMENTS = 20_000
+
 
 @dataclass(frozen=True)
 class ExtractiveModel:
@@ -22,18 +24,29 @@ class ExtractiveModel:
 
     batch_size: int = 64
     name: str = "extractive"
+    _words: dict[str, frozenset] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def generate(self, prompts: list[str]) -> list[str]:
-        return [_quote(prompt) for prompt in prompts]
-
-
-def _quote(prompt: str) -> str:
-    context, _, question = prompt.rpartition(_BEFORE_QUESTION)
-    asked = set(spaced(question).split())
-    said = (piece.partition(_BEFORE_USER)[0] for piece in context.split(_BEFORE_STATEMENT)[:0:-1])
-
-    def overlap(statement: str) -> int:
-        return sum(map(len, asked.intersection(spaced(statement).split())))
-
-    best = max(dict.fromkeys(said), key=overlap, default=NO_ANSWER)
-    return best if overlap(best) else NO_ANSWER
+        return [self._quote(prompt) for prompt in prompts]
+
+    def _quote(self, prompt: str) -> str:
+        context, _, question = prompt.rpartition(_BEFORE_QUESTION)
+        asked = self._words_of(question)
+        latest_first = context.split(_BEFORE_STATEMENT)[:0:-1]
+
+        def overlap(statement: str) -> int:
+            return sum(map(len, asked & self._words_of(statement)))
+
+        statements = (piece.partition(_BEFORE_USER)[0] for piece in latest_first)
+        best = max(dict.fromkeys(statements), key=overlap, default=NO_ANSWER)
+        return best if overlap(best) else NO_ANSWER
+
+    def _words_of(self, text: str) -> frozenset:
+        """Every prompt of a session repeats the earlier statements, so their words are kept."""
+        if text not in self._words:
+            if len(self._words) >= _MAX_REMEMBERED_STATEMENTS:
+                self._words.clear()
+            self._words[text] = frozenset(spaced(text).split())
+        return self._words[text]

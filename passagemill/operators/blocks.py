@@ -45,15 +45,14 @@ def block_join(
     probes than that are handled by `tile_join`.
     """
     spark = rows.sparkSession
-    limit = BROADCAST.rows(spark, row_bytes)
-    head = probes.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
+    few = _collect_if_few(probes, row_bytes, on)
+    if few is None:
         return tile_join(probes, rows, kernel, schema, row_bytes, on)
-    if head.num_rows == 0:
+    if few.num_rows == 0:
         return no_rows(spark, schema)
 
-    members = _probes_by_group(head, on)
-    shared = spark.sparkContext.broadcast((head.drop_columns(on or []).combine_chunks(), members))
+    members = _probes_by_group(few, on)
+    shared = spark.sparkContext.broadcast((few.drop_columns(on or []).combine_chunks(), members))
     block_rows = BLOCK.rows(spark, row_bytes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +114,18 @@ def tile_join(
     return probe_tiles.cogroup(row_tiles).applyInArrow(compare, schema)
 
 
+def _collect_if_few(probes: DataFrame, row_bytes: int, on: str | None) -> pa.Table | None:
+    """The probes, unless they exceed the broadcast limit together with their lists of groups."""
+    spark = probes.sparkSession
+    if on is None:
+        limit = BROADCAST.rows(spark, row_bytes)
+        head = probes.limit(limit + 1).toArrow()
+        return head if head.num_rows <= limit else None
+    n_probes, list_bytes = probes.agg(F.count("*"), F.ceil(8 * F.avg(F.size(on)))).first()
+    fits = n_probes <= BROADCAST.rows(spark, row_bytes + (list_bytes or 0))
+    return probes.toArrow() if fits else None
+
+
 def _probes_by_group(probes: pa.Table, on: str | None) -> dict[Any, np.ndarray]:
     """The positions of the probes that meet each group."""
     if on is None:

@@ -19,14 +19,34 @@ from passagemill.models.generation import LanguageModel, answer_all
 from passagemill.operators.joins import salted_join
 
 
+class ModelMismatch(ValueError):
+    """Vectors of different models, or of different lengths, were about to be mixed."""
+
+
 def embed_chunks(chunks: DataFrame, model: Embedder) -> DataFrame:
     """Add the ``embedding`` of every ``chunk``."""
-    return enforce_schema(chunks.withColumn("embedding", embedding_of(F.col("chunk"), model)))
+    embedded = chunks.withColumn("embedding", embedding_of(F.col("chunk"), model))
+    return _signed(enforce_schema(embedded), model)
 
 
 def embed_questions(questions: DataFrame, model: Embedder) -> DataFrame:
     """Set ``embedding`` to that of the whole ``question``, through the model's query call."""
-    return questions.withColumn("embedding", embedding_of(F.col("question"), model, as_query=True))
+    embedding = embedding_of(F.col("question"), model, as_query=True)
+    return _signed(questions.withColumn("embedding", embedding), model)
+
+
+def model_of(embedded: DataFrame) -> str | None:
+    """The name of the model behind ``embedding``, if it was embedded here.
+
+    The name is column metadata. Parquet keeps it, and gives it back if the schema is inferred.
+    """
+    return embedded.schema["embedding"].metadata.get("model")
+
+
+def require_model(embedded: DataFrame, name: str) -> None:
+    """Refuse vectors that are known to come from another model."""
+    if model_of(embedded) not in (None, name):
+        raise ModelMismatch(f"these vectors are from {model_of(embedded)}, not from {name}")
 
 
 def embed_new_chunks(chunks: DataFrame, known: DataFrame, model: Embedder) -> DataFrame:
@@ -35,11 +55,13 @@ def embed_new_chunks(chunks: DataFrame, known: DataFrame, model: Embedder) -> Da
     ``known`` holds ``chunk`` and ``embedding`` from the same model. A text may recur in either
     table any number of times.
     """
+    require_model(known, model.name)
     stored = known.where(F.col("embedding").isNotNull()).select("chunk", "embedding")
     matched = salted_join(chunks, stored.dropDuplicates(["chunk"]), "chunk", chunks.columns, "left")
     reused = F.col("embedding").isNotNull()
     embedding = F.coalesce("embedding", embedding_of(F.when(~reused, F.col("chunk")), model))
-    return matched.select(*chunks.columns, embedding.alias("embedding"), reused.alias("reused"))
+    embedded = matched.select(*chunks.columns, embedding.alias("embedding"), reused.alias("reused"))
+    return _signed(embedded, model)
 
 
 def enforce_schema(embedded: DataFrame) -> DataFrame:
@@ -85,6 +107,10 @@ def answer_to(prompt: Column, model: LanguageModel) -> Column:
     return generate.asNondeterministic()(prompt)
 
 
+def _signed(embedded: DataFrame, model: Embedder) -> DataFrame:
+    return embedded.withMetadata("embedding", {"model": model.name})
+
+
 def _embed_all(
     model: Embedder, call: Callable[[list[str]], ArrayLike], texts: list[str]
 ) -> np.ndarray:

@@ -18,6 +18,7 @@ from passagemill.models.extractive import ExtractiveModel
 from passagemill.models.generation import DigestModel, LanguageModel
 from passagemill.operators import conversations
 from passagemill.operators.answer_quality import score_answer_pairs, summarize_scores
+from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chat import Chatbot, replay, replay_both_ways
 from passagemill.operators.chunking import TOPIC, chunk_answers
 from passagemill.operators.conversations import TURN_KEY, answered_turns
@@ -25,6 +26,7 @@ from passagemill.operators.inference import answer_questions
 from passagemill.operators.search import attach_hits
 from passagemill.operators.text_model import train_embedder
 from passagemill.plans.search import indexed_chunks, knn_join
+from passagemill.session import concurrently
 from passagemill.sources.storage import materialize, scratch_path
 from passagemill.sources.tables import STORED_DIM, read_table
 
@@ -106,16 +108,16 @@ def rag_chat_capped(
 
 def rag_context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast retrieval inflates each recorded session's context, and how much of it repeats."""
-    turns = _turns_to_search(spark, data_dir, "reply")
-    hits = materialize(retrieval.hits_of_turns(turns, indexed_chunks(spark, data_dir)))
+    turns, searcher = _turns_and_index(spark, data_dir, "reply")
+    hits = materialize(retrieval.hits_of_turns(turns, searcher))
     return conversations.context_growth(turns, hits)
 
 
 def compare_answers(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
     """Every turn's answer without retrieval beside its answer with exact retrieval."""
     chunks = read_table(spark, data_dir, "chunk_vectors")
-    turns = retrieval.with_exact_passages(_turns_to_search(spark, data_dir), chunks, STORED_DIM)
-    both = replay_both_ways(turns, chatbot)
+    turns = materialize(_turns(spark, data_dir, "embedding"))
+    both = replay_both_ways(retrieval.with_exact_passages(turns, chunks, STORED_DIM), chatbot)
     return both.select(*TURN_KEY, "question", "n_hits", "plain_answer", "rag_answer")
 
 
@@ -149,21 +151,27 @@ def _turns(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     return answered_turns(read_table(spark, data_dir, "chat_turns"), carry)
 
 
-def _turns_to_search(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    return materialize(_turns(spark, data_dir, "embedding", *carry))
+def _turns_and_index(
+    spark: SparkSession, data_dir: str, *carry: str
+) -> tuple[DataFrame, CellSearch]:
+    turns = _turns(spark, data_dir, "embedding", *carry)
+    return concurrently(spark, lambda: materialize(turns), lambda: indexed_chunks(spark, data_dir))
 
 
 def _with_corpus_passages(
     spark: SparkSession, data_dir: str, turns: DataFrame, model: Embedder
 ) -> DataFrame:
-    answers = read_table(spark, data_dir, "answers")
-    embedded = retrieval.embed_and_store(answers, scratch_path(spark, "embedded"), Recipe(model))
-    return retrieval.with_corpus_passages(materialize(turns), embedded, model)
+    answers, path = read_table(spark, data_dir, "answers"), scratch_path(spark, "embedded")
+    stored_turns, embedded = concurrently(
+        spark,
+        lambda: materialize(turns),
+        lambda: retrieval.embed_and_store(answers, path, Recipe(model)),
+    )
+    return retrieval.with_corpus_passages(stored_turns, embedded, model)
 
 
 def _indexed_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot) -> DataFrame:
-    searcher = indexed_chunks(spark, data_dir)
-    turns = retrieval.with_indexed_passages(_turns_to_search(spark, data_dir), searcher)
+    turns = retrieval.with_indexed_passages(*_turns_and_index(spark, data_dir))
     return replay(turns, chatbot).select(*TURN_KEY, "n_hits", "hit_ids", "context_chars", "answer")
 
 

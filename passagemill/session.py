@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,8 +28,11 @@ def get_session(app_name: str, settings: dict[str, str] | None = None) -> SparkS
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        return tuple(action.result() for action in running)

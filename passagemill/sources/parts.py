@@ -66,7 +66,12 @@ class PartedTable:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return _tag(label) in {part.tag for part in self._parts()}
+        return not self.missing([label])
+
+    def missing(self, labels: Sequence[str]) -> list[str]:
+        """Those of the labels under which no write has finished."""
+        tags = {part.tag for part in self._parts()}
+        return [label for label in labels if _tag(label) not in tags]
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, and return how many were written."""

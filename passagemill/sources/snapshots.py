@@ -27,7 +27,7 @@ class SnapshotStore:
     """Folders ``root/exec_date=YYYY-MM-DD``. Readers see a date only once it is complete."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
-        """``schema`` describes the rows as they are read, ``exec_date`` included."""
+        """``schema`` describes the rows that `read_all` returns, ``exec_date`` included."""
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema)
@@ -65,17 +65,16 @@ class SnapshotStore:
         return sorted(filled | empty)
 
     def read(self, exec_date: date) -> DataFrame:
-        """One date's rows, without listing or opening any other date."""
+        """One date's rows with their column metadata, without listing or opening other dates."""
         if not self.is_complete(exec_date):
             raise FileNotFoundError(f"no complete snapshot at {self.path(exec_date)}")
-        return self._scan([exec_date])
+        stored = self.spark.read.parquet(self.path(exec_date))
+        return stored.select(F.lit(exec_date).alias("exec_date"), "*")
 
     def read_all(self) -> DataFrame:
         """The rows of all complete snapshots. A filter on ``exec_date`` prunes folders."""
-        return self._scan(self.dates())
-
-    def _scan(self, dates: list[date]) -> DataFrame:
-        if not dates:
+        paths = [self.path(exec_date) for exec_date in self.dates()]
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*map(self.path, dates)).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)

@@ -36,8 +36,7 @@ def test_from_csv_to_answers(spark, tmp_path, capsys):
     run("list-files --root {d}/snap --latest _SUCCESS")
     assert "exec_date=2025-03-02/" in capsys.readouterr().out
     run(
-        "index --input {d}/live --exec-date 2025-03-02 --index-root {d} --index-name index"
-        " --dim 64 --model word-hashing"
+        "index --input {d}/live --exec-date 2025-03-02 --index-root {d} --index-name index --dim 64"
     )
     run("search --index {d}/index --question soup --output {d}/hits")
     assert tuples(spark.read.parquet(f"{tmp_path}/hits"), "hit_rank", "answer_id")[0] == (1, 3)

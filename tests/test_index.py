@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from passagemill.index import loading, rebuilding
 from passagemill.index.loading import LoadReport, SyncReport
-from passagemill.index.store import IndexMismatch, IndexSpec, VectorIndex
+from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs.indexing import update_index
 from passagemill.jobs.retrieval import embed_for_index
 from passagemill.models.embedding import HashingEmbedder
 from passagemill.operators.cells import Cells
+from passagemill.operators.inference import ModelMismatch, embed_chunks
 from passagemill.sources.storage import write_parquet
 from tests.support import executed_plan, failing_at, file_times, frame, tuples
 
@@ -120,10 +121,12 @@ def test_a_migrated_index_refuses_other_models_and_dimensions(spark, path):
     index, n_left_out = rebuilding.migrate(old, path, model)
     assert n_left_out == 1 and tuples(index.entries(), "chunk_id") == [(2,)]
     for spec in (IndexSpec(8, "old"), IndexSpec(2, "new")):
-        with pytest.raises(IndexMismatch):
+        with pytest.raises(ModelMismatch):
             VectorIndex.open_or_create(path, spec, old)
-    with pytest.raises(IndexMismatch):
+    with pytest.raises(ModelMismatch):
         embed_for_index(old.withColumn("question", F.col("chunk")), index, HashingEmbedder(dim=8))
+    with pytest.raises(ModelMismatch):
+        loading.append_new(index, embed_chunks(old, HashingEmbedder(dim=8)), "other model")
 
 
 def test_a_search_sees_only_the_newest_version_of_an_upserted_entry(spark, path):
@@ -152,3 +155,8 @@ def test_compaction_and_reclustering_keep_quantized_vectors_and_the_old_index(sp
         (3, [-0.49999, 1.0], 3, date(2025, 1, 1), date(2025, 1, 3))
     ]
     assert file_times(path) == before
+
+
+def test_reclustering_keeps_a_vector_that_a_second_quantization_would_erase(spark, path):
+    old = VectorIndex.build(path, IndexSpec(2), frame(spark, [(1, "a", [-1.6e-5, 0.0])], ROWS))
+    assert tuples(rebuilding.recluster(old, f"{path}-new").entries(), "em") == [([-0.00001, 0.0],)]

@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from passagemill.index.loading import LoadReport
-from passagemill.index.store import IndexMismatch, VectorIndex
+from passagemill.index.store import VectorIndex
 from passagemill.jobs import embedding
 from passagemill.jobs.checkpoint import EmbeddingCheckpoint, IncompleteCheckpoint
 from passagemill.jobs.corpus import CorpusTable
 from passagemill.jobs.embedding import Recipe, SnapshotReport, TrialReport, open_snapshots
 from passagemill.jobs.indexing import quarantine_invalid, refresh
 from passagemill.models.embedding import HashingEmbedder
+from passagemill.operators.inference import ModelMismatch
 from passagemill.plans.corpus_sql import MERGED_ANSWERS
 from passagemill.sources.tables import SCHEMAS, read_table
 from tests.doubles import PickyEmbedder
@@ -42,7 +43,7 @@ def test_the_daily_run_restarts_between_its_stages_without_embedding_again(spark
 
     before = file_times(root)
     assert refresh(answers, DAYS[0], snapshots, index, NO_MODEL_CALLS) == LoadReport(3, 0, 2, 1)
-    with pytest.raises(IndexMismatch):
+    with pytest.raises(ModelMismatch):
         refresh(answers, DAYS[1], snapshots, index, Recipe(PickyEmbedder(name="another")))
     assert file_times(root) == before
 
@@ -62,6 +63,8 @@ def test_known_chunks_never_reach_the_model(spark, answers, root):
         today, root, *DAYS[:2], Recipe(PickyEmbedder(refuses="old"))
     )
     assert tuples(rows, "answer_id", "reused") == [(7, True), (8, False)]
+    with pytest.raises(ModelMismatch):
+        embedding.embed_incrementally(today, root, *DAYS[1:3], Recipe(HashingEmbedder(name="new")))
 
 
 def test_a_backfill_skips_complete_dates_and_completes_empty_ones(spark, root):
