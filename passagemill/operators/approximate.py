@@ -1,11 +1,12 @@
 """Approximate search: each question meets only the rows in the cells near it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagemill.operators.blocks import block_join
 from passagemill.operators.cells import Cells, probe_cells
 from passagemill.operators.search import (
     CANDIDATES_PER_HIT,
@@ -45,7 +46,11 @@ class CellSearch:
             self.cells, self.cell_rows = cells.subset(sizes > 0), sizes[sizes > 0]
 
     def search(
-        self, questions: DataFrame, question_key: Sequence[str], k: int | Column = TOP_K
+        self,
+        questions: DataFrame,
+        question_key: Sequence[str],
+        k: int | Column = TOP_K,
+        join: Callable[..., DataFrame] = block_join,
     ) -> DataFrame:
         """``k`` hits for each usable question, or all entries if there are fewer.
 
@@ -66,6 +71,7 @@ class CellSearch:
             carry=[] if self.cells is None else ["cell_id"],
             on=None if self.cells is None else "cell_id",
             candidates_per_hit=CANDIDATES_PER_HIT,
+            join=join,
         )
 
     def passages(

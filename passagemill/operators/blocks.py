@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagemill.functions.matrices import regroup, split_by
-from passagemill.operators.partitioning import task_slots
+from passagemill.operators.partitioning import task_budget
 from passagemill.session import concurrently
 from passagemill.settings import BLOCK, BROADCAST
 from passagemill.sources.storage import no_rows
@@ -25,7 +25,6 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 _PROBE_BLOCKS, _ROW_BLOCKS = "_probe_blocks", "_row_blocks"
 _TILE_KEY = ["_task", "_tile"]
-_TASKS_PER_SLOT = 8
 
 
 def block_join(
@@ -64,7 +63,8 @@ def block_join(
                     yield from kernel(probe_block, row_block).to_batches()
 
     probed = rows if on is None else rows.where(F.col(on).isin(list(members)))
-    return probed.mapInArrow(scan, schema)
+    # A task reduces its blocks' results before the shuffle, so fewer tasks send less.
+    return probed.coalesce(task_budget(spark)).mapInArrow(scan, schema)
 
 
 def tile_join(
@@ -90,7 +90,7 @@ def tile_join(
         return no_rows(spark, schema)
     # Tiles cost far more time than their bytes suggest, so they are dealt to the tasks in turn
     # instead of being hashed and then merged by size.
-    n_tasks = min(n_tiles, _TASKS_PER_SLOT * task_slots(spark))
+    n_tasks = min(n_tiles, task_budget(spark))
 
     def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         """Hash each row into one block of its own side, and copy it for each block of the other."""

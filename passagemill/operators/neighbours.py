@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.vectors import fingerprint
 from passagemill.operators.approximate import CellSearch
+from passagemill.operators.blocks import tile_join
 from passagemill.operators.cells import assign_cells
 from passagemill.operators.clustering import cells_for_index
 from passagemill.operators.joins import salted_join
@@ -28,12 +29,12 @@ def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame
     )
     copies = top_per_group(rows, ["vector"], [F.desc("chunk_id")], k + 1, "copy_no")
     if cells is not None:
-        copies = assign_cells(copies, cells).hint("rebalance", "cell_id")
+        copies = assign_cells(copies, cells)
     copies = materialize(copies)
 
     distinct = copies.where("copy_no = 1").select("vector", "embedding")
     searcher = CellSearch(copies, dim, cells, min_probes=_MIN_PROBES)
-    hits = searcher.search(distinct, ["vector"], k + 1)
+    hits = searcher.search(distinct, ["vector"], k + 1, join=tile_join)
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "score")))
     lists = hits.groupBy("vector").agg(in_order.alias("hits"))
 

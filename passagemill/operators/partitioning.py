@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_TASKS_PER_SLOT = 8
+_MIN_TASK_BUDGET = 4096
+
 
 def task_slots(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy."""
     return spark.sparkContext.defaultParallelism
 
 
+def task_budget(spark: SparkSession) -> int:
+    """The most tasks worth having in a stage whose output grows with its number of tasks.
+
+    The floor leaves room for a cluster that allocates executors only once there is work.
+    """
+    return max(_TASKS_PER_SLOT * task_slots(spark), _MIN_TASK_BUDGET)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give all cores a share of a scan that has too few splits for the costly work that follows.
 

@@ -88,6 +88,7 @@ def nearest(
     distinct_on: str | None = None,
     on: str | None = None,
     candidates_per_hit: int | None = None,
+    join: Callable[..., DataFrame] = block_join,
 ) -> DataFrame:
     """`exact_search` for vectors known to be usable, with the options that an index needs.
 
@@ -98,6 +99,7 @@ def nearest(
             question meets only the chunks whose value it lists.
         candidates_per_hit: Choose each block's hits from a single-precision shortlist this many
             times as long. ``score`` is then not rounded.
+        join: `tile_join`, if the questions are known to be about as many as the chunks.
     """
     wanted = F.col("_k") if isinstance(k, Column) else k
     asked = [*question_key, "_k"] if isinstance(k, Column) else list(question_key)
@@ -123,7 +125,7 @@ def nearest(
 
     fields = [probes.schema[name] for name in asked] + [rows.schema[name] for name in found]
     schema = StructType([*fields, StructField("score", DoubleType())]).toNullable()
-    hits = block_join(probes, rows, best_of_block, schema, row_bytes=8 * dim, on=on)
+    hits = join(probes, rows, best_of_block, schema, row_bytes=8 * dim, on=on)
 
     contest, merit = _columns(*question_key, within), ["score", *chunk_key]
     if distinct_on:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.functions.matrices import row_slices, to_matrix, unit_rows
-from passagemill.operators.partitioning import task_slots
+from passagemill.operators.partitioning import task_budget
 from passagemill.operators.search import usable
 from passagemill.settings import BROADCAST
 
@@ -16,8 +16,6 @@ SEED = 0
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
-_TASKS_PER_SLOT = 4
-
 
 def seeding_sample(rows: DataFrame, dim: int, size: int, n_rows: int) -> np.ndarray:
     """About ``size`` distinct unit vectors from a table of ``n_rows``, in random order.
@@ -83,7 +81,7 @@ def sum_over_batches(
         yield pa.record_batch({"slot": slots, "amount": partial.ravel()[slots]})
 
     # Each task folds many splits, so the shuffle grows with the cluster and not with the data.
-    folded = rows.coalesce(_TASKS_PER_SLOT * task_slots(rows.sparkSession))
+    folded = rows.coalesce(task_budget(rows.sparkSession))
     partials = folded.mapInArrow(task_total, "slot bigint, amount double")
     slots, amounts = partials.groupBy("slot").sum("amount").toArrow().columns
     result = np.zeros(shape)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagemill.functions.vectors import hit_score
+from passagemill.functions import vectors
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs.embedding import Recipe
 from passagemill.jobs.retrieval import embed_and_store, hits_of_requests
@@ -66,6 +66,12 @@ def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search(questions, chunks, STORED_DIM, carry=["chunk"])
 
 
+def hit_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved question's exact hits, scored from 0 to 1 as the index would report them."""
+    hits = exact_search(_questions(spark, data_dir), _chunks(spark, data_dir), STORED_DIM)
+    return hits.withColumn("score", vectors.hit_score(F.col("score")))
+
+
 def lookup_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact hits of every logged request, found by key and then resolved to their text."""
     chunks, k = _chunks(spark, data_dir), search.requested_hits()
@@ -118,7 +124,7 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: indexed_chunks(spark, data_dir, quantized=True),
     )
     hits = hits_of_requests(requests, searcher)
-    score = hit_score(F.col("score")).alias("score")
+    score = vectors.hit_score(F.col("score")).alias("score")
     return hits.select("request_id", "hit_rank", "chunk_id", "chunk", score)
 
 

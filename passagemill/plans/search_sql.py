@@ -41,6 +41,10 @@ FROM {best(_BEST_OF_EACH_THREAD, "question_id", LATER_CHUNK_WINS)}
 
 NEAREST_CHUNKS = f"SELECT question_id, hit_rank, chunk_id, chunk, score FROM {_TRUE_HITS}"
 
+INDEX_SCORES = f"""
+SELECT question_id, hit_rank, chunk_id, round_even((1 + score) / 2, 3) AS score FROM {_TRUE_HITS}
+"""
+
 _REQUEST_PAIRS = scored(
     "(SELECT DISTINCT ON (request_id) request_id, topn, embedding FROM search_requests)",
     "(SELECT chunk_id, embedding FROM chunk_vectors)",

@@ -64,12 +64,6 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("chunk_id", vectors.cosine(F.col("raw"), F.col("em")).alias("cosine"))
 
 
-def hit_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score that the index would report for each chunk when searched with its own vector."""
-    score = vectors.hit_score(F.col("cosine")).alias("score")
-    return cosine_similarity(spark, data_dir).select("chunk_id", score)
-
-
 def quantization_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and bias of the index's quantization per snapshot, beside rounding to nearest."""
     return vector_checks.measure_quantization(

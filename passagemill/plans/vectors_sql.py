@@ -43,10 +43,6 @@ COSINES_TO_QUANTIZED = f"""{_WITH_USABLE}
 SELECT chunk_id, CASE WHEN {nonzero("em")} THEN {cosine("embedding", "em")} END AS cosine FROM v
 """
 
-OWN_HIT_SCORES = f"""
-SELECT chunk_id, round_even((1 + cosine) / 2, 3) AS score FROM ({COSINES_TO_QUANTIZED})
-"""
-
 QUANTIZATION_ERRORS = f"""
 WITH components AS (SELECT exec_date, unnest(embedding)::DOUBLE AS x FROM {_USABLE}),
 cut AS (

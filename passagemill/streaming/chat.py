@@ -41,7 +41,9 @@ class LiveChat:
         self._searcher = searcher
 
     def follow(self, turns: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(turns, self._answer)
+        """Answer each micro-batch's turns, and revise what they make out of date."""
+        needed = turns.select(*TURN_KEY, "question", *(["embedding"] if self._searcher else []))
+        return run.for_each_batch(needed, self._answer)
 
     def read(self) -> DataFrame:
         """The current answer to every turn that has one."""
@@ -56,12 +58,12 @@ class LiveChat:
         """All turns of the batch's sessions, each once; ``is_stored`` marks the known ones."""
         stored = self._table.read()
         if self._table.is_written():
+            batch = materialize(batch)
             # The range lets Parquet statistics skip the files of sessions that ended long ago.
             lowest, highest = batch.agg(F.min("session_id"), F.max("session_id")).first()
             stored = stored.where(F.col("session_id").between(lowest, highest))
             stored = stored.join(batch.select("session_id").distinct(), "session_id", "left_semi")
-        arrived = batch.select(*TURN_KEY, "question", *(["embedding"] if self._searcher else []))
-        turns = arrived.withColumn("is_stored", F.lit(False)).unionByName(
+        turns = batch.withColumn("is_stored", F.lit(False)).unionByName(
             stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True
         )
         return latest_per_key(turns, TURN_KEY, ["is_stored"])
@@ -95,5 +97,6 @@ class LiveChat:
     def _retrieve(self, turns: DataFrame) -> DataFrame:
         if self._searcher is None:
             return turns.withColumn("retrieved", F.lit(""))
-        found = with_indexed_passages(turns.drop("n_hits", "hit_ids", "retrieved"), self._searcher)
+        asked = materialize(turns.drop("n_hits", "hit_ids", "retrieved"))
+        found = with_indexed_passages(asked, self._searcher)
         return found.withColumnRenamed("passages", "retrieved")

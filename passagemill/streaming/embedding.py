@@ -38,7 +38,8 @@ class LiveChunks:
 
     def follow(self, updates: DataFrame, run: StreamRun) -> StreamingQuery:
         """Embed and write only the answers that each micro-batch changes."""
-        return run.for_each_batch(updates, self._apply)
+        needed = updates.select("answer_id", "text", "is_deleted", *CHANGE_ORDER)
+        return run.for_each_batch(needed, self._apply)
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("chunk_no").isNotNull()).drop(*CHANGE_ORDER)

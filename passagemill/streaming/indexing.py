@@ -19,6 +19,7 @@ def load_index(rows: DataFrame, path: str, spec: IndexSpec, run: StreamRun) -> S
     """Upsert a stream of embedded chunks into an index, and quarantine the invalid rows.
 
     An index that does not exist yet is created with cells learned from the first micro-batch.
+    A batch is read more than once, so stream stored vectors, such as those of `embed_arrivals`.
     """
 
     def load(batch: DataFrame, label: str) -> None:

@@ -52,7 +52,7 @@ class StandingHits:
             best = top_per_group(contenders, ["question_id"], best_first, k, "hit_rank")
             self._table.replace(best, label)
 
-        return run.for_each_batch(chunks, update)
+        return run.for_each_batch(chunks.select("chunk_id", "embedding"), update)
 
     def read(self) -> DataFrame:
         return self._table.read()

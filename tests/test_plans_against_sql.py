@@ -1,5 +1,7 @@
 """Every plan with an exact result, compared with its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from passagemill.plans import (
@@ -55,7 +57,6 @@ PLANS = [
     (vectors.vector_norm, vectors_sql.VECTOR_NORMS),
     (vectors.vector_dot, vectors_sql.DOTS_WITH_QUANTIZED),
     (vectors.cosine_similarity, vectors_sql.COSINES_TO_QUANTIZED),
-    (vectors.hit_score, vectors_sql.OWN_HIT_SCORES),
     (vectors.quantization_error, vectors_sql.QUANTIZATION_ERRORS),
     (vectors.vector_to_chunk_id, vectors_sql.LAST_POSITION_PER_VECTOR),
     (vectors.snapshot_diff, vectors_sql.SNAPSHOT_DIFFERENCES),
@@ -73,6 +74,7 @@ PLANS = [
     (search.corpus_search, search_sql.BEST_TOPIC_PASSAGES),
     (search.thread_search, search_sql.BEST_THREADS),
     (search.knn_join, search_sql.NEAREST_CHUNKS),
+    (search.hit_score, search_sql.INDEX_SCORES),
     (search.lookup_chunks, search_sql.EXACT_HITS_OF_REQUESTS),
     (search.filtered_search, search_sql.NEAREST_MATCHING_CHUNKS),
     (search.distinct_chunk_search, search_sql.NEAREST_DISTINCT_TEXTS),
@@ -104,6 +106,23 @@ PLANS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the selected cases a few at a time, since one small query leaves most cores idle."""
+
+    def run(plan, data_dir):
+        return plan(spark, data_dir).toArrow()
+
+    pool, running = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            chosen = item.callspec.params
+            case = chosen["plan"], request.getfixturevalue(f"{chosen['any_tables']}_tables")
+            running[case] = pool.submit(run, *case)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("plan", "sql"), PLANS, ids=[plan.__name__ for plan, _ in PLANS])
-def test_plan_returns_what_its_sql_states(spark, any_tables, plan, sql):
-    assert_same_rows(plan(spark, any_tables).toArrow(), run_sql(any_tables, sql))
+def test_plan_returns_what_its_sql_states(results, any_tables, plan, sql):
+    assert_same_rows(results[plan, any_tables].result(), run_sql(any_tables, sql))
