@@ -24,6 +24,7 @@ from passagemill.sources import csv_corpus, files
 from passagemill.sources.endpoint import Endpoint
 from passagemill.sources.sinks import WRITERS, Delivery
 from passagemill.sources.storage import write_parquet
+from passagemill.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -34,20 +35,21 @@ _ROWS_SHOWN = 100
 
 def convert_csv(spark: SparkSession, args: Arguments) -> None:
     """Convert semicolon-separated CSV files to Parquet."""
-    csv_corpus.csv_to_parquet(
-        spark, args.input, args.output, line_end="\r\n" if args.crlf else "\n"
-    )
+    schema = None if args.infer_schema else SCHEMAS["answers"]
+    line_end = "\r\n" if args.crlf else "\n"
+    csv_corpus.csv_to_parquet(spark, args.input, args.output, schema, line_end)
 
 
 def embed(spark: SparkSession, args: Arguments) -> None:
     """Filter, chunk and embed a corpus into one date's snapshot."""
-    embedding.embed_daily(spark, args.exec_date, args.input, args.output, _recipe(spark, args))
+    recipe = _recipe(spark, args)
+    embedding.embed_daily(spark, args.exec_date, args.input, args.output, recipe, args.columns)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Write the missing snapshots of a range of dates from a corpus and its updates."""
     recipe = _recipe(spark, args)
-    answers = recipe.select(embedding.read_corpus(spark, args.input))
+    answers = recipe.select(embedding.read_corpus(spark, args.input, args.columns))
     updates, store = spark.read.parquet(args.updates), embedding.open_snapshots(spark, args.output)
     embedding.backfill(answers, updates, store, args.first_date, args.last_date, recipe)
 
@@ -61,7 +63,7 @@ def index(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Do the daily run: embed the corpus, then index the snapshot. It is safe to repeat."""
     recipe = _recipe(spark, args)
-    answers = recipe.select(embedding.read_corpus(spark, args.input))
+    answers = recipe.select(embedding.read_corpus(spark, args.input, args.columns))
     indexing.refresh(answers, args.exec_date, args.snapshots, args.index, recipe)
 
 
@@ -97,7 +99,7 @@ def chat(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def train_embedder(spark: SparkSession, args: Arguments) -> None:
     """Learn an embedding model from a corpus and store it."""
-    chunks = chunking.chunk_answers(embedding.read_corpus(spark, args.input))
+    chunks = chunking.chunk_answers(embedding.read_corpus(spark, args.input, args.columns))
     text_model.save_embedder(spark, args.output, text_model.train_embedder(chunks, args.dim))
 
 
@@ -131,12 +133,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(convert_csv, "--input", "--output")
     options.add_argument("--crlf", action="store_true", help="records end in CR LF")
+    options.add_argument("--infer-schema", action="store_true", help="accept any columns")
 
-    for options in (
+    embedding_commands = (
         command(embed, "--exec-date", "--input", "--output"),
         command(backfill, "--first-date", "--last-date", "--input", "--updates", "--output"),
         command(refresh, "--exec-date", "--input", "--snapshots", "--index"),
-    ):
+    )
+    for options in embedding_commands:
         options.add_argument("--keywords", nargs="*", default=chunking.KEYWORDS)
         options.add_argument("--max-chars", type=int, default=chunking.MAX_CHARS, help="0: no cap")
         options.add_argument("--chunk-chars", type=int, default=chunking.CHUNK_CHARS)
@@ -166,7 +170,14 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (searching, chatting, listing):
         options.add_argument("--output", help="write all rows as Parquet instead of showing some")
 
-    command(train_embedder, "--input", "--output").add_argument("--dim", type=int, default=64)
+    training = command(train_embedder, "--input", "--output")
+    training.add_argument("--dim", type=int, default=64)
+
+    for options in (*embedding_commands, training):
+        options.add_argument(
+            "--columns", nargs=2, default=embedding.CORPUS_COLUMNS, metavar=("ID", "TEXT")
+        )
+
     command(copy_files, "--input", "--output")
     return parser
 

@@ -17,7 +17,7 @@ SCORE_DECIMALS = 9
 
 # These sizes keep the intermediate matrices within the processor's cache.
 _QUESTIONS_AT_ONCE = 256
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 4096
 _RESCORED_NUMBERS_AT_ONCE = 1 << 15
 
 _STRIPES_PER_HIT = 8

@@ -37,25 +37,30 @@ class SyncReport:
 
 
 def append_new(
-    index: VectorIndex, snapshot: DataFrame, label: str, prefer: Sequence[str] = ()
+    index: VectorIndex,
+    snapshot: DataFrame,
+    label: str,
+    prefer: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> LoadReport:
     """Add the valid rows whose key the index lacks, and set the invalid ones aside.
 
     Args:
         label: Names this input. A label that was loaded before writes nothing.
         prefer: If the snapshot can repeat a key, the columns whose greatest value wins.
+        n_rows: The size of the snapshot, if the caller has counted it.
     """
     key = list(index.spec.key)
     valid = index.valid(snapshot)
     unique = latest_per_key(valid, key, prefer) if prefer else valid
     new = index.entries_for(unique.join(index.entries().select(*key), key, "left_anti"))
-    n_added, n_rejected, n_rows = concurrently(
+    n_added, n_rejected, n_all = concurrently(
         index.spark,
         lambda: index.table.append(new, label),
         lambda: _set_aside(index, snapshot, label),
-        snapshot.count,
+        lambda: snapshot.count() if n_rows is None else n_rows,
     )
-    report = LoadReport(n_rows, n_added, n_rows - n_added - n_rejected, n_rejected)
+    report = LoadReport(n_all, n_added, n_all - n_added - n_rejected, n_rejected)
     log.info("loaded into %s: %s", index.path, report)
     return report
 

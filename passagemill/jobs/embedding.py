@@ -12,7 +12,7 @@ from passagemill.functions.sampling import is_sampled
 from passagemill.functions.vectors import prefix
 from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators.changes import versions_by_run
-from passagemill.operators.chunking import TOPIC, WHOLE_CORPUS, Chunking, chunk_answers
+from passagemill.operators.chunking import TOPIC, WHOLE_CORPUS, Chunking, chunk_answers, select_text
 from passagemill.operators.inference import embed_chunks, embed_new_chunks
 from passagemill.operators.partitioning import spread
 from passagemill.sources.snapshots import SnapshotStore
@@ -20,6 +20,7 @@ from passagemill.sources.storage import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
+CORPUS_COLUMNS = ("answer_id", "text")
 EMBEDDED_CHUNKS = "answer_id bigint, chunk_no int, chunk string, embedding array<float>"
 SNAPSHOT = f"exec_date date, {EMBEDDED_CHUNKS}"
 
@@ -62,9 +63,11 @@ def open_snapshots(spark: SparkSession, root: str) -> SnapshotStore:
     return SnapshotStore(spark, root, SNAPSHOT)
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """The two columns of a Parquet corpus that embedding needs."""
-    return spark.read.schema("answer_id bigint, text string").parquet(path)
+def read_corpus(
+    spark: SparkSession, path: str, columns: tuple[str, str] = CORPUS_COLUMNS
+) -> DataFrame:
+    """The two ``columns`` of a Parquet corpus that embedding needs: a unique id and the text."""
+    return select_text(spark.read.parquet(path), *columns)
 
 
 def embed_daily(
@@ -73,9 +76,10 @@ def embed_daily(
     input_path: str,
     output_path: str,
     recipe: Recipe = Recipe(),
+    columns: tuple[str, str] = CORPUS_COLUMNS,
 ) -> SnapshotReport:
     """Embed the Parquet corpus at ``input_path`` into a dated snapshot under ``output_path``."""
-    answers = recipe.select(read_corpus(spark, input_path))
+    answers = recipe.select(read_corpus(spark, input_path, columns))
     return write_snapshot(answers, open_snapshots(spark, output_path), exec_date, recipe)
 
 

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 # An edited answer's chunk is a new entry; an unchanged one is never added twice.
 PASSAGE_KEY = (*CHUNK_KEY, "chunk")
+TEXT_KEY = ("chunk",)
 
 
 def update_index(
@@ -37,15 +38,15 @@ def update_index(
 ) -> LoadReport:
     """Load a Parquet snapshot into the named index, which is created unless it exists.
 
-    If the path holds several dates, ``exec_date`` picks one. Rows are identified by ``chunk_id``
-    if they have one, and otherwise by answer, chunk number and text.
+    If the path holds several dates, ``exec_date`` picks one. Rows are identified by the first
+    key they have: ``chunk_id``; or answer, chunk number and text; or else the text alone.
     """
     snapshot = spark.read.parquet(snapshot_path)
     if exec_date is not None:
         snapshot = snapshot.where(F.col("exec_date") == exec_date)
     spec = IndexSpec(dim, model_of(snapshot) or IndexSpec.model, _key_of(snapshot))
     index = VectorIndex.open_or_create(join_path(index_root, index_name), spec, snapshot)
-    return append_new(index, snapshot, _label_of(snapshot, exec_date))
+    return _load(index, snapshot, exec_date)
 
 
 def refresh(
@@ -70,7 +71,7 @@ def refresh(
     snapshot = snapshots.read(exec_date)
     require_model(snapshot, spec.model)
     index = VectorIndex.open_or_create(index_path, spec, snapshot)
-    return append_new(index, snapshot, _label_of(snapshot, exec_date))
+    return _load(index, snapshot, exec_date)
 
 
 def push_to_search_server(
@@ -114,9 +115,17 @@ def train_and_store_cells(
 
 
 def _key_of(snapshot: DataFrame) -> tuple[str, ...]:
-    return ("chunk_id",) if "chunk_id" in snapshot.columns else PASSAGE_KEY
-
-
-def _label_of(snapshot: DataFrame, exec_date: date | None) -> str:
-    """Names one writing of a snapshot. Spark's file names are unique, so a rewrite differs."""
-    return "\n".join([str(exec_date), *sorted(snapshot.inputFiles())])
+    present = (key for key in (IndexSpec.key, PASSAGE_KEY) if set(key) <= set(snapshot.columns))
+    return next(present, TEXT_KEY)
+
+
+def _load(index: VectorIndex, snapshot: DataFrame, exec_date: date | None) -> LoadReport:
+    """Append a snapshot under a label that changes whenever its files are written again."""
+    n_rows, first_file, last_written = snapshot.agg(
+        F.count("*"),
+        F.min("_metadata.file_path"),
+        F.unix_millis(F.max("_metadata.file_modification_time")),
+    ).first()
+    label = f"{exec_date}: {n_rows} rows from {first_file} on, written at {last_written}"
+    prefer = ["embedding"] if index.spec.key == TEXT_KEY else []
+    return append_new(index, snapshot, label, prefer, n_rows)

@@ -21,7 +21,7 @@ from passagemill.sources.tables import STORED_DIM, read_table, table_path
 
 REFINEMENT_STEPS = 5
 
-BY_TEXT = IndexSpec(STORED_DIM, key=("chunk",))
+BY_TEXT = IndexSpec(STORED_DIM, key=indexing.TEXT_KEY)
 UNQUANTIZED = IndexSpec(STORED_DIM, quantized=False)
 
 

@@ -35,7 +35,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = SCHEMAS["answers"], line_end: str = "\n"
 ) -> DataFrame:
-    """Read files with a header line; a record that does not fit the schema fails the job.
+    """Read files with a header. A header or record that does not fit the schema fails the job.
 
     An empty field is null and a quoted empty one is empty text. With ``schema=None`` the types are
     inferred. Line breaks may stand inside quotes, so one file is one task: export many files.
@@ -44,7 +44,6 @@ def read_csv(
         **_DIALECT,
         multiLine=True,
         mode="FAILFAST",
-        enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
         # Left to guess the line end, the parser would rewrite carriage returns inside texts.
         lineSep=line_end,
@@ -55,7 +54,7 @@ def read_csv(
         return reader.csv(path, inferSchema=True)
     fields = StructType.fromDDL(schema).fields
     as_text = reader.schema(StructType([StructField(field.name, StringType()) for field in fields]))
-    return as_text.csv(path).select(*map(_typed, fields))
+    return as_text.csv(path, enforceSchema=False).select(*map(_typed, fields))
 
 
 def csv_to_parquet(

@@ -16,6 +16,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_OUTPUT_FILES = "{part-*.parquet,_SUCCESS,_temporary,.*.crc}"
+
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
@@ -91,7 +93,12 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def write_parquet(
     rows: DataFrame, path: str, *, replace: bool = False, partition_by: Sequence[str] = ()
 ) -> int:
-    """Write rows and return their number. Earlier output is an error unless ``replace`` is set."""
+    """Write rows and return their number.
+
+    Anything at the path is an error, except an earlier flat Parquet output if ``replace`` is set.
+    """
+    if replace and _holds_foreign_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier Parquet output")
     written = Observation()
     writer = parquet_writer(rows.observe(written, F.count("*").alias("n_rows")))
     writer.partitionBy(*partition_by).save(path, mode="overwrite" if replace else "errorifexists")
@@ -146,6 +153,16 @@ def read_model_table(spark: SparkSession, path: str) -> pa.Table:
     return pq.ParquetFile(pa.BufferReader(_read_bytes(spark, path))).read()
 
 
+def _holds_foreign_files(spark: SparkSession, path: str) -> bool:
+    file_system, folder = _resolve(spark, path)
+    everything, own = (
+        file_system.globStatus(
+            folder.suffix(f"/{pattern}")
+        ) or [] for pattern in ("*", _OUTPUT_FILES)
+    )
+    return file_system.isFile(folder) or len(everything) > len(own)
+
+
 def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file under a draft name and then rename it, so that nobody reads half of it."""
     file_system, target = _resolve(spark, path)

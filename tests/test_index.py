@@ -2,6 +2,7 @@ from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from passagemill.models.embedding import HashingEmbedder
 from passagemill.operators.cells import Cells
 from passagemill.operators.inference import ModelMismatch, embed_chunks
 from passagemill.sources.storage import write_parquet
-from tests.support import executed_plan, failing_at, file_times, frame, tuples
+from tests.support import arrow_table, executed_plan, failing_at, file_times, frame, tuples
 
 ROWS = "chunk_id bigint, chunk string, embedding array<float>"
 AXES = Cells(np.array([10, 20]), np.eye(2))
@@ -54,15 +55,20 @@ def test_a_load_that_stops_midway_resumes_without_lost_or_doubled_rows(spark, pa
     assert tuples(index.entries(), "chunk_id") == [(no,) for no in range(40)]
 
 
-def test_a_rewritten_snapshot_is_loaded_again(spark, tmp_path):
-    snapshot = str(tmp_path / "snapshot")
-    for n_rows in (1, 2):
-        write_parquet(
-            frame(spark, [(no, "x", EAST) for no in range(n_rows)], ROWS), snapshot, replace=True
-        )
+def test_a_snapshot_rewritten_under_the_same_name_is_loaded_again(spark, tmp_path):
+    snapshot = str(tmp_path / "snapshot.parquet")
+    for chunk_id in (1, 2):
+        pq.write_table(arrow_table([(chunk_id, "x", EAST)], ROWS), snapshot)
         assert update_index(spark, snapshot, str(tmp_path), "index", 2).n_added == 1
 
 
+def test_a_snapshot_without_ids_is_keyed_by_text(spark, tmp_path):
+    rows = frame(spark, [(1, "a", EAST), (2, "a", EAST), (3, "b", NORTH)], ROWS)
+    write_parquet(rows.drop("chunk_id"), f"{tmp_path}/snapshot")
+    report = update_index(spark, f"{tmp_path}/snapshot", str(tmp_path), "index", 2)
+    assert report == LoadReport(3, 2, 1, 0)
+
+
 def test_creating_an_index_that_exists_changes_nothing(spark, path):
     rows = frame(spark, [(1, "a", EAST), (2, "b", NORTH), (3, "c", [])], ROWS)
     _, n_skipped = rebuilding.build_index(path, IndexSpec(2), rows, AXES)

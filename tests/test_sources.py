@@ -51,8 +51,16 @@ def test_csv_from_other_tools_keeps_its_line_breaks(spark, tmp_path, line_end):
     ]
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    write_files(tmp_path, {"other.csv": b'id;body;score\n1;"a;b";\n2;c;0.5\n'})
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_an_earlier_parquet_output_is_ever_replaced(spark, tmp_path, target):
+    write_files(tmp_path, {"notes.txt": b"precious"})
+    with pytest.raises(FileExistsError):
+        storage.write_parquet(spark.range(1), str(tmp_path / target), replace=True)
+    assert read_files(tmp_path) == {"notes.txt": b"precious"}
+
+
+def test_csv_types_can_be_inferred_even_for_an_unnamed_column(spark, tmp_path):
+    write_files(tmp_path, {"other.csv": b';body;score\n1;"a;b";\n2;c;0.5\n'})
     rows = csv_corpus.read_csv(spark, str(tmp_path), schema=None)
     assert tuples(rows) == [(1, "a;b", None), (2, "c", 0.5)]
 
