@@ -31,3 +31,8 @@ def split_chunks(text: Column, chunk_chars: int) -> Column:
 def chunk_count(length: Column, chunk_chars: int) -> Column:
     """The number of chunks in a text of the given length, without cutting it; 0 for null."""
     return F.coalesce(F.ceil(length / chunk_chars), F.lit(0))
+
+
+def digest(text: Column) -> Column:
+    """The text's SHA-256, to group or join by when the text itself need not be shuffled."""
+    return F.unhex(F.sha2(text, 256))

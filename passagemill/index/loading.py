@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from passagemill.functions.text import digest
+from passagemill.functions.vectors import fingerprint
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.operators.ranking import latest_per_key
 from passagemill.session import concurrently
@@ -50,10 +52,10 @@ def append_new(
         prefer: If the snapshot can repeat a key, the columns whose greatest value wins.
         n_rows: The size of the snapshot, if the caller has counted it.
     """
-    key = list(index.spec.key)
-    valid = index.valid(snapshot)
-    unique = latest_per_key(valid, key, prefer) if prefer else valid
-    new = index.entries_for(unique.join(index.entries().select(*key), key, "left_anti"))
+    identity = _identity(index.spec)
+    valid = index.valid(snapshot).select("*", identity)
+    unique = latest_per_key(valid, ["_identity"], prefer) if prefer else valid
+    new = index.entries_for(unique.join(index.entries().select(identity), "_identity", "left_anti"))
     n_added, n_rejected, n_all = concurrently(
         index.spark,
         lambda: index.table.append(new, label),
@@ -85,18 +87,19 @@ def mirror(path: str, spec: IndexSpec, snapshot: DataFrame, exec_date: date) ->
     as ``changed_date`` when their vector last changed. A snapshot without a valid row is taken for
     a failed export and changes nothing.
     """
-    key, vector, today = list(spec.key), spec.vector_column, F.lit(exec_date)
+    vector, today = fingerprint(F.col(spec.vector_column)), F.lit(exec_date)
     dated = snapshot.withColumns({"inserted_date": today, "changed_date": today})
     index = VectorIndex.open_or_create(path, spec, dated)
-    valid, stored = index.valid(dated), index.entries()
+    valid, stored = index.valid(snapshot), index.entries()
     is_empty, n_before = concurrently(index.spark, valid.isEmpty, stored.count)
     if is_empty:
         return SyncReport()
 
-    arriving = index.with_stored_vector(index.with_cell(latest_per_key(valid, key, ["chunk_id"])))
-    before = stored.select(*key, F.struct(vector, "inserted_date", "changed_date").alias("old"))
-    is_new, is_same = F.col("old").isNull(), F.col("old")[vector] == F.col(vector)
-    merged = arriving.join(before, key, "left").withColumns(
+    newest = latest_per_key(valid.select("*", _identity(spec)), ["_identity"], ["chunk_id"])
+    arriving = index.with_stored_vector(index.with_cell(newest)).withColumn("vector", vector)
+    old = F.struct(vector.alias("vector"), "inserted_date", "changed_date").alias("old")
+    is_new, is_same = F.col("old").isNull(), F.col("old.vector") == F.col("vector")
+    merged = arriving.join(stored.select(_identity(spec), old), "_identity", "left").withColumns(
         {
             "inserted_date": F.coalesce("old.inserted_date", today),
             "changed_date": F.when(is_same, F.col("old.changed_date")).otherwise(today),
@@ -113,6 +116,14 @@ def mirror(path: str, spec: IndexSpec, snapshot: DataFrame, exec_date: date) ->
     return report
 
 
+def _identity(spec: IndexSpec) -> Column:
+    """An entry's key with a digest for its text, so that the stored texts are never shuffled."""
+    parts = [
+        (digest(F.col(name)) if name == "chunk" else F.col(name)).alias(name) for name in spec.key
+    ]
+    return (parts[0] if len(parts) == 1 else F.struct(*parts)).alias("_identity")
+
+
 def _set_aside(index: VectorIndex, rows: DataFrame, label: str) -> int:
     """Store the invalid rows with their reason, once per label, and return their number."""
     invalid = index.invalid(rows)

@@ -38,12 +38,13 @@ def update_index(
 ) -> LoadReport:
     """Load a Parquet snapshot into the named index, which is created unless it exists.
 
-    If the path holds several dates, ``exec_date`` picks one. Rows are identified by the first
-    key they have: ``chunk_id``; or answer, chunk number and text; or else the text alone.
+    With ``exec_date``, the path is a root of dated snapshots, and that date's must be complete.
+    A row's key is the first it has of: ``chunk_id``; answer, chunk number and text; or text.
     """
-    snapshot = spark.read.parquet(snapshot_path)
-    if exec_date is not None:
-        snapshot = snapshot.where(F.col("exec_date") == exec_date)
+    if exec_date is None:
+        snapshot = spark.read.parquet(snapshot_path)
+    else:
+        snapshot = open_snapshots(spark, snapshot_path).read(exec_date)
     spec = IndexSpec(dim, model_of(snapshot) or IndexSpec.model, _key_of(snapshot))
     index = VectorIndex.open_or_create(join_path(index_root, index_name), spec, snapshot)
     return _load(index, snapshot, exec_date)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passagemill.functions.text import digest
 from passagemill.index.store import VectorIndex
 from passagemill.jobs.embedding import Recipe
 from passagemill.models.embedding import Embedder
@@ -34,7 +35,7 @@ def with_corpus_passages(turns: DataFrame, embedded: DataFrame, model: Embedder)
 
     Each distinct question is embedded and searched for once.
     """
-    question_id = F.unhex(F.substring(F.sha2("question", 256), 1, 32))
+    question_id = digest(F.col("question"))
     distinct = turns.select("question").distinct().withColumn("question_id", question_id)
     asked = materialize(embed_questions(distinct, model))
     hits = exact_search(asked, embedded, model.dim, chunk_key=CHUNK_KEY)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.aggregates import total
 from passagemill.functions.prompts import PASSAGE, PROMPT, exchange, fill, is_stop
+from passagemill.functions.text import digest
 from passagemill.operators.ranking import total_before
-from passagemill.operators.search import attach_hits
 from passagemill.sources.storage import materialize
 
 TURN_KEY = ("session_id", "turn_no")
@@ -76,29 +76,30 @@ def context_growth(turns: DataFrame, hits: DataFrame) -> DataFrame:
     """For each recorded turn: its hits, how many of them were repeats, and its context's length.
 
     ``hits`` holds the turn key, ``hit_rank``, ``chunk_id`` and ``chunk``. No context is built and
-    no session is gathered, so a session may be of any length. Both tables are read several times.
+    no session is gathered, so a session may be of any length.
     """
-    passage_chars = F.length(fill(PASSAGE, chunk=F.col("chunk")))
+    text = F.col("chunk")
+    slim = {"hit_chars": F.length(fill(PASSAGE, chunk=text)), "chunk": digest(text)}
+    hits = materialize(hits.withColumns(slim))
     first_uses = hits.groupBy("session_id", "chunk").agg(F.min("turn_no").alias("turn_no"))
-    tallies = hits.select(*TURN_KEY, passage_chars.alias("chars")).unionByName(
-        first_uses.select(*TURN_KEY, F.lit(1).alias("novel")), allowMissingColumns=True
+    exchange_chars = F.length(exchange(F.col("question"), F.col("reply"))).alias("exchange_chars")
+    facts = (
+        turns.select(*TURN_KEY, exchange_chars)
+        .unionByName(hits.drop("chunk"), allowMissingColumns=True)
+        .unionByName(first_uses.withColumnRenamed("chunk", "first_used"), allowMissingColumns=True)
     )
-    per_turn = tallies.groupBy(*TURN_KEY).agg(
-        total(F.col("chars")).alias("hit_chars"), total(F.col("novel")).alias("n_novel")
+    hit = F.when(F.col("hit_rank").isNotNull(), F.struct("hit_rank", "chunk_id"))
+    per_turn = facts.groupBy(*TURN_KEY).agg(
+        F.count("hit_rank").cast("int").alias("n_hits"),
+        F.sort_array(F.collect_list(hit))["chunk_id"].alias("hit_ids"),
+        (F.count("hit_rank") - F.count("first_used")).cast("int").alias("n_repeated"),
+        total(F.col("hit_chars")).alias("hit_chars"),
+        F.sum("exchange_chars").alias("exchange_chars"),
     )
-    sized = turns.select(
-        *TURN_KEY, F.length(exchange(F.col("question"), F.col("reply"))).alias("exchange_chars")
-    )
-    joined = attach_hits(sized, hits.drop("chunk"), TURN_KEY).join(per_turn, list(TURN_KEY), "left")
-    joined = materialize(joined.fillna(0, ["hit_chars", "n_novel"]))
     added = F.col("hit_chars") + F.col("exchange_chars")
-    return total_before(joined, added, ["turn_no"], "earlier_chars", within=["session_id"]).select(
-        *TURN_KEY,
-        "n_hits",
-        "hit_ids",
-        (F.col("n_hits") - F.col("n_novel")).cast("int").alias("n_repeated"),
-        (F.col("earlier_chars") + F.col("hit_chars")).alias("context_chars"),
-    )
+    grown = total_before(materialize(per_turn), added, ["turn_no"], "earlier", ["session_id"])
+    context_chars = (F.col("earlier") + F.col("hit_chars")).alias("context_chars")
+    return grown.select(*TURN_KEY, "n_hits", "hit_ids", "n_repeated", context_chars)
 
 
 def with_first_turns(turns: DataFrame, log: DataFrame, **conditions: Column) -> DataFrame:

@@ -37,7 +37,7 @@ def unfinished_batches(attempts: DataFrame) -> DataFrame:
 
 
 def activity_by_window(attempts: DataFrame, duration: str = "10 minutes") -> DataFrame:
-    """Attempts, retries, abandoned batches and indexed rows per window, for a table or a stream."""
+    """Attempts, retries, abandoned batches and indexed rows per window of a log without repeats."""
     gave_up = ~_succeeded() & (F.col("attempt_no") >= MAX_ATTEMPTS)
     counts = {
         "n_attempts": F.count("*"),
@@ -45,11 +45,8 @@ def activity_by_window(attempts: DataFrame, duration: str = "10 minutes") -> Dat
         "n_abandoned": F.count_if(gave_up),
         "rows_indexed": total(F.col("n_rows"), _succeeded()),
     }
-    return (
-        attempts.dropDuplicates(ATTEMPT_KEY)
-        .groupBy(F.window("sent_at", duration)["start"].alias("window_start"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    windows = attempts.groupBy(F.window("sent_at", duration)["start"].alias("window_start"))
+    return windows.agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def _succeeded() -> Column:

@@ -144,12 +144,12 @@ def once_per_vector(
 
     ``find`` gets one row for each, keyed by `VECTOR_KEY`. What it returns under that key replaces
     the ``embedding`` of all those questions, so a popular one costs no more than any other.
-    ``questions`` is read several times, so store it first if it is costly to compute.
+    ``questions`` is computed exactly once.
     """
     (key,) = VECTOR_KEY
     # A hash skips null components, so it takes the length to tell such a vector from a shorter one.
     identity = F.struct(F.array_size("embedding"), "embedding", *along_with)
-    keyed = questions.withColumn(key, fingerprint(identity))
+    keyed = materialize(questions.withColumn(key, fingerprint(identity)))
     distinct = keyed.select(key, "embedding", *along_with).dropDuplicates([key])
     return salted_join(keyed.drop("embedding"), find(distinct), key, question_key).drop(key)
 

@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagemill.functions import vectors
+from passagemill.functions.text import digest
 from passagemill.operators.ranking import latest_per_key, top_per_group
 from passagemill.operators.search import usable
 
@@ -69,7 +70,7 @@ def measure_drift(rows: DataFrame, dim: int) -> DataFrame:
 
     A text is reduced to one row per date first, so its window is never longer than the calendar.
     """
-    daily = latest_per_key(usable(rows, dim), ["chunk", "exec_date"], ["chunk_id"])
+    daily = latest_per_key(_digested(usable(rows, dim)), ["chunk", "exec_date"], ["chunk_id"])
     measured = daily.withColumn("norm", vectors.norm(F.col("embedding")))
     history = Window.partitionBy("chunk").orderBy("exec_date")
     earlier = {
@@ -89,7 +90,8 @@ def diff_snapshots(rows: DataFrame) -> DataFrame:
     Each text gives one step for every date it occurs on, paired with the date it last occurred.
     Counting equal steps leaves a table the size of the calendar squared at most.
     """
-    sightings = rows.groupBy("chunk").agg(F.sort_array(F.collect_set("exec_date")).alias("dates"))
+    dates = F.sort_array(F.collect_set("exec_date")).alias("dates")
+    sightings = _digested(rows).groupBy("chunk").agg(dates)
     steps = (
         sightings.select("dates", F.posexplode("dates").alias("no", "exec_date"))
         .groupBy("exec_date", F.get("dates", F.col("no") - 1).alias("last_seen"))
@@ -108,7 +110,7 @@ def diff_snapshots(rows: DataFrame) -> DataFrame:
         }
     )
 
-    def last_seen_on(day):
+    def last_seen_on(day: Column | None) -> Column:
         matching = F.filter("steps", lambda step: step["last_seen"].eqNullSafe(day))
         return F.coalesce(F.get(matching, 0)["n_texts"], F.lit(0))
 
@@ -122,3 +124,7 @@ def diff_snapshots(rows: DataFrame) -> DataFrame:
         n_kept.alias("n_kept"),
         last_seen_on(None).alias("n_first_seen"),
     )
+
+
+def _digested(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("chunk", digest(F.col("chunk")))

@@ -18,7 +18,6 @@ from passagemill.models.extractive import ExtractiveModel
 from passagemill.models.generation import DigestModel, LanguageModel
 from passagemill.operators import conversations
 from passagemill.operators.answer_quality import score_answer_pairs, summarize_scores
-from passagemill.operators.approximate import CellSearch
 from passagemill.operators.chat import Chatbot, replay, replay_both_ways
 from passagemill.operators.chunking import TOPIC, chunk_answers
 from passagemill.operators.conversations import TURN_KEY, answered_turns
@@ -108,9 +107,9 @@ def rag_chat_capped(
 
 def rag_context_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast retrieval inflates each recorded session's context, and how much of it repeats."""
-    turns, searcher = _turns_and_index(spark, data_dir, "reply")
-    hits = materialize(retrieval.hits_of_turns(turns, searcher))
-    return conversations.context_growth(turns, hits)
+    asked, searcher = _turns(spark, data_dir, "embedding"), indexed_chunks(spark, data_dir)
+    hits = retrieval.hits_of_turns(asked, searcher)
+    return conversations.context_growth(_turns(spark, data_dir, "reply"), hits)
 
 
 def compare_answers(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatbot()) -> DataFrame:
@@ -151,13 +150,6 @@ def _turns(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     return answered_turns(read_table(spark, data_dir, "chat_turns"), carry)
 
 
-def _turns_and_index(
-    spark: SparkSession, data_dir: str, *carry: str
-) -> tuple[DataFrame, CellSearch]:
-    turns = _turns(spark, data_dir, "embedding", *carry)
-    return concurrently(spark, lambda: materialize(turns), lambda: indexed_chunks(spark, data_dir))
-
-
 def _with_corpus_passages(
     spark: SparkSession, data_dir: str, turns: DataFrame, model: Embedder
 ) -> DataFrame:
@@ -171,7 +163,8 @@ def _with_corpus_passages(
 
 
 def _indexed_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot) -> DataFrame:
-    turns = retrieval.with_indexed_passages(*_turns_and_index(spark, data_dir))
+    asked, searcher = _turns(spark, data_dir, "embedding"), indexed_chunks(spark, data_dir)
+    turns = retrieval.with_indexed_passages(asked, searcher)
     return replay(turns, chatbot).select(*TURN_KEY, "n_hits", "hit_ids", "context_chars", "answer")
 
 

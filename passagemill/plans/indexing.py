@@ -15,9 +15,9 @@ from passagemill.operators.cells import collect_cells
 from passagemill.operators.clustering import refine_cells
 from passagemill.plans.embedding import DAY_AFTER_UPDATES, FIRST_DAY, updated_corpus
 from passagemill.sources.sinks import WRITERS, Delivery, Sink, UnreliableFolderClient, deliver
-from passagemill.sources.snapshots import snapshot_dates
+from passagemill.sources.snapshots import SnapshotStore
 from passagemill.sources.storage import join_path, scratch_path
-from passagemill.sources.tables import STORED_DIM, read_table, table_path
+from passagemill.sources.tables import SCHEMAS, STORED_DIM, read_table
 
 REFINEMENT_STEPS = 5
 
@@ -39,32 +39,28 @@ def index_create(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after the index job has run for every snapshot, and once more for the newest."""
-    rows, root = read_table(spark, data_dir, "chunk_vectors"), scratch_path(spark, "indexes")
-    dates, source = snapshot_dates(rows), table_path(data_dir, "chunk_vectors")
+    snapshots, root = _snapshots(spark, data_dir), scratch_path(spark, "indexes")
+    dates = snapshots.dates()
     for exec_date in dates + dates[-1:]:
-        indexing.update_index(spark, source, root, "chunks", STORED_DIM, exec_date=exec_date)
-    index = VectorIndex.open_or_create(join_path(root, "chunks"), IndexSpec(STORED_DIM), rows)
-    return index.entries().select("chunk_id", "exec_date", "chunk", "em")
+        indexing.update_index(spark, snapshots.root, root, "chunks", STORED_DIM, exec_date)
+    entries = VectorIndex.open(spark, join_path(root, "chunks")).entries()
+    return entries.select("chunk_id", "exec_date", "chunk", "em")
 
 
 def index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after appending each day's snapshot, less the texts that it held already."""
-    rows, path = read_table(spark, data_dir, "chunk_vectors"), scratch_path(spark, "index")
-    for exec_date in snapshot_dates(rows):
-        snapshot = rows.where(F.col("exec_date") == exec_date)
+    path = scratch_path(spark, "index")
+    for exec_date, snapshot in _snapshots(spark, data_dir).each():
         index = VectorIndex.open_or_create(path, BY_TEXT, snapshot)
         loading.append_new(index, snapshot, exec_date.isoformat(), prefer=["chunk_id"])
-    entries = VectorIndex.open_or_create(path, BY_TEXT, rows).entries()
-    return entries.select("chunk_id", "exec_date", "chunk", "em")
+    return VectorIndex.open(spark, path).entries().select("chunk_id", "exec_date", "chunk", "em")
 
 
 def index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after merging in each day's snapshot with inserts, updates and deletes."""
-    rows, path = read_table(spark, data_dir, "chunk_vectors"), scratch_path(spark, "index")
-    # Without any date, merging one empty snapshot still creates the index.
-    for exec_date in snapshot_dates(rows) or [FIRST_DAY]:
-        snapshot = rows.where(F.col("exec_date") == exec_date).drop("exec_date")
-        loading.mirror(path, BY_TEXT, snapshot, exec_date)
+    path = scratch_path(spark, "index")
+    for exec_date, snapshot in _snapshots(spark, data_dir).each():
+        loading.mirror(path, BY_TEXT, snapshot.drop("exec_date"), exec_date)
     entries = VectorIndex.open(spark, path).entries()
     return entries.select("chunk", "em", "inserted_date", "changed_date")
 
@@ -141,3 +137,15 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches of earlier loads that have to be sent again."""
     return load_logs.unfinished_batches(read_table(spark, data_dir, "bulk_attempts"))
+
+
+def _snapshots(spark: SparkSession, data_dir: str) -> SnapshotStore:
+    """The stored vectors split by date in one pass, so that no load scans the other dates.
+
+    A table without rows gives one empty snapshot, which is enough to create an index from.
+    """
+    snapshots = SnapshotStore(spark, scratch_path(spark, "snapshots"), SCHEMAS["chunk_vectors"])
+    rows = read_table(spark, data_dir, "chunk_vectors")
+    if not snapshots.write_many(rows):
+        snapshots.write(rows, FIRST_DAY)
+    return snapshots

@@ -16,8 +16,7 @@ from passagemill.operators.inference import embed_questions
 from passagemill.operators.keywords import match_keyword_sets
 from passagemill.operators.neighbours import nearest_neighbours
 from passagemill.operators.search import exact_search, usable
-from passagemill.session import concurrently
-from passagemill.sources.storage import materialize, scratch_path
+from passagemill.sources.storage import scratch_path
 from passagemill.sources.tables import STORED_DIM, read_table
 
 TYPED_QUESTION = "choices of gaming pc"
@@ -118,12 +117,8 @@ def cell_probe_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request answered from a quantized index, with its own number of hits."""
-    requests, searcher = concurrently(
-        spark,
-        lambda: materialize(_requests(spark, data_dir)),
-        lambda: indexed_chunks(spark, data_dir, quantized=True),
-    )
-    hits = hits_of_requests(requests, searcher)
+    searcher = indexed_chunks(spark, data_dir, quantized=True)
+    hits = hits_of_requests(_requests(spark, data_dir), searcher)
     score = vectors.hit_score(F.col("score")).alias("score")
     return hits.select("request_id", "hit_rank", "chunk_id", "chunk", score)
 

@@ -1,6 +1,6 @@
 """Dated snapshots: one Parquet folder for each date under a common root."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,11 +18,6 @@ from passagemill.sources.storage import (
 )
 
 
-def snapshot_dates(rows: DataFrame) -> list[date]:
-    """The distinct ``exec_date`` values of a table, oldest first. The calendar bounds them."""
-    return sorted(row.exec_date for row in rows.select("exec_date").distinct().collect())
-
-
 class SnapshotStore:
     """Folders ``root/exec_date=YYYY-MM-DD``. Readers see a date only once it is complete."""
 
@@ -68,8 +63,8 @@ class SnapshotStore:
         """One date's rows with their column metadata, without listing or opening other dates."""
         if not self.is_complete(exec_date):
             raise FileNotFoundError(f"no complete snapshot at {self.path(exec_date)}")
-        stored = self.spark.read.parquet(self.path(exec_date))
-        return stored.select(F.lit(exec_date).alias("exec_date"), "*")
+        stored = self.spark.read.option("basePath", self.root).parquet(self.path(exec_date))
+        return stored.select(F.col("exec_date").cast("date"), *stored.drop("exec_date").columns)
 
     def read_all(self) -> DataFrame:
         """The rows of all complete snapshots. A filter on ``exec_date`` prunes folders."""
@@ -78,3 +73,8 @@ class SnapshotStore:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(*self.schema.names)
+
+    def each(self) -> Iterator[tuple[date, DataFrame]]:
+        """Every complete snapshot with its date, oldest first."""
+        dates, rows = self.dates(), self.read_all()
+        return ((exec_date, rows.where(F.col("exec_date") == exec_date)) for exec_date in dates)

@@ -97,6 +97,6 @@ class LiveChat:
     def _retrieve(self, turns: DataFrame) -> DataFrame:
         if self._searcher is None:
             return turns.withColumn("retrieved", F.lit(""))
-        asked = materialize(turns.drop("n_hits", "hit_ids", "retrieved"))
+        asked = turns.drop("n_hits", "hit_ids", "retrieved")
         found = with_indexed_passages(asked, self._searcher)
         return found.withColumnRenamed("passages", "retrieved")

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from passagemill.index.loading import upsert
 from passagemill.index.store import IndexSpec, VectorIndex
-from passagemill.operators.load_logs import activity_by_window
+from passagemill.operators.load_logs import ATTEMPT_KEY, activity_by_window
 from passagemill.sources.parts import KeyedTable
+from passagemill.streaming.repeats import first_arrivals
 from passagemill.streaming.runner import StreamRun
 
 
@@ -42,7 +43,8 @@ class LoadMonitor:
 
     def follow(self, attempts: DataFrame, run: StreamRun) -> StreamingQuery:
         """Rewrite only the windows that each micro-batch changes."""
-        return run.for_each_batch(activity_by_window(attempts), self._store, mode="update")
+        windows = activity_by_window(first_arrivals(attempts, ATTEMPT_KEY))
+        return run.for_each_batch(windows, self._store, mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read()

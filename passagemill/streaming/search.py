@@ -9,7 +9,7 @@ from passagemill.operators.approximate import CellSearch
 from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, exact_search
 from passagemill.sources.parts import PartedTable
-from passagemill.sources.storage import materialize
+from passagemill.streaming.repeats import first_arrivals
 from passagemill.streaming.runner import StreamRun
 
 
@@ -24,10 +24,9 @@ class SearchResults:
         """Answer each request once. Spark's state remembers every id, however late a repeat is."""
 
         def answer(batch: DataFrame, label: str) -> None:
-            # The search reads its requests more than once, but the state must be updated only once.
-            self._table.append(with_hit_ids(materialize(batch), searcher), label)
+            self._table.append(with_hit_ids(batch, searcher), label)
 
-        unseen = requests.select("request_id", "topn", "embedding").dropDuplicates(["request_id"])
+        unseen = first_arrivals(requests.select("request_id", "topn", "embedding"), ["request_id"])
         return run.for_each_batch(unseen, answer)
 
     def read(self) -> DataFrame:
