@@ -15,6 +15,7 @@ from passagemill.operators.changes import versions_by_run
 from passagemill.operators.chunking import TOPIC, WHOLE_CORPUS, Chunking, chunk_answers, select_text
 from passagemill.operators.inference import embed_chunks, embed_new_chunks
 from passagemill.operators.partitioning import spread
+from passagemill.session import concurrently
 from passagemill.sources.snapshots import SnapshotStore
 from passagemill.sources.storage import materialize, temporary_tables
 
@@ -145,9 +146,13 @@ def embed_sample(
     n_components: int = TRIAL_COMPONENTS,
 ) -> tuple[DataFrame, TrialReport]:
     """A trial run: embed a sample's whole texts, keeping the first components of each vector."""
-    chosen = is_sampled(F.col("answer_id"), fraction, seed)
-    n_chunks = total(WHOLE_CORPUS.count(F.col("text")), chosen)
-    report = TrialReport(*answers.agg(F.count("*"), F.count_if(chosen), n_chunks).first())
+    chosen = answers.where(is_sampled(F.col("answer_id"), fraction, seed))
+    sample = materialize(chosen.select(*CORPUS_COLUMNS).hint("rebalance"))
+    sizes = sample.agg(F.count("*"), total(WHOLE_CORPUS.count(F.col("text"))))
+    n_answers, (n_sampled, n_chunks) = concurrently(
+        answers.sparkSession, answers.count, sizes.first
+    )
+    report = TrialReport(n_answers, n_sampled, n_chunks)
     log.info("trial run: %s", report)
-    embedded = Recipe(model, WHOLE_CORPUS).embed(answers.where(chosen))
+    embedded = Recipe(model, WHOLE_CORPUS).embed(spread(sample))
     return embedded.withColumn("embedding", prefix(F.col("embedding"), n_components)), report

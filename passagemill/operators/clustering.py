@@ -21,8 +21,9 @@ from passagemill.operators.training import (
 )
 from passagemill.settings import BROADCAST
 
-# Probing a cell costs about as much as scoring a few thousand rows, so smaller cells gain nothing.
-_ROWS_PER_CELL = 4096
+# Probing a cell costs as much as scoring some ten thousand rows, so smaller cells gain little.
+_ROWS_PER_CELL = 8192
+_MIN_ROWS_FOR_CELLS = 4096
 _MIN_CELLS = 16
 _MAX_CELLS = 16_384
 
@@ -109,7 +110,7 @@ def cells_for_index(rows: DataFrame, dim: int) -> Cells | None:
     margin makes up for rough cells. Training decides where rows go, never whether they are stored.
     """
     n_rows = rows.count()
-    if n_rows < _ROWS_PER_CELL:
+    if n_rows < _MIN_ROWS_FOR_CELLS:
         return None
     n_cells = max(_MIN_CELLS, min(n_rows // _ROWS_PER_CELL, math.isqrt(n_rows), _MAX_CELLS))
     n_cells = min(n_cells, math.ceil(BROADCAST.rows(rows.sparkSession, 8 * dim) / 4))
