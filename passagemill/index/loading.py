@@ -95,7 +95,8 @@ def mirror(path: str, spec: IndexSpec, snapshot: DataFrame, exec_date: date) ->
     if is_empty:
         return SyncReport()
 
-    newest = latest_per_key(valid.select("*", _identity(spec)), ["_identity"], ["chunk_id"])
+    prefer = ["chunk_id" if "chunk_id" in snapshot.columns else "embedding"]
+    newest = latest_per_key(valid.select("*", _identity(spec)), ["_identity"], prefer)
     arriving = index.with_stored_vector(index.with_cell(newest)).withColumn("vector", vector)
     old = F.struct(vector.alias("vector"), "inserted_date", "changed_date").alias("old")
     is_new, is_same = F.col("old").isNull(), F.col("old.vector") == F.col("vector")

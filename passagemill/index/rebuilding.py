@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,21 +35,19 @@ def recluster(index: VectorIndex, path: str) -> VectorIndex:
 def merge_copies(rows: DataFrame, spec: IndexSpec) -> DataFrame:
     """One row for each pair of equal ``chunk`` and usable vector.
 
-    It has the group's highest ``chunk_id``, ``n_copies``, ``first_date`` and ``last_date``. Rows
-    that were merged before count as the copies they stand for.
+    It has the group's highest key, ``n_copies``, ``first_date`` and ``last_date``. Rows that were
+    merged before count as the copies they stand for.
     """
-    tallies = StructType.fromDDL("n_copies bigint, first_date date")
+    tallies = StructType.fromDDL("exec_date date, n_copies bigint, first_date date")
     tallied = rows.unionByName(no_rows(rows.sparkSession, tallies), allowMissingColumns=True)
-    return (
-        usable(tallied, spec.dim)
-        .groupBy("chunk", *dict.fromkeys(["embedding", spec.vector_column]))
-        .agg(
-            F.max("chunk_id").alias("chunk_id"),
-            F.max("exec_date").alias("exec_date"),
-            F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"),
-            F.min(F.coalesce("first_date", "exec_date")).alias("first_date"),
-            F.max("exec_date").alias("last_date"),
-        )
+    vectors = dict.fromkeys(["embedding", spec.vector_column])
+    return _under_highest_key(
+        usable(tallied, spec.dim).groupBy("chunk", *vectors),
+        spec.key,
+        F.max("exec_date").alias("exec_date"),
+        F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies"),
+        F.min(F.coalesce("first_date", "exec_date")).alias("first_date"),
+        F.max("exec_date").alias("last_date"),
     )
 
 
@@ -59,12 +57,20 @@ def compact(rows: DataFrame, path: str, spec: IndexSpec) -> VectorIndex:
         return VectorIndex.build(path, spec, materialize(merge_copies(rows, spec)))
 
 
-def migrate(chunks: DataFrame, path: str, model: Embedder) -> tuple[VectorIndex, int]:
+def migrate(
+    chunks: DataFrame, path: str, model: Embedder, key: tuple[str, ...] = IndexSpec.key
+) -> tuple[VectorIndex, int]:
     """Embed each distinct ``chunk`` text once with a new model, into a new index for that model.
 
-    Also returns the number of texts left out because their new vector cannot be indexed.
+    A text keeps the highest ``key`` that it had. Also returns the number of texts left out because
+    their new vector cannot be indexed.
     """
-    texts = chunks.groupBy("chunk").agg(F.max("chunk_id").alias("chunk_id"))
+    texts = _under_highest_key(chunks.groupBy("chunk"), key)
     with temporary_tables(chunks.sparkSession):
-        embedded = materialize(embed_chunks(texts.select("chunk_id", "chunk"), model))
-        return build_index(path, IndexSpec(model.dim, model.name), embedded)
+        embedded = materialize(embed_chunks(texts, model))
+        return build_index(path, IndexSpec(model.dim, model.name, key), embedded)
+
+
+def _under_highest_key(by_text: GroupedData, key: tuple[str, ...], *summaries: Column) -> DataFrame:
+    merged = by_text.agg(F.max(F.struct(*key)).alias("_key"), *summaries)
+    return merged.select(*(f"_key.{name}" for name in key if name != "chunk"), "*").drop("_key")

@@ -39,7 +39,7 @@ def with_corpus_passages(turns: DataFrame, embedded: DataFrame, model: Embedder)
     distinct = turns.select("question").distinct().withColumn("question_id", question_id)
     asked = materialize(embed_questions(distinct, model))
     hits = exact_search(asked, embedded, model.dim, chunk_key=CHUNK_KEY)
-    found = attach_hits(asked, lookup_chunks(hits, embedded, CHUNK_KEY), ["question_id"])
+    found = attach_hits(asked, lookup_chunks(hits, embedded, CHUNK_KEY), ["question_id"], CHUNK_KEY)
     return salted_join(turns, found.select("question", "n_hits", "passages"), "question", TURN_KEY)
 
 
@@ -58,7 +58,7 @@ def with_indexed_passages(turns: DataFrame, searcher: CellSearch) -> DataFrame:
 
     def find(distinct: DataFrame) -> DataFrame:
         hits = searcher.passages(distinct, VECTOR_KEY)
-        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY, searcher.key)
 
     return once_per_vector(turns, TURN_KEY, find)
 
@@ -85,7 +85,7 @@ def with_hit_ids(requests: DataFrame, searcher: CellSearch) -> DataFrame:
 
     def find(distinct: DataFrame) -> DataFrame:
         hits = searcher.search(distinct, VECTOR_KEY, requested_hits())
-        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY, searcher.key)
 
     return once_per_vector(requests, ["request_id"], find, along_with=["topn"])
 

@@ -11,6 +11,7 @@ from passagemill.operators.cells import Cells, probe_cells
 from passagemill.operators.search import (
     CANDIDATES_PER_HIT,
     TOP_K,
+    hit_id,
     lookup_chunks,
     nearest,
     usable,
@@ -45,6 +46,11 @@ class CellSearch:
             sizes = np.array([counts.get(cell_id, 0) for cell_id in cells.ids], np.int64)
             self.cells, self.cell_rows = cells.subset(sizes > 0), sizes[sizes > 0]
 
+    @property
+    def hit_id_type(self) -> str:
+        """The SQL type of this index's `hit_id`."""
+        return self.entries.select(hit_id(self.key)).schema[0].dataType.simpleString()
+
     def search(
         self,
         questions: DataFrame,

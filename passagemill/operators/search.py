@@ -185,20 +185,30 @@ def with_copy_counts(hits: DataFrame, chunks: DataFrame) -> DataFrame:
     return hits.join(counts, "chunk").select(*hits.columns, "n_copies")
 
 
-def attach_hits(questions: DataFrame, hits: DataFrame, question_key: Sequence[str]) -> DataFrame:
+def hit_id(chunk_key: Sequence[str]) -> Column:
+    """What names a hit: its key, as a struct if it has several parts, and without needless text."""
+    names = [name for name in chunk_key if name != "chunk"] or ["chunk"]
+    return (F.struct(*names) if len(names) > 1 else F.col(names[0])).alias("hit_id")
+
+
+def attach_hits(
+    questions: DataFrame,
+    hits: DataFrame,
+    question_key: Sequence[str],
+    chunk_key: Sequence[str] = ("chunk_id",),
+) -> DataFrame:
     """Fold each question's hits, best first, into its row. Questions without hits stay.
 
-    Adds ``n_hits``; ``hit_ids`` if the hits have a ``chunk_id``; and ``passages``, the text that
-    they add to a prompt's context, if they have a ``chunk``. None of these is ever null.
+    Adds ``n_hits`` and ``hit_ids``; and if the hits have their ``chunk``, also ``passages``, the
+    text that they add to a prompt's context. None of these is ever null.
     """
-    details = [name for name in ("chunk_id", "chunk") if name in hits.columns]
-    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", *details))).alias("_hits")
-    joined = questions.join(hits.groupBy(*question_key).agg(in_order), list(question_key), "left")
+    text = ["chunk"] if "chunk" in hits.columns else []
+    in_order = F.sort_array(F.collect_list(F.struct("hit_rank", hit_id(chunk_key), *text)))
+    lists = hits.groupBy(*question_key).agg(in_order.alias("_hits"))
+    joined = questions.join(lists, list(question_key), "left")
     ranked = F.coalesce("_hits", F.array())
-    added = {"n_hits": F.size(ranked)}
-    if "chunk_id" in details:
-        added["hit_ids"] = ranked["chunk_id"]
-    if "chunk" in details:
+    added = {"n_hits": F.size(ranked), "hit_ids": ranked["hit_id"]}
+    if text:
         passages = F.transform(ranked, lambda hit: fill(PASSAGE, chunk=hit["chunk"]))
         added["passages"] = F.array_join(passages, "")
     return joined.withColumns(added).drop("_hits")

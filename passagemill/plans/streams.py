@@ -47,9 +47,9 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of search requests, each answered once from a standing index."""
-    results = SearchResults(spark, scratch_path(spark, "results"))
+    results = SearchResults(spark, scratch_path(spark, "results"), indexed_chunks(spark, data_dir))
     requests = stream_table(spark, data_dir, "search_requests")
-    results.serve(requests, indexed_chunks(spark, data_dir), _run(spark)).awaitTermination()
+    results.serve(requests, _run(spark)).awaitTermination()
     return results.read()
 
 

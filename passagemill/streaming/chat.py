@@ -15,7 +15,7 @@ from passagemill.sources.storage import materialize
 from passagemill.streaming.runner import StreamRun
 
 _TRANSCRIPT = (
-    "session_id bigint, turn_no int, question string, n_hits int, hit_ids array<bigint>, "
+    "session_id bigint, turn_no int, question string, n_hits int, hit_ids array<{hit_id}>, "
     "retrieved string, context_chars bigint, answer string"
 )
 
@@ -36,7 +36,8 @@ class LiveChat:
         searcher: CellSearch | None = None,
     ):
         """With a ``searcher``, each turn is given the passages nearest to its ``embedding``."""
-        self._table = KeyedTable(spark, root, _TRANSCRIPT, key=TURN_KEY)
+        schema = _TRANSCRIPT.format(hit_id=searcher.hit_id_type if searcher else "bigint")
+        self._table = KeyedTable(spark, root, schema, key=TURN_KEY)
         self._chatbot = chatbot
         self._searcher = searcher
 

@@ -16,15 +16,16 @@ from passagemill.streaming.runner import StreamRun
 class SearchResults:
     """The answers to a stream of search requests: ``request_id, n_hits, hit_ids``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        schema = "request_id bigint, n_hits int, hit_ids array<bigint>"
+    def __init__(self, spark: SparkSession, root: str, searcher: CellSearch):
+        schema = f"request_id bigint, n_hits int, hit_ids array<{searcher.hit_id_type}>"
         self._table = PartedTable(spark, root, schema)
+        self._searcher = searcher
 
-    def serve(self, requests: DataFrame, searcher: CellSearch, run: StreamRun) -> StreamingQuery:
+    def serve(self, requests: DataFrame, run: StreamRun) -> StreamingQuery:
         """Answer each request once. Spark's state remembers every id, however late a repeat is."""
 
         def answer(batch: DataFrame, label: str) -> None:
-            self._table.append(with_hit_ids(batch, searcher), label)
+            self._table.append(with_hit_ids(batch, self._searcher), label)
 
         unseen = first_arrivals(requests.select("request_id", "topn", "embedding"), ["request_id"])
         return run.for_each_batch(unseen, answer)

@@ -1,3 +1,3 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support", "tests.brute_force")
+pytest.register_assert_rewrite("tests.support", "tests.brute_force", "tests.plan_checks")

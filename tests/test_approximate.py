@@ -1,6 +1,4 @@
-"""Plans whose result is approximate, checked against brute force."""
-
-from collections import defaultdict
+"""Approximate plans on small, large, unclustered and skewed tables."""
 
 import numpy as np
 import pytest
@@ -8,104 +6,24 @@ import pytest
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.operators.cells import collect_cells
 from passagemill.operators.search import requested_hits
-from passagemill.plans import chat, corpus, search, streams
 from passagemill.sources.tables import read_table
-from tests import brute_force
+from tests import brute_force, plan_checks
 from tests.awkward_tables import DATES, START, write_tables
-from tests.brute_force import Store, unit
-from tests.support import rows_of, settings
-
-
-def results(plan, spark, data_dir):
-    return plan(spark, data_dir).toArrow().to_pylist()
-
-
-def hit_lists(rows, key, hit):
-    lists = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row["hit_rank"]):
-        lists[row[key]].append(row[hit])
-        assert row["hit_rank"] == len(lists[row[key]])
-    return lists
-
-
-def check_ann_search(spark, data_dir):
-    store, rows = Store(data_dir, quantized=True), results(search.ann_search, spark, data_dir)
-    brute_force.check_request_hits(data_dir, store, hit_lists(rows, "request_id", "chunk_id"))
-    asked = {row["request_id"]: row["embedding"] for row in rows_of(data_dir, "search_requests")}
-    for row in rows:
-        cosine = store.units[store.place[row["chunk_id"]]] @ unit(asked[row["request_id"]])
-        assert row["score"] == round(row["score"], 3)
-        assert row["score"] == pytest.approx((1 + cosine) / 2, abs=0.00050001)
-        assert row["chunk"] == store.text[row["chunk_id"]]
-
-
-def check_neighbour_graph(spark, data_dir):
-    store, rows = Store(data_dir), results(search.neighbour_graph, spark, data_dir)
-    lists = hit_lists(rows, "chunk_id", "neighbour_id")
-    assert lists.keys() <= store.place.keys()
-    searches = [(store.vectors[no].tolist(), 10, lists[key]) for key, no in store.place.items()]
-    store.check_hits(searches, excluding_self=True)
-    for row in rows:
-        own, other = store.place[row["chunk_id"]], store.place[row["neighbour_id"]]
-        assert own != other and abs(row["cosine"] - store.units[own] @ store.units[other]) < 1e-12
-
-
-def check_indexed_chat(spark, data_dir):
-    brute_force.check_indexed_chat(data_dir, results(chat.rag_chat_indexed, spark, data_dir))
-
-
-def check_capped_chat(spark, data_dir):
-    brute_force.check_indexed_chat(data_dir, results(chat.rag_chat_capped, spark, data_dir), 8000)
-
-
-def check_streamed_chat(spark, data_dir):
-    brute_force.check_indexed_chat(data_dir, results(streams.stream_rag_chat, spark, data_dir))
-
-
-def check_streamed_search(spark, data_dir):
-    rows = results(streams.stream_search, spark, data_dir)
-    asked = {row["request_id"] for row in rows_of(data_dir, "search_requests")}
-    assert sorted(row["request_id"] for row in rows) == sorted(asked)
-    assert all(row["n_hits"] == len(row["hit_ids"]) for row in rows)
-    hit_ids = {row["request_id"]: row["hit_ids"] for row in rows}
-    brute_force.check_request_hits(data_dir, Store(data_dir), hit_ids)
-
-
-def check_context_growth(spark, data_dir):
-    store, rows = Store(data_dir), results(chat.rag_context_growth, spark, data_dir)
-    for session in brute_force.turns_with_checked_hits(data_dir, store, rows):
-        seen, n_chars = set(), 0
-        for turn, row in session:
-            texts = [store.text[chunk_id] for chunk_id in row["hit_ids"]]
-            n_chars += sum(6 + len(text) for text in texts)
-            assert row["context_chars"] == n_chars
-            assert row["n_repeated"] == len(texts) - len(set(texts) - seen)
-            seen.update(texts)
-            n_chars += 15 + len(turn["question"]) + len(turn["reply"] or "")
-
-
-def check_distinct_estimate(spark, data_dir):
-    texts = [row["text"] for row in rows_of(data_dir, "answers") if row["text"]]
-    scopes = {"all": texts, "kept": [t[:5120] for t in texts if "game" in t and "hardware" in t]}
-    rows = results(corpus.distinct_chunk_estimate, spark, data_dir)
-    assert sorted(row["scope"] for row in rows) == ["all", "kept"]
-    for row in rows:
-        chunks = [t[at : at + 512] for t in scopes[row["scope"]] for at in range(0, len(t), 512)]
-        assert row["n_chunks"] == len(chunks)
-        assert row["est_distinct"] == pytest.approx(len(set(chunks)), rel=0.02)
+from tests.brute_force import Store
+from tests.support import settings
 
 
 @pytest.mark.parametrize(
     "check",
     [
-        check_ann_search,
-        check_neighbour_graph,
-        check_indexed_chat,
-        check_capped_chat,
-        check_streamed_chat,
-        check_streamed_search,
-        check_context_growth,
-        check_distinct_estimate,
+        plan_checks.check_ann_search,
+        plan_checks.check_neighbour_graph,
+        plan_checks.check_indexed_chat,
+        plan_checks.check_capped_chat,
+        plan_checks.check_streamed_chat,
+        plan_checks.check_streamed_search,
+        plan_checks.check_context_growth,
+        plan_checks.check_distinct_estimate,
     ],
 )
 def test_small_tables(spark, any_tables, check):
@@ -113,7 +31,13 @@ def test_small_tables(spark, any_tables, check):
 
 
 @pytest.mark.parametrize(
-    "check", [check_ann_search, check_neighbour_graph, check_indexed_chat, check_distinct_estimate]
+    "check",
+    [
+        plan_checks.check_ann_search,
+        plan_checks.check_neighbour_graph,
+        plan_checks.check_indexed_chat,
+        plan_checks.check_distinct_estimate,
+    ],
 )
 def test_tables_large_enough_for_learned_cells(spark, larger_tables, check):
     check(spark, larger_tables)
@@ -126,7 +50,7 @@ def test_recall_holds_in_tiles_for_vectors_without_clusters_and_a_crowded_cell(s
     data_dir = write_tables(tmp_path, {"chunk_vectors": stored, "search_requests": asked})
     limits = {"spark.passagemill.broadcast.maxRows": 1500, "spark.passagemill.block.maxRows": 200}
     with settings(spark, limits):
-        check_ann_search(spark, data_dir)
+        plan_checks.check_ann_search(spark, data_dir)
 
 
 def test_a_request_probes_on_until_it_has_enough_candidates(spark, awkward_tables, tmp_path):
@@ -135,5 +59,5 @@ def test_a_request_probes_on_until_it_has_enough_candidates(spark, awkward_table
     index = VectorIndex.build(str(tmp_path / "index"), IndexSpec(64, quantized=False), rows, cells)
     requests = read_table(spark, awkward_tables, "search_requests").dropDuplicates(["request_id"])
     hits = index.searcher(min_probes=1).search(requests, ["request_id"], requested_hits())
-    found = hit_lists(hits.toArrow().to_pylist(), "request_id", "chunk_id")
+    found = plan_checks.hit_lists(hits.toArrow().to_pylist(), "request_id", "chunk_id")
     brute_force.check_request_hits(awkward_tables, Store(awkward_tables), found)

@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from passagemill.index.loading import LoadReport
+from passagemill.index.loading import LoadReport, mirror
+from passagemill.index.rebuilding import compact, migrate
 from passagemill.index.store import VectorIndex
 from passagemill.jobs import embedding
 from passagemill.jobs.checkpoint import EmbeddingCheckpoint, IncompleteCheckpoint
@@ -48,6 +49,22 @@ def test_the_daily_run_restarts_between_its_stages_without_embedding_again(spark
     assert file_times(root) == before
 
 
+def test_the_daily_runs_output_can_be_mirrored_compacted_and_migrated(spark, root):
+    reposts = frame(spark, [(1, "game hardware"), (2, "game hardware")], CORPUS)
+    refresh(reposts, DAYS[0], f"{root}/snapshots", f"{root}/index")
+    daily = VectorIndex.open(spark, f"{root}/index")
+    snapshot = open_snapshots(spark, f"{root}/snapshots").read(DAYS[0])
+    assert mirror(f"{root}/mirror", daily.spec, snapshot, DAYS[0]).n_inserted == 2
+
+    lean = compact(daily.rows(), f"{root}/lean", daily.spec)
+    new, _ = migrate(
+        daily.rows(), f"{root}/new", HashingEmbedder(dim=8, name="new"), daily.spec.key
+    )
+    for index in (lean, new):
+        assert tuples(index.entries(), *daily.spec.key) == [(2, 0, "game hardware")]
+        assert len(index.entries().first().em) == index.spec.dim
+
+
 def test_an_unfinished_snapshot_is_never_indexed(spark, answers, root):
     snapshots, index = f"{root}/snapshots", f"{root}/index"
     with pytest.raises(Exception, match="the model was called"):

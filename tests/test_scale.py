@@ -12,8 +12,8 @@ from passagemill.operators.ranking import total_before
 from passagemill.operators.search import exact_search, lookup_chunks, once_per_vector
 from passagemill.plans import chat, corpus, search, vectors
 from passagemill.sources.tables import read_table
+from tests.plan_checks import check_ann_search, check_indexed_chat, check_neighbour_graph
 from tests.support import assert_same_rows, executed_plan, frame, run_sql, settings, tuples
-from tests.test_approximate import check_ann_search, check_indexed_chat, check_neighbour_graph
 from tests.test_plans_against_sql import PLANS
 
 SQL_OF = dict(PLANS)

@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from passagemill.index.store import VectorIndex
+from passagemill.jobs.indexing import refresh
+from passagemill.models.embedding import HashingEmbedder
 from passagemill.operators.chat import Chatbot
+from passagemill.operators.inference import embed_questions
 from passagemill.plans import embedding_sql, streams_sql, vectors_sql
 from passagemill.plans.search import indexed_chunks
 from passagemill.sources.tables import SCHEMAS, read_table, stream_files, table_path
@@ -22,7 +25,7 @@ from passagemill.streaming.search import SearchResults, StandingHits
 from tests import brute_force
 from tests.awkward_tables import START, awkward_rows
 from tests.doubles import PickyModel
-from tests.support import arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, frame, run_sql, tuples
 
 
 @dataclass(frozen=True)
@@ -108,8 +111,8 @@ def test_load_counts_include_late_attempts_once(spark, awkward_tables, root, run
 
 
 def test_each_request_is_answered_once(spark, awkward_tables, root, run_with_a_stop):
-    results, searcher = SearchResults(spark, root), indexed_chunks(spark, awkward_tables)
-    run_with_a_stop("search_requests", lambda stream, run: results.serve(stream, searcher, run))
+    results = SearchResults(spark, root, indexed_chunks(spark, awkward_tables))
+    run_with_a_stop("search_requests", results.serve)
     rows = tuples(results.read(), "request_id", "hit_ids")
     assert [key for key, _ in rows] == sorted({row[0] for row in awkward_rows()["search_requests"]})
     brute_force.check_request_hits(awkward_tables, brute_force.Store(awkward_tables), dict(rows))
@@ -152,3 +155,18 @@ def test_a_late_turn_revises_later_answers_and_a_late_stop_withdraws_them(
     revised = answers_after([(2, "late"), (0, "first")], refused="first")
     assert revised.keys() == {0, 2, 4} and revised[0] == before[0] and revised[4] != before[4]
     assert answers_after([(1, "BYE"), (9, "ignored")], refused="first") == {0: before[0]}
+
+
+def test_hits_from_the_daily_index_are_named_by_answer_and_chunk(spark, root, arrive):
+    corpus = frame(spark, [(7, "game hardware")], "answer_id bigint, text string")
+    refresh(corpus, START.date(), f"{root}/snapshots", f"{root}/index")
+    searcher = VectorIndex.open(spark, f"{root}/index").searcher()
+    typed = arrive("chat_turns", [(1, 0, START, "which game?", None, None)])
+    turns = embed_questions(typed, HashingEmbedder())
+    requests = turns.selectExpr("session_id AS request_id", "1 AS topn", "embedding")
+
+    chat = LiveChat(spark, f"{root}/chat", searcher=searcher)
+    chat.follow(turns, StreamRun(f"{root}/chat-progress")).awaitTermination()
+    results = SearchResults(spark, f"{root}/results", searcher)
+    results.serve(requests, StreamRun(f"{root}/search-progress")).awaitTermination()
+    assert tuples(chat.read(), "hit_ids") == tuples(results.read(), "hit_ids") == [([(7, 0)],)]
