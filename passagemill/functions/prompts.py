@@ -38,5 +38,5 @@ def exchange(question: Column, answer: Column) -> Column:
 
 def is_stop(question: Column) -> Column:
     """Whether the user typed the stop word, in any letter case but with nothing around it."""
-    # The length test spares Unicode case mapping for nearly every question.
-    return (F.octet_length(question) == len(STOP_WORD)) & (F.lower(question) == STOP_WORD)
+    # lower() would load the Unicode case tables, which takes seconds in every new JVM.
+    return question.rlike(rf"(?i)\A{STOP_WORD}\z")

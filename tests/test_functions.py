@@ -90,8 +90,8 @@ def test_templates_hold_only_plain_known_placeholders(template):
 
 
 def test_the_stop_word_ignores_case_but_not_spaces(spark):
-    typed = ["bye", "BYE", "bYe", "bye ", "bye!", "goodbye", ""]
-    assert evaluate(spark, prompts.is_stop, typed, "string") == [True] * 3 + [False] * 4
+    typed = ["bye", "BYE", "bYe", "bye ", "bye!", "goodbye", "bye\n", ""]
+    assert evaluate(spark, prompts.is_stop, typed, "string") == [True] * 3 + [False] * 5
 
 
 def test_a_sample_depends_on_its_seed_and_not_on_partitions(spark):
