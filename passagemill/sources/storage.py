@@ -139,7 +139,7 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    return json.loads(_read_bytes(spark, path))
+    return json.loads(read_bytes(spark, path))
 
 
 def write_model_table(spark: SparkSession, path: str, table: pa.Table) -> None:
@@ -150,7 +150,18 @@ def write_model_table(spark: SparkSession, path: str, table: pa.Table) -> None:
 
 
 def read_model_table(spark: SparkSession, path: str) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(_read_bytes(spark, path))).read()
+    return pq.ParquetFile(pa.BufferReader(read_bytes(spark, path))).read()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, source = _resolve(spark, path)
+    if not file_system.exists(source):
+        raise FileNotFoundError(path)
+    stream = file_system.open(source)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def _holds_foreign_files(spark: SparkSession, path: str) -> bool:
@@ -178,17 +189,6 @@ def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not put {path} in place")
 
 
-def _read_bytes(spark: SparkSession, path: str) -> bytes:
-    file_system, source = _resolve(spark, path)
-    if not file_system.exists(source):
-        raise FileNotFoundError(path)
-    stream = file_system.open(source)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a URI, with the session's credentials."""
     resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
