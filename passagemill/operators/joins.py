@@ -14,17 +14,25 @@ _BYTES_PER_HASHED_KEY = 64
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """An inner or left join with a ``table`` that has few rows per ``key``.
 
     The rows of a crowded key are dealt out by their ``spread_by`` columns, and only that key's part
-    of ``table`` is repeated for each share. ``rows`` is read twice, first to find those keys.
+    of ``table`` is repeated for each share. ``rows`` is read twice, first to find those keys,
+    unless the caller knows ``max_key_rows``, a bound on the rows of any key, and that is small.
 
     Adaptive execution cannot be left to do this: it does not split a join whose other side is
     fresh from an aggregate, nor one that is small going in and large coming out.
     """
     share = BLOCK.rows(rows.sparkSession, _TYPICAL_ROW_BYTES)
+    if max_key_rows is not None and max_key_rows <= share:
+        return rows.join(table, key, how)
     crowded = F.broadcast(
         rows.groupBy(F.xxhash64(key).alias("_hash"))
         .agg(F.ceil(F.count("*") / share).alias("_shares"))

@@ -19,8 +19,14 @@ class Limit:
         max_bytes = int(spark.conf.get(f"{self.name}.maxBytes", str(self.default_bytes)))
         return max(1, min(max_rows, max_bytes // row_bytes))
 
+    def require(self, spark: SparkSession, n_rows: int, row_bytes: int, what: str) -> None:
+        """Refuse, naming the settings to raise, rather than make do with fewer rows."""
+        if n_rows > (allowed := self.rows(spark, row_bytes)):
+            settings = f"{self.name}.maxRows and .maxBytes"
+            raise ValueError(f"{n_rows} {what} are needed, but {settings} allow {allowed}")
 
-# What may be collected and sent to every task: questions, centroids and seeding samples.
+
+# What may be collected and sent to every task: questions, centroids and learned models.
 BROADCAST = Limit("spark.passagemill.broadcast", default_rows=2_000_000, default_bytes=128 << 20)
 
 # What one task compares at a time, on either side of a block join.

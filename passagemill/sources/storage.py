@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -61,6 +61,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_and_reload(rows, path)
 
 
+def materialize_counted(rows: DataFrame, *measures: Column) -> tuple:
+    """`materialize`, then the number of rows and any other aggregates, taken during the write."""
+    observation, aggregates = Observation(), (F.count("*"), *measures)
+    named = {f"measure_{no}": aggregate for no, aggregate in enumerate(aggregates)}
+    table = materialize(rows.observe(observation, *(one.alias(n) for n, one in named.items())))
+    return table, *map(observation.get.get, named)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the tables that `materialize` made inside it."""
@@ -96,12 +104,14 @@ def write_parquet(
     """Write rows and return their number.
 
     Anything at the path is an error, except an earlier flat Parquet output if ``replace`` is set.
+    That output stays in place until the new one is complete. It is then kept beside it, as a hidden
+    folder whose name ends in ``.replaced``.
     """
-    if replace and _holds_foreign_files(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds something other than an earlier Parquet output")
+    if replace and exists(rows.sparkSession, path):
+        return _replace_parquet(rows, path, partition_by)
     written = Observation()
     writer = parquet_writer(rows.observe(written, F.count("*").alias("n_rows")))
-    writer.partitionBy(*partition_by).save(path, mode="overwrite" if replace else "errorifexists")
+    writer.partitionBy(*partition_by).save(path)
     return written.get["n_rows"]
 
 
@@ -164,13 +174,27 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def _replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    if _holds_foreign_files(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than an earlier Parquet output")
+    file_system, target = _resolve(rows.sparkSession, qualify(rows.sparkSession, path))
+    beside = target.getParent().suffix(f"/.{target.getName()}.{uuid.uuid4().hex}")
+    draft = beside.suffix(".draft")
+    try:
+        n_rows = write_parquet(rows, draft.toString(), partition_by=partition_by)
+    except Exception:
+        file_system.delete(draft, True)
+        raise
+    for source, destination in ((target, beside.suffix(".replaced")), (draft, target)):
+        if not file_system.rename(source, destination):
+            raise OSError(f"could not put {draft.toString()} in place of {path}")
+    return n_rows
+
+
 def _holds_foreign_files(spark: SparkSession, path: str) -> bool:
     file_system, folder = _resolve(spark, path)
-    everything, own = (
-        file_system.globStatus(
-            folder.suffix(f"/{pattern}")
-        ) or [] for pattern in ("*", _OUTPUT_FILES)
-    )
+    patterns = (folder.suffix(f"/{names}") for names in ("*", _OUTPUT_FILES))
+    everything, own = (file_system.globStatus(pattern) or [] for pattern in patterns)
     return file_system.isFile(folder) or len(everything) > len(own)
 
 
