@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passagemill.operators.joins import salted_join
 from passagemill.settings import Limit
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize, materialize_counted
 
 # What may be left of a graph when one task takes over from the distributed rounds.
 LAST_LINKS = Limit("spark.passagemill.lastLinks", default_rows=500_000, default_bytes=64 << 20)
@@ -17,29 +17,30 @@ _BYTES_PER_LINK = 128
 
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """A stored table that gives every ``node`` of the stored ``links`` (``a``, ``b``) a ``label``.
+    """A stored table that gives every ``node`` of the ``links`` (``a``, ``b``) a ``label``.
 
     Nodes share a label, which is one of them, exactly if they are connected. In each round, every
     node joins whichever comes first in a random order, a neighbour or itself. That shrinks even a
     chain by a constant factor, and a hub's links are reduced before they are shuffled.
     """
-    if links.count() <= LAST_LINKS.rows(links.sparkSession, _BYTES_PER_LINK):
+    links, n_links = materialize_counted(links)
+    if n_links <= LAST_LINKS.rows(links.sparkSession, _BYTES_PER_LINK):
         remainder = links.select("a", "b").coalesce(1)
         return materialize(remainder.mapInArrow(_label_remainder, "node bigint, label bigint"))
 
     a, b = (F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("id")) for end in "ab")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("earlier"))
     leaders = materialize(ends.groupBy("node").agg(F.min("earlier")["id"].alias("label")))
-    contracted = with_label(with_label(links, leaders, "a", "new_a"), leaders, "b", "new_b")
+    contracted = _with_label(_with_label(links, leaders, "a", "new_a"), leaders, "b", "new_b")
     contracted = contracted.where("new_a != new_b").select(
         F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     )
-    coarser = connected_components(materialize(contracted.distinct()), depth + 1)
-    resolved = with_label(leaders.withColumnRenamed("label", "leader"), coarser, "leader")
+    coarser = connected_components(contracted.distinct(), depth + 1)
+    resolved = _with_label(leaders.withColumnRenamed("label", "leader"), coarser, "leader")
     return materialize(resolved.select("node", "label"))
 
 
-def with_label(rows: DataFrame, labels: DataFrame, node: str, name: str = "label") -> DataFrame:
+def _with_label(rows: DataFrame, labels: DataFrame, node: str, name: str = "label") -> DataFrame:
     """Add the label of each row's ``node``. A node without links is its own label."""
     lookup = labels.select(F.col("node").alias(node), F.col("label").alias(name))
     labelled = salted_join(rows, lookup, node, rows.columns, "left")

@@ -23,7 +23,7 @@ from passagemill.llm.rows import kept_rows, keyed_texts
 from passagemill.llm.tasks import PARCELS, parcels, with_computed
 from passagemill.operators.joins import salted_join
 from passagemill.operators.partitioning import task_slots
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize_counted
 
 # A fingerprint is a text's SHA-256, then its length and an unrelated 64-bit hash. Entries merge only
 # if all three agree, which verifies a digest match at every level without moving the texts.
@@ -57,9 +57,10 @@ def exact_duplicates(
 
     fingerprint = partial(_fingerprints, fold_case=fold_case)
     rows = with_computed(keyed_texts(docs), fingerprint, ["text"], "fingerprint binary")
-    rows = materialize(rows.select("row_key", "fingerprint"))
+    rows, n_rows = materialize_counted(rows.select("row_key", "fingerprint"))
     ranked = rows.select("fingerprint", rank_of("row_key.doc_id").alias("rank"))
-    groups = _tree_merge(ranked, fan_in, merge_rows)
+    n_merges = max(math.ceil(n_rows / merge_rows), task_slots(docs.sparkSession))
+    groups = _tree_merge(ranked, fan_in, n_merges)
 
     doc_id = F.col("row_key.doc_id")
     keep_id = F.coalesce(rank_of("rank"), doc_id)
@@ -78,9 +79,8 @@ def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     return kept_rows(docs, exact_duplicates(docs, **options))
 
 
-def _tree_merge(ranked: DataFrame, fan_in: int, merge_rows: int) -> DataFrame:
+def _tree_merge(ranked: DataFrame, fan_in: int, n_merges: int) -> DataFrame:
     """The smallest ``rank`` and the ``size`` of each fingerprint that occurs more than once."""
-    n_merges = max(math.ceil(ranked.count() / merge_rows), task_slots(ranked.sparkSession))
     holders = [max(math.ceil(ranked.rdd.getNumPartitions() / fan_in), 1)]
     while holders[-1] > 1:
         holders.append(math.ceil(holders[-1] / fan_in))

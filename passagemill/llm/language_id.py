@@ -20,7 +20,7 @@ from passagemill.llm.arrays import SEED_STEP, mix, offsets_of, owners_of, runs,
 from passagemill.llm.rows import text
 from passagemill.llm.tasks import slices, with_computed
 from passagemill.settings import BROADCAST
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize_counted
 
 UNDETERMINED = "und"
 
@@ -57,14 +57,13 @@ def learn_languages(labelled: DataFrame, dim: int = 2048) -> LanguageModel:
                 yield pa.record_batch({"lang": [lang], "vector": [total]})
 
     examples = labelled.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
-    sums = materialize(
+    sums, n_sums = materialize_counted(
         examples.mapInArrow(bundle, "lang string, vector array<bigint>")
         .select("lang", F.posexplode("vector").alias("place", "value"))
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
     )
-    if sums.count() // dim > BROADCAST.rows(labelled.sparkSession, 32 * dim):
-        raise ValueError(f"too many languages for {BROADCAST.name}.maxRows and .maxBytes")
+    BROADCAST.require(labelled.sparkSession, n_sums // dim, 32 * dim, "languages")
     table = sums.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
     prototypes = table["value"].to_numpy().reshape(-1, dim)
     return LanguageModel(pc.unique(table["lang"]).to_pylist(), _unit_length(prototypes))

@@ -10,6 +10,7 @@ pairs are estimated and verified in the same way. So no bucket is capped or expa
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.llm import prefix_filter
 from passagemill.llm.arrays import as_binary, as_lists, from_binary
 from passagemill.llm.components import connected_components
+from passagemill.llm.prefix_filter import PrefixFilter
 from passagemill.llm.rows import broadcast_if_small, kept_rows, keyed_texts
 from passagemill.llm.set_sketch import REGISTER, JointLikelihood, shingle_sets, sketch
 from passagemill.llm.tasks import with_computed
-from passagemill.operators.joins import narrowed_to, salted_join
-from passagemill.sources.storage import materialize
+from passagemill.operators.joins import salted_join
+from passagemill.sources.storage import materialize, materialize_counted
 
 # A pair is dismissed only if its estimate is this much likelier, in logarithms, than the threshold.
 # That happens to about one in a hundred million pairs that lie exactly on it.
@@ -98,24 +99,24 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = keyed_texts(docs)
     outputs = "n_shingles bigint, digest binary, registers binary"
     rows = materialize(with_computed(texts, similarity.sketches, ["text"], outputs).drop("text"))
-    sets = materialize(
+    sets, _, most_copies = materialize_counted(
         rows.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
             F.min("row_key.doc_id").alias("first_id"),
+            F.count("*").alias("n_copies"),
             *(F.first(name).alias(name) for name in ("row_key", "n_shingles", "registers")),
         )
-        .withColumn("set_id", F.monotonically_increasing_id())
+        .withColumn("set_id", F.monotonically_increasing_id()),
+        F.max("n_copies"),
     )
     graph = _Graph(texts, sets, similarity)
     graph.find_links()
 
-    labelled = materialize(graph.labelled(sets.select("set_id", "digest", "first_id")))
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = salted_join(labelled, smallest, "label", ["set_id"]).select("digest", "component_id")
     doc_id = F.col("row_key.doc_id")
     component_id = F.coalesce("component_id", doc_id)
-    return salted_join(rows.drop("registers"), groups, "digest", ["row_key"], "left").select(
+    rows, groups = rows.drop("registers"), graph.component_ids()
+    return salted_join(rows, groups, "digest", ["row_key"], "left", most_copies).select(
         doc_id,
         "n_shingles",
         component_id.alias("component_id"),
@@ -137,67 +138,82 @@ class _Graph:
         self.labels = sets.selectExpr("set_id AS node", "set_id AS label").limit(0)
 
     def find_links(self) -> None:
-        followers = self._bucket_followers()
-        pairs = self._plausible(followers.selectExpr("leader AS a", "set_id AS b").distinct())
-        paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-        self._verify(pairs, self._full_sets(paired))
+        followers, n_followers, largest_bucket = self._bucket_followers()
+        if n_followers == 0:
+            return
+        self._link(followers.selectExpr("leader AS a", "set_id AS b").distinct())
+        if largest_bucket == 2:
+            return
 
-        labelled = self.labelled(followers)
         is_split = (F.min("label") < F.max("label")).alias("is_split")
-        split = labelled.groupBy("bucket").agg(is_split).where("is_split")
-        undecided = self._full_sets(salted_join(followers, split, "bucket", ["set_id"]))
-        if undecided.isEmpty():
-            return
-        postings = prefix_filter.reachable_postings(undecided, self.similarity.percent)
-        for propose in (prefix_filter.hub_pairs, prefix_filter.remaining_pairs):
-            candidates = propose(prefix_filter.unsettled(self.labelled(postings)))
-            self._verify(self._plausible(candidates), undecided)
+        split = self._labelled(followers).groupBy("bucket").agg(is_split).where("is_split")
+        members = salted_join(followers, split, "bucket", ["set_id"], max_key_rows=largest_bucket)
+        if (undecided := self._full_sets(members)) is not None:
+            for pairs in PrefixFilter(undecided, self.similarity.percent).propose(self._labelled):
+                self._link(pairs, undecided)
+
+    def component_ids(self) -> DataFrame:
+        """For each set's ``digest``, the smallest document id of its component."""
+        labelled = self._labelled(self.sets.select("set_id", "digest", "first_id"))
+        smallest, _, largest_component = materialize_counted(
+            labelled.groupBy("label")
+            .agg(F.min("first_id").alias("smallest_id"), F.count("*").alias("n_sets"))
+            .where("n_sets > 1"),
+            F.max("n_sets"),
+        )
+        joined = salted_join(labelled, smallest, "label", ["set_id"], "left", largest_component or 1)
+        return joined.select("digest", F.coalesce("smallest_id", "first_id").alias("component_id"))
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         """Add the ``label`` of each row's component."""
         joined = rows.join(self.labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         return joined.withColumn("label", F.coalesce("label", "set_id"))
 
-    def _bucket_followers(self) -> DataFrame:
-        """A stored row for each set in each ``bucket`` that has another set as its ``leader``."""
+    def _bucket_followers(self) -> tuple[DataFrame, int, int]:
+        """Each set in each ``bucket`` with another ``leader``; their number; the largest bucket."""
         band_bytes = self.similarity.band_registers * REGISTER.itemsize
         bands = [
             F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
             for band in range(self.similarity.n_bands)
         ]
         members = self.sets.select("set_id", F.explode(F.array(*bands)).alias("bucket"))
-        shared = materialize(
+        shared, n_shared, largest = materialize_counted(
             members.groupBy("bucket")
             .agg(F.min("set_id").alias("leader"), F.count("*").alias("n_sets"))
-            .where("n_sets > 1")
-            .drop("n_sets")
+            .where("n_sets > 1"),
+            F.max("n_sets"),
         )
-        met = salted_join(narrowed_to(members, shared, ["bucket"]), shared, "bucket", ["set_id"])
-        return materialize(met.where("set_id != leader"))
+        leaders = broadcast_if_small(shared.drop("n_sets"), n_shared)
+        met = salted_join(members, leaders, "bucket", ["set_id"], max_key_rows=largest or 1)
+        return *materialize_counted(met.where("set_id != leader")), largest
 
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that the joint estimate cannot dismiss, stored."""
-        sides = _with_sides(pairs, self.sets.select("set_id", "registers", "n_shingles"))
+    def _link(self, pairs: DataFrame, full_sets: DataFrame | None = None) -> None:
+        """Estimate the pairs, verify the plausible ones, and merge the components that they link."""
+        sketched = _with_sides(pairs, self.sets.select("set_id", "registers", "n_shingles"))
         inputs = ["a_registers", "b_registers", "a_n_shingles", "b_n_shingles"]
-        judged = with_computed(sides, self.similarity.plausible, inputs, "plausible boolean")
-        return materialize(judged.where("plausible").select("a", "b"))
-
-    def _full_sets(self, wanted: DataFrame) -> DataFrame:
-        """The stored ``shingles`` of each wanted ``set_id``, made again from one of its texts."""
+        plausible, n_pairs = materialize_counted(_passing(sketched, self.similarity.plausible, inputs))
+        if n_pairs == 0:
+            return
+        if full_sets is None:
+            full_sets = self._full_sets(plausible.selectExpr("explode(array(a, b)) AS set_id"))
+        compared = _with_sides(plausible, full_sets)
+        links = _passing(compared, self.similarity.linked, ["a_shingles", "b_shingles"])
+        self.labels = connected_components(links.union(self.labels.where("node != label")))
+
+    def _full_sets(self, wanted: DataFrame) -> DataFrame | None:
+        """The stored ``shingles`` of each wanted ``set_id``, if any, made again from its text."""
         keys = self.sets.join(wanted.select("set_id").distinct(), "set_id")
-        keys = broadcast_if_small(materialize(keys.select("set_id", "row_key")))
-        texts = self.texts.join(keys, "row_key").dropDuplicates(["set_id"])
+        keys, n_keys = materialize_counted(keys.select("set_id", "row_key"))
+        if n_keys == 0:
+            return None
+        texts = self.texts.join(broadcast_if_small(keys, n_keys), "row_key")
         made = with_computed(texts, self.similarity.full_sets, ["text"], "shingles array<bigint>")
-        return materialize(made.select("set_id", "shingles"))
+        made, n_made = materialize_counted(made.select("set_id", "shingles"))
+        return made if n_made == n_keys else materialize(made.dropDuplicates(["set_id"]))
 
-    def _verify(self, pairs: DataFrame, full_sets: DataFrame) -> None:
-        """Merge the components of the pairs whose full sets reach the threshold."""
-        if pairs.isEmpty():
-            return
-        sides, inputs = _with_sides(pairs, full_sets), ["a_shingles", "b_shingles"]
-        judged = with_computed(sides, self.similarity.linked, inputs, "linked boolean")
-        links = judged.where("linked").select("a", "b").union(self.labels.where("node != label"))
-        self.labels = connected_components(materialize(links))
+
+def _passing(pairs: DataFrame, test: Callable, inputs: list[str]) -> DataFrame:
+    return with_computed(pairs, test, inputs, "passes boolean").where("passes").select("a", "b")
 
 
 def _with_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -6,68 +6,72 @@ size of the largest set that it could still be linked with. Boilerplate comes la
 where the reach has run out for all sets but those that consist of little else.
 """
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.operators.joins import salted_join
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize, materialize_counted
 
 _POSTING = ("reach", "size", "set_id", "label")
 
 
-def reachable_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """A stored row (``shingle``, ``set_id``, ``size``, ``reach``) wherever a link could begin.
-
-    ``sets`` is a stored table of ``set_id`` and ``shingles``.
-    """
-    elements = sets.select("set_id", F.size("shingles").alias("size"), "shingles").select(
-        "set_id", F.col("size").cast("bigint"), F.explode("shingles").alias("shingle")
-    )
-    shared = elements.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    rarest_last = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")), asc=False)
-    n_left = F.col("place").cast("bigint") + 1
-    reach = F.floor(n_left * (100 + percent) / percent) - F.col("size")
-    return materialize(
-        salted_join(elements, shared, "shingle", ["set_id"])
-        .groupBy("set_id", "size")
-        .agg(rarest_last["shingle"].alias("shingles"))
-        .select("set_id", "size", F.posexplode("shingles").alias("place", "shingle"))
-        .where(100 * n_left >= percent * F.col("size"))
-        .select("shingle", "set_id", "size", reach.alias("reach"))
-    )
-
-
-def unsettled(postings: DataFrame) -> DataFrame:
-    """Of postings with a component ``label``, those that could still join two components.
+class PrefixFilter:
+    """The postings (``shingle``, ``set_id``, ``size``, ``reach``) at which a link could begin."""
 
-    Each gets its shingle's ``hub``, the posting of longest reach.
-    """
-    lists = (
-        postings.groupBy("shingle")
-        .agg(
-            F.max(F.struct(*_POSTING)).alias("hub"),
-            F.min("size").alias("smallest"),
-            (F.min("label") < F.max("label")).alias("is_split"),
+    def __init__(self, sets: DataFrame, percent: int):
+        """``sets`` is a stored table of ``set_id`` and ``shingles``."""
+        size = F.size("shingles").cast("bigint").alias("size")
+        elements = sets.select("*", size).select("set_id", "size", F.explode("shingles").alias("shingle"))
+        shared, _, self.longest_list = materialize_counted(
+            elements.groupBy("shingle").count().where("count > 1"), F.max("count")
+        )
+        rarest_last = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+        n_left = F.col("place").cast("bigint") + 1
+        reach = F.floor(n_left * (100 + percent) / percent) - F.col("size")
+        self.postings = materialize(
+            self._join(elements, shared, "set_id")
+            .groupBy("set_id", "size")
+            .agg(rarest_last["shingle"].alias("shingles"))
+            .select("set_id", "size", F.posexplode("shingles").alias("place", "shingle"))
+            .where(100 * n_left >= percent * F.col("size"))
+            .select("shingle", "set_id", "size", reach.alias("reach"))
         )
-        .where("is_split")
-    )
-    listed = salted_join(postings, lists, "shingle", ["set_id"])
-    useful = listed.where("reach >= smallest AND size <= hub.reach")
-    return useful.select("shingle", "hub", F.struct(*_POSTING).alias("posting"))
-
-
-def hub_pairs(open_postings: DataFrame) -> DataFrame:
-    """At most one pair per posting, with its hub. These links settle families of near copies."""
-    return _pairs(open_postings, F.col("posting"), F.col("hub"))
 
+    def propose(self, labelled: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        """Tables of pairs (``a``, ``b``) that hold every link between different components.
+
+        ``labelled`` adds each set's current component ``label``, so verify a table before taking the
+        next. The first pairs each posting with its shingle's hub only, which settles the families of
+        near copies. The second has the pairs that are still apart and within both reaches.
+        """
+        posting, hub = F.col("posting"), F.col("hub")
+        yield _pairs(self._unsettled(labelled(self.postings)), posting, hub)
+
+        is_outsider = posting["label"] != hub["label"]
+        others = self._unsettled(labelled(self.postings)).where(posting["set_id"] != hub["set_id"])
+        others, _, n_outsiders = materialize_counted(others, F.count_if(is_outsider))
+        if n_outsiders:
+            outsiders = others.where(is_outsider).select("shingle", posting.alias("outsider"))
+            yield _pairs(self._join(others, outsiders, "posting"), posting, F.col("outsider"))
+
+    def _unsettled(self, postings: DataFrame) -> DataFrame:
+        """The postings that could still join two components, with the ``hub`` of longest reach."""
+        lists = (
+            postings.groupBy("shingle")
+            .agg(
+                F.max(F.struct(*_POSTING)).alias("hub"),
+                F.min("size").alias("smallest"),
+                (F.min("label") < F.max("label")).alias("is_split"),
+            )
+            .where("is_split")
+        )
+        useful = self._join(postings, lists, "set_id").where("reach >= smallest AND size <= hub.reach")
+        return useful.select("shingle", "hub", F.struct(*_POSTING).alias("posting"))
 
-def remaining_pairs(open_postings: DataFrame) -> DataFrame:
-    """Every pair of different components that is within both reaches. One lies outside the hub's."""
-    postings = materialize(open_postings.where("posting.set_id != hub.set_id"))
-    outsiders = postings.where("posting.label != hub.label")
-    outsiders = outsiders.select("shingle", F.col("posting").alias("outsider"))
-    met = salted_join(postings.drop("hub"), outsiders, "shingle", ["posting"])
-    return _pairs(met, F.col("posting"), F.col("outsider"))
+    def _join(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, table, "shingle", [spread_by], max_key_rows=self.longest_list)
 
 
 def _pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:

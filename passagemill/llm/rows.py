@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.tasks import unused_name
 from passagemill.settings import BROADCAST
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize_counted
 
 _BROADCAST_BYTES_PER_KEY = 128
 
@@ -29,13 +29,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("row_key"), text())
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of row keys for broadcast if its count is within the session's limit.
+def broadcast_if_small(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark a table of fixed-width keys for broadcast if their number is within the session's limit.
 
     A join with the corpus then leaves the texts where they are. Otherwise it shuffles them once.
     """
     limit = BROADCAST.rows(keys.sparkSession, _BROADCAST_BYTES_PER_KEY)
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    return F.broadcast(keys) if n_keys <= limit else keys
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -44,15 +44,16 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     Of rows that repeat both id and text, one stays.
     """
     key = unused_name()
-    exceptions = materialize(
+    exceptions, n_exceptions, n_repeated = materialize_counted(
         verdicts.groupBy(F.col("row_key").alias(key))
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
-        .where("NOT kept OR n_rows > 1")
+        .where("NOT kept OR n_rows > 1"),
+        F.count_if("kept"),
     )
     keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(broadcast_if_small(exceptions.select(key)), key, "left_anti")
-    repeated = exceptions.where("kept").select(key)
-    if not repeated.isEmpty():
-        copies = keyed.join(broadcast_if_small(repeated), key, "left_semi")
+    kept = keyed.join(broadcast_if_small(exceptions.select(key), n_exceptions), key, "left_anti")
+    if n_repeated:
+        repeated = broadcast_if_small(exceptions.where("kept").select(key), n_repeated)
+        copies = keyed.join(repeated, key, "left_semi")
         kept = kept.union(copies.dropDuplicates([key]))
     return kept.drop(key)

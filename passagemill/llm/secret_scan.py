@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.rows import row_key, text
 from passagemill.operators.joins import salted_join
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def scan_secrets(
     holder = F.struct(F.col(owner).alias("owner"), F.col(repository).alias("repository"))
     holder = holder.cast("struct<owner: string, repository: string>")
     texts = docs.select(row_key().alias("row_key"), holder.alias("holder"), text())
-    candidates = materialize(_candidates(texts, detectors))
+    candidates, n_candidates = materialize_counted(_candidates(texts, detectors))
 
     ownership = (
         candidates.select("digest", "holder.*")
@@ -90,7 +90,7 @@ def scan_secrets(
     place = ["start", "detector_no", "end", "kind", "value_start"]
     finding = F.struct(*place, "digest", "n_owners", "n_repositories", "verdict")
     findings = (
-        salted_join(candidates, ownership, "digest", ["row_key", "start"])
+        salted_join(candidates, ownership, "digest", ["row_key", "start"], max_key_rows=n_candidates)
         .withColumn("verdict", verdict)
         .where("decisive OR verdict = 'live'")
         .groupBy("row_key")

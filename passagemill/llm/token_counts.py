@@ -17,6 +17,7 @@ from passagemill.sources.storage import (
     complete_partitions,
     join_path,
     materialize,
+    materialize_counted,
     no_rows,
     save_and_reload,
 )
@@ -47,17 +48,21 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     rows = materialize(texts.select("row_key", digest, n_bytes))
 
-    contents = rows.groupBy("digest").agg(F.min("row_key").alias("row_key"))
-    contents = materialize(contents.join(_stored_counts(spark, folder), "digest", "left"))
+    distinct = rows.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n"))
+    contents, _, n_misses, most_copies = materialize_counted(
+        distinct.join(_stored_counts(spark, folder), "digest", "left"),
+        F.count_if(F.col("n_tokens").isNull()),
+        F.max("n"),
+    )
     counts = contents.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS hit")
-    misses = contents.where("n_tokens IS NULL").select("row_key")
-    if not misses.isEmpty():
-        missed = texts.join(broadcast_if_small(misses), "row_key", "left_semi")
+    if n_misses:
+        misses = contents.where("n_tokens IS NULL").select("row_key")
+        missed = texts.join(broadcast_if_small(misses, n_misses), "row_key", "left_semi")
         fresh = _with_token_count(missed, tokenizer).select(digest, "n_tokens").distinct()
         fresh = save_and_reload(fresh, join_path(folder, f"batch={uuid.uuid4().hex}"))
         counts = counts.union(fresh.withColumn("hit", F.lit(False)))
 
-    return salted_join(rows, counts, "digest", ["row_key"]).select(
+    return salted_join(rows, counts, "digest", ["row_key"], max_key_rows=most_copies).select(
         "row_key.doc_id", "n_bytes", "n_tokens", F.col("hit").alias("from_cache")
     )
 

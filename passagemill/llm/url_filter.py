@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.operators.joins import salted_join
+from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize, no_rows
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,7 +51,7 @@ def listed_verdicts(pages: DataFrame, site_list: DataFrame) -> DataFrame:
     by_suffix = located.select("page", "path", F.explode(F.array_distinct(suffixes)).alias("suffix"))
     rule = F.concat("suffix", "prefix").alias("rule")
     best = (
-        salted_join(by_suffix, entries, "suffix", ["page"])
+        _look_up(by_suffix, entries, "suffix", "page")
         .where(F.startswith("path", "prefix"))
         .groupBy("page")
         .agg(F.max(F.struct(F.length(rule), F.length("suffix"), "verdict", rule)).alias("best"))
@@ -164,5 +165,13 @@ def _with_anchor(combinations: DataFrame, examples: DataFrame) -> DataFrame:
 def _fitting_rules(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     """Each row with each rule whose tokens are all ``held`` by it, through the inverted index."""
     postings = rows.withColumn("anchor", F.explode("held"))
-    met = salted_join(postings, rules, "anchor", [key])
+    met = _look_up(postings, rules, "anchor", key)
     return met.where(F.forall("tokens", lambda token: F.array_contains("held", token)))
+
+
+def _look_up(rows: DataFrame, rules: DataFrame, on: str, key: str) -> DataFrame:
+    """Join with the rules where the rows lie, or by a salted shuffle if the rules measure too much."""
+    n_rules, mean_bytes = rules.selectExpr("count(*)", "avg(octet_length(to_json(struct(*))))").first()
+    if n_rules <= BROADCAST.rows(rows.sparkSession, math.ceil(mean_bytes or 1)):
+        return rows.join(F.broadcast(rules), on)
+    return salted_join(rows, rules, on, [key])
