@@ -37,7 +37,8 @@ def find_contamination(
 
     Null and empty texts have no words, and texts of any length are searched whole. Every row is
     judged alone, whatever its id. A repeated item is listed once; one with a null id marks words
-    but is not listed. Columns named like the new ones are replaced. An empty benchmark hits nothing.
+    but is not listed. Columns named like the new ones are replaced. An empty benchmark hits
+    nothing.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -111,7 +112,7 @@ class _Patterns:
             firsts = ranges(words.offsets[:-1], n_windows)
             spelled = np.lib.stride_tricks.sliding_window_view(spellings, width)[firsts]
             _, example, pattern = np.unique(
-                spelled.view(f"V{spelled[0].nbytes}").ravel(), return_index=True, return_inverse=True
+                spelled.view(f"V{spelled[0].nbytes}")[:, 0], return_index=True, return_inverse=True
             )
             holders = np.repeat(item_nos, n_windows)[np.argsort(pattern)]
             items_of = as_lists(holders, offsets_of(np.bincount(pattern)))
@@ -125,7 +126,8 @@ class _Patterns:
             at, pattern = matcher.find(words)
             is_hit[at[:, None] + np.arange(matcher.width)] = True
             n_patterns = len(items_of)
-            text_no, pattern = divmod(distinct(words.text_of(at) * n_patterns + pattern), n_patterns)
+            seen = distinct(words.text_of(at) * n_patterns + pattern)
+            text_no, pattern = divmod(seen, n_patterns)
             found = items_of.take(pattern)
             text_no = np.repeat(text_no, found.value_lengths())
             sightings.append(text_no * n_items + found.flatten().to_numpy())

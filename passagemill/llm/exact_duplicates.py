@@ -25,8 +25,8 @@ from passagemill.operators.joins import salted_join
 from passagemill.operators.partitioning import task_slots
 from passagemill.sources.storage import materialize_counted
 
-# A fingerprint is a text's SHA-256, then its length and an unrelated 64-bit hash. Entries merge only
-# if all three agree, which verifies a digest match at every level without moving the texts.
+# A fingerprint is a text's SHA-256, then its length and an unrelated 64-bit hash. Entries merge
+# only if all three agree, which verifies a digest match at every level without moving the texts.
 _ENTRY = np.dtype([("fingerprint", "S48"), ("rank", "<i8"), ("has_id", "?"), ("size", "<i8")])
 _SHA256_BYTES = 32
 _LAST_RANK = np.iinfo(np.int64).max

@@ -97,7 +97,7 @@ def keep_identified(
     min_score: float = 0.08,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (default: any learned) by ``min_score``.
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any learned).
 
     Unrelated profiles have cosines of about ``1 / sqrt(dim)``, and the default is 3.6 times that:
     it rejects text that resembles no learned language, and keeps short texts.

@@ -88,8 +88,9 @@ class Similarity:
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row, the group of documents that chains of links connect it with.
 
-    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id), ``kept`` (whether
-    that is its own) and ``row_key``. Shingles are those of `shingle_sets`, compared by 64-bit hash.
+    Returns ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id), ``kept``
+    (whether that is its own) and ``row_key``. Shingles are those of `shingle_sets`, compared by
+    64-bit hash.
 
     A null text or one without words has no shingles and is linked with nothing. Texts of any length
     are compared whole. Each row is judged on its own text, and repeated rows get the same verdict.
@@ -161,7 +162,9 @@ class _Graph:
             .where("n_sets > 1"),
             F.max("n_sets"),
         )
-        joined = salted_join(labelled, smallest, "label", ["set_id"], "left", largest_component or 1)
+        joined = salted_join(
+            labelled, smallest, "label", ["set_id"], "left", max_key_rows=largest_component or 1
+        )
         return joined.select("digest", F.coalesce("smallest_id", "first_id").alias("component_id"))
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
@@ -188,10 +191,12 @@ class _Graph:
         return *materialize_counted(met.where("set_id != leader")), largest
 
     def _link(self, pairs: DataFrame, full_sets: DataFrame | None = None) -> None:
-        """Estimate the pairs, verify the plausible ones, and merge the components that they link."""
+        """Estimate the pairs, verify the plausible ones, and merge the components they link."""
         sketched = _with_sides(pairs, self.sets.select("set_id", "registers", "n_shingles"))
         inputs = ["a_registers", "b_registers", "a_n_shingles", "b_n_shingles"]
-        plausible, n_pairs = materialize_counted(_passing(sketched, self.similarity.plausible, inputs))
+        plausible, n_pairs = materialize_counted(
+            _passing(sketched, self.similarity.plausible, inputs)
+        )
         if n_pairs == 0:
             return
         if full_sets is None:

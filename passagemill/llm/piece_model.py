@@ -80,7 +80,7 @@ class PieceModel:
         return pa.array([one.replace(WORD_MARK, " ") for one in normalized], pa.string())
 
     def find_cuts(self, content: np.ndarray) -> np.ndarray:
-        """The places in marked text that no piece can span: between words, and often inside them."""
+        """The places in marked text that no piece can span: between words, and often in them."""
         pairs = content.astype(np.uint16)
         pairs[1:] |= pairs[:-1] << 8
         return self.is_seam.ravel().take(pairs)

@@ -23,7 +23,8 @@ class PrefixFilter:
     def __init__(self, sets: DataFrame, percent: int):
         """``sets`` is a stored table of ``set_id`` and ``shingles``."""
         size = F.size("shingles").cast("bigint").alias("size")
-        elements = sets.select("*", size).select("set_id", "size", F.explode("shingles").alias("shingle"))
+        sized = sets.select("set_id", "shingles", size)
+        elements = sized.select("set_id", "size", F.explode("shingles").alias("shingle"))
         shared, _, self.longest_list = materialize_counted(
             elements.groupBy("shingle").count().where("count > 1"), F.max("count")
         )
@@ -42,9 +43,10 @@ class PrefixFilter:
     def propose(self, labelled: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """Tables of pairs (``a``, ``b``) that hold every link between different components.
 
-        ``labelled`` adds each set's current component ``label``, so verify a table before taking the
-        next. The first pairs each posting with its shingle's hub only, which settles the families of
-        near copies. The second has the pairs that are still apart and within both reaches.
+        ``labelled`` adds each set's current component ``label``, so verify a table before taking
+        the next. The first pairs each posting with its shingle's hub only, which settles the
+        families of near copies. The second has the pairs that are still apart and within both
+        reaches.
         """
         posting, hub = F.col("posting"), F.col("hub")
         yield _pairs(self._unsettled(labelled(self.postings)), posting, hub)
@@ -67,7 +69,8 @@ class PrefixFilter:
             )
             .where("is_split")
         )
-        useful = self._join(postings, lists, "set_id").where("reach >= smallest AND size <= hub.reach")
+        listed = self._join(postings, lists, "set_id")
+        useful = listed.where("reach >= smallest AND size <= hub.reach")
         return useful.select("shingle", "hub", F.struct(*_POSTING).alias("posting"))
 
     def _join(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:

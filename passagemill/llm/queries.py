@@ -79,14 +79,14 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The pages that the site list decides are the labels for the rest."""
+    """Allow or block every page. Those that the site list decides are the labels for the rest."""
     site_list = spark.createDataFrame(pa.Table.from_pylist(SITE_LIST))
     listed = materialize(listed_verdicts(read(spark, data_dir, "pages"), site_list))
     return apply_url_rules(listed, mine_url_rules(listed)).drop("url")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's predicted language, learned from the three quarters that are not held out."""
+    """Every document's predicted language, learned from the three quarters not held out."""
     docs = spread(read(spark, data_dir, "documents")).withColumn("held_out", is_held_out())
     model = learn_languages(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -148,7 +148,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to passages of 13 or more that an earlier document has."""
     cut = remove_repeated_passages(read(spark, data_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", kept_sha256)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

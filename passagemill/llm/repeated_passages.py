@@ -15,7 +15,6 @@ texts are shuffled once: Spark reuses that exchange for all three visits to a sh
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +49,8 @@ def remove_repeated_passages(
     Words are separated by ASCII white space and compared unchanged, on the input. Returns for every
     row ``doc_id``, ``n_words``, ``n_removed``, the remaining ``text`` with its layout, and
     ``repeats``: the removed word ranges (from 0, end exclusive), each with the smallest id that it
-    draws on. Windows count as equal if they agree in their bucket and in a 64-bit hash. A task holds
-    about ``shard_bytes`` of text at a time.
+    draws on. Windows count as equal if they agree in their bucket and in a 64-bit hash. A task
+    holds about ``shard_bytes`` of text at a time.
 
     Null text counts as empty, and texts of any length are searched whole. Rows with the same id
     take nothing from each other, and each gets its result. A row with a null id neither loses words
@@ -110,7 +109,8 @@ class _Shard:
         is_hit[blocks] = pc.is_in(self._block_keys(blocks, n_buckets), hit_keys)
 
         firsts, _, doc_ids = self._runs_of(self.window_words)
-        hits_before, blocks_per_window = offsets_of(is_hit), self.window_words - self.block_words + 1
+        hits_before = offsets_of(is_hit)
+        blocks_per_window = self.window_words - self.block_words + 1
         has_hit = hits_before[firsts + blocks_per_window] > hits_before[firsts]
         firsts, doc_ids = firsts[has_hit], doc_ids[has_hit]
 

@@ -90,7 +90,7 @@ def scan_secrets(
     place = ["start", "detector_no", "end", "kind", "value_start"]
     finding = F.struct(*place, "digest", "n_owners", "n_repositories", "verdict")
     findings = (
-        salted_join(candidates, ownership, "digest", ["row_key", "start"], max_key_rows=n_candidates)
+        salted_join(candidates, ownership, "digest", ["row_key", "end"], max_key_rows=n_candidates)
         .withColumn("verdict", verdict)
         .where("decisive OR verdict = 'live'")
         .groupBy("row_key")
@@ -110,8 +110,9 @@ def _candidates(texts: DataFrame, detectors: tuple[Detector, ...]) -> DataFrame:
         .distinct()
         .withColumn("end", F.sum(F.col("gap_chars") + F.col("match_chars")).over(in_order))
         .where("is_long_enough")
-        .withColumns({"start": end - F.col("match_chars"), "value_start": end - F.col("tail_chars")})
-        .drop("match_no", "gap_chars", "match_chars", "tail_chars", "is_long_enough")
+        .withColumn("start", end - F.col("match_chars"))
+        .withColumn("value_start", end - F.col("value_chars"))
+        .drop("match_no", "gap_chars", "match_chars", "value_chars", "is_long_enough")
     )
 
 
@@ -133,7 +134,7 @@ def _matches(detector: Detector, detector_no: int) -> Column:
             match_no.alias("match_no"),
             F.length(piece["gap"]).alias("gap_chars"),
             F.length(piece["match"]).alias("match_chars"),
-            F.length(value).alias("tail_chars"),
+            F.length(value).alias("value_chars"),
             (F.length(value) >= detector.min_chars).alias("is_long_enough"),
             F.sha2(value, 256).alias("digest"),
             _looks_random(value).alias("looks_random"),

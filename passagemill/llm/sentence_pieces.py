@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding of whole tables. Texts stay where they are: nothing shuffles."""
+"""SentencePiece encoding and decoding of whole tables, without a shuffle."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -53,5 +53,5 @@ def _codec(content: bytes) -> tuple[PieceModel, SegmentEncoder]:
 
 def _checked(model_file: TokenizerFile) -> bytes:
     if not (model_file.is_sentencepiece and PieceModel(model_file.content).is_plain):
-        raise ValueError("expected a unigram or BPE model that marks word starts, with no user pieces")
+        raise ValueError("expected a unigram or BPE model with word-start marks and no user pieces")
     return model_file.content

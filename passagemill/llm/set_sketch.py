@@ -77,7 +77,9 @@ class JointLikelihood:
     It weighs how many registers are larger on either side, not only how many are equal.
     """
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray):
+    def __init__(
+        self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
+    ):
         self.counts = [test(left, right).sum(axis=1) for test in (np.greater, np.less, np.equal)]
         self.left_share = n_left / (n_left + n_right)
         self.ceiling = np.minimum(n_left, n_right) / np.maximum(n_left, n_right)
@@ -92,7 +94,7 @@ class JointLikelihood:
         return (self.counts * np.log(chances)).sum(axis=0)
 
     def estimate(self) -> np.ndarray:
-        """The likeliest similarity of each pair, by bisection on the slope of a concave function."""
+        """Each pair's likeliest similarity, by bisection on the slope of a concave function."""
         low, high = np.zeros_like(self.ceiling), self.ceiling
         for _ in range(_BISECTIONS):
             middle = (low + high) / 2

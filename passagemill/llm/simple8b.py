@@ -77,7 +77,7 @@ def pack(values: np.ndarray) -> Packed:
 
 
 def _best_selectors(values: np.ndarray) -> np.ndarray:
-    """For each position, the densest selector that the values from there to its block's end allow."""
+    """For each position, the densest selector that the next values of its block allow."""
     # Start from the densest selector that each value would allow by itself.
     weakest = np.zeros(-(-len(values) // BLOCK_VALUES) * BLOCK_VALUES, np.uint8)
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)))

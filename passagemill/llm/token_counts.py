@@ -48,7 +48,8 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     rows = materialize(texts.select("row_key", digest, n_bytes))
 
-    distinct = rows.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n"))
+    example = F.min("row_key").alias("row_key")
+    distinct = rows.groupBy("digest").agg(example, F.count("*").alias("n"))
     contents, _, n_misses, most_copies = materialize_counted(
         distinct.join(_stored_counts(spark, folder), "digest", "left"),
         F.count_if(F.col("n_tokens").isNull()),

@@ -50,7 +50,7 @@ _FILES = "file_no bigint, name string, n_docs bigint, n_ids bigint"
 
 @dataclass(frozen=True)
 class Frame:
-    """Consecutive documents. Document ``i`` has the ids from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Consecutive documents. Number ``i`` has the ids from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     doc_ids: pa.Array
     offsets: np.ndarray

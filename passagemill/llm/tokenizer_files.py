@@ -1,4 +1,4 @@
-"""Public tokenizers, run by their own libraries: ``.json`` by tokenizers, ``.model`` by sentencepiece."""
+"""Tokenizer files, run by their libraries: tokenizers for .json and sentencepiece for .model."""
 
 import hashlib
 import json
@@ -28,14 +28,14 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a tokenizer file. It is sent to the executors, which need no copy of theirs."""
+    """The content of a tokenizer file. It is sent to the executors, which need no copy."""
 
     content: bytes
     is_sentencepiece: bool
 
     @classmethod
     def read(cls, spark: SparkSession, name: str, folder: str | None = None) -> "TokenizerFile":
-        """Read from any ``folder`` that Spark reaches, by default the local one in TOKENIZER_DIR."""
+        """Read from any ``folder`` that Spark reaches; by default the local TOKENIZER_DIR."""
         if not name.endswith((".json", ".model")):
             raise ValueError(f"{name} is neither a .json nor a .model file")
         if folder is None:
@@ -126,7 +126,8 @@ def _byte_level_cuts(config: dict) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def _is_bracketed(token: dict) -> bool:
-    """Whether an added token is like ``<|end|>``: opened by punctuation, and blind to its context."""
+    """Whether an added token is like ``<|end|>``: opened by punctuation, and blind to context."""
     content = token["content"]
     depends_on_context = token["single_word"] or token["lstrip"] or token["rstrip"]
-    return content[0] in string.punctuation and content.split() == [content] and not depends_on_context
+    is_one_word = content.split() == [content]
+    return content[0] in string.punctuation and is_one_word and not depends_on_context

@@ -27,15 +27,15 @@ _BASKET_TOKENS = 10
 
 
 def listed_verdicts(pages: DataFrame, site_list: DataFrame) -> DataFrame:
-    """Match pages (``page_id``, ``url``) against a list of any size (``host``, ``path``, ``verdict``).
+    """Match pages (``page_id``, ``url``) against a list of ``host``, ``path`` and ``verdict``.
 
     An entry fits its host and all subdomains where the path starts with its own. The longest wins,
     then the one with the longer host, then a block. Returns ``page_id``, ``url``, ``host``,
     ``path``, and the entry as ``rule`` and ``verdict``, both null if none fits.
 
     A null URL, or one without ``://``, has an empty host and path. An entry with a null path fits
-    any path; one with a null host or verdict fits nothing. Repeated rows and null ids each get their
-    result. Other columns are ignored.
+    any path; one with a null host or verdict fits nothing. Repeated rows and null ids each get
+    their result. Other columns are ignored.
     """
     entries = site_list.select(
         _lower_ascii(F.col("host")).alias("suffix"),
@@ -44,11 +44,12 @@ def listed_verdicts(pages: DataFrame, site_list: DataFrame) -> DataFrame:
     ).dropna()
     depth = entries.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     url = F.coalesce(F.col("page.url"), F.lit(""))
-    located = pages.select(F.struct("page_id", F.col("url").cast("string").alias("url")).alias("page"))
+    located = pages.selectExpr("struct(page_id, string(url) AS url) AS page")
     located = located.withColumns({"host": _lower_ascii(_part(url, 1)), "path": _part(url, 2)})
 
     suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))
-    by_suffix = located.select("page", "path", F.explode(F.array_distinct(suffixes)).alias("suffix"))
+    suffix = F.explode(F.array_distinct(suffixes)).alias("suffix")
+    by_suffix = located.select("page", "path", suffix)
     rule = F.concat("suffix", "prefix").alias("rule")
     best = (
         _look_up(by_suffix, entries, "suffix", "page")
@@ -70,9 +71,9 @@ def mine_url_rules(
     """Learn which token combinations mean "block", from all rows with a ``url`` and a ``verdict``.
 
     Returns ``tokens``, their ``anchor`` in the inverted index, ``support`` (the blocked URLs that
-    hold them: at least ``min_urls`` and ``min_support`` of all blocked ones) and ``confidence`` (the
-    share of blocked URLs among those that hold them). Both are counted on whole URLs. A rule that
-    only adds tokens to another is pruned.
+    hold them: at least ``min_urls`` and ``min_support`` of all blocked ones) and ``confidence``
+    (the share of blocked URLs among those that hold them). Both are counted on whole URLs. A rule
+    that only adds tokens to another is pruned.
 
     A URL counts once per verdict however often it is repeated. Rows with a null teach nothing, and
     too few blocked URLs give no rules.
@@ -111,7 +112,8 @@ def apply_url_rules(listed: DataFrame, rules: DataFrame) -> DataFrame:
     rule decided. Of several, the most confident is named, then the best supported, then the last.
     """
     pages = listed.withColumn("page", F.struct("page_id", "url"))
-    still_open = pages.where("verdict IS NULL").select("page", url_tokens(F.col("url")).alias("held"))
+    held = url_tokens(F.col("url")).alias("held")
+    still_open = pages.where("verdict IS NULL").select("page", held)
     best = F.max(F.struct("confidence", "support", "tokens")).alias("best")
     fitted = _fitting_rules(still_open, rules, "page").groupBy("page").agg(best)
     mined_verdict = F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK)
@@ -128,7 +130,7 @@ def apply_url_rules(listed: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words of a URL, tagged as ``host:``, ``path:`` or ``query:``. Digits separate."""
+    """A URL's distinct runs of letters, each tagged as ``host:``, ``path:`` or ``query:``."""
 
     def words(tag: str, part_no: int) -> Column:
         found = F.regexp_extract_all(_lower_ascii(_part(url, part_no)), F.lit(r"\p{L}+"), 0)
@@ -170,8 +172,9 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, rules: DataFrame, on: str, key: str) -> DataFrame:
-    """Join with the rules where the rows lie, or by a salted shuffle if the rules measure too much."""
-    n_rules, mean_bytes = rules.selectExpr("count(*)", "avg(octet_length(to_json(struct(*))))").first()
+    """Join with the rules where the rows lie, or by a salted shuffle if the rules are too large."""
+    size = F.octet_length(F.to_json(F.struct("*")))
+    n_rules, mean_bytes = rules.agg(F.count("*"), F.avg(size)).first()
     if n_rules <= BROADCAST.rows(rows.sparkSession, math.ceil(mean_bytes or 1)):
         return rows.join(F.broadcast(rules), on)
     return salted_join(rows, rules, on, [key])

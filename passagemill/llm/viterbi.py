@@ -4,9 +4,9 @@ Sorted words are the depth-first order of their trie. The forward scores of a pr
 on what follows it, so a stack holds them for the current branch, and each trie node is scored once.
 
 A unigram model scores a step by its piece. A pair-merging (BPE) model has merge priorities instead
-of probabilities, but it fits the same pass: a sequence of pieces is its encoding exactly if each two
-neighbours, merged on their own, come out as those two. Any other step scores minus infinity, and
-the one path left is the encoding that the model was trained with.
+of probabilities, but it fits the same pass: a sequence of pieces is its encoding exactly if each
+two neighbours, merged on their own, come out as those two. Any other step scores minus infinity,
+and the one path left is the encoding that the model was trained with.
 """
 
 import math
@@ -79,7 +79,7 @@ class SharedPrefixViterbi:
         self.steps = _Memo(lambda piece: _Memo(partial(self._step_score, piece)))
 
     def _state(self, tail: str) -> tuple[dict, list]:
-        """For text that ends in ``tail``: the state after each character, and the pieces it ends in.
+        """For text that ends in ``tail``: the state after each character, and its last pieces.
 
         The last character always counts as a piece, if only as an unknown one.
         """

@@ -64,7 +64,7 @@ class WuManber:
         return np.concatenate(stops)
 
     def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        """The suffix hash picks a bucket, and the prefix hash the patterns in it worth comparing."""
+        """The suffix hash picks a bucket, and the prefix hash its patterns worth comparing."""
         suffixes = self._block_hashes(words, firsts + self.last_block)
         return suffixes << 32 | self._block_hashes(words, firsts) >> 32
 

@@ -17,7 +17,8 @@ def brute_force(rows, choose, normalize):
     for text, ids in groups.items():
         keep_id = choose((doc_id for doc_id in ids if doc_id is not None), default=None)
         for doc_id in ids:
-            yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text.encode()).digest()
+            digest = hashlib.sha256(text.encode()).digest()
+            yield doc_id, keep_id, len(ids), doc_id == keep_id, digest
 
 
 @pytest.mark.parametrize(

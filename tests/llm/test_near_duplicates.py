@@ -69,7 +69,9 @@ def test_sketches_merge_by_their_maxima_in_any_batch(size):
     assert (np.maximum(left, right) == sketches(whole)[0]).all() and not empty.any()
 
 
-@pytest.mark.parametrize(("n_left", "n_right", "n_common"), [(70, 70, 60), (30, 400, 25), (4, 3, 3)])
+@pytest.mark.parametrize(
+    ("n_left", "n_right", "n_common"), [(70, 70, 60), (30, 400, 25), (4, 3, 3)]
+)
 def test_the_joint_estimate_is_unbiased_and_registers_collide_independently(
     n_left, n_right, n_common
 ):
@@ -87,7 +89,10 @@ def test_the_joint_estimate_is_unbiased_and_registers_collide_independently(
 def test_the_estimate_keeps_pairs_on_the_threshold_and_dismisses_distant_ones():
     def judged(n_shared_words):
         sides = [
-            [f"{prose(no, n_shared_words)} {prose(side + no, 74 - n_shared_words)}" for no in range(500)]
+            [
+                f"{prose(no, n_shared_words)} {prose(side + no, 74 - n_shared_words)}"
+                for no in range(500)
+            ]
             for side in (1000, 2000)
         ]
         (n_left, _, left), (n_right, _, right) = (Similarity().sketches(pa.array(s)) for s in sides)
@@ -112,7 +117,8 @@ def test_the_prefix_filter_loses_no_link_and_pairs_no_mere_boilerplate(spark):
     sets = [set(rng.sample(range(14), rng.randrange(1, 14))) for _ in range(80)]
     sets += [{*range(100, 160), *range(1000 * no, 1000 * no + 11)} for no in range(1, 200)]
     table = frame(spark, list(enumerate(map(list, sets))), "set_id bigint, shingles array<bigint>")
-    proposals = PrefixFilter(table, 75).propose(lambda rows: rows.withColumn("label", F.col("set_id")))
+    on_their_own = F.col("set_id").alias("label")
+    proposals = PrefixFilter(table, 75).propose(lambda rows: rows.select("*", on_their_own))
     pairs = [pair for proposed in proposals for pair in tuples(proposed)]
     links = {(a, b) for a, b in combinations(range(len(sets)), 2) if is_link(sets[a], sets[b])}
     assert len(links) > 100 and links <= set(pairs) and max(map(max, pairs)) < 80

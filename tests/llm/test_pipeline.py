@@ -32,7 +32,7 @@ def test_each_stage_removes_its_own_cases_and_passes_whole_rows_on(spark, folder
         9: prose(3, 3),
         None: prose(4, 50),
     }
-    rows = [(doc_id, text, None if doc_id == 9 else "ww", None, None) for doc_id, text in texts.items()]
+    rows = [(no, text, None if no == 9 else "ww", None, None) for no, text in texts.items()]
     docs = given = documents(spark, [*rows, rows[8]], DOCUMENTS)
     survivors = [
         [None, 1, 5, 6, 7, 8, 9, 9],

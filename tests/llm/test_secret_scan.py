@@ -13,10 +13,11 @@ from tests.support import arrow_table, tuples
 
 OWNED = "doc_id bigint, text string, source string"
 KEY = "Zq7Lm2Xv9Rt4Bn8Kw3Hs6Pd1Jf5"
+KEY_NAMES = "password|passwd|secret|token|api_?key"
 
 # Kind, pattern, the group that holds the value, and the value's least length.
 BASE_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", rf"""(?ai)({KEY_NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -34,7 +35,7 @@ def base_spans(text):
 def verdicts(docs):
     scanned = scan_secrets(docs, owner="source", repository="doc_id", max_repositories=3).collect()
     return {
-        row.doc_id: [(one.kind, one.n_owners, one.n_repositories, one.verdict) for one in row.findings]
+        row.doc_id: [(f.kind, f.n_owners, f.n_repositories, f.verdict) for f in row.findings]
         for row in scanned
     }
 
@@ -65,7 +66,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows = [(no, "token = tutorial1Value9", f"owner{no % 50}") for no in range(100, 400)]
     rows += [(no, "secret=inEveryFork1234", "one") for no in range(10, 14)]
     rows += [(1, f"password: {KEY}a", "one"), (1, f"password: {KEY}a", "one")]
-    rows += [(2, f"see {KEY}a", "one"), (3, "password=changeme123", "one"), (4, "plain prose", "one")]
+    rows += [(2, f"see {KEY}a", "one"), (3, "password=changeme123", "one"), (4, "prose", "one")]
     rows += [(5, f"{KEY}b", "one"), (6, f"{KEY}b", None), (7, f"{KEY}c", None)]
     found = verdicts(documents(spark, rows, OWNED))
     assert found[100] == [("assign", 50, 300, "example")]

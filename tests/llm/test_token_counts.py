@@ -39,7 +39,7 @@ def test_another_tokenizer_and_an_unfinished_batch_are_not_read(
     spark, piece_file, byte_file, cache_path
 ):
     docs = documents(spark, [(1, "12345")])
-    unfinished = docs.select(F.unhex(F.sha2("text", 256)).alias("digest"), F.lit(99).alias("n_tokens"))
+    unfinished = docs.selectExpr("unhex(sha2(text, 256)) AS digest", "99L AS n_tokens")
     writer = unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(f"{cache_path}/tokenizer={piece_file.version}/batch=stopped")
     assert tuples(count_tokens(docs, piece_file, cache_path)) == [(1, 5, 6, False)]

@@ -56,7 +56,8 @@ def test_odd_rows_are_written_in_order_and_read_back(spark, byte_file, tmp_path)
         assert (row.n_tokens, row.ids_crc32) == (len(row.ids), zlib.crc32(np.array(row.ids, "<u4")))
 
     files = sorted(path.glob("*.s8b"))
-    doc_ids = [one for f in files for frame in read_frames(str(f)) for one in frame.doc_ids.tolist()]
+    frames = [frame for file in files for frame in read_frames(str(file))]
+    doc_ids = [doc_id for frame in frames for doc_id in frame.doc_ids.tolist()]
     assert len(files) > 1 and doc_ids == [row.doc_id for row in stored]
 
 

@@ -24,7 +24,7 @@ def test_the_longest_fitting_entry_decides(spark):
     cases = [
         ("http://example.com/en/1", "example.com", "/en/1", "example.com/en/", "block"),
         ("https://M.Example.COM/en/", "m.example.com", "/en/", "example.com/en/", "block"),
-        ("x://a.www.example.com/en/?q", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("://a.www.example.com/en/?q", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/#/en/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, None),
@@ -85,7 +85,8 @@ def test_a_frequent_url_of_many_tokens_is_mined_to_its_end(spark):
     words = [chr(0x4E00 + no) for no in range(40)]
     labels = [(f"http://a.test/{'/'.join(words)}/{no}", "block") for no in range(6)]
     labels += [(f"http://a.test/{'/'.join(words[:-1])}/{no}", "allow") for no in range(6)]
-    assert tuples(mine_url_rules(frame(spark, labels, LABELS)), "tokens") == [([f"path:{words[-1]}"],)]
+    rules = mine_url_rules(frame(spark, labels, LABELS))
+    assert tuples(rules, "tokens") == [([f"path:{words[-1]}"],)]
 
 
 def test_empty_tables_allow_everything(spark):
