@@ -14,10 +14,15 @@ _TEXTS_PER_BLOCK = 32
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """The rising hashes of the known words, and each word's inverse document frequency."""
+    """Every word is hashed to one of ``n_features``, so that any number of words has a place.
+
+    ``hashes`` are the features that training met, rising, and ``rarity`` their inverse document
+    frequencies.
+    """
 
     hashes: np.ndarray
     rarity: np.ndarray
+    n_features: int
 
     def weigh(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The TF-IDF matrix of the texts, with rows of length 1, a few texts at a time.
@@ -25,7 +30,7 @@ class Vocabulary:
         A block is the numbers of the words that those texts use, and a dense matrix over just these
         words. That is small enough for a matrix product to beat sparse arithmetic.
         """
-        text_no, word_hash, repeats = word_counts(texts)
+        text_no, word_hash, repeats = word_counts(texts, self.n_features)
         word_no = np.searchsorted(self.hashes, word_hash)
         known = np.append(self.hashes, -1)[word_no] == word_hash
         text_no, word_no = text_no[known], word_no[known]
@@ -68,8 +73,8 @@ class LatentEmbedder:
         return self.embed_documents(texts)
 
 
-def word_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and distinct word in it: the text's position, the word's hash and its count."""
+def word_counts(texts: list[str], n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and each feature of its words: the text's position, the feature, its count."""
     words = hashed_words(texts)
-    pairs, repeats = np.unique(words.text_no << 32 | words.hash, return_counts=True)
+    pairs, repeats = np.unique(words.text_no << 32 | words.hash % n_features, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, repeats

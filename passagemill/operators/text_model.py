@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagemill.functions.matrices import to_matrix, to_vectors
+from passagemill.functions.matrices import to_matrix, to_vectors, unit_rows
 from passagemill.models.latent import LatentEmbedder, Vocabulary, word_counts
 from passagemill.operators.partitioning import spread
 from passagemill.operators.training import SEED, sum_over_batches
@@ -15,73 +15,75 @@ from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize, read_model_table, write_model_table
 
 _SPARE_DIRECTIONS = 16
-_MIN_TEXTS_PER_WORD = 2
+
+# Each word also gets this much of a random direction of its own. That keeps a word findable even
+# if it belongs to no topic, and is too little to disturb the words that do.
+_OWN_DIRECTION = 1e-4
 
 
 def train_embedder(
-    chunks: DataFrame, dim: int = 64, passes: int = 3, max_words: int = 65_536
+    chunks: DataFrame, dim: int = 64, passes: int = 3, n_features: int = 1 << 17
 ) -> LatentEmbedder:
     """Learn word vectors from the distinct ``chunk`` texts, so that reposts carry no extra weight.
 
     They are the leading singular vectors of the TF-IDF matrix, found by subspace iteration (Halko,
     Martinsson and Tropp, 2011). The matrix is never formed: in each pass, every task multiplies its
-    own texts. The vocabulary is the most common words that fit the broadcast limit.
+    own texts. No word is left out: all are hashed into ``n_features``, which bounds the model.
     """
     if passes < 1:
         raise ValueError("training takes at least one pass")
     spark, width = chunks.sparkSession, dim + _SPARE_DIRECTIONS
+    BROADCAST.require(spark, n_features, 8 * width, "word features")
     texts = spread(materialize(chunks.select("chunk").distinct()))
-    vocabulary = _common_words(texts, min(max_words, BROADCAST.rows(spark, 8 * width)))
-    n_words = len(vocabulary.hashes)
-    word_vectors = np.zeros((n_words, dim), np.float32)
+    vocabulary = _vocabulary_of(texts, n_features)
+    n_words, rng = len(vocabulary.hashes), np.random.default_rng(SEED)
+    word_vectors = _OWN_DIRECTION * unit_rows(rng.normal(size=(n_words, dim))).astype(np.float32)
     if n_words:
-        image = np.random.default_rng(SEED).normal(size=(n_words, min(width, n_words)))
+        image = rng.normal(size=(n_words, min(width, n_words)))
         for _ in range(passes):
             basis = np.linalg.qr(image).Q.astype(np.float32)
             image = _through_corpus(texts, vocabulary, basis)
         strongest = np.linalg.svd(image, full_matrices=False).U[:, :dim]
-        word_vectors[:, : strongest.shape[1]] = strongest
+        word_vectors[:, : strongest.shape[1]] += strongest
     return LatentEmbedder(vocabulary, word_vectors)
 
 
 def save_embedder(spark: SparkSession, path: str, model: LatentEmbedder) -> None:
-    """Store a model as a Parquet file with one row for each word."""
+    """Store a model as a Parquet file with one row for each word feature."""
     table = pa.table(
         {
             "word_hash": model.vocabulary.hashes,
             "rarity": model.vocabulary.rarity,
             "vector": to_vectors(model.word_vectors),
         },
-        metadata={"dim": str(model.dim)},
+        metadata={"dim": str(model.dim), "n_features": str(model.vocabulary.n_features)},
     )
     write_model_table(spark, path, table)
 
 
 def load_embedder(spark: SparkSession, path: str) -> LatentEmbedder:
     table = read_model_table(spark, path)
-    nothing = np.zeros((0, int(table.schema.metadata[b"dim"])), np.float32)
-    vocabulary = Vocabulary(table["word_hash"].to_numpy(), table["rarity"].to_numpy())
+    dim, n_features = (int(table.schema.metadata[name]) for name in (b"dim", b"n_features"))
+    nothing = np.zeros((0, dim), np.float32)
+    vocabulary = Vocabulary(table["word_hash"].to_numpy(), table["rarity"].to_numpy(), n_features)
     return LatentEmbedder(vocabulary, to_matrix(table["vector"]) if table.num_rows else nothing)
 
 
-def _common_words(texts: DataFrame, max_words: int) -> Vocabulary:
+def _vocabulary_of(texts: DataFrame, n_features: int) -> Vocabulary:
     def count_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, hashes, _ = word_counts(batch["chunk"].to_pylist())
+            _, hashes, _ = word_counts(batch["chunk"].to_pylist(), n_features)
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["hash", "n_texts"])
 
     words = (
         texts.mapInArrow(count_per_batch, "hash bigint, n_texts bigint")
         .groupBy("hash")
         .agg(F.sum("n_texts").alias("n_texts"))
-        .where(F.col("n_texts") >= _MIN_TEXTS_PER_WORD)
-        .orderBy(F.desc("n_texts"), "hash")
-        .limit(max_words)
         .toArrow()
         .sort_by("hash")
     )
     rarity = np.log((1 + texts.count()) / words["n_texts"].to_numpy())
-    return Vocabulary(words["hash"].to_numpy(), rarity)
+    return Vocabulary(words["hash"].to_numpy(), rarity, n_features)
 
 
 def _through_corpus(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
