@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.prompts import PROMPT
 from passagemill.functions.vectors import hit_score
+from passagemill.index import rebuilding
 from passagemill.index.store import DEFAULT_DIM, VectorIndex
 from passagemill.jobs import embedding, indexing, retrieval
 from passagemill.jobs.configured_models import configured_embedder, configured_language_model
@@ -22,8 +23,8 @@ from passagemill.operators.search import TOP_K
 from passagemill.session import get_session
 from passagemill.sources import csv_corpus, files
 from passagemill.sources.endpoint import Endpoint
-from passagemill.sources.sinks import WRITERS, Delivery
-from passagemill.sources.storage import write_parquet
+from passagemill.sources.sinks import WRITERS, Delivery, summarize_receipts
+from passagemill.sources.storage import temporary_tables, write_parquet
 from passagemill.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -67,13 +68,21 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     indexing.refresh(answers, args.exec_date, args.snapshots, args.index, recipe)
 
 
+def recluster(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild an index with cells learned from all its entries. It stays searchable meanwhile."""
+    rebuilding.recluster(VectorIndex.open(spark, args.index), n_cells=args.cells)
+
+
 def push(spark: SparkSession, args: Arguments) -> None:
     """Send a snapshot to an outside search server, and fail if any row does not arrive."""
     snapshot, server = spark.read.parquet(args.input), Endpoint(args.url, args.auth_variable)
     receipts = indexing.push_to_search_server(
         snapshot, server, args.index_name, args.report, args.dim, Delivery(args.writers)
     )
-    if n_failed := receipts.where(F.col("status") == "failed").count():
+    writers = sorted(summarize_receipts(receipts, args.writers).collect())
+    for writer in writers:
+        log.info("delivered: %s", writer.asDict())
+    if n_failed := sum(writer.rows_failed for writer in writers):
         raise SystemExit(f"{n_failed} rows failed; their receipts are under {args.report}")
 
 
@@ -149,6 +158,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--dim", type=int, default=DEFAULT_DIM)
     options.add_argument("--exec-date", type=date.fromisoformat, help="load only this date")
 
+    options = command(recluster, "--index")
+    options.add_argument("--cells", type=int, help="default: as many as suit the index's size")
+
     options = command(push, "--input", "--url", "--index-name", "--report")
     options.add_argument("--dim", type=int, default=DEFAULT_DIM)
     options.add_argument("--writers", type=int, default=WRITERS)
@@ -186,13 +198,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("passagemill").setLevel(logging.INFO)
-    result = args.run(get_session(f"passagemill {args.run.__name__}"), args)
-    if result is None:
-        return
-    if args.output:
-        log.info("wrote %d rows to %s", write_parquet(result, args.output), args.output)
-    else:
-        result.show(_ROWS_SHOWN, truncate=False, vertical=True)
+    spark = get_session(f"passagemill {args.run.__name__}")
+    with temporary_tables(spark):
+        result = args.run(spark, args)
+        if result is None:
+            return
+        if args.output:
+            log.info("wrote %d rows to %s", write_parquet(result, args.output), args.output)
+        else:
+            result.show(_ROWS_SHOWN, truncate=False, vertical=True)
 
 
 def _recipe(spark: SparkSession, args: Arguments) -> embedding.Recipe:

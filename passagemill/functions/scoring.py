@@ -5,6 +5,7 @@ the best are scored in double precision. The screen leaves room for its own roun
 never changes the result.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -34,20 +35,68 @@ class Pairs(NamedTuple):
         return Pairs(*(column[positions] for column in self))
 
 
+class _Screened(NamedTuple):
+    """The pairs that passed the screen, with the unit vectors and settings that they refer to."""
+
+    pairs: Pairs
+    questions: np.ndarray
+    rows: np.ndarray
+    depth: np.ndarray
+    labels: np.ndarray | None
+
+
 def best_pairs(
     questions: np.ndarray,
     rows: np.ndarray,
     k: np.ndarray,
     labels: np.ndarray | None = None,
-    candidates_per_hit: int | None = None,
+    floor: np.ndarray | float = -np.inf,
 ) -> Pairs:
     """The ``k[i]`` rows of highest cosine for each question ``i``; the earlier row wins a tie.
 
-    With ``labels``, only the best row of each label competes. With ``candidates_per_hit`` the
-    search is approximate: the screen shortlists exactly that many rows per hit, and the hits are
-    chosen among those by their unrounded cosine.
+    With ``labels``, only the best row of each label competes. Rows that score clearly below their
+    question's ``floor`` are left out.
     """
-    depth = np.minimum(k.astype(np.int64) * (candidates_per_hit or 1), len(rows))
+
+    def choose(batch: _Screened) -> tuple[Pairs, np.ndarray]:
+        pairs = _rescore(batch.pairs, batch.questions, batch.rows)
+        pairs = pairs._replace(score=pairs.score.round(SCORE_DECIMALS) + 0.0)
+        pairs = _keep_best(pairs, batch.depth, batch.labels)
+        return pairs, pairs.score
+
+    return _in_batches(questions, rows, k, labels, floor, choose)[0]
+
+
+def exact_candidates(
+    questions: np.ndarray, rows: np.ndarray, depth: np.ndarray, floor: np.ndarray
+) -> tuple[Pairs, np.ndarray]:
+    """`best_pairs`, and the scores that they were picked by, which are their own."""
+    pairs = best_pairs(questions, rows, depth, floor=floor)
+    return pairs, pairs.score
+
+
+def rough_candidates(
+    questions: np.ndarray, rows: np.ndarray, depth: np.ndarray, floor: np.ndarray
+) -> tuple[Pairs, np.ndarray]:
+    """Like `exact_candidates`, but picked in single precision. The pairs' cosines are unrounded."""
+
+    def choose(batch: _Screened) -> tuple[Pairs, np.ndarray]:
+        pairs = _keep_best(batch.pairs, batch.depth, None)
+        return _rescore(pairs, batch.questions, batch.rows), pairs.score
+
+    return _in_batches(questions, rows, depth, None, floor, choose)
+
+
+def _in_batches(
+    questions: np.ndarray,
+    rows: np.ndarray,
+    depth: np.ndarray,
+    labels: np.ndarray | None,
+    floor: np.ndarray | float,
+    choose: Callable[[_Screened], tuple[Pairs, np.ndarray]],
+) -> tuple[Pairs, np.ndarray]:
+    """Screen the rows for a few questions at a time, and gather what ``choose`` keeps."""
+    depth, floor = np.minimum(depth.astype(np.int64), len(rows)), np.broadcast_to(floor, len(depth))
     contenders = _without_spare_copies(rows, labels, depth.max())
     labels = None if labels is None else labels[contenders]
     rows = unit_rows(rows[contenders])
@@ -57,15 +106,11 @@ def best_pairs(
     for start in range(0, len(questions), _QUESTIONS_AT_ONCE):
         span = slice(start, start + _QUESTIONS_AT_ONCE)
         asked = unit_rows(questions[span])
-        pairs = _screen(asked.astype(np.float32), rough_rows, depth[span], labels)
-        if candidates_per_hit:
-            pairs = _rescore(_keep_best(pairs, depth[span], labels), asked, rows)
-        else:
-            pairs = _rescore(pairs, asked, rows)
-            pairs = pairs._replace(score=pairs.score.round(SCORE_DECIMALS) + 0.0)
-        pairs = _keep_best(pairs, k[span], labels)
-        found.append((pairs.question + start, contenders[pairs.row], pairs.score))
-    return Pairs(*map(np.concatenate, zip(*found)))
+        passed = _screen(asked.astype(np.float32), rough_rows, depth[span], labels, floor[span])
+        pairs, merits = choose(_Screened(passed, asked, rows, depth[span], labels))
+        found.append((pairs.question + start, contenders[pairs.row], pairs.score, merits))
+    *columns, merits = map(np.concatenate, zip(*found))
+    return Pairs(*columns), merits
 
 
 def _without_spare_copies(rows: np.ndarray, labels: np.ndarray | None, depth: int) -> np.ndarray:
@@ -81,7 +126,11 @@ def _without_spare_copies(rows: np.ndarray, labels: np.ndarray | None, depth: in
 
 
 def _screen(
-    questions: np.ndarray, rows: np.ndarray, depth: np.ndarray, labels: np.ndarray | None
+    questions: np.ndarray,
+    rows: np.ndarray,
+    depth: np.ndarray,
+    labels: np.ndarray | None,
+    least: np.ndarray,
 ) -> Pairs:
     """The pairs that are not clearly beaten by ``depth`` rivals, in row order for each question."""
     slack = np.finfo(np.float32).eps * (rows.shape[1] + 4)
@@ -93,7 +142,7 @@ def _screen(
     for start in range(0, len(rows), step):
         scores = rows[start : start + step] @ questions.T
         rivals = np.sort(np.hstack([rivals, _maxima(scores, deepest, labels).T]))[:, -deepest:]
-        floor = rivals[everyone, deepest - depth] - slack
+        floor = np.maximum(rivals[everyone, deepest - depth], least, dtype=np.float32) - slack
         passed = np.flatnonzero(scores >= floor)
         row, question = np.divmod(passed, len(questions))
         found.append((question, row + start, scores.ravel()[passed]))

@@ -1,7 +1,7 @@
 """Three ways to bring a snapshot into an index: append, upsert and mirror.
 
 Each is a single all-or-nothing write, so a load that stops midway leaves the earlier index as it
-was and can simply be run again.
+was and can simply be run again. An index that a load makes outgrow its cells then learns new ones.
 """
 
 import logging
@@ -9,17 +9,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from passagemill.functions.text import digest
 from passagemill.functions.vectors import fingerprint
-from passagemill.index.store import IndexSpec, VectorIndex
+from passagemill.index.store import IndexSpec, VectorIndex, by_cell, with_cell
 from passagemill.operators.ranking import latest_per_key
 from passagemill.session import concurrently
 
 log = logging.getLogger(__name__)
 
+_NO_FAULT = -1
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -52,31 +53,30 @@ def append_new(
         prefer: If the snapshot can repeat a key, the columns whose greatest value wins.
         n_rows: The size of the snapshot, if the caller has counted it.
     """
-    identity = _identity(index.spec)
-    valid = index.valid(snapshot).select("*", identity)
-    unique = latest_per_key(valid, ["_identity"], prefer) if prefer else valid
-    new = index.entries_for(unique.join(index.entries().select(identity), "_identity", "left_anti"))
-    n_added, n_rejected, n_all = concurrently(
-        index.spark,
-        lambda: index.table.append(new, label),
-        lambda: _set_aside(index, snapshot, label),
-        lambda: snapshot.count() if n_rows is None else n_rows,
-    )
-    report = LoadReport(n_all, n_added, n_all - n_added - n_rejected, n_rejected)
+    n_rows = snapshot.count() if n_rows is None else n_rows
+    n_added, n_rejected = _load(index, snapshot, new_rows(index, snapshot, prefer), label)
+    report = LoadReport(n_rows, n_added, n_rows - n_added - n_rejected, n_rejected)
     log.info("loaded into %s: %s", index.path, report)
     return report
 
 
+def new_rows(index: VectorIndex, snapshot: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+    """What `append_new` writes: one row for each key that the index lacks, and all faulty rows.
+
+    The snapshot is read and judged once, and of the index only the keys and digests are read.
+    """
+    judged, contest = _judged(index, snapshot)
+    unique = latest_per_key(judged, contest, prefer) if prefer else judged
+    stored = index.entries().select(*index.spec.identity, F.lit(_NO_FAULT).alias("_fault_no"))
+    return unique.join(stored, contest, "left_anti")
+
+
 def upsert(index: VectorIndex, rows: DataFrame, label: str) -> None:
     """Let each key hold its valid row of greatest version, and set the invalid rows aside."""
     if not index.spec.version:
         raise ValueError(f"{index.path} has no version columns, so it takes no upserts")
-    newest = latest_per_key(index.valid(rows), index.spec.key, index.spec.version)
-    n_written, n_rejected = concurrently(
-        index.spark,
-        lambda: index.table.upsert(index.entries_for(newest), label),
-        lambda: _set_aside(index, rows, label),
-    )
+    newest = latest_per_key(*_judged(index, rows), index.spec.version)
+    n_written, n_rejected = _load(index, rows, newest, label)
     log.info("upserted %d rows into %s and rejected %d", n_written, index.path, n_rejected)
 
 
@@ -90,17 +90,17 @@ def mirror(path: str, spec: IndexSpec, snapshot: DataFrame, exec_date: date) ->
     vector, today = fingerprint(F.col(spec.vector_column)), F.lit(exec_date)
     dated = snapshot.withColumns({"inserted_date": today, "changed_date": today})
     index = VectorIndex.open_or_create(path, spec, dated)
-    valid, stored = index.valid(snapshot), index.entries()
+    valid, stored, cells = index.valid(snapshot), index.entries(), index.cells
     is_empty, n_before = concurrently(index.spark, valid.isEmpty, stored.count)
     if is_empty:
         return SyncReport()
 
     prefer = ["chunk_id" if "chunk_id" in snapshot.columns else "embedding"]
-    newest = latest_per_key(valid.select("*", _identity(spec)), ["_identity"], prefer)
-    arriving = index.with_stored_vector(index.with_cell(newest)).withColumn("vector", vector)
+    newest = latest_per_key(valid, spec.identity, prefer)
+    arriving = index.with_stored_vector(with_cell(newest, cells)).withColumn("vector", vector)
     old = F.struct(vector.alias("vector"), "inserted_date", "changed_date").alias("old")
     is_new, is_same = F.col("old").isNull(), F.col("old.vector") == F.col("vector")
-    merged = arriving.join(stored.select(_identity(spec), old), "_identity", "left").withColumns(
+    merged = arriving.join(stored.select(*spec.identity, old), spec.identity, "left").withColumns(
         {
             "inserted_date": F.coalesce("old.inserted_date", today),
             "changed_date": F.when(is_same, F.col("old.changed_date")).otherwise(today),
@@ -110,22 +110,30 @@ def mirror(path: str, spec: IndexSpec, snapshot: DataFrame, exec_date: date) ->
 
     actions = Observation()
     tallies = [F.count_if(F.col("action") == name).alias(name) for name in ("insert", "update")]
-    n_after = index.table.replace(index.by_cell(merged.drop("old")).observe(actions, *tallies))
+    n_after = index.replace(by_cell(merged.drop("old")).observe(actions, *tallies), cells)
+    index.settle(cells)
     n_inserted, n_updated = actions.get["insert"], actions.get["update"]
     report = SyncReport(n_inserted, n_updated, n_before + n_inserted - n_after)
     log.info("merged %s into %s: %s", exec_date, path, report)
     return report
 
 
-def _identity(spec: IndexSpec) -> Column:
-    """An entry's key with a digest for its text, so that the stored texts are never shuffled."""
-    parts = [
-        (digest(F.col(name)) if name == "chunk" else F.col(name)).alias(name) for name in spec.key
-    ]
-    return (parts[0] if len(parts) == 1 else F.struct(*parts)).alias("_identity")
-
-
-def _set_aside(index: VectorIndex, rows: DataFrame, label: str) -> int:
-    """Store the invalid rows with their reason, once per label, and return their number."""
-    invalid = index.invalid(rows)
-    return invalid.count() if index.rejected.holds(label) else index.rejected.append(invalid, label)
+def _judged(index: VectorIndex, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The judged rows, and the columns in which rivals agree. A faulty row has no rivals."""
+    fault_no = F.expr(f"if(fault IS NULL, {_NO_FAULT}, monotonically_increasing_id())")
+    return index.judged(rows).withColumn("_fault_no", fault_no), [*index.spec.identity, "_fault_no"]
+
+
+def _load(index: VectorIndex, given: DataFrame, chosen: DataFrame, label: str) -> tuple[int, int]:
+    """Write the ``chosen`` rows, once per label. Return the numbers of new entries and faults."""
+    cells = index.cells
+    if index.table.holds(label):
+        n_added, n_rejected = 0, index.judged(given).where("fault IS NOT NULL").count()
+    else:
+        faults = Observation()
+        entries = index.entries_for(chosen, cells).observe(faults, F.count("fault").alias("n"))
+        write = index.table.upsert if index.spec.version else index.table.append
+        n_written, n_rejected = write(entries, label), faults.get["n"]
+        n_added = n_written - n_rejected
+    index.settle(cells)
+    return n_added, n_rejected

@@ -9,13 +9,17 @@ from pyspark.sql.types import StructType
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.models.embedding import Embedder
 from passagemill.operators.cells import Cells
+from passagemill.operators.clustering import cells_for_index
 from passagemill.operators.inference import embed_chunks
+from passagemill.operators.partitioning import for_model_calls
 from passagemill.operators.search import usable
 from passagemill.session import concurrently
 from passagemill.sources.storage import materialize, no_rows, temporary_tables
 
 log = logging.getLogger(__name__)
 
+_THOROUGH_GAIN = 0.002
+
 
 def build_index(
     path: str, spec: IndexSpec, rows: DataFrame, cells: Cells | None = None
@@ -27,9 +31,19 @@ def build_index(
     return index, n_rows - n_stored
 
 
-def recluster(index: VectorIndex, path: str) -> VectorIndex:
-    """Copy an index that has outgrown its cells into one with cells learned from all it holds."""
-    return VectorIndex.build(path, index.spec, index.rows())
+def recluster(
+    index: VectorIndex, path: str | None = None, n_cells: int | None = None
+) -> VectorIndex:
+    """Rebuild an index with up to ``n_cells`` cells, thoroughly learned from all that it holds.
+
+    The result is a copy at ``path``, or else takes the old entries' place once it is complete.
+    """
+    if path is None:
+        index.relearn(n_cells, min_gain=_THOROUGH_GAIN)
+        return index
+    rows = index.rows()
+    cells = cells_for_index(rows, index.spec.dim, n_cells, _THOROUGH_GAIN)
+    return VectorIndex.build(path, index.spec, rows, cells)
 
 
 def merge_copies(rows: DataFrame, spec: IndexSpec) -> DataFrame:
@@ -67,7 +81,7 @@ def migrate(
     """
     texts = _under_highest_key(chunks.groupBy("chunk"), key)
     with temporary_tables(chunks.sparkSession):
-        embedded = materialize(embed_chunks(texts, model))
+        embedded = materialize(embed_chunks(for_model_calls(texts), model))
         return build_index(path, IndexSpec(model.dim, model.name, key), embedded)
 
 

@@ -1,24 +1,37 @@
 """Creating, opening and writing a vector index.
 
-An index is a folder that holds ``index.json``, the file of its centroids, the table ``entries``
-with one subfolder per cell, and the table ``rejected``.
+An index is a folder that holds ``index.json`` and the table ``entries``, with one subfolder per
+cell. Small files beside them are named after the write that they belong to: the centroids after the
+write that replaced all entries, and a census of the cells after every write. Centroids are stored
+before their entries, so a reader always finds the two together.
 """
 
+import logging
 import uuid
 from dataclasses import asdict, dataclass
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passagemill.functions.text import digest
 from passagemill.functions.vectors import STATUS_OK, quantize, status
-from passagemill.operators.approximate import MIN_PROBES, CellSearch
-from passagemill.operators.cells import Cells, assign_cells, cells_from_arrow, cells_to_arrow
-from passagemill.operators.clustering import cells_for_index
+from passagemill.operators.approximate import MIN_PROBES, REACH, CellSearch
+from passagemill.operators.cells import (
+    Cells,
+    assign_cells,
+    cells_from_arrow,
+    cells_to_arrow,
+    census_of,
+)
+from passagemill.operators.clustering import cells_for_index, suitable_cell_count
 from passagemill.operators.inference import ModelMismatch, require_model
 from passagemill.sources import storage
-from passagemill.sources.parts import KeyedTable, PartedTable
+from passagemill.sources.parts import KeyedTable, Part, PartedTable, tag_of
+
+log = logging.getLogger(__name__)
 
 SIMILARITY = "cosine"
 
@@ -26,6 +39,7 @@ SIMILARITY = "cosine"
 DEFAULT_DIM = 2048
 
 _MANIFEST = "index.json"
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -50,10 +64,15 @@ class IndexSpec:
     def vector_column(self) -> str:
         return "em" if self.quantized else "embedding"
 
+    @property
+    def identity(self) -> list[str]:
+        """The key with a stored digest for its text, so that loads never read the stored texts."""
+        return ["chunk_digest" if name == "chunk" else name for name in self.key]
+
 
 def save_cells(spark: SparkSession, path: str, cells: Cells) -> None:
-    """Store centroids as a Parquet file that also records dimension, similarity and margin."""
-    facts = {"dim": cells.centroids.shape[1], "similarity": SIMILARITY, "margin": cells.margin}
+    """Store centroids as a Parquet file that also records dimension, similarity and capacity."""
+    facts = {"dim": cells.centroids.shape[1], "similarity": SIMILARITY, "capacity": cells.capacity}
     table = cells_to_arrow(cells).replace_schema_metadata({k: str(v) for k, v in facts.items()})
     storage.write_model_table(spark, path, table)
 
@@ -61,41 +80,36 @@ def save_cells(spark: SparkSession, path: str, cells: Cells) -> None:
 def load_cells(spark: SparkSession, path: str) -> Cells:
     table = storage.read_model_table(spark, path)
     facts = table.schema.metadata
-    return cells_from_arrow(table, int(facts[b"dim"]), float(facts[b"margin"]))
+    return cells_from_arrow(table, int(facts[b"dim"]), float(facts[b"capacity"]))
 
 
 class VectorIndex:
     """A stored cosine index. Rows go in with an ``embedding`` and any other columns."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: IndexSpec,
-        row_schema: StructType,
-        cells: Cells | None,
+        self, spark: SparkSession, path: str, spec: IndexSpec, row_schema: StructType, origin: str
     ):
-        if cells is not None and cells.centroids.shape[1] != spec.dim:
-            raise ModelMismatch(f"the centroids do not have {spec.dim} components")
+        """``origin`` is the tag of the cells that the index was created with."""
         self.spark = spark
         self.path = path
         self.spec = spec
         self.row_schema = row_schema
-        self.cells = cells
+        self.origin = origin
 
-        placement = StructType.fromDDL("cell_cosine double, cell_id bigint")
-        vector = StructType.fromDDL(
-            "em array<double>" if spec.quantized else "embedding array<float>"
-        )
         payload = [field for field in row_schema if field.name not in ("embedding", "em")]
-        entries = storage.join_path(path, "entries"), StructType([*payload, *vector, *placement])
+        added = [
+            "em array<double>" if spec.quantized else "embedding array<float>",
+            *(["chunk_digest binary"] if "chunk" in spec.key else []),
+            "fault struct<reason: string, embedding: array<double>>",
+            "cell_cosine double, cell_id bigint",
+        ]
+        schema = StructType([*payload, *StructType.fromDDL(", ".join(added))])
+        entries = storage.join_path(path, "entries"), schema
         self.table = (
-            KeyedTable(spark, *entries, spec.key, spec.version, partition_by=["cell_id"])
+            KeyedTable(spark, *entries, spec.identity, spec.version, partition_by=["cell_id"])
             if spec.version
             else PartedTable(spark, *entries, partition_by=["cell_id"])
         )
-        rejected_schema = StructType([*row_schema, *StructType.fromDDL("reason string")])
-        self.rejected = PartedTable(spark, storage.join_path(path, "rejected"), rejected_schema)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -105,12 +119,14 @@ class VectorIndex:
     def open(cls, spark: SparkSession, path: str, spec: IndexSpec | None = None) -> "VectorIndex":
         """Open a stored index. With ``spec``, refuse one for another model, dimension or key."""
         manifest = storage.read_json(spark, storage.join_path(path, _MANIFEST))
+        if manifest.get("format") != _FORMAT:
+            raise ValueError(f"{path} has another release's format; load its snapshots anew")
         facts = manifest["spec"]
         stored = IndexSpec(**facts | {name: tuple(facts[name]) for name in ("key", "version")})
         if spec is not None and spec != stored:
             raise ModelMismatch(f"{path} holds {stored}, not {spec}")
-        cells = manifest["cells"] and load_cells(spark, storage.join_path(path, manifest["cells"]))
-        return cls(spark, path, stored, StructType.fromJson(manifest["row_schema"]), cells)
+        row_schema = StructType.fromJson(manifest["row_schema"])
+        return cls(spark, path, stored, row_schema, manifest["origin"])
 
     @classmethod
     def open_or_create(
@@ -118,7 +134,8 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Open the index, or else create an empty one for rows like these.
 
-        Unless the caller brings ``cells``, they are learned from ``rows``.
+        Unless the caller brings ``cells``, they are learned from ``rows``, and again from all
+        entries whenever loads have made the index outgrow them.
         """
         if cls.exists(rows.sparkSession, path):
             return cls.open(rows.sparkSession, path, spec)
@@ -134,58 +151,117 @@ class VectorIndex:
         if cls.exists(rows.sparkSession, path):
             return cls.open(rows.sparkSession, path, spec)
         index = cls._draft(path, spec, rows, cells)
-        index.table.replace(index.entries_for(index.valid(rows)))
+        cells = index._cells_of([])
+        index.replace(index.entries_for(index.valid(rows), cells), cells)
         index._publish()
         return index
 
+    @property
+    def cells(self) -> Cells:
+        """The cells that the entries are in at this moment."""
+        return self._cells_of(self.table.live_parts())
+
     def entries(self) -> DataFrame:
         """The stored rows. A filter on ``cell_id`` reads that cell's files alone."""
-        return self.table.read()
+        return self.table.read().drop("fault")
 
     def rows(self) -> DataFrame:
         """The entries in the form in which another index with this spec takes them."""
-        unplaced = self.entries().drop("cell_id", "cell_cosine")
+        unplaced = self.entries().drop("cell_id", "cell_cosine", "chunk_digest")
         return unplaced.withColumn("embedding", F.col(self.spec.vector_column).cast("array<float>"))
 
-    def searcher(self, min_probes: int = MIN_PROBES) -> CellSearch:
+    def rejected(self) -> DataFrame:
+        """The rows that loads have set aside, each with its ``reason``."""
+        payload = [name for name in self.row_schema.names if name not in ("embedding", "em")]
+        return self.table.set_aside().select(*payload, "fault.embedding", "fault.reason")
+
+    def searcher(self, min_probes: int = MIN_PROBES, reach: float = REACH) -> CellSearch:
         """A search over the entries stored at this moment; later writes do not disturb it."""
-        entries = self.entries().withColumnRenamed(self.spec.vector_column, "embedding")
-        return CellSearch(entries, self.spec.dim, self.cells, self.spec.key, min_probes)
+        parts = self.table.live_parts()
+        entries = self.table.content_of(parts)
+        entries = entries.withColumnRenamed(self.spec.vector_column, "embedding")
+        census, _ = self._census(parts)
+        return CellSearch(entries, self._cells_of(parts), self.spec.key, census, min_probes, reach)
+
+    def judged(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``fault``, null if it can be indexed. Another model's rows are refused."""
+        require_model(rows, self.spec.model)
+        verdict = _status(self.spec.dim, self.spec.quantized and "em" not in rows.columns)
+        details = "named_struct('reason', _status, 'embedding', embedding)"
+        added = {"fault": F.expr(f"if(_status = '{STATUS_OK}', NULL, {details})")}
+        if "chunk" in self.spec.key:
+            added["chunk_digest"] = digest(F.col("chunk"))
+        return rows.withColumn("_status", verdict).withColumns(added).drop("_status")
 
     def valid(self, rows: DataFrame) -> DataFrame:
-        """The rows whose embedding this index can hold. Another model's rows are refused."""
-        return rows.where(self._status_of(rows) == STATUS_OK)
-
-    def invalid(self, rows: DataFrame) -> DataFrame:
-        """The other rows, each with its ``reason``."""
-        return rows.withColumn("reason", self._status_of(rows)).where(F.col("reason") != STATUS_OK)
+        """The `judged` rows that have no fault."""
+        return self.judged(rows).where("fault IS NULL")
 
-    def entries_for(self, valid_rows: DataFrame) -> DataFrame:
-        """Valid rows as entries, ready to be written."""
-        return self.with_stored_vector(self.by_cell(self.with_cell(valid_rows)))
+    def entries_for(self, judged_rows: DataFrame, cells: Cells) -> DataFrame:
+        """Rows ready to be written. Those with a fault get no cell, which sets them aside."""
+        return self.with_stored_vector(by_cell(with_cell(judged_rows, cells)))
 
-    def with_cell(self, valid_rows: DataFrame) -> DataFrame:
-        """Add ``cell_id`` and ``cell_cosine``. An index without centroids has the one cell 0."""
-        if self.cells is not None:
-            return assign_cells(valid_rows, self.cells)
-        only_cell = {"cell_id": F.lit(0).cast("bigint"), "cell_cosine": F.lit(None).cast("double")}
-        return valid_rows.withColumns(only_cell)
-
-    def with_stored_vector(self, valid_rows: DataFrame) -> DataFrame:
+    def with_stored_vector(self, judged_rows: DataFrame) -> DataFrame:
         """Quantize if the index does. An existing ``em`` stays, as cutting twice shifts it."""
         if not self.spec.quantized:
-            return valid_rows
-        if "em" not in valid_rows.columns:
-            valid_rows = valid_rows.withColumn("em", _quantized())
-        return valid_rows.drop("embedding")
+            return judged_rows
+        if "em" not in judged_rows.columns:
+            judged_rows = judged_rows.withColumn("em", _quantized())
+        return judged_rows.drop("embedding")
+
+    def replace(self, entries: DataFrame, cells: Cells) -> int:
+        """Make these entries, placed in these cells, the whole index in one step."""
+        label = uuid.uuid4().hex
+        save_cells(self.spark, self._file("cells", tag_of(label)), cells)
+        n_entries = self.table.replace(entries, label)
+        self._record_census()
+        return n_entries
+
+    def relearn(self, n_cells: int | None = None, **training: float) -> None:
+        """Learn new cells from all entries and move those. Until then, readers see the old ones."""
+        rows = self.rows()
+        cells = cells_for_index(rows, self.spec.dim, n_cells, **training)
+        n_entries = self.replace(self.entries_for(self.judged(rows), cells), cells)
+        log.info("%s now holds its %d entries in %d cells", self.path, n_entries, len(cells))
+
+    def settle(self, cells: Cells) -> None:
+        """After a load into ``cells``: record their census, and learn more if they are outgrown.
+
+        An index has to grow fourfold for that, so all its rebuilds together rewrite at most a third
+        more entries than it ends up with.
+        """
+        if self._record_census() <= cells.capacity:
+            return
+        n_entries = self.entries().count()
+        self.relearn(max(suitable_cell_count(n_entries), len(cells)))
+
+    def _record_census(self) -> int:
+        """Store the census of the last write unless it is there, and return the rows it counts."""
+        parts = self.table.live_parts()
+        census, is_stored = self._census(parts)
+        if not is_stored:
+            storage.write_model_table(self.spark, self._file("census", parts[-1].tag), census)
+        return int(census["n_rows"].to_numpy().sum())
+
+    def _census(self, parts: list[Part]) -> tuple[pa.Table, bool]:
+        """The census of these parts, reading only those since a stored one, and whether it is that.
+
+        It also counts entries that an upsert has replaced, which makes it err on the safe side.
+        """
+        for n_counted in range(len(parts), 0, -1):
+            if storage.exists(self.spark, path := self._file("census", parts[n_counted - 1].tag)):
+                stored = storage.read_model_table(self.spark, path)
+                if n_counted == len(parts):
+                    return stored, True
+                return census_of(self.table.content_of(parts[n_counted:]), stored), False
+        return census_of(self.table.content_of(parts)), False
 
-    def by_cell(self, entries: DataFrame) -> DataFrame:
-        """Bring each cell's rows together for few files, but split a crowded cell over tasks."""
-        return entries if self.cells is None else entries.hint("rebalance", "cell_id")
+    def _cells_of(self, parts: list[Part]) -> Cells:
+        files = (self._file("cells", tag) for tag in [*(one.tag for one in parts[:1]), self.origin])
+        return load_cells(self.spark, next(one for one in files if storage.exists(self.spark, one)))
 
-    def _status_of(self, rows: DataFrame) -> Column:
-        require_model(rows, self.spec.model)
-        return _status(self.spec.dim, self.spec.quantized and "em" not in rows.columns)
+    def _file(self, kind: str, tag: str) -> str:
+        return storage.join_path(self.path, kind, f"{tag}.parquet")
 
     @classmethod
     def _draft(
@@ -193,23 +269,34 @@ class VectorIndex:
     ) -> "VectorIndex":
         if cells is None:
             cells = cells_for_index(rows, spec.dim)
-        return cls(rows.sparkSession, path, spec, rows.schema.toNullable(), cells)
+        if cells.centroids.shape[1] != spec.dim:
+            raise ModelMismatch(f"the centroids do not have {spec.dim} components")
+        index = cls(rows.sparkSession, path, spec, rows.schema.toNullable(), uuid.uuid4().hex)
+        save_cells(index.spark, index._file("cells", index.origin), cells)
+        return index
 
     def _publish(self) -> None:
         """Write the manifest, whose presence is what makes the index exist."""
-        cells_file = None
-        if self.cells is not None:
-            cells_file = f"cells-{uuid.uuid4().hex[:12]}.parquet"
-            save_cells(self.spark, storage.join_path(self.path, cells_file), self.cells)
         manifest = {
+            "format": _FORMAT,
             "similarity": SIMILARITY,
             "spec": asdict(self.spec),
-            "cells": cells_file,
+            "origin": self.origin,
             "row_schema": self.row_schema.jsonValue(),
         }
         storage.write_json(self.spark, storage.join_path(self.path, _MANIFEST), manifest)
 
 
+def with_cell(judged_rows: DataFrame, cells: Cells) -> DataFrame:
+    """Add ``cell_id`` and ``cell_cosine``, which are null for a row with a fault."""
+    return assign_cells(judged_rows, cells, F.expr("if(fault IS NULL, embedding, NULL)"))
+
+
+def by_cell(entries: DataFrame) -> DataFrame:
+    """Bring each cell's rows together for few files, but split a crowded cell over tasks."""
+    return entries.hint("rebalance", "cell_id")
+
+
 # Every load and micro-batch needs these two, and building one takes a hundred calls into the JVM.
 @cache
 def _status(dim: int, to_be_quantized: bool) -> Column:

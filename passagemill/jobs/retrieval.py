@@ -1,5 +1,7 @@
 """Finding passages for logs of chat turns and search requests, in a stored corpus or an index."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,15 @@ from passagemill.functions.text import digest
 from passagemill.index.store import VectorIndex
 from passagemill.jobs.embedding import Recipe
 from passagemill.models.embedding import Embedder
-from passagemill.operators.approximate import CellSearch
+from passagemill.operators.approximate import CellSearch, bulk_exact_search
 from passagemill.operators.chunking import CHUNK_KEY
 from passagemill.operators.conversations import TURN_KEY
 from passagemill.operators.inference import ModelMismatch, embed_questions
 from passagemill.operators.joins import salted_join
+from passagemill.operators.partitioning import for_model_calls
 from passagemill.operators.search import (
     VECTOR_KEY,
     attach_hits,
-    exact_search,
     lookup_chunks,
     once_per_vector,
     requested_hits,
@@ -37,8 +39,8 @@ def with_corpus_passages(turns: DataFrame, embedded: DataFrame, model: Embedder)
     """
     question_id = digest(F.col("question"))
     distinct = turns.select("question").distinct().withColumn("question_id", question_id)
-    asked = materialize(embed_questions(distinct, model))
-    hits = exact_search(asked, embedded, model.dim, chunk_key=CHUNK_KEY)
+    asked = materialize(embed_questions(for_model_calls(distinct), model))
+    hits = bulk_exact_search(asked, embedded, model.dim, ["question_id"], CHUNK_KEY)
     found = attach_hits(asked, lookup_chunks(hits, embedded, CHUNK_KEY), ["question_id"], CHUNK_KEY)
     return salted_join(turns, found.select("question", "n_hits", "passages"), "question", TURN_KEY)
 
@@ -47,18 +49,23 @@ def with_exact_passages(turns: DataFrame, chunks: DataFrame, dim: int) -> DataFr
     """Replace each turn's ``embedding`` by its exact ``n_hits``, ``hit_ids`` and ``passages``."""
 
     def find(distinct: DataFrame) -> DataFrame:
-        hits = lookup_chunks(exact_search(distinct, chunks, dim, question_key=VECTOR_KEY), chunks)
+        hits = lookup_chunks(bulk_exact_search(distinct, chunks, dim, VECTOR_KEY), chunks)
         return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY)
 
     return once_per_vector(turns, TURN_KEY, find)
 
 
-def with_indexed_passages(turns: DataFrame, searcher: CellSearch) -> DataFrame:
-    """Like `with_exact_passages`, but approximately, from an index."""
+def with_indexed_passages(
+    turns: DataFrame, searcher: CellSearch, named_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `with_exact_passages`, but approximately, from an index.
+
+    ``hit_ids`` lists the index's keys, or the columns in ``named_by``.
+    """
 
     def find(distinct: DataFrame) -> DataFrame:
         hits = searcher.passages(distinct, VECTOR_KEY)
-        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY, searcher.key)
+        return attach_hits(distinct.select(*VECTOR_KEY), hits, VECTOR_KEY, named_by or searcher.key)
 
     return once_per_vector(turns, TURN_KEY, find)
 
@@ -80,6 +87,16 @@ def hits_of_requests(requests: DataFrame, searcher: CellSearch) -> DataFrame:
     return once_per_vector(requests, ["request_id"], find, along_with=["topn"])
 
 
+def exact_hits_of_requests(requests: DataFrame, chunks: DataFrame, dim: int) -> DataFrame:
+    """Like `hits_of_requests`, but exactly, from a table of embedded chunks."""
+
+    def find(distinct: DataFrame) -> DataFrame:
+        hits = bulk_exact_search(distinct, chunks, dim, VECTOR_KEY, k=requested_hits())
+        return lookup_chunks(hits, chunks)
+
+    return once_per_vector(requests, ["request_id"], find, along_with=["topn"])
+
+
 def with_hit_ids(requests: DataFrame, searcher: CellSearch) -> DataFrame:
     """Replace each request's ``embedding`` by ``n_hits`` and ``hit_ids``, up to its ``topn``."""
 
@@ -94,4 +111,4 @@ def embed_for_index(questions: DataFrame, index: VectorIndex, model: Embedder) -
     """Embed questions once, after checking that the index holds this model's vectors."""
     if (index.spec.model, index.spec.dim) != (model.name, model.dim):
         raise ModelMismatch(f"{index.path} holds {index.spec}, not the vectors of {model.name}")
-    return materialize(embed_questions(questions, model))
+    return materialize(embed_questions(for_model_calls(questions), model))

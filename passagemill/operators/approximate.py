@@ -1,88 +1,179 @@
-"""Approximate search: each question meets only the rows in the cells near it."""
+"""Search by cells: each question meets only the rows in the cells that matter to it.
 
-from collections.abc import Callable, Sequence
+A question first probes its nearest cells. The k-th score found there tells how far away its
+neighbours can be, and it then probes the further cells that reach into that range. A question on a
+stored topic thus stops early, while one that is close to nothing goes on for as long as it takes.
+"""
+
+from collections.abc import Sequence
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from passagemill.operators.blocks import block_join
-from passagemill.operators.cells import Cells, probe_cells
+from passagemill.functions.matrices import to_matrix
+from passagemill.functions.scoring import exact_candidates, rough_candidates
+from passagemill.functions.vectors import fingerprint
+from passagemill.operators.blocks import RoutedProbes
+from passagemill.operators.cells import Cells, assign_cells, census_of, probe_cells, probe_further
+from passagemill.operators.clustering import cells_for_index
+from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import (
     CANDIDATES_PER_HIT,
     TOP_K,
+    exact_search,
     hit_id,
     lookup_chunks,
-    nearest,
     usable,
 )
+from passagemill.settings import BLOCK
+from passagemill.sources.storage import materialize
+
+MIN_PROBES = 2
 
-MIN_PROBES = 4
+# See `probe_further`. This finds 95% of the true hits even among vectors without any clusters.
+REACH = 0.4
 
 
 class CellSearch:
-    """Searches one fixed set of entries any number of times.
+    """Searches one fixed set of entries, approximately, any number of times.
 
-    ``entries`` holds ``key``, a usable ``embedding`` and, if there are ``cells``, a ``cell_id``.
-    Without cells, every question scans all entries.
+    ``entries`` holds ``key``, a usable ``embedding``, ``cell_id`` and ``cell_cosine``. Pass their
+    ``census`` if it is known, and they are not read until a search needs them.
     """
 
+    candidates_per_hit = CANDIDATES_PER_HIT
+    pick_candidates = staticmethod(rough_candidates)
+
     def __init__(
         self,
         entries: DataFrame,
-        dim: int,
-        cells: Cells | None,
+        cells: Cells,
         key: Sequence[str] = ("chunk_id",),
+        census: pa.Table | None = None,
         min_probes: int = MIN_PROBES,
+        reach: float = REACH,
     ):
-        self.entries = entries
-        self.dim = dim
-        self.key = key
-        self.min_probes = min_probes
-        self.cells = cells
-        self.cell_rows = np.zeros(0, np.int64)
-        if cells is not None:
-            counts = dict(entries.groupBy("cell_id").count().collect())
-            sizes = np.array([counts.get(cell_id, 0) for cell_id in cells.ids], np.int64)
-            self.cells, self.cell_rows = cells.subset(sizes > 0), sizes[sizes > 0]
+        census = (census_of(entries) if census is None else census).sort_by("cell_id")
+        self.entries, self.key, self.min_probes, self.reach = entries, key, min_probes, reach
+        self.dim = cells.centroids.shape[1]
+        self.cells = cells.subset(np.isin(cells.ids, census["cell_id"]))
+        self.min_cosines = census["min_cosine"].to_numpy()
+        self.n_entries = int(census["n_rows"].to_numpy().sum())
+
+    @classmethod
+    def over(cls, chunks: DataFrame, dim: int, key: Sequence[str], k: int, **options) -> Self:
+        """Sort a table into cells of its own, for searches of up to ``k`` hits.
+
+        Only the ``k`` highest keys of equal vectors are kept, which is all that a search can
+        return. The entries say which they are by their ``vector`` and ``copy_no``.
+        """
+        vector = fingerprint(F.col("embedding")).alias("vector")
+        rows = usable(chunks, dim).select(*key, "embedding", vector)
+        copies = top_per_group(rows, ["vector"], [F.desc(name) for name in key], k, "copy_no")
+        cells = cells_for_index(chunks, dim)
+        return cls(materialize(assign_cells(copies, cells)), cells, key, **options)
 
     @property
     def hit_id_type(self) -> str:
         """The SQL type of this index's `hit_id`."""
         return self.entries.select(hit_id(self.key)).schema[0].dataType.simpleString()
 
+    def candidates(
+        self, questions: DataFrame, question_key: Sequence[str], k: int | Column = TOP_K
+    ) -> DataFrame:
+        """Each usable question's ``2 * k`` best entries by the single-precision ``rough_score``."""
+        asked = usable(questions, self.dim).select(*question_key, "embedding", F.lit(k).alias("_k"))
+        asked = asked.where("_k > 0").withColumn("_floor", F.lit(-np.inf))
+        near = RoutedProbes(probe_cells(asked, self.cells, self.min_probes), "cell_id", F.max("_k"))
+        (largest_k,) = near.measures
+
+        def best(found: DataFrame) -> DataFrame:
+            order = [F.desc(name) for name in ("rough_score", *self.key)]
+            depth = F.col("_k").cast("bigint") * self.candidates_per_hit
+            bound = (largest_k or 1) * self.candidates_per_hit
+            return top_per_group(found, question_key, order, depth, "_place", bound).drop("_place")
+
+        found = F.collect_list(F.struct("score", "rough_score", "cell_id", *self.key))
+        lists = best(self._scan(near, question_key)).groupBy(*question_key)
+        lists = lists.agg(F.sort_array(found, asc=False).alias("_found"))
+        kth_score = F.coalesce(F.try_element_at("_found.score", F.col("_k").cast("int")), "_floor")
+        informed = near.table.join(lists, [*question_key], "left").withColumn("_floor", kth_score)
+        further = probe_further(informed, self.cells, self.min_cosines, F.col("_floor"), self.reach)
+        far = RoutedProbes(further, "cell_id")
+
+        found_near = far.table.select(*question_key, "_k", F.inline("_found"))
+        return best(found_near.unionByName(self._scan(far, question_key)))
+
     def search(
-        self,
-        questions: DataFrame,
-        question_key: Sequence[str],
-        k: int | Column = TOP_K,
-        join: Callable[..., DataFrame] = block_join,
+        self, questions: DataFrame, question_key: Sequence[str], k: int | Column = TOP_K
     ) -> DataFrame:
-        """``k`` hits for each usable question, or all entries if there are fewer.
+        """The ``k`` `candidates` of highest exact cosine, or all entries if there are fewer.
 
-        Each probed block shortlists ``2 * k`` candidates in single precision and returns the ``k``
-        of highest exact cosine. A hit has both keys, ``hit_rank`` and that cosine as ``score``.
+        A hit has both keys, ``hit_rank``, ``cell_id`` and that cosine as ``score``.
         """
-        asked = usable(questions, self.dim)
-        if self.cells is not None:
-            n_candidates = F.lit(k).cast("bigint") * CANDIDATES_PER_HIT
-            asked = probe_cells(asked, self.cells, self.min_probes, self.cell_rows, n_candidates)
-        return nearest(
-            asked,
-            self.entries,
-            self.dim,
-            question_key=question_key,
-            chunk_key=self.key,
-            k=k,
-            carry=[] if self.cells is None else ["cell_id"],
-            on=None if self.cells is None else "cell_id",
-            candidates_per_hit=CANDIDATES_PER_HIT,
-            join=join,
-        )
+        order = [F.desc(name) for name in ("score", *self.key)]
+        candidates = self.candidates(questions, question_key, k)
+        hits = top_per_group(candidates, question_key, order, F.col("_k"), "hit_rank")
+        return hits.select(*question_key, "hit_rank", *self.key, "cell_id", "score")
 
     def passages(
         self, questions: DataFrame, question_key: Sequence[str], k: int | Column = TOP_K
     ) -> DataFrame:
         """`search`, with the ``chunk`` text of each hit."""
         hits = self.search(questions, question_key, k)
-        return lookup_chunks(hits, self.entries, self.key, self.cell_rows.sum()).drop("cell_id")
+        return lookup_chunks(hits, self.entries, self.key, self.n_entries).drop("cell_id")
+
+    def _scan(self, probes: RoutedProbes, question_key: Sequence[str]) -> DataFrame:
+        """The candidates of each probed block that reach their question's ``_floor``."""
+        asked, found = [*question_key, "_k"], [*self.key, "cell_id"]
+        scores = StructType.fromDDL("score double, rough_score double")
+        names = [*asked, *found, *scores.names]
+        tie_order = [(name, "descending") for name in self.key]
+        pick, per_hit = self.pick_candidates, self.candidates_per_hit
+
+        def shortlist(probe_block: pa.Table, row_block: pa.Table) -> pa.Table:
+            row_block = row_block.sort_by(tie_order)
+            vectors = (to_matrix(block["embedding"]) for block in (probe_block, row_block))
+            depth = probe_block["_k"].to_numpy().astype(np.int64) * per_hit
+            pairs, rough_scores = pick(*vectors, depth, probe_block["_floor"].to_numpy())
+            columns = probe_block.select(asked).take(pairs.question).columns
+            columns += row_block.select(found).take(pairs.row).columns
+            return pa.table([*columns, pairs.score, rough_scores.astype(np.float64)], names)
+
+        rows = self.entries.select(*found, "embedding")
+        fields = [*probes.table.select(*asked).schema, *rows.drop("embedding").schema, *scores]
+        schema = StructType(fields).toNullable()
+        return probes.join([*asked, "_floor", "embedding"], rows, shortlist, schema, 8 * self.dim)
+
+
+class ExactCellSearch(CellSearch):
+    """With a ``reach`` of 1, this returns the rows of `exact_search`, ties included."""
+
+    candidates_per_hit = 1
+    pick_candidates = staticmethod(exact_candidates)
+
+
+def bulk_exact_search(
+    questions: DataFrame,
+    chunks: DataFrame,
+    dim: int,
+    question_key: Sequence[str],
+    chunk_key: Sequence[str] = ("chunk_id",),
+    k: int | Column = TOP_K,
+) -> DataFrame:
+    """`exact_search` for a log of questions, which grows just as the chunks do.
+
+    One block of questions costs one pass over the chunks. For more, it pays to sort the chunks into
+    cells first, so that each question can skip those that provably hold none of its hits.
+    """
+    largest = F.greatest(F.max(F.lit(k)), F.lit(1))
+    n_questions, largest_k = questions.agg(F.count("*"), largest).first()
+    if n_questions <= BLOCK.rows(questions.sparkSession, 8 * dim):
+        keys = {"question_key": question_key, "chunk_key": chunk_key}
+        return exact_search(questions, chunks, dim, **keys, k=k, largest_k=largest_k)
+    searcher = ExactCellSearch.over(chunks, dim, chunk_key, largest_k, reach=1)
+    return searcher.search(questions, question_key, k).drop("cell_id")

@@ -10,7 +10,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ from passagemill.functions.matrices import regroup, split_by
 from passagemill.operators.partitioning import task_budget
 from passagemill.session import concurrently
 from passagemill.settings import BLOCK, BROADCAST
-from passagemill.sources.storage import no_rows
+from passagemill.sources.storage import materialize_counted, no_rows
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -43,10 +43,54 @@ def block_join(
     Probes within the broadcast limit go to every task, and ``rows`` is scanned where it lies. More
     probes than that are handled by `tile_join`.
     """
+    if on is not None:
+        routed = RoutedProbes(probes, on)
+        return routed.join(probes.drop(on).columns, rows, kernel, schema, row_bytes)
+    limit = BROADCAST.rows(rows.sparkSession, row_bytes)
+    head = probes.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return tile_join(probes, rows, kernel, schema, row_bytes)
+    return _broadcast_join(head, rows, kernel, schema, row_bytes, None)
+
+
+class RoutedProbes:
+    """Probes with their lists of groups in ``on``, computed once into ``table`` and measured."""
+
+    def __init__(self, probes: DataFrame, on: str, *measures: Column):
+        sizes = F.count_if(F.size(on) > 0), F.sum(F.size(on))
+        self.on = on
+        self.table, _, self.n_probes, self.n_meetings, *self.measures = materialize_counted(
+            probes, *sizes, *measures
+        )
+
+    def join(
+        self,
+        columns: list[str],
+        rows: DataFrame,
+        kernel: Kernel,
+        schema: StructType,
+        row_bytes: int,
+    ) -> DataFrame:
+        """`block_join` for these ``columns`` of the probes that list any group."""
+        spark = rows.sparkSession
+        if self.n_probes == 0:
+            return no_rows(spark, schema)
+        probes = self.table.where(F.size(self.on) > 0).select(*columns, self.on)
+        list_bytes = math.ceil(8 * self.n_meetings / self.n_probes)
+        if self.n_probes > BROADCAST.rows(spark, row_bytes + list_bytes):
+            return tile_join(probes, rows, kernel, schema, row_bytes, self.on)
+        return _broadcast_join(probes.toArrow(), rows, kernel, schema, row_bytes, self.on)
+
+
+def _broadcast_join(
+    few: pa.Table,
+    rows: DataFrame,
+    kernel: Kernel,
+    schema: StructType,
+    row_bytes: int,
+    on: str | None,
+) -> DataFrame:
     spark = rows.sparkSession
-    few = _collect_if_few(probes, row_bytes, on)
-    if few is None:
-        return tile_join(probes, rows, kernel, schema, row_bytes, on)
     if few.num_rows == 0:
         return no_rows(spark, schema)
 
@@ -114,18 +158,6 @@ def tile_join(
     return probe_tiles.cogroup(row_tiles).applyInArrow(compare, schema)
 
 
-def _collect_if_few(probes: DataFrame, row_bytes: int, on: str | None) -> pa.Table | None:
-    """The probes, unless they exceed the broadcast limit together with their lists of groups."""
-    spark = probes.sparkSession
-    if on is None:
-        limit = BROADCAST.rows(spark, row_bytes)
-        head = probes.limit(limit + 1).toArrow()
-        return head if head.num_rows <= limit else None
-    n_probes, list_bytes = probes.agg(F.count("*"), F.ceil(8 * F.avg(F.size(on)))).first()
-    fits = n_probes <= BROADCAST.rows(spark, row_bytes + (list_bytes or 0))
-    return probes.toArrow() if fits else None
-
-
 def _probes_by_group(probes: pa.Table, on: str | None) -> dict[Any, np.ndarray]:
     """The positions of the probes that meet each group."""
     if on is None:

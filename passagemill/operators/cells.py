@@ -1,5 +1,6 @@
 """Index cells: the regions around a bounded set of centroids (an inverted file)."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,24 +13,26 @@ from passagemill.functions.scoring import SCORE_DECIMALS
 from passagemill.functions.vectors import is_usable
 from passagemill.settings import BROADCAST
 
+# Far more than rounding can shift a cosine or an angle, so that no bound cuts off a tie.
+_SLACK = 1e-6
+
 
 @dataclass(frozen=True, eq=False)
 class Cells:
     """Unit centroids in the order of their rising ids.
 
-    ``margin`` widens a search: it also probes every cell whose cosine to the question falls short
-    of the best cell's by less than this.
+    ``capacity`` is the number of entries at which an index has outgrown them and learns new ones.
     """
 
     ids: np.ndarray
     centroids: np.ndarray
-    margin: float = 0.0
+    capacity: float = math.inf
 
     def __len__(self) -> int:
         return len(self.ids)
 
     def subset(self, keep: np.ndarray) -> "Cells":
-        return Cells(self.ids[keep], self.centroids[keep], self.margin)
+        return Cells(self.ids[keep], self.centroids[keep], self.capacity)
 
     def cosines(self, units: np.ndarray) -> np.ndarray:
         """The rounded cosine of each unit vector to each centroid."""
@@ -51,63 +54,105 @@ def collect_cells(centroids: DataFrame, dim: int) -> Cells:
     return cells_from_arrow(table, dim)
 
 
-def cells_from_arrow(table: pa.Table, dim: int, margin: float = 0.0) -> Cells:
+def cells_from_arrow(table: pa.Table, dim: int, capacity: float = math.inf) -> Cells:
     table = table.sort_by("cell_id")
     centroids = unit_rows(to_matrix(table["centroid"])) if table.num_rows else np.empty((0, dim))
-    return Cells(table["cell_id"].to_numpy().astype(np.int64), centroids, margin)
+    return Cells(table["cell_id"].to_numpy().astype(np.int64), centroids, capacity)
 
 
 def cells_to_arrow(cells: Cells) -> pa.Table:
     return pa.table({"cell_id": cells.ids, "centroid": to_vectors(cells.centroids)})
 
 
-def assign_cells(rows: DataFrame, cells: Cells) -> DataFrame:
-    """Add the ``cell_id`` of each usable ``embedding`` and its ``cell_cosine`` to that centroid.
+def assign_cells(rows: DataFrame, cells: Cells, vector: str | Column = "embedding") -> DataFrame:
+    """Add the ``cell_id`` of each usable ``vector`` and its ``cell_cosine`` to that centroid.
 
-    Without any cell, no row has a place.
+    Both are null for a null vector. Without any cell, no row has a place.
     """
 
     @F.arrow_udf("cell_id bigint, cell_cosine double")
     def place(vectors: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(vectors))
-        nearest = cells.nearest(units)
-        columns = [cells.ids[nearest], row_dots(units, cells.centroids[nearest])]
-        return pa.StructArray.from_arrays(columns, ["cell_id", "cell_cosine"])
-
-    placed = rows.withColumn("_place", place.asNondeterministic()("embedding"))
+        ids, cosines = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        if len(given := np.flatnonzero(vectors.is_valid())):
+            units = unit_rows(to_matrix(vectors.drop_null()))
+            nearest = cells.nearest(units)
+            ids[given] = cells.ids[nearest]
+            cosines[given] = row_dots(units, cells.centroids[nearest])
+        names = ["cell_id", "cell_cosine"]
+        return pa.StructArray.from_arrays([ids, cosines], names, mask=vectors.is_null())
+
+    placed = rows.withColumn("_place", place.asNondeterministic()(vector))
     placed = placed.select(*rows.columns, "_place.*")
     return placed if len(cells) else placed.limit(0)
 
 
-def probe_cells(
-    questions: DataFrame,
-    cells: Cells,
-    n_probes: int,
-    cell_rows: np.ndarray | None = None,
-    min_rows: int | Column = 0,
+def census_of(entries: DataFrame, earlier: pa.Table | None = None) -> pa.Table:
+    """For each occupied ``cell_id``: ``n_rows`` and their ``min_cosine``, added to ``earlier``."""
+    facts = F.count("*").alias("n_rows"), F.min("cell_cosine").alias("min_cosine")
+    census = entries.groupBy("cell_id").agg(*facts).toArrow()
+    if earlier is None:
+        return census
+    both = pa.concat_tables([earlier, census], promote_options="default").group_by("cell_id")
+    merged = both.aggregate([("n_rows", "sum"), ("min_cosine", "min")])
+    return merged.rename_columns({"n_rows_sum": "n_rows", "min_cosine_min": "min_cosine"})
+
+
+def probe_cells(questions: DataFrame, cells: Cells, n_probes: int) -> DataFrame:
+    """Add ``cell_id`` to usable questions: the array of their nearest cells, in order."""
+    n_probes = min(n_probes, len(cells))
+    if n_probes == 0:
+        return questions.withColumn("cell_id", F.array().cast("array<bigint>"))
+
+    def choose(units: np.ndarray) -> np.ndarray:
+        # One integer orders by falling cosine and then by position, so only the chosen are sorted.
+        steps = np.rint((1 - cells.cosines(units)) * 10**SCORE_DECIMALS).astype(np.int64)
+        ranks = np.partition(steps * len(cells) + np.arange(len(cells)), n_probes - 1)
+        return cells.ids[np.sort(ranks[:, :n_probes]) % len(cells)]
+
+    @F.arrow_udf("array<bigint>")
+    def probes(vectors: pa.Array) -> pa.Array:
+        units = unit_rows(to_matrix(vectors))
+        spans = row_slices(len(units), len(cells))
+        return to_vectors(np.vstack([choose(units[span]) for span in spans]))
+
+    return questions.withColumn("cell_id", probes.asNondeterministic()("embedding"))
+
+
+def probe_further(
+    questions: DataFrame, cells: Cells, min_cosines: np.ndarray, floor: Column, reach: float
 ) -> DataFrame:
-    """Add ``cell_id`` to usable questions: the array of the cells to search, nearest first.
+    """Replace the ``cell_id`` of `probe_cells` by the other cells that may score ``floor`` or more.
 
-    A question takes its ``n_probes`` nearest cells, those within the cells' margin, and then
-    further ones until their ``cell_rows`` add up to ``min_rows``.
+    Such a hit lies within a known angle of its question. A cell is out of that range if its
+    farthest member (``min_cosines``) cannot get there, or if its border with the question's own
+    cell is farther away. With a ``reach`` of 1 both tests are exact. In many dimensions, hardly any
+    neighbour lies straight across a border, so a search may look only ``reach`` times as far for
+    one.
     """
-    sizes = np.zeros(len(cells), np.int64) if cell_rows is None else cell_rows
-
-    def choose(units: np.ndarray, wanted_rows: np.ndarray) -> pa.Array:
-        cosines = cells.cosines(units)
-        order = np.argsort(-cosines, axis=1, kind="stable")
-        ranked = np.take_along_axis(cosines, order, axis=1)
-        rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-        chosen = (ranked[:, :1] - ranked < cells.margin) | (rows_before < wanted_rows[:, None])
-        chosen[:, :n_probes] = True
+    radii = _angles(min_cosines)
+
+    def choose(units: np.ndarray, probed: np.ndarray, floors: np.ndarray) -> pa.Array:
+        cosines, home = units @ cells.centroids.T, probed[:, :1]
+        gaps = np.sqrt((2 - 2 * cells.centroids[home[:, 0]] @ cells.centroids.T).clip(_SLACK))
+        leads = np.take_along_axis(cosines, home, axis=1) - cosines
+        to_border = np.arcsin((leads / gaps).clip(0, 1))
+        in_range = _angles(floors - _SLACK)[:, None] + _SLACK
+        chosen = (_angles(cosines) - radii <= in_range) & (to_border <= reach * in_range)
+        chosen[np.isinf(floors)] = True
+        np.put_along_axis(chosen, probed, False, axis=1)
         offsets = np.r_[0, chosen.sum(axis=1).cumsum()].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, cells.ids[order[chosen]])
+        return pa.ListArray.from_arrays(offsets, cells.ids[chosen.nonzero()[1]])
 
     @F.arrow_udf("array<bigint>")
-    def probes(vectors: pa.Array, wanted_rows: pa.Array) -> pa.Array:
-        units, wanted = unit_rows(to_matrix(vectors)), wanted_rows.fill_null(0).to_numpy()
-        spans = row_slices(len(units), len(cells))
-        return pa.concat_arrays([choose(units[span], wanted[span]) for span in spans])
+    def probes(vectors: pa.Array, probed_ids: pa.Array, floors: pa.Array) -> pa.Array:
+        probed = np.searchsorted(cells.ids, to_matrix(probed_ids))
+        columns = unit_rows(to_matrix(vectors)), probed, floors.to_numpy()
+        spans = row_slices(len(vectors), len(cells))
+        return pa.concat_arrays([choose(*(one[span] for one in columns)) for span in spans])
+
+    further = probes.asNondeterministic()("embedding", "cell_id", floor)
+    return questions.withColumn("cell_id", further) if len(cells) else questions
+
 
-    chosen = probes.asNondeterministic()("embedding", F.lit(min_rows).cast("bigint"))
-    return questions.withColumn("cell_id", chosen)
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from passagemill.functions.prompts import EXCHANGE, PROMPT, check_template
 from passagemill.models.generation import DigestModel, LanguageModel, answer_all
 from passagemill.operators.conversations import TURN_KEY
-from passagemill.operators.partitioning import task_slots
+from passagemill.operators.partitioning import for_model_calls
 
 _OUTPUTS = ("context_chars", "answer")
 
@@ -79,11 +79,8 @@ def replay_both_ways(turns: DataFrame, chatbot: Chatbot) -> DataFrame:
 
 
 def _by_session(turns: DataFrame) -> DataFrame:
-    # Model calls take far longer than these bytes suggest, so the number of tasks is fixed. The
-    # hash keeps Spark from reusing an earlier shuffle by session that it has merged by size.
-    spark = turns.sparkSession
-    n_tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return turns.repartition(n_tasks, F.xxhash64("session_id")).sortWithinPartitions(*TURN_KEY)
+    # The hash keeps Spark from reusing an earlier shuffle by session that it has merged by size.
+    return for_model_calls(turns, F.xxhash64("session_id")).sortWithinPartitions(*TURN_KEY)
 
 
 def _answer_in_order(turns: DataFrame, chatbot: Chatbot) -> DataFrame:

@@ -9,9 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from passagemill.functions.matrices import row_dots, row_slices, sum_by_group, unit_rows
+from passagemill.functions.matrices import row_dots, sum_by_group, unit_rows
 from passagemill.operators.cells import Cells, cells_to_arrow
-from passagemill.operators.search import TOP_K
 from passagemill.operators.training import (
     SEED,
     Statistic,
@@ -21,17 +20,17 @@ from passagemill.operators.training import (
 )
 from passagemill.settings import BROADCAST
 
-# Probing a cell costs as much as scoring some ten thousand rows, so smaller cells gain little.
-_ROWS_PER_CELL = 8192
-_MIN_ROWS_FOR_CELLS = 4096
-_MIN_CELLS = 16
-_MAX_CELLS = 16_384
+# An index of n rows gets a sixth of the square root of n cells, as a cell is a folder of files and
+# costs far more to open than a centroid does to score. At four times the rows it needs twice as
+# many.
+_CELLS_PER_ROOT = 1 / 6
+_GROWTH_UNTIL_OUTGROWN = 4
+_LEAST_CAPACITY = 64
 
 _SEEDING_ROWS = 2048
-_SEEDING_ROWS_PER_CELL = 32
+_SEEDING_ROWS_PER_CELL = 2
+_SEEDING_DRAWS = 32
 _SEEDING_STEPS = 10
-_TRAINING_ROWS_PER_CELL = 1024
-_TRIAL_QUESTIONS = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,6 +49,11 @@ class Clustering:
     def mean_cosine(self) -> float:
         return self.total_cosines.sum() / max(self.sizes.sum(), 1)
 
+    @property
+    def gain(self) -> float:
+        """How much `recentred` raises the mean cosine before any vector has changed its cell."""
+        return np.linalg.norm(self.sums, axis=1).sum() / max(self.sizes.sum(), 1) - self.mean_cosine
+
     def recentred(self) -> Cells:
         """Each centroid moved to its members' direction. An empty or balanced cell stays put."""
         moves = self.sums.any(axis=1, keepdims=True)
@@ -91,7 +95,7 @@ def train_cells(
     Steps go on while they raise the mean cosine by ``min_gain``. Cells that ``start`` lacks or
     that run empty are seeded afresh, which can only raise the mean cosine further.
     """
-    sample = seeding_sample(rows, dim, _seeding_size(n_cells), rows.count())
+    sample = _sample_for(n_cells, rows, dim, rows.count())
     with VectorPasses(rows, dim) as vectors:
         clustering = _cluster(vectors.sum, start or _seed(sample, n_cells)).without_empty_cells()
         for _ in range(max_steps):
@@ -100,26 +104,33 @@ def train_cells(
             clustering = _cluster(vectors.sum, cells).without_empty_cells()
             if clustering.mean_cosine - before < min_gain:
                 break
-    return replace(clustering, cells=_with_margin(clustering.cells, sample))
+    return clustering
 
 
-def cells_for_index(rows: DataFrame, dim: int) -> Cells | None:
-    """Quickly learn as many cells as suit the table; none if it is cheaper to search it whole.
+def suitable_cell_count(n_rows: int) -> int:
+    return max(math.ceil(_CELLS_PER_ROOT * math.sqrt(n_rows)), 1)
 
-    One distributed step over a sample that grows with the number of cells is enough, because the
-    margin makes up for rough cells. Training decides where rows go, never whether they are stored.
+
+def cells_for_index(
+    rows: DataFrame, dim: int, n_cells: int | None = None, min_gain: float = 0.01
+) -> Cells:
+    """Learn up to ``n_cells`` cells, by default as many as suit the table, from all usable vectors.
+
+    Each step is one uncached pass over the table, and steps go on while they gain ``min_gain``. A
+    table without a usable vector gets one arbitrary cell, so that later rows have a place.
     """
     n_rows = rows.count()
-    if n_rows < _MIN_ROWS_FOR_CELLS:
-        return None
-    n_cells = max(_MIN_CELLS, min(n_rows // _ROWS_PER_CELL, math.isqrt(n_rows), _MAX_CELLS))
-    n_cells = min(n_cells, math.ceil(BROADCAST.rows(rows.sparkSession, 8 * dim) / 4))
-    sample = seeding_sample(rows, dim, _seeding_size(n_cells), n_rows)
+    n_cells = n_cells or suitable_cell_count(n_rows)
+    sample = _sample_for(n_cells, rows, dim, n_rows)
     if len(sample) == 0:
-        return None
-    share = min(1.0, _TRAINING_ROWS_PER_CELL * n_cells / n_rows)
-    add_up = partial(sum_over_vectors, rows.select("embedding").sample(share, SEED), dim)
-    return _with_margin(_cluster(add_up, _seed(sample, n_cells)).recentred(), sample)
+        return Cells(np.arange(1), np.eye(1, dim), _LEAST_CAPACITY)
+
+    add_up = partial(sum_over_vectors, rows, dim)
+    clustering = _cluster(add_up, _seed(sample, n_cells))
+    while clustering.gain >= min_gain:
+        clustering = _cluster(add_up, clustering.recentred())
+    capacity = max(_GROWTH_UNTIL_OUTGROWN * int(clustering.sizes.sum()), _LEAST_CAPACITY)
+    return replace(clustering.without_empty_cells().recentred(), capacity=capacity)
 
 
 def _cluster(add_up: Callable[[Statistic, tuple], np.ndarray], cells: Cells) -> Clustering:
@@ -139,13 +150,24 @@ def _clustering(cells: Cells, tally: np.ndarray) -> Clustering:
     return Clustering(cells, tally[:, 0].astype(np.int64), tally[:, 1:])
 
 
-def _seeding_size(n_cells: int) -> int:
-    return max(_SEEDING_ROWS, _SEEDING_ROWS_PER_CELL * n_cells)
+def _sample_for(n_cells: int, rows: DataFrame, dim: int, n_rows: int) -> np.ndarray:
+    BROADCAST.require(rows.sparkSession, n_cells, 8 * dim, "centroids")
+    return seeding_sample(rows, dim, max(_SEEDING_ROWS, _SEEDING_ROWS_PER_CELL * n_cells), n_rows)
 
 
 def _seed(sample: np.ndarray, n_cells: int) -> Cells:
-    cells = Cells(np.arange(min(n_cells, len(sample))), sample[:n_cells])
-    for _ in range(_SEEDING_STEPS if len(cells) else 0):
+    """Draw seeds a few at a time, favouring vectors far from those drawn so far (k-means++)."""
+    n_cells, rng = min(n_cells, len(sample)), np.random.default_rng(SEED)
+    seeds, distances = sample[:0], np.full(len(sample), 2.0)
+    while len(seeds) < n_cells:
+        n_more = min(math.ceil(n_cells / _SEEDING_DRAWS), n_cells - len(seeds))
+        luckiest = np.argsort(-distances / rng.exponential(size=len(sample)))[:n_more]
+        drawn = Cells(np.arange(n_more), sample[luckiest])
+        fit = row_dots(sample, drawn.centroids[drawn.nearest(sample)])
+        seeds, distances = np.vstack([seeds, drawn.centroids]), np.minimum(distances, 1 - fit)
+
+    cells = Cells(np.arange(n_cells), seeds)
+    for _ in range(_SEEDING_STEPS if n_cells else 0):
         cells = _clustering(cells, _tally(cells, sample)).recentred()
     return cells
 
@@ -157,22 +179,3 @@ def _fill_up(cells: Cells, sample: np.ndarray, n_cells: int) -> Cells:
     fit = row_dots(sample, cells.centroids[cells.nearest(sample)])
     centroids = np.vstack([cells.centroids, sample[np.argsort(fit)[: n_cells - len(cells)]]])
     return Cells(np.arange(len(centroids)), centroids)
-
-
-def _with_margin(cells: Cells, sample: np.ndarray, recall: float = 0.95) -> Cells:
-    """Set the margin that lets sampled vectors find ``recall`` of their sampled neighbours.
-
-    Neighbours lie closer in the whole table than in a sample, so this errs on the wide side. Data
-    without clusters gets a wide margin, and so keeps its recall at the price of more probes.
-    """
-    if len(cells) == 0 or len(sample) <= TOP_K:
-        return cells
-    homes, trials = cells.nearest(sample), sample[:_TRIAL_QUESTIONS]
-    shortfalls = []
-    for span in row_slices(len(trials), len(sample)):
-        nearest = np.argpartition(-(trials[span] @ sample.T), TOP_K)[:, : TOP_K + 1]
-        cosines = cells.cosines(trials[span])
-        reached = np.take_along_axis(cosines, homes[nearest], axis=1)
-        # The smallest shortfall is that of the trial vector itself.
-        shortfalls.append(np.sort(cosines.max(axis=1, keepdims=True) - reached)[:, 1:])
-    return replace(cells, margin=float(np.quantile(np.vstack(shortfalls), recall)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.matrices import sum_by_group, to_matrix, to_vectors, unit_rows
 from passagemill.operators.search import usable
-from passagemill.operators.training import VectorPasses, seeding_sample
+from passagemill.operators.training import SEED, VectorPasses, seeding_sample
 from passagemill.sources.storage import read_model_table, write_model_table
 
 CODEWORDS = 256
@@ -31,7 +31,8 @@ def learn_codebook(rows: DataFrame, dim: int, n_blocks: int, steps: int = 2) ->
     if n_blocks < 1 or dim % n_blocks:
         raise ValueError(f"{dim} components do not split into {n_blocks} equal blocks")
     sample = seeding_sample(rows, dim, _SEEDING_ROWS, rows.count())
-    codebook = _tidy(_blocks(np.resize(sample, (CODEWORDS, dim)), n_blocks))
+    distinct = np.random.default_rng(SEED).permutation(np.unique(sample, axis=0))
+    codebook = _tidy(_blocks(np.resize(distinct, (CODEWORDS, dim)), n_blocks))
     if len(sample) == 0:
         return codebook
     for _ in range(_SEEDING_STEPS):

@@ -5,16 +5,8 @@ from pyspark.sql import functions as F
 
 from passagemill.functions.vectors import fingerprint
 from passagemill.operators.approximate import CellSearch
-from passagemill.operators.blocks import tile_join
-from passagemill.operators.cells import assign_cells
-from passagemill.operators.clustering import cells_for_index
 from passagemill.operators.joins import salted_join
-from passagemill.operators.ranking import top_per_group
 from passagemill.operators.search import TOP_K, usable
-from passagemill.sources.storage import materialize
-
-# The cells' margin is tuned on the very vectors that ask here, so few extra probes are needed.
-_MIN_PROBES = 2
 
 
 def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame:
@@ -23,23 +15,15 @@ def nearest_neighbours(chunks: DataFrame, dim: int, k: int = TOP_K) -> DataFrame
     Equal vectors are searched once, and only ``k + 1`` of them are kept as possible neighbours,
     which is all that anybody can use. However often a vector recurs, it costs the search the same.
     """
-    cells = cells_for_index(chunks, dim)
-    rows = usable(chunks, dim).select(
-        "chunk_id", "embedding", fingerprint(F.col("embedding")).alias("vector")
-    )
-    copies = top_per_group(rows, ["vector"], [F.desc("chunk_id")], k + 1, "copy_no")
-    if cells is not None:
-        copies = assign_cells(copies, cells)
-    copies = materialize(copies)
-
-    distinct = copies.where("copy_no = 1").select("vector", "embedding")
-    searcher = CellSearch(copies, dim, cells, min_probes=_MIN_PROBES)
-    hits = searcher.search(distinct, ["vector"], k + 1, join=tile_join)
+    searcher = CellSearch.over(chunks, dim, ["chunk_id"], k + 1)
+    distinct = searcher.entries.where("copy_no = 1").select("vector", "embedding")
+    hits = searcher.search(distinct, ["vector"], k + 1)
     in_order = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id", "score")))
     lists = hits.groupBy("vector").agg(in_order.alias("hits"))
 
     others = F.slice(F.filter("hits", lambda hit: hit["chunk_id"] != F.col("chunk_id")), 1, k)
-    matched = salted_join(rows.select("chunk_id", "vector"), lists, "vector", ["chunk_id"])
+    rows = usable(chunks, dim).select("chunk_id", fingerprint(F.col("embedding")).alias("vector"))
+    matched = salted_join(rows, lists, "vector", ["chunk_id"])
     return matched.select("chunk_id", F.posexplode(others).alias("place", "hit")).select(
         "chunk_id",
         (F.col("place") + 1).alias("hit_rank"),

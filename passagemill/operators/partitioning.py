@@ -1,6 +1,6 @@
 """Spreading rows over tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TASKS_PER_SLOT = 8
@@ -32,6 +32,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(slots)
 
 
+def for_model_calls(rows: DataFrame, *together: Column) -> DataFrame:
+    """Deal rows to a fixed number of tasks: evenly, or keeping those equal in ``together`` as one.
+
+    Adaptive execution merges the output of a shuffle by its bytes, and would leave the few bytes
+    but long hours of a table of prompts to a single task.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *together)
+
+
 def rebalance(rows: DataFrame, n_writers: int) -> DataFrame:
     """Deal rows evenly to ``n_writers`` tasks, whatever their keys, and add their ``writer_no``."""
     return rows.repartition(n_writers).withColumn("writer_no", F.spark_partition_id())

@@ -20,14 +20,22 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int | Column, rank: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    k: int | Column,
+    rank: str,
+    largest_k: int | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    With a constant ``k``, Spark cuts each task's share of a group to ``k`` before the shuffle.
+    Given a constant, as ``k`` or as the ``largest_k`` of any group, Spark cuts each task's share of
+    a group to that many rows before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= k)
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    if largest_k is not None:
+        ranked = ranked.where(F.col(rank) <= largest_k)
+    return ranked.where(F.col(rank) <= k)
 
 
 def total_before(

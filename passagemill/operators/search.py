@@ -17,7 +17,7 @@ from passagemill.operators.blocks import block_join
 from passagemill.operators.joins import narrowed_to, salted_join
 from passagemill.operators.ranking import latest_per_key, top_per_group
 from passagemill.settings import BROADCAST
-from passagemill.sources.storage import materialize
+from passagemill.sources.storage import materialize, materialize_counted
 
 # A search returns ten hits unless asked otherwise; the index picks them from twice as many.
 TOP_K = 10
@@ -46,6 +46,7 @@ def exact_search(
     question_key: Sequence[str] = ("question_id",),
     chunk_key: Sequence[str] = ("chunk_id",),
     k: int | Column = TOP_K,
+    largest_k: int | None = None,
     carry: Sequence[str] = (),
     within: str | None = None,
     distinct_on: str | None = None,
@@ -57,6 +58,7 @@ def exact_search(
 
     Args:
         k: A number, or an expression over ``questions``.
+        largest_k: The greatest value of that expression, which lets tasks cut hits down early.
         carry: Further columns of ``chunks`` to return. For many questions and wide columns,
             `lookup_chunks` afterwards shuffles less.
         within: A column of ``chunks``; every question gets ``k`` hits for each of its values.
@@ -69,6 +71,7 @@ def exact_search(
         question_key=question_key,
         chunk_key=chunk_key,
         k=k,
+        largest_k=largest_k,
         carry=carry,
         within=within,
         distinct_on=distinct_on,
@@ -83,23 +86,19 @@ def nearest(
     question_key: Sequence[str] = ("question_id",),
     chunk_key: Sequence[str] = ("chunk_id",),
     k: int | Column = TOP_K,
+    largest_k: int | None = None,
     carry: Sequence[str] = (),
     within: str | None = None,
     distinct_on: str | None = None,
     on: str | None = None,
-    candidates_per_hit: int | None = None,
-    join: Callable[..., DataFrame] = block_join,
 ) -> DataFrame:
-    """`exact_search` for vectors known to be usable, with the options that an index needs.
+    """`exact_search` for vectors known to be usable, which may be confined to some cells.
 
     Each block of chunks yields its own best ``k`` for each question, and only those are shuffled.
 
     Args:
         on: A column of ``chunks``, such as ``cell_id``, that is an array in ``questions``. A
             question meets only the chunks whose value it lists.
-        candidates_per_hit: Choose each block's hits from a single-precision shortlist this many
-            times as long. ``score`` is then not rounded.
-        join: `tile_join`, if the questions are known to be about as many as the chunks.
     """
     wanted = F.col("_k") if isinstance(k, Column) else k
     asked = [*question_key, "_k"] if isinstance(k, Column) else list(question_key)
@@ -117,7 +116,7 @@ def nearest(
         for group in split_by(in_tie_order, within).values():
             labels = value_codes(group[distinct_on]) if distinct_on else None
             stored = to_matrix(group["embedding"])
-            pairs = best_pairs(vectors, stored, ks, labels, candidates_per_hit)
+            pairs = best_pairs(vectors, stored, ks, labels)
             columns = probe_block.select(asked).take(pairs.question).columns
             columns += group.select(found).take(pairs.row).columns
             results.append(pa.table([*columns, pairs.score], [*asked, *found, "score"]))
@@ -125,12 +124,12 @@ def nearest(
 
     fields = [probes.schema[name] for name in asked] + [rows.schema[name] for name in found]
     schema = StructType([*fields, StructField("score", DoubleType())]).toNullable()
-    hits = join(probes, rows, best_of_block, schema, row_bytes=8 * dim, on=on)
+    hits = block_join(probes, rows, best_of_block, schema, row_bytes=8 * dim, on=on)
 
     contest, merit = _columns(*question_key, within), ["score", *chunk_key]
     if distinct_on:
         hits = latest_per_key(hits, [*contest, distinct_on], merit)
-    ranked = top_per_group(hits, contest, [F.desc(name) for name in merit], wanted, "hit_rank")
+    ranked = top_per_group(hits, contest, list(map(F.desc, merit)), wanted, "hit_rank", largest_k)
     return ranked.select(*question_key, "hit_rank", *found, "score")
 
 
@@ -149,9 +148,10 @@ def once_per_vector(
     (key,) = VECTOR_KEY
     # A hash skips null components, so it takes the length to tell such a vector from a shorter one.
     identity = F.struct(F.array_size("embedding"), "embedding", *along_with)
-    keyed = materialize(questions.withColumn(key, fingerprint(identity)))
+    keyed, n_questions = materialize_counted(questions.withColumn(key, fingerprint(identity)))
     distinct = keyed.select(key, "embedding", *along_with).dropDuplicates([key])
-    return salted_join(keyed.drop("embedding"), find(distinct), key, question_key).drop(key)
+    asked = keyed.drop("embedding")
+    return salted_join(asked, find(distinct), key, question_key, max_key_rows=n_questions).drop(key)
 
 
 def lookup_chunks(

@@ -1,5 +1,6 @@
 """What models learn from: a bounded seeding sample, and sums taken across the cluster."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -7,29 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagemill.functions.matrices import row_slices, to_matrix, unit_rows
+from passagemill.functions.matrices import row_slices, to_matrix, to_vectors, unit_rows
 from passagemill.operators.partitioning import task_budget
 from passagemill.operators.search import usable
-from passagemill.settings import BROADCAST
 
 SEED = 0
 
+_NUMBERS_PER_BLOCK = 1024
+_BLOCK_SUMS = "block_no bigint, amounts array<double>"
+
 Statistic = Callable[[np.ndarray], np.ndarray]
 
 
 def seeding_sample(rows: DataFrame, dim: int, size: int, n_rows: int) -> np.ndarray:
-    """About ``size`` distinct unit vectors from a table of ``n_rows``, in random order.
+    """About ``size`` unit vectors drawn evenly from a table of ``n_rows``, in random order.
 
-    The sample only gives a model its starting point, and never exceeds the broadcast limit.
+    The sample only gives a model its starting point. If most vectors are unusable, it is drawn
+    again from more rows.
     """
-    size = min(size, BROADCAST.rows(rows.sparkSession, 8 * dim))
-    drawn = usable(rows.select("embedding").sample(min(1.0, size / max(n_rows, 1)), SEED), dim)
-    vectors = drawn.limit(size).toArrow()["embedding"]
-    if len(vectors) == 0:
-        vectors = usable(rows.select("embedding"), dim).limit(size).toArrow()["embedding"]
+    share = min(1.0, size / max(n_rows, 1))
+    vectors = usable(rows.select("embedding").sample(share, SEED), dim).toArrow()["embedding"]
+    if share < 1 and 4 * len(vectors) < size:
+        return seeding_sample(rows, dim, size, n_rows // 4)
     if len(vectors) == 0:
         return np.empty((0, dim))
-    return np.random.default_rng(SEED).permutation(np.unique(unit_rows(to_matrix(vectors)), axis=0))
+    return np.random.default_rng(SEED).permutation(unit_rows(to_matrix(vectors)))
 
 
 class VectorPasses:
@@ -71,22 +74,32 @@ def sum_over_vectors(rows: DataFrame, dim: int, statistic: Statistic, shape: tup
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple
 ) -> np.ndarray:
-    """Add up an array of fixed shape over a table. Only the one total leaves the cluster."""
+    """Add up an array of fixed shape over a table. Only the one total leaves the cluster.
+
+    A task's sum travels as blocks of numbers, of which it skips those that are all zero.
+    """
+    size = math.prod(shape)
+    in_blocks = math.ceil(size / _NUMBERS_PER_BLOCK), _NUMBERS_PER_BLOCK
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = np.zeros(shape)
+        blocks = np.zeros(in_blocks)
         for batch in batches:
-            partial += statistic(batch)
-        slots = np.flatnonzero(partial)
-        yield pa.record_batch({"slot": slots, "amount": partial.ravel()[slots]})
+            blocks.ravel()[:size] += statistic(batch).ravel()
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block_no": filled, "amounts": to_vectors(blocks[filled])})
 
     # Each task folds many splits, so the shuffle grows with the cluster and not with the data.
-    folded = rows.coalesce(task_budget(rows.sparkSession))
-    partials = folded.mapInArrow(task_total, "slot bigint, amount double")
-    slots, amounts = partials.groupBy("slot").sum("amount").toArrow().columns
-    result = np.zeros(shape)
-    result.ravel()[slots.to_numpy()] = amounts.to_numpy()
-    return result
+    partials = rows.coalesce(task_budget(rows.sparkSession)).mapInArrow(task_total, _BLOCK_SUMS)
+    sums = partials.groupBy("block_no").applyInArrow(_block_total, _BLOCK_SUMS).toArrow()
+    total = np.zeros(in_blocks)
+    if sums.num_rows:
+        total[sums["block_no"].to_numpy()] = to_matrix(sums["amounts"])
+    return total.ravel()[:size].reshape(shape)
+
+
+def _block_total(partials: pa.Table) -> pa.Table:
+    amounts = to_vectors(to_matrix(partials["amounts"]).sum(axis=0, keepdims=True))
+    return pa.table({"block_no": partials["block_no"][:1], "amounts": amounts})
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

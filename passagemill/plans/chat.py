@@ -22,8 +22,10 @@ from passagemill.operators.chat import Chatbot, replay, replay_both_ways
 from passagemill.operators.chunking import TOPIC, chunk_answers
 from passagemill.operators.conversations import TURN_KEY, answered_turns
 from passagemill.operators.inference import answer_questions
+from passagemill.operators.partitioning import for_model_calls
 from passagemill.operators.search import attach_hits
 from passagemill.operators.text_model import train_embedder
+from passagemill.plans.indexing import twice_refreshed_index
 from passagemill.plans.search import indexed_chunks, knn_join
 from passagemill.session import concurrently
 from passagemill.sources.storage import materialize, scratch_path
@@ -33,6 +35,8 @@ log = logging.getLogger(__name__)
 
 CONTEXT_LIMIT_CHARS = 8000
 
+_STAND_INS = (HashingEmbedder, DigestModel, ExtractiveModel)
+
 
 def stop_at_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each session says goodbye, and how many turns come before and after."""
@@ -56,7 +60,7 @@ def generate_answers(
 ) -> DataFrame:
     """The question of every search request answered on its own, without context or retrieval."""
     requests = read_table(spark, data_dir, "search_requests").select("request_id", "question")
-    return answer_questions(requests.distinct(), model).drop("question")
+    return answer_questions(for_model_calls(requests.distinct()), model).drop("question")
 
 
 def retrieved_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +99,20 @@ def rag_chat_indexed(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chat
     return _indexed_chat(spark, data_dir, chatbot).drop("context_chars")
 
 
+def daily_index_chat(
+    spark: SparkSession, data_dir: str, recipe: Recipe = Recipe(), chatbot: Chatbot = Chatbot()
+) -> DataFrame:
+    """The production flow: two daily runs fill the index, and the chatbot answers from it.
+
+    Each typed question is embedded by the corpus's model. ``hits`` are the passages that it got.
+    """
+    index = twice_refreshed_index(spark, data_dir, recipe)
+    asked = retrieval.embed_for_index(_turns(spark, data_dir), index, recipe.model)
+    turns = retrieval.with_indexed_passages(asked, index.searcher(), named_by=["chunk"])
+    answered = replay(turns, chatbot).withColumnRenamed("hit_ids", "hits")
+    return answered.select(*TURN_KEY, "n_hits", "hits", "answer")
+
+
 def rag_chat_capped(
     spark: SparkSession,
     data_dir: str,
@@ -120,30 +138,44 @@ def compare_answers(spark: SparkSession, data_dir: str, chatbot: Chatbot = Chatb
     return both.select(*TURN_KEY, "question", "n_hits", "plain_answer", "rag_answer")
 
 
-def served_model_rag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retrieval chatbot end to end, on the served models that the session's settings name.
+def served_model_rag(
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder | None = None,
+    language_model: LanguageModel | None = None,
+) -> DataFrame:
+    """The retrieval chatbot end to end on pretrained models, given here or in the settings.
 
-    A model that is not configured is replaced by an offline one, which is not pretrained. The
+    A model that is named in neither way is replaced by an offline one, which is not pretrained. The
     columns ``embedding_model`` and ``language_model`` say which ones really ran.
     """
-    embedder, language_model = _best_available_models(spark, data_dir)
+    embedder, language_model = _best_available_models(spark, data_dir, embedder, language_model)
     turns = _with_corpus_passages(spark, data_dir, _turns(spark, data_dir), embedder)
     answered = replay(turns, Chatbot(language_model))
     chosen = answered.select(*TURN_KEY, "question", "n_hits", "context_chars", "answer")
     return _with_model_names(chosen, embedder, language_model)
 
 
-def answer_quality_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_quality_review(
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder | None = None,
+    language_model: LanguageModel | None = None,
+    grader: LanguageModel | None = None,
+) -> DataFrame:
     """Whether retrieval improves the answers, with one row for each criterion.
 
-    It chooses and names its models as `served_model_rag` does. Its verdicts hold for those models
-    only: the offline ones say nothing about a pretrained model.
+    It chooses and names its models as `served_model_rag` does. Scores that involve a stand-in say
+    nothing about a pretrained model, so their ``verdict`` is ``"not_judged"``.
     """
-    embedder, language_model = _best_available_models(spark, data_dir)
+    embedder, language_model = _best_available_models(spark, data_dir, embedder, language_model)
+    grader = grader or configured_language_model(spark, GRADER)
     turns = _with_corpus_passages(spark, data_dir, _turns(spark, data_dir, "reply"), embedder)
     pairs = replay_both_ways(turns, Chatbot(language_model))
-    scores = score_answer_pairs(pairs, configured_language_model(spark, GRADER))
-    return _with_model_names(summarize_scores(scores), embedder, language_model)
+    summary = summarize_scores(score_answer_pairs(pairs, grader))
+    if any(isinstance(model, _STAND_INS) for model in (embedder, language_model, grader)):
+        summary = summary.withColumn("verdict", F.lit("not_judged"))
+    return _with_model_names(summary, embedder, language_model)
 
 
 def _turns(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
@@ -168,8 +200,14 @@ def _indexed_chat(spark: SparkSession, data_dir: str, chatbot: Chatbot) -> DataF
     return replay(turns, chatbot).select(*TURN_KEY, "n_hits", "hit_ids", "context_chars", "answer")
 
 
-def _best_available_models(spark: SparkSession, data_dir: str) -> tuple[Embedder, LanguageModel]:
-    embedder, language_model = configured_embedder(spark), configured_language_model(spark)
+def _best_available_models(
+    spark: SparkSession,
+    data_dir: str,
+    embedder: Embedder | None,
+    language_model: LanguageModel | None,
+) -> tuple[Embedder, LanguageModel]:
+    embedder = embedder or configured_embedder(spark)
+    language_model = language_model or configured_language_model(spark)
     if embedder is None:
         log.warning("no embedding model is configured; learning one from the corpus instead")
         embedder = train_embedder(chunk_answers(read_table(spark, data_dir, "answers"), TOPIC))

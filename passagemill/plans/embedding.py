@@ -14,6 +14,7 @@ from passagemill.operators import text_model
 from passagemill.operators.changes import apply_changes
 from passagemill.operators.chunking import WHOLE_CORPUS, chunk_answers
 from passagemill.operators.inference import embed_questions
+from passagemill.operators.partitioning import for_model_calls
 from passagemill.plans.corpus import SAMPLE_FRACTION, SAMPLE_SEED
 from passagemill.sources.storage import scratch_path
 from passagemill.sources.tables import read_table, table_path
@@ -57,7 +58,7 @@ def embed_queries(
 ) -> DataFrame:
     """The question of every search request, embedded through the model's query call."""
     requests = read_table(spark, data_dir, "search_requests").select("request_id", "question")
-    return embed_questions(requests.distinct(), model)
+    return embed_questions(for_model_calls(requests.distinct()), model)
 
 
 def embedding_checkpoint(

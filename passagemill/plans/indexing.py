@@ -1,6 +1,8 @@
 """Building, loading and maintaining vector indexes."""
 
-from functools import partial
+import math
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,17 @@ from passagemill.jobs import indexing
 from passagemill.jobs.embedding import Recipe
 from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators import load_logs, partitioning
-from passagemill.operators.cells import collect_cells
-from passagemill.operators.clustering import refine_cells
+from passagemill.operators.cells import cells_to_arrow, collect_cells
+from passagemill.operators.clustering import cells_for_index, refine_cells
 from passagemill.plans.embedding import DAY_AFTER_UPDATES, FIRST_DAY, updated_corpus
-from passagemill.sources.sinks import WRITERS, Delivery, Sink, UnreliableFolderClient, deliver
+from passagemill.sources.sinks import (
+    WRITERS,
+    Delivery,
+    Sink,
+    UnreliableFolderClient,
+    deliver,
+    summarize_receipts,
+)
 from passagemill.sources.snapshots import SnapshotStore
 from passagemill.sources.storage import join_path, scratch_path
 from passagemill.sources.tables import SCHEMAS, STORED_DIM, read_table
@@ -67,14 +76,30 @@ def index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The index after two daily runs: one on the exported corpus and one after its updates."""
-    snapshots, index = scratch_path(spark, "snapshots"), scratch_path(spark, "index")
-    exported = recipe.select(read_table(spark, data_dir, "answers"))
-    indexing.refresh(exported, FIRST_DAY, snapshots, index, recipe)
-    indexing.refresh(updated_corpus(spark, data_dir), DAY_AFTER_UPDATES, snapshots, index, recipe)
-    entries = VectorIndex.open(spark, index).entries()
+    entries = twice_refreshed_index(spark, data_dir, recipe).entries()
     return entries.select("answer_id", "chunk_no", "exec_date", "chunk", "em")
 
 
+def index_recluster(spark: SparkSession, data_dir: str, n_cells: int | None = None) -> DataFrame:
+    """Every entry with its cell, after rebuilding an index that kept the cells of its first day.
+
+    By default there are as many new cells as the square root of the number of entries.
+    """
+    snapshots = list(_snapshots(spark, data_dir).each())
+    _, oldest = snapshots[0]
+    frozen = replace(cells_for_index(oldest, STORED_DIM), capacity=math.inf)
+    path = scratch_path(spark, "index")
+    index = VectorIndex.open_or_create(path, IndexSpec(STORED_DIM), oldest, frozen)
+    reports = [loading.append_new(index, rows, day.isoformat()) for day, rows in snapshots]
+
+    n_entries = sum(report.n_added for report in reports)
+    rebuilding.recluster(index, n_cells=n_cells or math.ceil(math.sqrt(n_entries)))
+    # Learning has checked the number of centroids against the broadcast limit.
+    centroids = F.broadcast(spark.createDataFrame(cells_to_arrow(index.cells)))
+    placed = index.entries().join(centroids, "cell_id")
+    return placed.select("chunk_id", "exec_date", "chunk", "em", "cell_id", "centroid")
+
+
 def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index with one entry for each group of copies that daily appends have piled up."""
     rows = read_table(spark, data_dir, "chunk_vectors")
@@ -112,9 +137,9 @@ def refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine_cells(rows, STORED_DIM, cells, REFINEMENT_STEPS).report(spark)
 
 
-def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebalance(spark: SparkSession, data_dir: str, n_writers: int = WRITERS) -> DataFrame:
     """The stored rows dealt evenly to the loader's writers."""
-    return partitioning.rebalance(read_table(spark, data_dir, "chunk_vectors"), WRITERS)
+    return partitioning.rebalance(read_table(spark, data_dir, "chunk_vectors"), n_writers)
 
 
 def batched_sink(
@@ -129,6 +154,31 @@ def batched_sink(
     return deliver(rows, sink, receipts, delivery=delivery).drop("error_text")
 
 
+def delivery_report(
+    spark: SparkSession,
+    data_dir: str,
+    sink: Sink | None = None,
+    delivery: Delivery = Delivery(pause_seconds=0),
+) -> DataFrame:
+    """Send each snapshot to a sink, and report per writer what it stored, retried and gave up.
+
+    Beside the receipts' sums stand the snapshot's own counts of rows and of missing vectors.
+    """
+    reports = []
+    for exec_date, snapshot in _snapshots(spark, data_dir).each():
+        receiver = sink or partial(UnreliableFolderClient, scratch_path(spark, "sink"))
+        receipts = deliver(snapshot, receiver, scratch_path(spark, "receipts"), delivery=delivery)
+        summary = summarize_receipts(receipts, delivery.writers)
+        reports.append(summary.withColumn("exec_date", F.lit(exec_date)))
+    by_writer = reduce(DataFrame.union, reports)
+
+    by_date = read_table(spark, data_dir, "chunk_vectors").groupBy("exec_date")
+    n_missing = F.count_if(F.col("embedding").isNull())
+    sizes = by_date.agg(F.count("*").alias("snapshot_rows"), n_missing.alias("snapshot_failed"))
+    leading = ["exec_date", "writer_no", "snapshot_rows", "snapshot_failed"]
+    return by_writer.join(sizes, "exec_date").select(*leading, *by_writer.drop(*leading).columns)
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each earlier load and writer, the rows really indexed, abandoned or still open."""
     return load_logs.report_by_writer(read_table(spark, data_dir, "bulk_attempts"))
@@ -139,6 +189,17 @@ def failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_logs.unfinished_batches(read_table(spark, data_dir, "bulk_attempts"))
 
 
+def twice_refreshed_index(spark: SparkSession, data_dir: str, recipe: Recipe) -> VectorIndex:
+    """A new index, after a daily run on the exported corpus and one after its updates."""
+    snapshots, index = scratch_path(spark, "snapshots"), scratch_path(spark, "index")
+    exported = recipe.select(read_table(spark, data_dir, "answers"))
+    indexing.refresh(exported, FIRST_DAY, snapshots, index, recipe)
+    on_topic = updated_corpus(spark, data_dir).where(recipe.chunking.keeps(F.col("text")))
+    updated = partitioning.for_model_calls(on_topic)
+    indexing.refresh(updated, DAY_AFTER_UPDATES, snapshots, index, recipe)
+    return VectorIndex.open(spark, index)
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> SnapshotStore:
     """The stored vectors split by date in one pass, so that no load scans the other dates.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from passagemill.functions import vectors
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.jobs.embedding import Recipe
-from passagemill.jobs.retrieval import embed_and_store, hits_of_requests
+from passagemill.jobs.retrieval import embed_and_store, exact_hits_of_requests, hits_of_requests
 from passagemill.models.embedding import Embedder, HashingEmbedder
 from passagemill.operators import evaluation, search
 from passagemill.operators.approximate import CellSearch
@@ -73,11 +73,8 @@ def hit_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact hits of every logged request, found by key and then resolved to their text."""
-    chunks, k = _chunks(spark, data_dir), search.requested_hits()
-    hits = exact_search(
-        _requests(spark, data_dir), chunks, STORED_DIM, question_key=["request_id"], k=k
-    )
-    return search.lookup_chunks(hits, chunks)
+    requests, chunks = _requests(spark, data_dir), _chunks(spark, data_dir)
+    return exact_hits_of_requests(requests, chunks, STORED_DIM).drop("topn")
 
 
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:

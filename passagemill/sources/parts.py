@@ -20,7 +20,7 @@ _PART = "part"
 _PARTS_PER_MERGE = 8
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """Write number ``last``, which stands for all the writes from ``first`` on."""
 
     last: int
@@ -29,7 +29,7 @@ class _Part(NamedTuple):
     attempt: str
 
     @classmethod
-    def parse(cls, name: str) -> "_Part":
+    def parse(cls, name: str) -> "Part":
         last, first, tag, attempt = name.split("_")
         return cls(int(last), int(first), tag, attempt)
 
@@ -43,6 +43,9 @@ class PartedTable:
 
     A write may carry a ``label`` that names its input, such as a micro-batch. Writing under the
     same label again does nothing, which makes retries safe.
+
+    Rows with a null in ``partition_by`` are set aside: the same write stores them, but they are no
+    part of the table's content.
     """
 
     def __init__(
@@ -58,7 +61,15 @@ class PartedTable:
         self.partition_by = partition_by
 
     def read(self) -> DataFrame:
-        return self._scan(self._live_parts()).drop(_PART)
+        return self.content_of(self.live_parts())
+
+    def content_of(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows that the table would have if it consisted of these parts."""
+        return self._scan(parts).drop(_PART)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that any write has set aside."""
+        return self._scan(self._parts(), set_aside=True).drop(_PART)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -71,44 +82,65 @@ class PartedTable:
     def missing(self, labels: Sequence[str]) -> list[str]:
         """Those of the labels under which no write has finished."""
         tags = {part.tag for part in self._parts()}
-        return [label for label in labels if _tag(label) not in tags]
+        return [label for label in labels if tag_of(label) not in tags]
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, and return how many were written."""
         return self._write(rows, label, first=None)
 
+    def append_and_merge(self, rows: DataFrame, label: str | None = None) -> int:
+        """`append` for many small writes, which are merged so that readers open few folders."""
+        n_rows = self.append(rows, label)
+        while run := self._parts_to_merge():
+            merged = self.content_of(run).hint("rebalance", *self.partition_by)
+            self._write(merged, None, first=run[0].first)
+        return n_rows
+
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
         """Make ``rows``, which may be computed from this table, its whole content."""
         return self._write(rows, label, first=0)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table now. Others may go once their readers are done."""
-        return [join_path(self.root, part.folder) for part in self._live_parts()]
+        return [join_path(self.root, part.folder) for part in self.live_parts()]
 
-    def _parts(self) -> list[_Part]:
-        return [_Part.parse(name) for name in complete_partitions(self.spark, self.root, _PART)]
-
-    def _live_parts(self) -> list[_Part]:
-        live: list[_Part] = []
+    def live_parts(self) -> list[Part]:
+        """The writes that make up the table now, oldest first."""
+        live: list[Part] = []
         for part in reversed(self._parts()):
             if not live or part.last < live[-1].first:
                 live.append(part)
         return live[::-1]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _parts(self) -> list[Part]:
+        return [Part.parse(name) for name in complete_partitions(self.spark, self.root, _PART)]
+
+    def _parts_to_merge(self) -> list[Part]:
+        """The newest parts, once enough of them stand for equally many writes.
+
+        Merging only equals rewrites a row a logarithmic number of times. The oldest part, as a
+        rule the bulk load, is left alone.
+        """
+        run = self.live_parts()[1:][-_PARTS_PER_MERGE:]
+        spans = {part.last - part.first for part in run}
+        return run if len(run) == _PARTS_PER_MERGE and len(spans) == 1 else []
+
+    def _scan(self, parts: Sequence[Part], set_aside: bool = False) -> DataFrame:
         schema = StructType([*self.schema, StructField(_PART, StringType())])
         if not parts:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(join_path(self.root, part.folder) for part in parts))
+        rows = reader.parquet(*(join_path(self.root, part.folder) for part in parts))
+        has_place = " AND ".join(f"{name} IS NOT NULL" for name in self.partition_by) or "true"
+        return rows.where(f"NOT ({has_place})" if set_aside else has_place)
 
     def _write(self, rows: DataFrame, label: str | None, first: int | None) -> int:
         parts, attempt = self._parts(), uuid.uuid4().hex[:12]
-        tag = _tag(attempt if label is None else label)
+        tag = tag_of(attempt if label is None else label)
         if any(part.tag == tag for part in parts):
             return 0
         number = parts[-1].last + 1 if parts else 0
-        part = _Part(number, number if first is None else first, tag, attempt)
+        part = Part(number, number if first is None else first, tag, attempt)
         path = join_path(self.root, part.folder)
         return write_parquet(rows.to(self.schema), path, partition_by=self.partition_by)
 
@@ -134,28 +166,11 @@ class KeyedTable(PartedTable):
         self.key = list(key)
         self.version = list(version)
 
-    def read(self) -> DataFrame:
-        return self._winners(self._live_parts())
-
     def upsert(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows that hold one version of each of their keys."""
-        n_rows = self.append(rows, label)
-        while run := self._parts_to_merge():
-            merged = self._winners(run).hint("rebalance", *self.partition_by)
-            self._write(merged, None, first=run[0].first)
-        return n_rows
-
-    def _parts_to_merge(self) -> list[_Part]:
-        """The newest parts, once enough of them stand for equally many writes.
-
-        Merging only equals rewrites a row a logarithmic number of times. The oldest part, as a
-        rule the bulk load, is left alone.
-        """
-        run = self._live_parts()[1:][-_PARTS_PER_MERGE:]
-        spans = {part.last - part.first for part in run}
-        return run if len(run) == _PARTS_PER_MERGE and len(spans) == 1 else []
+        return self.append_and_merge(rows, label)
 
-    def _winners(self, parts: Sequence[_Part]) -> DataFrame:
+    def content_of(self, parts: Sequence[Part]) -> DataFrame:
         oldest = self._scan(parts[:1])
         if len(parts) < 2:
             return oldest.drop(_PART)
@@ -169,5 +184,6 @@ class KeyedTable(PartedTable):
         return untouched.unionByName(winners.drop("_age")).select(*self.schema.names)
 
 
-def _tag(label: str) -> str:
+def tag_of(label: str) -> str:
+    """What stands for a label in the name of its part."""
     return hashlib.sha256(label.encode()).hexdigest()[:20]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passagemill.functions.aggregates import total
 from passagemill.functions.matrices import regroup
 from passagemill.sources.files import open_folder
 from passagemill.sources.storage import save_and_reload
@@ -101,6 +102,30 @@ def deliver(
     return receipts.withColumn("writer_no", writer_no)
 
 
+def summarize_receipts(receipts: DataFrame, n_writers: int) -> DataFrame:
+    """What each writer of one delivery stored, retried and gave up. An idle writer has zeros.
+
+    A row counts once, by its final outcome, and a batch is abandoned if it holds a failed row.
+    """
+    batches = receipts.groupBy("writer_no", "batch_no").agg(
+        F.count_if(F.col("status") == "stored").alias("rows_stored"),
+        F.count_if(F.col("status") == "failed").alias("rows_failed"),
+        F.max("attempts").alias("attempts"),
+    )
+    writers = receipts.sparkSession.range(0, n_writers, 1, 1).selectExpr("int(id) AS writer_no")
+    return (
+        batches.unionByName(writers, allowMissingColumns=True)
+        .groupBy("writer_no")
+        .agg(
+            total(F.col("rows_stored")).alias("rows_stored"),
+            total(F.col("rows_failed")).alias("rows_failed"),
+            F.count("batch_no").alias("n_batches"),
+            F.count_if(F.col("rows_failed") > 0).alias("n_abandoned"),
+            total(F.col("attempts")).alias("n_attempts"),
+        )
+    )
+
+
 def _send(
     client: SinkClient, batch_no: int, batch: pa.Table, max_attempts: int
 ) -> tuple[np.ndarray, int, str | None]:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from passagemill.jobs.embedding import EMBEDDED_CHUNKS, Recipe
 from passagemill.operators.changes import CHANGE_ORDER
 from passagemill.operators.inference import embedding_of
+from passagemill.operators.partitioning import for_model_calls
 from passagemill.operators.ranking import latest_per_key
 from passagemill.sources.parts import KeyedTable
 from passagemill.streaming.runner import StreamRun
@@ -34,7 +35,7 @@ class LiveChunks:
 
     def load(self, answers: DataFrame) -> None:
         """Embed the corpus as it was before any update, unless that has been done."""
-        self._table.append(self._recipe.embed(answers), "initial load")
+        self._table.append(self._recipe.embed(self._recipe.select(answers)), "initial load")
 
     def follow(self, updates: DataFrame, run: StreamRun) -> StreamingQuery:
         """Embed and write only the answers that each micro-batch changes."""
@@ -48,7 +49,7 @@ class LiveChunks:
         chunking, text = self._recipe.chunking, F.col("text")
         chunks = F.when(~F.col("is_deleted") & chunking.keeps(text), chunking.split(text))
         changes = updates.select("answer_id", *CHANGE_ORDER, chunks.alias("chunks"))
-        rows = latest_per_key(changes, ["answer_id"], CHANGE_ORDER).select(
+        rows = for_model_calls(latest_per_key(changes, ["answer_id"], CHANGE_ORDER)).select(
             "answer_id", *CHANGE_ORDER, F.posexplode_outer("chunks").alias("chunk_no", "chunk")
         )
         embedding = embedding_of(F.col("chunk"), self._recipe.model)

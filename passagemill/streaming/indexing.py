@@ -19,8 +19,9 @@ def newest_vector_per_text(dim: int, model: str = IndexSpec.model) -> IndexSpec:
 def load_index(rows: DataFrame, path: str, spec: IndexSpec, run: StreamRun) -> StreamingQuery:
     """Upsert a stream of embedded chunks into an index, and quarantine the invalid rows.
 
-    An index that does not exist yet is created with cells learned from the first micro-batch.
-    A batch is read more than once, so stream stored vectors, such as those of `embed_arrivals`.
+    An index that does not exist yet is created from the first micro-batch, and learns new cells as
+    it grows. That batch is read more than once, so stream stored vectors, as `embed_arrivals`
+    makes.
     """
 
     def load(batch: DataFrame, label: str) -> None:

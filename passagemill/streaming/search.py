@@ -25,7 +25,7 @@ class SearchResults:
         """Answer each request once. Spark's state remembers every id, however late a repeat is."""
 
         def answer(batch: DataFrame, label: str) -> None:
-            self._table.append(with_hit_ids(batch, self._searcher), label)
+            self._table.append_and_merge(with_hit_ids(batch, self._searcher), label)
 
         unseen = first_arrivals(requests.select("request_id", "topn", "embedding"), ["request_id"])
         return run.for_each_batch(unseen, answer)

@@ -4,6 +4,7 @@ import pytest
 from pyspark import cloudpickle
 
 import tests
+from passagemill.operators.blocks import RoutedProbes
 from passagemill.session import get_session
 from tests.awkward_tables import awkward_rows, barren_rows, write_tables
 from tests.support import settings
@@ -85,3 +86,16 @@ def any_tables(request):
 def tiny_limits(spark):
     with settings(spark, TINY_LIMITS):
         yield
+
+
+@pytest.fixture
+def probed_cells(monkeypatch):
+    """A list that gets, for each scan of cells, how many cells its questions probed in all."""
+    counts, join = [], RoutedProbes.join
+
+    def counting_join(probes, *arguments):
+        counts.append(probes.n_meetings)
+        return join(probes, *arguments)
+
+    monkeypatch.setattr(RoutedProbes, "join", counting_join)
+    return counts

@@ -1,13 +1,15 @@
 """Checks of the plans whose result is approximate, against brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from passagemill.plans import chat, corpus, search, streams
+from passagemill.models.embedding import HashingEmbedder
+from passagemill.plans import chat, corpus, indexing_sql, search, streams
 from tests import brute_force
 from tests.brute_force import Store, unit
-from tests.support import rows_of
+from tests.support import rows_of, run_sql
 
 
 def results(plan, spark, data_dir):
@@ -48,6 +50,33 @@ def check_indexed_chat(spark, data_dir):
     brute_force.check_indexed_chat(data_dir, results(chat.rag_chat_indexed, spark, data_dir))
 
 
+def check_daily_index_chat(spark, data_dir):
+    entries = run_sql(data_dir, indexing_sql.ENTRIES_AFTER_TWO_RUNS).to_pydict()
+    units, n_stored = unit(np.reshape(entries["em"], (-1, 64))), Counter(entries["chunk"])
+    place = {chunk: no for no, chunk in enumerate(entries["chunk"])}
+    rows = results(chat.daily_index_chat, spark, data_dir)
+    by_turn = {(row["session_id"], row["turn_no"]): row for row in rows}
+    sessions, n_good = brute_force.answered_sessions(data_dir), 0
+    assert len(rows) == sum(map(len, sessions))
+    for session in sessions:
+        context = ""
+        for turn in session:
+            row, question = by_turn[turn["session_id"], turn["turn_no"]], turn["question"]
+            (vector,) = HashingEmbedder().embed_queries([question])
+            due = min(10, len(units)) if vector.any() else 0
+            assert row["n_hits"] == len(row["hits"]) == due
+            assert all(row["hits"].count(chunk) <= n_stored[chunk] for chunk in row["hits"])
+            if due:
+                cosines = units @ unit(vector)
+                found = cosines[[place[chunk] for chunk in row["hits"]]]
+                assert (np.diff(found) <= 1e-9).all()
+                n_good += (found >= np.partition(cosines, -due)[-due] - 1e-6).sum()
+            context += "".join("\n AI: " + chunk for chunk in row["hits"])
+            assert row["answer"] == brute_force.digest_answer(context, question)
+            context += "\n User: " + question + " \n AI: " + row["answer"]
+    assert n_good >= 0.95 * sum(row["n_hits"] for row in rows)
+
+
 def check_capped_chat(spark, data_dir):
     brute_force.check_indexed_chat(data_dir, results(chat.rag_chat_capped, spark, data_dir), 8000)
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from passagemill.functions.matrices import to_vectors
 from passagemill.sources.tables import SCHEMAS, table_path
 
 
@@ -41,6 +43,19 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def topical_vectors(n_vectors: int, n_topics: int, seed: int = 0) -> np.ndarray:
+    """Vectors of 64 components that lie around a few random directions."""
+    rng = np.random.default_rng(seed)
+    topics = rng.normal(size=(n_topics, 64))[rng.integers(n_topics, size=n_vectors)]
+    return (topics + 0.3 * rng.normal(size=topics.shape)).astype(np.float32)
+
+
+def vector_frame(spark: SparkSession, vectors: np.ndarray, key: str) -> DataFrame:
+    """Each vector as an ``embedding``, numbered from 0 in ``key``."""
+    columns = {key: np.arange(len(vectors)), "embedding": to_vectors(vectors.astype(np.float32))}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def failing_at(rows: DataFrame, condition: str, column: str) -> DataFrame:
     """The same rows, but reading ``column`` fails the task where the condition holds."""
     value = F.when(F.expr(condition), F.raise_error("stopped on purpose")).otherwise(F.col(column))

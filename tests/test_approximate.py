@@ -1,16 +1,20 @@
 """Approximate plans on small, large, unclustered and skewed tables."""
 
+import re
+
 import numpy as np
 import pytest
 
+from passagemill.index.loading import append_new
 from passagemill.index.store import IndexSpec, VectorIndex
 from passagemill.operators.cells import collect_cells
 from passagemill.operators.search import requested_hits
+from passagemill.plans.search import indexed_chunks
 from passagemill.sources.tables import read_table
 from tests import brute_force, plan_checks
 from tests.awkward_tables import DATES, START, write_tables
-from tests.brute_force import Store
-from tests.support import settings
+from tests.brute_force import Store, unit
+from tests.support import executed_plan, rows_of, settings, topical_vectors, tuples, vector_frame
 
 
 @pytest.mark.parametrize(
@@ -19,6 +23,7 @@ from tests.support import settings
         plan_checks.check_ann_search,
         plan_checks.check_neighbour_graph,
         plan_checks.check_indexed_chat,
+        plan_checks.check_daily_index_chat,
         plan_checks.check_capped_chat,
         plan_checks.check_streamed_chat,
         plan_checks.check_streamed_search,
@@ -36,13 +41,65 @@ def test_small_tables(spark, any_tables, check):
         plan_checks.check_ann_search,
         plan_checks.check_neighbour_graph,
         plan_checks.check_indexed_chat,
+        plan_checks.check_daily_index_chat,
         plan_checks.check_distinct_estimate,
     ],
 )
-def test_tables_large_enough_for_learned_cells(spark, larger_tables, check):
+def test_larger_tables(spark, larger_tables, check):
     check(spark, larger_tables)
 
 
+@pytest.fixture(scope="module")
+def off_topic_tables(spark, larger_tables, tmp_path_factory):
+    """The stored vectors, with made-up requests and turns whose vectors lie near no topic."""
+    vectors = np.random.default_rng(1).normal(size=(500, 64)).tolist()
+    columns = ("chunk_id", "exec_date", "chunk", "embedding")
+    stored = [tuple(map(row.get, columns)) for row in rows_of(larger_tables, "chunk_vectors")]
+    tables = {
+        "chunk_vectors": stored,
+        "search_requests": [(no, START, "", 10, one) for no, one in enumerate(vectors)],
+        "chat_turns": [(no // 4, no % 4, START, "?", None, one) for no, one in enumerate(vectors)],
+    }
+    return write_tables(tmp_path_factory.mktemp("off_topic"), tables)
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        plan_checks.check_ann_search,
+        plan_checks.check_indexed_chat,
+        plan_checks.check_capped_chat,
+        plan_checks.check_streamed_chat,
+        plan_checks.check_streamed_search,
+        plan_checks.check_context_growth,
+    ],
+)
+def test_recall_holds_for_questions_that_are_close_to_nothing(spark, off_topic_tables, check):
+    check(spark, off_topic_tables)
+
+
+def test_recall_holds_for_topics_that_arrive_after_the_cells_were_learned(spark, tmp_path):
+    late, asked = np.split(topical_vectors(4200, n_topics=100, seed=1), [4000])
+    stored = np.vstack([topical_vectors(4000, n_topics=12), late])
+    rows, spec = vector_frame(spark, stored, "chunk_id"), IndexSpec(64, quantized=False)
+    index = VectorIndex.build(str(tmp_path / "index"), spec, rows.where("chunk_id < 4000"))
+    first_centroids = index.cells.centroids
+    append_new(index, rows, "late topics")
+    assert (index.cells.centroids == first_centroids).all()
+
+    hits = index.searcher().search(vector_frame(spark, asked, "no"), ["no"]).collect()
+    tenth_best = np.sort(unit(asked) @ unit(stored).T)[:, -10]
+    assert sum(hit.score >= tenth_best[hit.no] - 1e-6 for hit in hits) >= 0.95 * 10 * len(asked)
+
+
+def test_each_request_has_twice_its_hits_as_candidates_cut_before_the_shuffle(spark, sample_tables):
+    asked = vector_frame(spark, np.random.default_rng(0).normal(size=(30, 64)), "topn")
+    candidates = indexed_chunks(spark, sample_tables).candidates(asked, ["topn"], requested_hits())
+    plan = executed_plan(candidates)
+    assert re.search("WindowGroupLimit.*58, Partial", plan) and "ArrowEvalPython" not in plan
+    assert tuples(candidates.groupBy("topn").count()) == [(k, 2 * k) for k in range(1, 30)]
+
+
 def test_recall_holds_in_tiles_for_vectors_without_clusters_and_a_crowded_cell(spark, tmp_path):
     vectors = np.random.default_rng(0).normal(size=(6300, 64)).tolist()
     stored = [(no, DATES[0], str(no), vectors[no if no % 3 else 0]) for no in range(6000)]

@@ -1,12 +1,16 @@
 """The chatbot and the comparison of its answers. All chat turns here are made up for the tests."""
 
+import json
 from dataclasses import dataclass
 
 import pytest
 
+from passagemill.models.served import ServedEmbedder, ServedLanguageModel
 from passagemill.operators.answer_quality import score_answer_pairs, summarize_scores
 from passagemill.operators.chat import Chatbot, replay
 from passagemill.plans import chat
+from passagemill.sources.endpoint import Endpoint
+from tests.awkward_tables import START, write_tables
 from tests.brute_force import answered_sessions
 from tests.support import frame, tuples
 
@@ -99,6 +103,64 @@ def test_without_served_models_the_result_names_the_offline_ones(spark, any_tabl
     assert all(row.embedding_model.startswith("latent-") for row in rows)
 
 
-def test_retrieval_helps_a_model_that_knows_only_its_context(spark, sample_tables):
+def test_a_stand_in_gets_scores_but_no_verdict(spark, sample_tables):
     verdicts = tuples(chat.answer_quality_review(spark, sample_tables), "criterion", "verdict")
-    assert verdicts == [("question_coverage", "better"), ("reply_agreement", "better")]
+    assert verdicts == [("question_coverage", "not_judged"), ("reply_agreement", "not_judged")]
+
+
+# What the made-up corpus says on each topic, and a question on it that shares none of its words.
+ADVICE = {"too loud?": "game hardware: a quiet fan", "so blurry?": "game hardware: new monitor"}
+
+
+@dataclass(frozen=True)
+class PretendServer(Endpoint):
+    """In process, embeds a question like its advice and replies as each model's name says."""
+
+    def exchange(self, request):
+        body = json.loads(request.data)
+        if request.full_url.endswith("/embeddings"):
+            vectors = [[float(text in pair) for pair in ADVICE.items()] for text in body["input"]]
+            items = [{"index": no, "embedding": vector} for no, vector in enumerate(vectors)]
+            return json.dumps({"data": items})
+        prompt = body["messages"][0]["content"]
+        best_passage = prompt.partition("\n AI: ")[2].partition("\n")[0]
+        known = next(advice for question, advice in ADVICE.items() if question in prompt)
+        reply = {
+            "trusts-passages": best_passage or "no idea",
+            "confused-by-passages": "no idea" if best_passage else known,
+            "grader": "A" if f"Answer A:\n{known}" in prompt else "B",
+        }[body["model"]]
+        return json.dumps({"choices": [{"message": {"content": reply}}]})
+
+
+SERVER = PretendServer("http://models.test/v1")
+EMBEDDER = ServedEmbedder(SERVER, "by-meaning", dim=len(ADVICE))
+
+
+@pytest.fixture
+def advice_tables(spark, tmp_path):
+    answers = [(no, 1, advice, 0) for no, advice in enumerate(ADVICE.values())]
+    turns = [(no, 0, START, *pair, None) for no, pair in enumerate([*ADVICE.items()] * 2)]
+    return write_tables(tmp_path, {"answers": answers, "chat_turns": turns})
+
+
+def test_served_models_retrieve_by_meaning_and_answer_from_the_passages(spark, advice_tables):
+    model = ServedLanguageModel(SERVER, "trusts-passages")
+    answered = chat.served_model_rag(spark, advice_tables, EMBEDDER, model)
+    columns = ("question", "answer", "n_hits", "embedding_model", "language_model")
+    assert tuples(answered, *columns) == (
+        sorted([(*pair, 2, "by-meaning", "trusts-passages") for pair in ADVICE.items()] * 2)
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "verdict"), [("trusts-passages", "better"), ("confused-by-passages", "worse")]
+)
+def test_the_review_tells_whether_retrieval_helps_or_harms(spark, advice_tables, name, verdict):
+    models = (ServedLanguageModel(SERVER, role) for role in (name, "grader"))
+    review = chat.answer_quality_review(spark, advice_tables, EMBEDDER, *models)
+    assert tuples(review, "criterion", "verdict") == [
+        ("model_preference", verdict),
+        ("question_coverage", "undecided"),
+        ("reply_agreement", verdict),
+    ]

@@ -1,6 +1,7 @@
 """The commands, chained as a user would. The corpus and the chat turns are made up for the test."""
 
 from passagemill.cli import main
+from passagemill.sources import storage
 from passagemill.sources.tables import table_path
 from tests.support import frame, settings, tuples
 
@@ -11,9 +12,13 @@ CORPUS = """answer_id;thread_id;text;votes
 """
 
 
-def test_from_csv_to_answers(spark, tmp_path, capsys):
+def test_from_csv_to_answers(spark, tmp_path, capsys, monkeypatch):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(shared))
+
     def run(command):
         main(command.format(d=tmp_path).split())
+        assert not list(shared.glob("step-*"))
 
     (tmp_path / "corpus.csv").write_text(CORPUS)
     run("convert-csv --input {d}/corpus.csv --output {d}/corpus")
@@ -38,8 +43,10 @@ def test_from_csv_to_answers(spark, tmp_path, capsys):
     run(
         "index --input {d}/live --exec-date 2025-03-02 --index-root {d} --index-name index --dim 64"
     )
+    run("recluster --index {d}/index --cells 3")
     run("search --index {d}/index --question soup --output {d}/hits")
     assert tuples(spark.read.parquet(f"{tmp_path}/hits"), "hit_rank", "answer_id")[0] == (1, 3)
+    assert shared.exists()
 
 
 def test_a_learned_model_is_picked_up_from_the_settings(spark, awkward_tables, tmp_path):

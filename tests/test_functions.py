@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from passagemill.functions import prompts, text, vectors
 from passagemill.functions.sampling import is_sampled
+from passagemill.plans.corpus import sort_by_length
+from tests.awkward_tables import write_tables
 from tests.support import frame
 
 
@@ -102,3 +104,10 @@ def test_a_sample_depends_on_its_seed_and_not_on_partitions(spark):
     chosen = sample(1, 1)
     assert chosen == sample(1, 7) != sample(2, 1)
     assert abs(len(chosen) - 1000) < 5 * math.sqrt(950)
+
+
+def test_the_corpus_is_sorted_longest_first_with_ties_by_id_and_nulls_last(spark, tmp_path):
+    texts = {7: "🎮🎮🎮", 2: "abc", 9: None, 4: "", 5: "abcd", 1: None, 8: "ab"}
+    data_dir = write_tables(tmp_path, {"answers": [(no, 1, text, 0) for no, text in texts.items()]})
+    rows = sort_by_length(spark, data_dir).collect()
+    assert [row.answer_id for row in rows] == [5, 2, 7, 8, 4, 1, 9]

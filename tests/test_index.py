@@ -1,3 +1,5 @@
+import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -14,8 +16,20 @@ from passagemill.jobs.retrieval import embed_for_index
 from passagemill.models.embedding import HashingEmbedder
 from passagemill.operators.cells import Cells
 from passagemill.operators.inference import ModelMismatch, embed_chunks
-from passagemill.sources.storage import write_parquet
-from tests.support import arrow_table, executed_plan, failing_at, file_times, frame, tuples
+from passagemill.plans.indexing import index_recluster
+from passagemill.sources.storage import materialize, write_parquet
+from tests.brute_force import Store, unit
+from tests.support import (
+    arrow_table,
+    executed_plan,
+    failing_at,
+    file_times,
+    frame,
+    rows_of,
+    topical_vectors,
+    tuples,
+    vector_frame,
+)
 
 ROWS = "chunk_id bigint, chunk string, embedding array<float>"
 AXES = Cells(np.array([10, 20]), np.eye(2))
@@ -40,7 +54,7 @@ def test_a_load_accounts_for_every_row(spark, path):
     assert loading.append_new(index, first, "first", ["chunk_id"]) == LoadReport(4, 0, 2, 2)
     assert file_times(path) == before
     assert tuples(index.entries(), "chunk_id", "em") == [(2, NORTH), (6, [-0.49999, 2.0])]
-    rejected = tuples(index.rejected.read(), "chunk_id", "reason")
+    rejected = tuples(index.rejected(), "chunk_id", "reason")
     assert rejected == [(3, "null_vector"), (4, "zero_quantized")]
 
 
@@ -166,3 +180,74 @@ def test_compaction_and_reclustering_keep_quantized_vectors_and_the_old_index(sp
 def test_reclustering_keeps_a_vector_that_a_second_quantization_would_erase(spark, path):
     old = VectorIndex.build(path, IndexSpec(2), frame(spark, [(1, "a", [-1.6e-5, 0.0])], ROWS))
     assert tuples(rebuilding.recluster(old, f"{path}-new").entries(), "em") == [([-0.00001, 0.0],)]
+
+
+def test_an_index_that_starts_small_learns_more_cells_as_it_grows(spark, path, probed_cells):
+    vectors = topical_vectors(50_300, n_topics=60)
+    rows = vector_frame(spark, vectors[:50_100], "chunk_id")
+    index = VectorIndex.open_or_create(path, IndexSpec(64), rows.where("chunk_id < 100"))
+    loading.append_new(index, rows.where("chunk_id < 100"), "first day")
+    opened_early, early_searcher = VectorIndex.open(spark, path), index.searcher()
+    assert len(index.cells) == 2
+    loading.append_new(index, rows, "later")
+    assert len(opened_early.cells) > 30 and early_searcher.entries.count() == 100
+    assert sorted(index.entries().select("chunk_id").toArrow()[0].to_pylist()) == [*range(50_100)]
+
+    asked = vectors[50_100:]
+    hits = opened_early.searcher().search(vector_frame(spark, asked, "no"), ["no"]).collect()
+    tenth_best = np.sort(unit(asked) @ unit(vectors[:50_100]).T)[:, -10]
+    assert sum(hit.score >= tenth_best[hit.no] - 1e-5 for hit in hits) >= 0.95 * 10 * len(asked)
+    assert sum(probed_cells) < 0.25 * len(asked) * len(index.cells)
+
+
+@pytest.mark.parametrize("version", [(), ("chunk_id",)], ids=["mirror", "upsert"])
+def test_mirrored_and_upserted_indexes_grow_too_even_from_nothing(spark, path, version):
+    spec = IndexSpec(2, key=("chunk",), version=version)
+    circle = [(no, str(no), [math.cos(no), math.sin(no)]) for no in range(400)]
+    for day, batch in enumerate([[(-1, "bad", None)], circle], 1):
+        rows = frame(spark, batch, ROWS)
+        if version:
+            loading.upsert(VectorIndex.open_or_create(path, spec, rows), rows, str(day))
+        else:
+            loading.mirror(path, spec, rows, date(2025, 1, day))
+    cell_ids = tuples(VectorIndex.open(spark, path).entries(), "cell_id")
+    assert len(cell_ids) == 400 and len(set(cell_ids)) == 4
+
+
+def test_a_load_judges_its_snapshot_once_and_reads_only_the_stored_digests(spark, path):
+    rows = materialize(frame(spark, [(1, "a", EAST), (2, "b", NORTH), (3, "c", None)], ROWS))
+    index = VectorIndex.build(path, IndexSpec(2, key=("chunk",)), rows.where("chunk_id = 1"), AXES)
+    plan = executed_plan(index.entries_for(loading.new_rows(index, rows, ["chunk_id"]), AXES))
+    assert plan.count("wrong_dimension") == 1
+    assert sorted(re.findall("ReadSchema: struct<(.*)>", plan)) == [
+        "chunk_digest:binary",
+        "chunk_id:bigint,chunk:string,embedding:array<float>",
+    ]
+
+
+def test_opening_an_index_for_search_reads_no_entry(spark, path):
+    index = VectorIndex.build(path, IndexSpec(2), frame(spark, [(1, "a", EAST)], ROWS), AXES)
+    loading.append_new(index, frame(spark, [(2, "b", NORTH), (3, "c", [2.0, 1.0])], ROWS), "more")
+    for stored in Path(path).rglob("cell_id=*/*.parquet"):
+        stored.write_text("made unreadable for the test")
+    searcher = index.searcher()
+    assert searcher.n_entries == 3 and searcher.min_cosines == pytest.approx([0.8**0.5, 1])
+
+
+def test_reclustering_keeps_every_entry_in_its_nearest_of_good_cells(spark, any_tables):
+    store = Store(any_tables, quantized=True)
+    rows = sorted(index_recluster(spark, any_tables).collect())
+    dates = {row["chunk_id"]: row["exec_date"] for row in rows_of(any_tables, "chunk_vectors")}
+    assert [row[:4] for row in rows] == [
+        (key, dates[key], store.text[key], store.vectors[no].tolist())
+        for key, no in sorted(store.place.items())
+    ]
+    if rows:
+        units, n_cells = unit([row.em for row in rows]), math.ceil(math.sqrt(len(rows)))
+        centroids = {(row.cell_id, *row.centroid) for row in rows}
+        assert len(centroids) == len({row.cell_id for row in rows}) <= n_cells
+        own = (units * [row.centroid for row in rows]).sum(axis=1)
+        assert ((units @ unit(np.array([*centroids])[:, 1:]).T).max(axis=1) <= own + 1e-6).all()
+        seeded = (units @ units[::n_cells].T).argmax(axis=1)
+        one_step = sum(np.linalg.norm(units[seeded == cell].sum(axis=0)) for cell in set(seeded))
+        assert own.mean() >= one_step / len(rows) - 0.01

@@ -73,6 +73,15 @@ def test_an_unfinished_snapshot_is_never_indexed(spark, answers, root):
     assert refresh(answers, DAYS[0], snapshots, index).n_added == 2
 
 
+def test_a_rerun_whose_model_fails_leaves_the_good_snapshot(spark, answers, root):
+    snapshots = open_snapshots(spark, root)
+    embedding.write_snapshot(answers, snapshots, DAYS[0])
+    good = tuples(snapshots.read(DAYS[0]))
+    with pytest.raises(Exception, match="the model was called"):
+        embedding.write_snapshot(answers, snapshots, DAYS[0], Recipe(PickyEmbedder(refuses="old")))
+    assert snapshots.dates() == [DAYS[0]] and tuples(snapshots.read(DAYS[0])) == good
+
+
 def test_known_chunks_never_reach_the_model(spark, answers, root):
     embedding.write_snapshot(answers, open_snapshots(spark, root), DAYS[0])
     today = frame(spark, [(7, "old game hardware"), (8, "new game hardware")], CORPUS)

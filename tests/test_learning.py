@@ -7,7 +7,10 @@ import pytest
 
 from passagemill.index.store import load_cells
 from passagemill.jobs.indexing import train_and_store_cells
+from passagemill.models.words import spaced
 from passagemill.operators import text_model
+from passagemill.operators.clustering import cells_for_index
+from passagemill.operators.training import sum_over_batches
 from passagemill.plans import embedding, indexing, vectors
 from passagemill.sources.tables import read_table
 from tests.brute_force import Store, is_usable, unit
@@ -74,7 +77,7 @@ def test_cells_are_learned_without_a_start_and_stored(spark, sample_tables, tmp_
     clustering, n_skipped = train_and_store_cells(rows, path, 64, n_cells=12)
     assert n_skipped == rows.count() - len(Store(sample_tables).place)
     stored = load_cells(spark, path)
-    assert len(stored) == 12 and stored.margin == clustering.cells.margin
+    assert len(stored) == 12 and stored.capacity == clustering.cells.capacity
     assert np.allclose(stored.centroids, clustering.cells.centroids)
 
 
@@ -126,4 +129,35 @@ def test_the_learned_model_embeds_every_chunk_and_question(spark, any_tables):
     assert table["kind"].to_pylist().count("chunk") == n_chunks
     assert table.num_rows == n_chunks + len(rows_of(any_tables, "saved_questions"))
     lengths = np.linalg.norm(np.reshape(table["embedding"].to_pylist(), (-1, 64)), axis=1)
-    assert set(lengths.round(5)) <= {0, 1}
+    has_word = [bool(spaced(text).split()) for text in table["text"].to_pylist()]
+    is_chunk = np.array(table["kind"]) == "chunk"
+    assert set(lengths.round(5)) <= {0, 1} and (lengths.round(5) == has_word)[is_chunk].all()
+
+
+def test_no_word_of_a_large_vocabulary_is_lost(spark):
+    words = [f"word{no}" for no in range(80_000)]
+    texts = [(" ".join(words[start : start + 40]),) for start in range(0, len(words), 40)]
+    model = text_model.train_embedder(frame(spark, texts, "chunk string"), dim=4, passes=1)
+    assert model.embed_documents(words).any(axis=1).all()
+
+
+def test_a_model_beyond_the_broadcast_limit_is_refused_rather_than_shrunk(spark, tiny_limits):
+    rows = spark.range(20_000).selectExpr("'text' AS chunk", "array(float(1), float(id)) embedding")
+    with pytest.raises(ValueError, match="word features are needed"):
+        text_model.train_embedder(rows)
+    with pytest.raises(ValueError, match="24 centroids are needed"):
+        cells_for_index(rows, 2)
+
+
+def test_index_cells_are_learned_from_every_row(spark):
+    vectors = np.random.default_rng(0).normal(1, 1, size=(9000, 3)).astype(np.float32)
+    mostly_missing = [None] * 50_000 + vectors.tolist()
+    rows = frame(spark, list(zip(mostly_missing)), "embedding array<float>")
+    (centroid,) = cells_for_index(rows, 3, n_cells=1).centroids
+    assert centroid == pytest.approx(unit(unit(vectors).sum(axis=0)), abs=1e-12)
+
+
+def test_large_sums_are_added_block_by_block(spark):
+    pattern = np.arange(3 * 1500.0).reshape(3, 1500) * [[1], [0], [1]]
+    total = sum_over_batches(spark.range(10), lambda batch: pattern * len(batch), pattern.shape)
+    assert (total == 10 * pattern).all()

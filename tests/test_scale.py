@@ -1,19 +1,33 @@
 """What keeps the jobs working on large and skewed tables."""
 
 import re
+from dataclasses import dataclass
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from passagemill.operators import keywords
+from passagemill.operators.approximate import bulk_exact_search
 from passagemill.operators.cells import collect_cells
+from passagemill.operators.clustering import suitable_cell_count
 from passagemill.operators.joins import salted_join
 from passagemill.operators.ranking import total_before
 from passagemill.operators.search import exact_search, lookup_chunks, once_per_vector
-from passagemill.plans import chat, corpus, search, vectors
+from passagemill.plans import chat, corpus, embedding, indexing, search, vectors
 from passagemill.sources.tables import read_table
 from tests.plan_checks import check_ann_search, check_indexed_chat, check_neighbour_graph
-from tests.support import assert_same_rows, executed_plan, frame, run_sql, settings, tuples
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    frame,
+    run_sql,
+    settings,
+    topical_vectors,
+    tuples,
+    vector_frame,
+)
 from tests.test_plans_against_sql import PLANS
 
 SQL_OF = dict(PLANS)
@@ -29,6 +43,8 @@ SQL_OF = dict(PLANS)
         search.cell_probe_search,
         search.prefix_recall,
         search.score_distribution,
+        search.lookup_chunks,
+        chat.rag_chat_replay,
         chat.compare_answers,
         corpus.corpus_chunking,
     ],
@@ -134,3 +150,40 @@ def test_the_hits_of_a_popular_chunk_are_split_over_tasks(spark):
     }
     with settings(spark, small_cluster):
         assert "skew=true" in executed_plan(lookup_chunks(hits, chunks))
+
+
+def test_exact_search_for_many_questions_skips_most_cells_and_keeps_every_tie(spark, probed_cells):
+    stored, asked = np.split(topical_vectors(6400, n_topics=8), [6000])
+    stored = np.vstack([stored, 2 * stored[:1500], np.tile(asked[0], (1500, 1))])
+    asked[-20:] = np.random.default_rng(0).normal(size=(20, 64))
+    tables = vector_frame(spark, asked, "question_id"), vector_frame(spark, stored, "chunk_id")
+    expected = exact_search(*tables, 64).toArrow()
+    limits = {"spark.passagemill.broadcast.maxRows": 100, "spark.passagemill.block.maxRows": 300}
+    with settings(spark, limits):
+        assert_same_rows(bulk_exact_search(*tables, 64, ["question_id"]).toArrow(), expected)
+    assert 0 < sum(probed_cells) < 0.3 * len(asked) * suitable_cell_count(len(stored))
+
+
+@dataclass(frozen=True)
+class TaskTeller:
+    """Embeds and answers with the number of the task that calls it."""
+
+    name: str = "task-teller"
+    dim: int = 2
+    batch_size: int = 1000
+
+    def embed_documents(self, texts):
+        return [[1, TaskContext.get().partitionId()]] * len(texts)
+
+    embed_queries = embed_documents
+
+    def generate(self, prompts):
+        return list(map(str, self.embed_documents(prompts)))
+
+
+@pytest.mark.parametrize(
+    "plan", [chat.generate_answers, embedding.embed_queries, indexing.model_migration]
+)
+def test_model_calls_after_a_small_shuffle_are_spread_over_tasks(spark, sample_tables, plan):
+    results = plan(spark, sample_tables, TaskTeller())
+    assert len({str(row[-1]) for row in results.collect()}) >= 8

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from passagemill.functions.scoring import best_pairs
+from passagemill.functions.scoring import best_pairs, rough_candidates
 from tests.brute_force import unit
 
 
@@ -49,6 +49,10 @@ def test_scores_closer_than_single_precision_are_told_apart():
 def test_a_shortlist_returns_true_unrounded_cosines():
     rng = np.random.default_rng(0)
     question, rows = rng.normal(size=(1, 64)), rng.normal(size=(500, 64))
-    pairs = best_pairs(question, rows, np.array([5]), candidates_per_hit=2)
+    pairs, rough_scores = rough_candidates(question, rows, np.array([5]), np.array([-np.inf]))
     best = np.sort(unit(rows) @ unit(question[0]))[::-1][:5]
     np.testing.assert_allclose(pairs.score, best, rtol=0, atol=1e-14)
+    np.testing.assert_allclose(rough_scores, best, rtol=0, atol=1e-6)
+
+    above_floor, _ = rough_candidates(question, rows, np.array([5]), best[2:3])
+    assert above_floor.row.tolist() == pairs.row[:3].tolist()

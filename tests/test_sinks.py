@@ -11,8 +11,8 @@ import pytest
 from passagemill.jobs.indexing import push_to_search_server
 from passagemill.plans import indexing
 from passagemill.sources.endpoint import Endpoint
-from passagemill.sources.sinks import Delivery, UnreliableFolderClient, deliver
-from tests.support import frame, rows_of, tuples
+from passagemill.sources.sinks import Delivery, UnreliableFolderClient, deliver, summarize_receipts
+from tests.support import file_times, frame, rows_of, tuples
 
 ROWS = "chunk_id bigint, chunk string, embedding array<float>"
 
@@ -130,3 +130,31 @@ def test_a_snapshot_pushed_twice_is_in_the_search_server_once(spark, tmp_path):
 def test_a_delivery_needs_a_writer():
     with pytest.raises(ValueError):
         Delivery(writers=0)
+
+
+def test_a_delivery_report_accounts_for_every_writer_and_sends_once(spark, any_tables, tmp_path):
+    rows = rows_of(any_tables, "chunk_vectors")
+    n_rows = Counter(row["exec_date"] for row in rows)
+    n_missing = Counter(row["exec_date"] for row in rows if row["embedding"] is None)
+    sink = partial(UnreliableFolderClient, str(tmp_path))
+    delivery = Delivery(batch_rows=20, pause_seconds=0)
+    report = indexing.delivery_report(spark, any_tables, sink, delivery)
+    sent = file_times(tmp_path)
+    writers = sorted(report.collect())
+    assert file_times(tmp_path) == sent
+    assert [writer[:4] for writer in writers] == [
+        (day, no, n_rows[day], n_missing[day]) for day in sorted(n_rows) for no in range(3)
+    ]
+    for writer in writers:
+        assert writer.n_batches == -(-(writer.rows_stored + writer.rows_failed) // 20)
+        assert bool(writer.rows_failed) <= writer.n_abandoned <= writer.rows_failed
+        assert writer.n_attempts == 2 * writer.n_batches + writer.n_abandoned
+        n_rows[writer.exec_date] -= writer.rows_stored + writer.rows_failed
+        n_missing[writer.exec_date] -= writer.rows_failed
+    assert not any(n_rows.values()) and not any(n_missing.values())
+
+
+def test_an_idle_writer_is_reported_with_zeros(spark):
+    schema = "status string, writer_no int, batch_no int, attempts int"
+    receipts = frame(spark, [("stored", 0, 0, 3), ("failed", 0, 0, 3), ("stored", 0, 1, 1)], schema)
+    assert tuples(summarize_receipts(receipts, 2)) == [(0, 2, 1, 2, 1, 4), (1, 0, 0, 0, 0, 0)]

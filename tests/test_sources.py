@@ -72,6 +72,23 @@ def test_a_csv_record_that_does_not_fit_fails_the_job(spark, tmp_path, record):
         csv_corpus.csv_to_parquet(spark, f"{tmp_path}/csv", f"{tmp_path}/parquet")
 
 
+def test_a_bad_record_leaves_the_earlier_conversion_as_it_was(spark, tmp_path):
+    write_files(tmp_path, {"csv/corpus.csv": f"{csv_corpus.HEADER}\nx;2;a;3\n".encode()})
+    storage.write_parquet(spark.range(3), f"{tmp_path}/parquet")
+    before = file_times(tmp_path / "parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|TASK_WRITE_FAILED|does not fit"):
+        csv_corpus.csv_to_parquet(spark, f"{tmp_path}/csv", f"{tmp_path}/parquet")
+    assert file_times(tmp_path / "parquet") == before
+    assert spark.read.parquet(f"{tmp_path}/parquet").count() == 3
+
+
+def test_replaced_output_is_kept_out_of_sight(spark, tmp_path):
+    for n_rows in (3, 5):
+        storage.write_parquet(spark.range(n_rows), f"{tmp_path}/day=1", replace=True)
+    (replaced,) = tmp_path.glob(".*.replaced")
+    assert spark.read.parquet(str(tmp_path)).count() == 5 and (replaced / "_SUCCESS").exists()
+
+
 def test_malformed_records_are_quarantined_with_their_raw_text(spark, tmp_path):
     records = frame(spark, [(1, "1;2;a;3"), (2, '1;2;"a;3')], "record_id bigint, raw_record string")
     csv_corpus.import_records(records, f"{tmp_path}/out")

@@ -100,7 +100,7 @@ def test_the_index_keeps_each_texts_newest_vector(spark, awkward_tables, root, r
     assert_same_rows(entries.toArrow(), run_sql(awkward_tables, streams_sql.NEWEST_ENTRY_PER_TEXT))
     statuses = vectors_sql.VECTOR_STATUSES
     faults = f"SELECT chunk_id, status AS reason FROM ({statuses}) WHERE status <> 'ok'"
-    rejected = index.rejected.read().select("chunk_id", "reason")
+    rejected = index.rejected().select("chunk_id", "reason")
     assert_same_rows(rejected.toArrow(), run_sql(awkward_tables, faults))
 
 
