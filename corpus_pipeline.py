@@ -1,4 +1,4 @@
-"""From raw documents to training ids: language filter, two deduplications, decontamination, encoding.
+"""From raw documents to training ids: filter by language, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return whole rows with
 every column unchanged, extra ones included, and no rows for no rows.
