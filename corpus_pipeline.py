@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept. All but the last ret
 every column unchanged, extra ones included, and no rows for no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from passagemill.llm.decontamination import drop_contaminated
@@ -11,7 +14,8 @@ from passagemill.llm.exact_duplicates import drop_exact_duplicates
 from passagemill.llm.language_id import keep_identified, learn_languages
 from passagemill.llm.near_duplicates import drop_near_duplicates
 from passagemill.llm.queries import is_held_out, piece_ids, read
-from passagemill.sources.storage import materialize
+from passagemill.session import get_session
+from passagemill.sources.storage import materialize, temporary_tables, write_parquet
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the ids, as Parquet")
+    args = parser.parse_args(argv)
+    spark = get_session("passagemill corpus pipeline")
+    with temporary_tables(spark):
+        write_parquet(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
