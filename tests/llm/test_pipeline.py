@@ -50,5 +50,6 @@ def test_each_stage_removes_its_own_cases_and_passes_whole_rows_on(spark, folder
 
 
 def test_an_empty_corpus_runs_through(spark, folder):
-    result = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/ids"])
+    result = spark.read.parquet(f"{folder}/ids")
     assert result.columns == ["doc_id", "n_tokens", "ids", "round_trip"] and result.count() == 0
