@@ -1,13 +1,14 @@
-import shutil
+import os
 import zlib
 
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from passagemill.llm import simple8b
+from passagemill.llm import simple8b, token_files
 from passagemill.llm.token_files import read_frames, read_token_files, write_token_files
 from tests.llm.corpora import documents, in_order, odd_rows
 
@@ -61,16 +62,25 @@ def test_odd_rows_are_written_in_order_and_read_back(spark, byte_file, tmp_path)
     assert len(files) > 1 and doc_ids == [row.doc_id for row in stored]
 
 
-def test_only_whole_files_of_the_manifest_count(spark, byte_file, tmp_path):
+def test_only_whole_files_of_the_manifest_count(spark, byte_file, tmp_path, monkeypatch):
+    write_file = token_files._write_file
+
+    def write_and_die_once(*arguments):
+        rows = list(write_file(*arguments))
+        if rows and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return iter(rows)
+
+    monkeypatch.setattr(token_files, "_write_file", write_and_die_once)
     docs, path = documents(spark, [(1, "a")]), tmp_path / "tokens"
     write_token_files(docs, str(path), byte_file, end_id=-100)
-    (written,) = path.glob("*.s8b")
-    shutil.copy(written, path / "tokens-0000000-lost-attempt.s8b")
+    assert len(list(path.glob("*.s8b"))) == 2
     assert [row.ids for row in read_token_files(spark, str(path)).collect()] == [[64, -100]]
 
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(path), byte_file, end_id=2)
-    written.write_bytes(b"")
+    for written in path.glob("*.s8b"):
+        written.write_bytes(b"")
     with pytest.raises(Exception, match="does not hold the ids"):
         read_token_files(spark, str(path)).collect()
 
