@@ -9,11 +9,13 @@ from pyspark.sql.types import StructType
 
 from passagemill.sources.storage import (
     complete_partitions,
+    draft_folder,
     is_complete,
     join_path,
     mark_complete,
     no_rows,
     parquet_writer,
+    publish,
     write_parquet,
 )
 
@@ -28,7 +30,7 @@ class SnapshotStore:
         self.schema = StructType.fromDDL(schema)
 
     def path(self, exec_date: date) -> str:
-        return join_path(self.root, f"exec_date={exec_date.isoformat()}")
+        return _folder(self.root, exec_date)
 
     def is_complete(self, exec_date: date) -> bool:
         return is_complete(self.spark, self.path(exec_date))
@@ -49,12 +51,13 @@ class SnapshotStore:
         """
         seen = Observation()
         writer = parquet_writer(rows.observe(seen, F.collect_set("exec_date").alias("dates")))
-        writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.root, mode="overwrite", partitionBy="exec_date")
-        filled = set(seen.get["dates"])
+        with draft_folder(self.spark, self.root) as draft:
+            writer.save(draft, partitionBy="exec_date")
+            filled = set(seen.get["dates"])
+            for exec_date in filled:
+                mark_complete(self.spark, _folder(draft, exec_date))
+                publish(self.spark, _folder(draft, exec_date), self.path(exec_date))
         empty = set(dates) - filled
-        for exec_date in filled:
-            mark_complete(self.spark, self.path(exec_date))
         for exec_date in empty:
             self.write(no_rows(self.spark, self.schema), exec_date)
         return sorted(filled | empty)
@@ -78,3 +81,7 @@ class SnapshotStore:
         """Every complete snapshot with its date, oldest first."""
         dates, rows = self.dates(), self.read_all()
         return ((exec_date, rows.where(F.col("exec_date") == exec_date)) for exec_date in dates)
+
+
+def _folder(root: str, exec_date: date) -> str:
+    return join_path(root, f"exec_date={exec_date.isoformat()}")

@@ -104,17 +104,44 @@ def write_parquet(
     """Write rows and return their number.
 
     Anything at the path is an error, except an earlier flat Parquet output if ``replace`` is set.
-    That output stays in place until the new one is complete. It is then kept beside it, as a hidden
-    folder whose name ends in ``.replaced``.
+    That output stays in place until the new one is complete; see `publish`.
     """
-    if replace and exists(rows.sparkSession, path):
-        return _replace_parquet(rows, path, partition_by)
+    spark = rows.sparkSession
+    if replace and exists(spark, path):
+        if _holds_foreign_files(spark, path):
+            raise FileExistsError(f"{path} holds something other than an earlier Parquet output")
+        with draft_folder(spark, qualify(spark, path).rpartition("/")[0]) as draft:
+            n_rows = write_parquet(rows, draft, partition_by=partition_by)
+            publish(spark, draft, path)
+        return n_rows
     written = Observation()
     writer = parquet_writer(rows.observe(written, F.count("*").alias("n_rows")))
     writer.partitionBy(*partition_by).save(path)
     return written.get["n_rows"]
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path under ``parent`` that readers skip. What is left there afterwards is removed."""
+    path = join_path(parent, f".{uuid.uuid4().hex}.draft")
+    try:
+        yield path
+    finally:
+        file_system, draft = _resolve(spark, path)
+        file_system.delete(draft, True)
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Move a folder to ``path``. What was there is kept beside it as a hidden ``.*.replaced``."""
+    file_system, target = _resolve(spark, qualify(spark, path))
+    moves = [(_resolve(spark, finished)[1], target)]
+    if file_system.exists(target):
+        kept = target.getParent().suffix(f"/.{target.getName()}.{uuid.uuid4().hex}.replaced")
+        moves.insert(0, (target, kept))
+    if not all(file_system.rename(*move) for move in moves):
+        raise OSError(f"could not put {finished} in place of {path}")
+
+
 def save_and_reload(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new folder and return the stored copy."""
     parquet_writer(rows).partitionBy(*partition_by).save(path)
@@ -174,23 +201,6 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def _replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    if _holds_foreign_files(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds something other than an earlier Parquet output")
-    file_system, target = _resolve(rows.sparkSession, qualify(rows.sparkSession, path))
-    beside = target.getParent().suffix(f"/.{target.getName()}.{uuid.uuid4().hex}")
-    draft = beside.suffix(".draft")
-    try:
-        n_rows = write_parquet(rows, draft.toString(), partition_by=partition_by)
-    except Exception:
-        file_system.delete(draft, True)
-        raise
-    for source, destination in ((target, beside.suffix(".replaced")), (draft, target)):
-        if not file_system.rename(source, destination):
-            raise OSError(f"could not put {draft.toString()} in place of {path}")
-    return n_rows
-
-
 def _holds_foreign_files(spark: SparkSession, path: str) -> bool:
     file_system, folder = _resolve(spark, path)
     patterns = (folder.suffix(f"/{names}") for names in ("*", _OUTPUT_FILES))
