@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import SEED_STEP, mix, offsets_of, owners_of, runs, to_strings
 from passagemill.llm.rows import text
-from passagemill.llm.tasks import slices, with_computed
+from passagemill.llm.tasks import slices, use_small_batches, with_computed
 from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize_counted
 
@@ -56,6 +56,7 @@ def learn_languages(labelled: DataFrame, dim: int = 2048) -> LanguageModel:
             if total.any():
                 yield pa.record_batch({"lang": [lang], "vector": [total]})
 
+    use_small_batches(labelled.sparkSession)
     examples = labelled.select(F.col("lang").cast("string"), text()).where("lang IS NOT NULL")
     sums, n_sums = materialize_counted(
         examples.mapInArrow(bundle, "lang string, vector array<bigint>")

@@ -13,23 +13,24 @@ from passagemill.llm.arrays import as_binary, as_lists, from_binary, to_strings
 # How much text to encode at once: a larger slice repeats more of its words.
 ENCODING_SLICE_BYTES = 2 << 20
 
-_MAX_REMEMBERED = 650_000
 _MAX_REMEMBERED_CHARS = 32
 
 
 class SegmentEncoder:
-    """Encodes the distinct segments of a batch, and remembers a bounded number for later batches.
+    """Encodes the distinct segments of a batch, and remembers them for later batches.
 
     ``find_cuts`` marks the bytes before which the tokenizer is certain to start afresh, so the ids
     are those of the whole texts. ``encode`` maps distinct segments, in sorted order, to their ids.
+    About ``capacity`` segments are remembered, at 150 bytes each.
     """
 
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
+        capacity: int = 650_000,
     ):
-        self.find_cuts, self.encode = find_cuts, encode
+        self.find_cuts, self.encode, self.capacity = find_cuts, encode, capacity
         self.remembered: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -45,9 +46,9 @@ class SegmentEncoder:
     def _ids_of(self, segments: list[str]) -> pa.BinaryArray:
         packed = list(map(self.remembered.get, segments))
         new = sorted((no for no, ids in enumerate(packed) if ids is None), key=segments.__getitem__)
-        if len(self.remembered) + len(new) > _MAX_REMEMBERED:
+        if len(self.remembered) + len(new) > self.capacity:
             # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self.remembered = dict(islice(self.remembered.items(), _MAX_REMEMBERED // 2))
+            self.remembered = dict(islice(self.remembered.items(), self.capacity // 2))
         for no, ids in zip(new, self.encode([segments[no] for no in new]), strict=True):
             packed[no] = array("i", ids).tobytes()
             if len(segments[no]) <= _MAX_REMEMBERED_CHARS:

@@ -12,6 +12,9 @@ from passagemill.llm.tasks import per_worker, with_computed
 from passagemill.llm.tokenizer_files import TokenizerFile
 from passagemill.llm.viterbi import SharedPrefixViterbi
 
+# Fewer than for a tokenizer library, since the Viterbi pass keeps tables of its own.
+_REMEMBERED_WORDS = 280_000
+
 
 def encode_pieces(docs: DataFrame, model_file: TokenizerFile) -> DataFrame:
     """Add each text's ``ids``, and ``round_trip``: whether decoding them gives the text back.
@@ -48,7 +51,7 @@ def decode_pieces(rows: DataFrame, model_file: TokenizerFile) -> DataFrame:
 
 def _codec(content: bytes) -> tuple[PieceModel, SegmentEncoder]:
     model = PieceModel(content)
-    return model, SegmentEncoder(model.find_cuts, SharedPrefixViterbi(model))
+    return model, SegmentEncoder(model.find_cuts, SharedPrefixViterbi(model), _REMEMBERED_WORDS)
 
 
 def _checked(model_file: TokenizerFile) -> bytes:

@@ -18,7 +18,7 @@ from passagemill.llm.piece_model import PieceModel
 
 _IMPOSSIBLE = -math.inf
 _UNKNOWN_PENALTY = 10.0
-_MAX_REMEMBERED_STEPS = 1_000_000
+_MAX_REMEMBERED_STEPS = 500_000
 
 
 class SharedPrefixViterbi:

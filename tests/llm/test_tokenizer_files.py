@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from passagemill.llm import segments
+from passagemill.llm.segments import SegmentEncoder
 from passagemill.llm.tokenizer_files import library_encoder
 
 FRAGMENTS = [*"   \n\n\r\t\x1c\x85\xa0\u2003.,'|<1é▁🎮s", "the", "'ll", "<|endoftext|>", "</s>"]
@@ -46,15 +46,14 @@ def test_marked_segments_give_the_pieces_of_whole_texts(piece_file, texts):
     assert encoded.to_pylist() == piece_library(piece_file.content).encode(texts)
 
 
-def test_a_segment_is_encoded_once_until_memory_runs_short(monkeypatch):
-    monkeypatch.setattr(segments, "_MAX_REMEMBERED", 6)
+def test_a_segment_is_encoded_once_until_memory_runs_short():
     asked = []
 
     def lengths(words):
         asked.extend(words)
         return [[len(word)] for word in words]
 
-    encoder = segments.SegmentEncoder(lambda content: content == ord(" "), lengths)
+    encoder = SegmentEncoder(lambda content: content == ord(" "), lengths, capacity=6)
     for no in range(10):
         assert encoder(pa.array([f" the the w{no}", None])).to_pylist() == [[4, 4, 3], []]
     assert asked.count(" the") == 1 and len(encoder.remembered) <= 6
