@@ -6,63 +6,67 @@ _FOLDED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.a
 _NON_SPACE = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _word_lists(table: str, key: str, text: str, word: str) -> str:
+    return f"SELECT {key} AS id, regexp_extract_all({text}, {word}) AS w FROM {table}"
+
+
+def _words(word_lists: str, width: int) -> str:
+    """Each word with its ``place`` of ``n``, and the ``run`` of up to ``width`` that it begins."""
+    return f"""
+    SELECT *, list(word) OVER (
+        PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
+    FROM (
+        SELECT id, len(w) AS n, unnest(range(1, len(w) + 1)) AS place, unnest(w) AS word
+        FROM {word_lists})"""
+
+
 BENCHMARK_OVERLAP = f"""
-WITH docs AS (SELECT doc_id, regexp_extract_all({_FOLDED}, {_ALPHANUMERIC}) AS w FROM documents),
-items AS (SELECT item_id, regexp_extract_all({_FOLDED}, {_ALPHANUMERIC}) AS w FROM benchmark),
-patterns AS (
-    SELECT item_id::VARCHAR AS item_id, least(len(w), 10) AS width,
-        unnest([array_to_string(w[i:i + 9], ' ') FOR i IN range(1, greatest(len(w) - 8, 2))]) AS run
-    FROM items WHERE len(w) > 0),
+WITH docs AS ({_word_lists("documents", "doc_id", _FOLDED, _ALPHANUMERIC)}),
+items AS ({_word_lists("benchmark", "item_id::VARCHAR", _FOLDED, _ALPHANUMERIC)}),
+patterns AS (SELECT id AS item_id, run FROM ({_words("items", 10)}) WHERE len(run) = least(n, 10)),
 runs AS (
-    SELECT doc_id, unnest(range(1, len(w) - width + 2)) AS place,
-        unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)]) run
-    FROM docs, (SELECT DISTINCT width FROM patterns)),
+    SELECT id, place, run[:width] AS run
+    FROM ({_words("docs", 10)}), (SELECT DISTINCT len(run) AS width FROM patterns)),
 hits AS (
-    SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+    SELECT id, item_id, unnest(range(place, place + len(run))) AS place
     FROM runs JOIN patterns USING (run)),
 totals AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS listed
-    FROM hits GROUP BY doc_id)
-SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, totals.n_hit IS NOT NULL AS contaminated
-FROM docs LEFT JOIN totals USING (doc_id)
+    FROM hits GROUP BY id)
+SELECT id AS doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+    totals.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN totals USING (id)
 """
 
 NEAR_COPY_GROUPS = f"""
-WITH RECURSIVE docs AS (
-    SELECT doc_id, regexp_extract_all({_FOLDED}, {_NON_SPACE}) AS w FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2)) IF len(w) > 0
-    ]) AS shingles
-    FROM docs),
-elements AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+WITH RECURSIVE docs AS ({_word_lists("documents", "doc_id", _FOLDED, _NON_SPACE)}),
+elements AS (
+    SELECT *, count(*) OVER (PARTITION BY id) AS size
+    FROM (SELECT DISTINCT id, run FROM ({_words("docs", 5)}) WHERE len(run) = least(n, 5))),
 links AS MATERIALIZED (
-    SELECT a.doc_id AS a, b.doc_id AS b FROM elements a JOIN elements b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))),
-reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+    SELECT a.id AS a, b.id AS b FROM elements a JOIN elements b USING (run)
+    GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reached(id, other) AS (
+    SELECT id, id FROM docs UNION SELECT id, b FROM reached JOIN links ON other = a)
+SELECT id AS doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
+    id = min(other) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT id, size FROM elements) USING (id) GROUP BY id, size
 """
 
 WORDS_LEFT_BY_EARLIER_PASSAGES = f"""
-WITH docs AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_NON_SPACE}) AS w FROM documents),
-runs AS (
-    SELECT doc_id, unnest(range(1, len(w) - 11)) AS place,
-        unnest([array_to_string(w[i:i + 12], ' ') FOR i IN range(1, len(w) - 11)]) AS run
-    FROM docs),
-repeats AS (SELECT * FROM runs QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)),
-removed AS (SELECT doc_id, unnest(range(place, place + 13)) AS place FROM repeats),
-words AS (SELECT doc_id, unnest(range(1, len(w) + 1)) AS place, unnest(w) AS word FROM docs),
+WITH docs AS ({_word_lists("documents", "doc_id", "coalesce(text, '')", _NON_SPACE)}),
+words AS ({_words("docs", 13)}),
+repeats AS (SELECT * FROM words WHERE len(run) = 13 QUALIFY id > min(id) OVER (PARTITION BY run)),
+removed AS (SELECT id, unnest(range(place, place + 13)) AS place FROM repeats),
 kept AS (
-    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS joined
-    FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
-SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n_kept, 0) AS n_removed,
+    SELECT id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS joined
+    FROM words ANTI JOIN removed USING (id, place) GROUP BY id)
+SELECT id AS doc_id, len(w) AS n_words, len(w) - coalesce(n_kept, 0) AS n_removed,
     sha256(coalesce(joined, '')) AS kept_sha256
-FROM docs LEFT JOIN kept USING (doc_id)
+FROM docs LEFT JOIN kept USING (id)
 """
 
 LAST_OF_EQUAL_TEXTS = f"""
