@@ -33,7 +33,7 @@ def test_odd_rows_match_brute_force(spark):
 
 
 @pytest.mark.parametrize(("width", "vocabulary"), [(1, 4000), (4, 9), (13, 2)])
-def test_chance_repeats_of_every_shape_match_brute_force(spark, width, vocabulary):
+def test_chance_repeats_of_every_shape_match_brute_force(spark, tiny_limits, width, vocabulary):
     rows = [(no * 37 % 101, prose(no, no, vocabulary)) for no in range(101)]
     cut = remove_repeated_passages(documents(spark, rows), width, shard_bytes=900)
     assert outcome(cut) == in_order(brute_force(rows, width))
