@@ -29,7 +29,7 @@ from passagemill.operators.search import (
     lookup_chunks,
     usable,
 )
-from passagemill.settings import BLOCK
+from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize
 
 MIN_PROBES = 2
@@ -167,12 +167,12 @@ def bulk_exact_search(
 ) -> DataFrame:
     """`exact_search` for a log of questions, which grows just as the chunks do.
 
-    One block of questions costs one pass over the chunks. For more, it pays to sort the chunks into
-    cells first, so that each question can skip those that provably hold none of its hits.
+    Questions that can be broadcast cost one pass over the chunks. More would shuffle each one many
+    times, so the chunks are sorted into cells and a question skips those that provably hold no hit.
     """
     largest = F.greatest(F.max(F.lit(k)), F.lit(1))
     n_questions, largest_k = questions.agg(F.count("*"), largest).first()
-    if n_questions <= BLOCK.rows(questions.sparkSession, 8 * dim):
+    if n_questions <= BROADCAST.rows(questions.sparkSession, 8 * dim):
         keys = {"question_key": question_key, "chunk_key": chunk_key}
         return exact_search(questions, chunks, dim, **keys, k=k, largest_k=largest_k)
     searcher = ExactCellSearch.over(chunks, dim, chunk_key, largest_k, reach=1)
