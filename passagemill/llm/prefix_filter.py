@@ -55,8 +55,33 @@ class PrefixFilter:
         others = self._unsettled(labelled(self.postings)).where(posting["set_id"] != hub["set_id"])
         others, _, n_outsiders = materialize_counted(others, F.count_if(is_outsider))
         if n_outsiders:
-            outsiders = others.where(is_outsider).select("shingle", posting.alias("outsider"))
-            yield _pairs(self._join(others, outsiders, "posting"), posting, F.col("outsider"))
+            yield self._across_components(others)
+
+    def _across_components(self, postings: DataFrame) -> DataFrame:
+        """Match the components of each list first, and then the members of those within reach.
+
+        A family of near copies thus never meets itself, whichever component holds the hub. The
+        larger of two components is expanded last, where its members are dealt out to tasks.
+        """
+        members = postings.select(F.struct("shingle", "posting.label").alias("part"), "posting")
+        parts = materialize(
+            members.groupBy("part").agg(
+                F.count("*").alias("n_sets"),
+                F.min("posting.size").alias("size"),
+                F.max("posting.reach").alias("reach"),
+            )
+        )
+        summary = F.struct("n_sets", "part", "size", "reach")
+        sides = (parts.select("part.shingle", summary.alias(side)) for side in ("few", "many"))
+        posting, few, many = map(F.col, ("posting", "few", "many"))
+        met = self._join(*sides, "few").where((few < many) & _in_reach(few, many))
+
+        callers = (
+            self._join(members, met.select("few.part", "many"), "posting", on="part")
+            .where(_in_reach(posting, many))
+            .select("many.part", posting.alias("caller"))
+        )
+        return _pairs(self._join(members, callers, "posting", on="part"), posting, F.col("caller"))
 
     def _unsettled(self, postings: DataFrame) -> DataFrame:
         """The postings that could still join two components, with the ``hub`` of longest reach."""
@@ -73,12 +98,17 @@ class PrefixFilter:
         useful = listed.where("reach >= smallest AND size <= hub.reach")
         return useful.select("shingle", "hub", F.struct(*_POSTING).alias("posting"))
 
-    def _join(self, rows: DataFrame, table: DataFrame, spread_by: str) -> DataFrame:
-        return salted_join(rows, table, "shingle", [spread_by], max_key_rows=self.longest_list)
+    def _join(
+        self, rows: DataFrame, table: DataFrame, spread_by: str, on: str = "shingle"
+    ) -> DataFrame:
+        return salted_join(rows, table, on, [spread_by], max_key_rows=self.longest_list)
+
+
+def _in_reach(one: Column, other: Column) -> Column:
+    return (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
 
 
 def _pairs(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    in_reach = (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
     ids = one["set_id"], other["set_id"]
-    candidates = rows.where(in_reach & (one["label"] != other["label"]))
+    candidates = rows.where(_in_reach(one, other) & (one["label"] != other["label"]))
     return candidates.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()

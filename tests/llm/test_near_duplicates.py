@@ -9,6 +9,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from passagemill.llm import prefix_filter
 from passagemill.llm.arrays import mix, offsets_of
 from passagemill.llm.components import connected_components
 from passagemill.llm.near_duplicates import Similarity, near_duplicates
@@ -124,6 +125,24 @@ def test_the_prefix_filter_loses_no_link_and_pairs_no_mere_boilerplate(spark):
     assert len(links) > 100 and links <= set(pairs) and max(map(max, pairs)) < 80
 
 
+def test_a_family_is_not_joined_with_itself_where_another_holds_the_hub(spark, monkeypatch):
+    short = [(no, [*range(40), 1000 + no]) for no in range(300)]
+    long = [(no, [*range(100, 240), 1000 + no]) for no in range(300, 700)]
+    quoting, stray = (700, [*range(40), *range(100, 240)]), (701, [*range(40), 5000])
+    table = frame(spark, [*short, *long, quoting, stray], "set_id bigint, shingles array<bigint>")
+    label = F.expr("CASE WHEN set_id < 300 THEN 0 WHEN set_id <= 700 THEN 300 ELSE set_id END")
+    n_joined, pairs_of = [], prefix_filter._pairs
+
+    def counting_pairs(rows, *sides):
+        n_joined.append(rows.count())
+        return pairs_of(rows, *sides)
+
+    monkeypatch.setattr(prefix_filter, "_pairs", counting_pairs)
+    proposals = PrefixFilter(table, 75).propose(lambda rows: rows.withColumn("label", label))
+    pairs = [pair for proposed in proposals for pair in tuples(proposed)]
+    assert pairs == [(no, 701) for no, _ in short] and max(n_joined) < 40 * len(short)
+
+
 def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     rng = random.Random(0)
     links = [(no, no + 1) for no in range(150)] + [(500, 501 + no) for no in range(150)]
