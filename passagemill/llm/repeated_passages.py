@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import as_binary, as_lists, from_binary, offsets_of, ranges, runs
-from passagemill.llm.rows import text
+from passagemill.llm.rows import keyed_texts
 from passagemill.llm.tasks import PARCELS, parcels
 from passagemill.llm.words import NON_SPACE, Words, rolling_hashes
+from passagemill.operators.joins import salted_join
 from passagemill.operators.partitioning import task_slots
+from passagemill.sources.storage import materialize
 
 # A probe is 30 bits of a block's hash and these two flags. Its bucket supplies further bits, and a
 # chance match only costs an extension that finds nothing.
@@ -36,7 +38,7 @@ _PROBE_HASH = 0xFFFFFFFC
 _WINDOW = np.dtype([("hash", "<u8"), ("first_id", "<i8"), ("is_shared", "?")])
 
 _RESULT = (
-    "doc_id bigint, n_words bigint, n_removed bigint, text string, "
+    "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, text string, "
     "repeats array<struct<start: bigint, end: bigint, source_id: bigint>>"
 )
 
@@ -50,7 +52,8 @@ def remove_repeated_passages(
     row ``doc_id``, ``n_words``, ``n_removed``, the remaining ``text`` with its layout, and
     ``repeats``: the removed word ranges (from 0, end exclusive), each with the smallest id that it
     draws on. Windows count as equal if they agree in their bucket and in a 64-bit hash. A task
-    holds about ``shard_bytes`` of text at a time.
+    holds about ``shard_bytes`` of text at a time; if the repeats of one row exceed that, rows are
+    searched once and their results are dealt back to the repeats.
 
     Null text counts as empty, and texts of any length are searched whole. Rows with the same id
     take nothing from each other, and each gets its result. A row with a null id neither loses words
@@ -58,9 +61,22 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text())
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / shard_bytes), task_slots(docs.sparkSession))
+    texts, size = keyed_texts(docs), F.octet_length("text") + 8
+    sizes = texts.groupBy("row_key").agg(F.max(size).alias("one"), F.sum(size).alias("total"))
+    measured = sizes.selectExpr("sum(total)", "sum(one)", "max(total - one)").first()
+    in_all, distinct, most_repeated = ((n_bytes or 0) / shard_bytes for n_bytes in measured)
+    if most_repeated <= 1:
+        return _cut_in_shards(texts, min_words, math.ceil(in_all)).drop("text_hash")
+
+    once = materialize(texts.dropDuplicates(["row_key"]))
+    results = _cut_in_shards(once, min_words, math.ceil(distinct))
+    results = results.withColumn("row_key", F.struct("doc_id", "text_hash")).drop("text_hash")
+    rows = materialize(texts.select("row_key", F.monotonically_increasing_id().alias("row_no")))
+    return salted_join(rows, results, "row_key", ["row_no"]).drop(*rows.columns)
+
+
+def _cut_in_shards(texts: DataFrame, min_words: int, min_shards: int) -> DataFrame:
+    n_shards = max(min_shards, task_slots(texts.sparkSession))
 
     def probe(shard: pa.Table) -> pa.Table:
         return _Shard(shard, min_words).probe(n_buckets=n_shards)
@@ -71,8 +87,8 @@ def remove_repeated_passages(
     def cut(shard: pa.Table, repeats: pa.Table) -> pa.Table:
         return _Shard(shard, min_words).cut(repeats)
 
-    shard_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
-    shards = texts.withColumn("shard", shard_no).repartition("shard").groupBy("shard")
+    shard_no = F.pmod(F.xxhash64("row_key"), F.lit(n_shards)).alias("shard")
+    shards = texts.select("row_key.*", "text", shard_no).repartition("shard").groupBy("shard")
     probes = shards.applyInArrow(probe, PARCELS)
     hits = probes.groupBy("receiver").applyInArrow(_match_anchors, PARCELS)
     windows = shards.cogroup(hits.groupBy("receiver")).applyInArrow(extend, PARCELS)
@@ -85,6 +101,7 @@ class _Shard:
 
     def __init__(self, docs: pa.Table, min_words: int):
         self.number, self.doc_ids = docs["shard"][0].as_py(), docs["doc_id"]
+        self.text_hashes = docs["text_hash"]
         self.window_words, self.block_words = min_words, (min_words + 1) // 2
         self.words = Words(docs["text"], NON_SPACE)
         self.word_hashes = self.words.hashes()
@@ -132,7 +149,8 @@ class _Shard:
         sources = shared["first_id"][match.drop_null().to_numpy()]
         is_later = sources < doc_ids[found]
         spans = _chain(self.words, firsts[found[is_later]], self.window_words, sources[is_later])
-        return pa.table({"doc_id": self.doc_ids, **_without_spans(self.words, *spans)})
+        row_keys = {"doc_id": self.doc_ids, "text_hash": self.text_hashes}
+        return pa.table(row_keys | _without_spans(self.words, *spans))
 
     def _runs_of(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every ``width`` words of a document with an id: the first, its place, and that id."""

@@ -1,5 +1,6 @@
 import pytest
 
+from passagemill.llm import repeated_passages
 from passagemill.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpora import documents, in_order, odd_rows, prose, split_words
 from tests.support import executed_plan, tuples
@@ -62,5 +63,19 @@ def test_a_passage_in_a_third_of_the_rows_stays_once_and_texts_are_shuffled_once
         assert by_id[no].text == f"own{no}\n\t\tend{no}" and by_id[no].repeats == [(1, 61, 0)]
 
 
+def test_a_row_repeated_beyond_a_shard_is_searched_once(spark, tiny_limits, monkeypatch):
+    passage, n_searched, cut_in_shards = prose(0, 30), [], repeated_passages._cut_in_shards
+
+    def counting_cut(texts, *sizes):
+        n_searched.append(texts.count())
+        return cut_in_shards(texts, *sizes)
+
+    monkeypatch.setattr(repeated_passages, "_cut_in_shards", counting_cut)
+    rows = [(1, passage), (2, "other"), *[(2, f"own {passage}"), (None, None)] * 200]
+    cut = remove_repeated_passages(documents(spark, rows), shard_bytes=900)
+    assert cut.columns == ["doc_id", "n_words", "n_removed", "text", "repeats"]
+    assert outcome(cut) == in_order(brute_force(rows)) and n_searched == [4]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
