@@ -117,7 +117,9 @@ def write_token_files(
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     n_files = max(math.ceil(n_bytes / file_text_bytes), task_slots(spark))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    # Repeats of a row are interchangeable, so their input split may decide which file gets them.
+    ranged = texts.repartitionByRange(n_files, *order, F.spark_partition_id())
+    ordered = ranged.sortWithinPartitions(*order)
     files = materialize(ordered.mapInArrow(write, _FILES))
     manifest = total_before(files, F.col("n_ids"), ["file_no"], "start")
     write_parquet(manifest, join_path(folder, _MANIFEST))

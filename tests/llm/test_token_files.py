@@ -62,6 +62,15 @@ def test_odd_rows_are_written_in_order_and_read_back(spark, byte_file, tmp_path)
     assert len(files) > 1 and doc_ids == [row.doc_id for row in stored]
 
 
+def test_the_repeats_of_one_row_are_shared_among_files(spark, byte_file, tmp_path):
+    path = tmp_path / "tokens"
+    docs = spark.range(0, 600, 1, 6).selectExpr("7 AS doc_id", "'a' AS text")
+    write_token_files(docs, str(path), byte_file, end_id=2, file_text_bytes=900)
+    stored = read_token_files(spark, str(path)).select("start", "doc_id", "ids").collect()
+    assert in_order(stored) == [(2 * no, 7, [64, 2]) for no in range(600)]
+    assert len(list(path.glob("*.s8b"))) > 3
+
+
 def test_only_whole_files_of_the_manifest_count(spark, byte_file, tmp_path, monkeypatch):
     write_file = token_files._write_file
 
