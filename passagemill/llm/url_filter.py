@@ -7,6 +7,8 @@ token, so a URL meets only the few rules that could fit it. Built-in functions d
 
 import math
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -22,7 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _RULES = "tokens array<string>, anchor string, support bigint, confidence double"
 
-# FP-growth lists every subset of a frequent basket, so a long URL is mined as several baskets.
+# FP-growth lists every subset of a frequent basket, so longer URLs are mined level by level.
 _BASKET_TOKENS = 10
 
 
@@ -84,13 +86,13 @@ def mine_url_rules(
         .distinct()
         .select("url", "blocked", url_tokens(F.col("url")).alias("held"))
     )
-    n_blocked = examples.where("blocked AND size(held) > 0").count()
+    blocked = examples.where("blocked AND size(held) > 0")
+    n_blocked = blocked.count()
     least = max(min_urls, math.ceil(min_support * n_blocked), 1)
     if n_blocked < least:
         return no_rows(labelled.sparkSession, StructType.fromDDL(_RULES))
 
-    proposed = _frequent_combinations(examples.where("blocked"), least)
-    proposed = _with_anchor(proposed.where(F.size("tokens") <= max_tokens), examples)
+    proposed = _with_anchor(_frequent_combinations(blocked, least, max_tokens), examples)
     confident = materialize(
         _fitting_rules(examples, proposed, "url")
         .groupBy("tokens", "anchor")
@@ -98,7 +100,7 @@ def mine_url_rules(
             F.count_if("blocked").alias("support"),
             F.avg(F.col("blocked").cast("int")).alias("confidence"),
         )
-        .where(F.col("confidence") >= min_confidence)
+        .where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
     )
     refined = _fitting_rules(confident.select(F.col("tokens").alias("held")), confident, "held")
     redundant = refined.where("size(tokens) < size(held)").select(F.col("held").alias("tokens"))
@@ -147,14 +149,52 @@ def _lower_ascii(value: Column) -> Column:
     return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _frequent_combinations(examples: DataFrame, least: int) -> DataFrame:
-    """The sorted ``tokens`` that at least ``least`` URLs hold within one basket."""
-    starts = F.sequence(F.lit(1), F.size("held"), F.lit(_BASKET_TOKENS))
-    baskets = F.transform(starts, lambda start: F.slice("held", start, _BASKET_TOKENS))
-    baskets = examples.where("size(held) > 0").select(F.explode(baskets).alias("items"))
-    # Half a basket less keeps rounding from raising the count that the miner derives.
-    model = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets)
-    return model.freqItemsets.select(F.array_sort("items").alias("tokens"))
+def _frequent_combinations(examples: DataFrame, least: int, max_tokens: int) -> DataFrame:
+    """Sorted ``tokens``, among them all combinations up to ``max_tokens`` that ``least`` URLs hold.
+
+    Short and long URLs are mined apart, with thresholds such that whatever is frequent overall is
+    frequent on one side (Savasere, Omiecinski and Navathe, VLDB 1995).
+    """
+    is_long = F.size("held") > _BASKET_TOKENS
+    n_long, n_short = examples.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    least_long = min(math.ceil(least / 2), n_long + 1)
+    least_short = least - least_long + 1
+
+    found = []
+    if n_short >= least_short:
+        # Half a basket less keeps rounding from raising the count that the miner derives.
+        miner = FPGrowth(itemsCol="held", minSupport=(least_short - 0.5) / n_short)
+        itemsets = miner.fit(examples.where(~is_long)).freqItemsets
+        found.append(itemsets.select(F.array_sort("items").alias("tokens")))
+    if n_long >= least_long:
+        found.extend(_grow_by_level(examples.where(is_long), least_long, max_tokens))
+    return reduce(DataFrame.union, found).where(F.size("tokens") <= max_tokens)
+
+
+def _grow_by_level(examples: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The frequent ``tokens`` of each size: pattern growth that stops at ``max_tokens``.
+
+    Within a URL, a frequent ``prefix`` is extended only by the tokens that were frequent beside it.
+    """
+    prefix = F.array().cast("array<string>").alias("prefix")
+    bases = examples.repartition("url").select("url", prefix, "held")
+    for _ in range(max_tokens):
+        grown = bases.select("url", "prefix", F.explode("held").alias("token"))
+        grown = grown.withColumn("tokens", F.array_append("prefix", F.col("token")))
+        counts = grown.groupBy("tokens").count()
+        frequent = materialize(counts.where(F.col("count") >= least).select("tokens"))
+        yield frequent
+        bases = (
+            _look_up(grown, frequent, "tokens", "url")
+            .groupBy("url", "prefix")
+            .agg(F.array_sort(F.collect_list("token")).alias("held"))
+            .select("*", F.posexplode("held").alias("place", "token"))
+            .selectExpr(
+                "url",
+                "array_append(prefix, token) AS prefix",
+                "slice(held, place + 2, size(held)) AS held",
+            )
+        )
 
 
 def _with_anchor(combinations: DataFrame, examples: DataFrame) -> DataFrame:

@@ -89,6 +89,23 @@ def test_a_frequent_url_of_many_tokens_is_mined_to_its_end(spark):
     assert tuples(rules, "tokens") == [([f"path:{words[-1]}"],)]
 
 
+def test_tokens_far_apart_form_a_rule_with_support_from_short_and_long_urls(spark):
+    filler = "/".join(chr(0x4E00 + no) for no in range(11))
+
+    def labelled(words, n_short, n_long, verdict):
+        paths = ["/".join(words)] * n_short + [f"/{filler}/".join(words)] * n_long
+        return [(f"http://a.test/{path}/{no}", verdict) for no, path in enumerate(paths)]
+
+    labels = []
+    for words, n_short, n_long in [("abc", 0, 5), ("de", 2, 3), ("fg", 3, 2), ("hi", 1, 3)]:
+        labels += labelled(words, n_short, n_long, "block")
+        for fewer in combinations(words, len(words) - 1):
+            labels += labelled([*fewer, "z"], 2, 2, "allow")
+    assert tuples(mine_url_rules(frame(spark, labels, LABELS)), "tokens", "support") == [
+        ([f"path:{word}" for word in words], 5) for words in ("abc", "de", "fg")
+    ]
+
+
 def test_empty_tables_allow_everything(spark):
     pages = documents(spark, [(1, "http://example.com/en/")], PAGES)
     listed = listed_verdicts(pages, frame(spark, [], SITES))
