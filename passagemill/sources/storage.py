@@ -1,6 +1,7 @@
 """Paths, Parquet output and small metadata files, on any file system that Spark can reach."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -167,8 +168,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def complete_partitions(spark: SparkSession, root: str, column: str) -> list[str]:
     """The values of the complete ``column=value`` folders directly under ``root``, sorted."""
     file_system, pattern = _resolve(spark, join_path(root, f"{column}=*", SUCCESS_MARKER))
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName().partition("=")[2] for marker in markers)
+    if not (markers := file_system.globStatus(pattern)):
+        return []
+    # The paths leave the JVM as one string, since asking for each costs several round trips.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(f"/{re.escape(column)}=([^/]*)/{SUCCESS_MARKER}", listing))
 
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
@@ -225,5 +230,10 @@ def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a URI, with the session's credentials."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    resolved = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def _java_class(spark: SparkSession, name: str) -> Any:
+    """Look a class up in one step. A chain of attributes searches the class path at every dot."""
+    return getattr(spark._jvm, name)
