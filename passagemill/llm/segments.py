@@ -36,6 +36,8 @@ class SegmentEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         content, text_bounds = from_binary(texts)
         is_cut = np.append(self.find_cuts(content), True)
+        # A cut may depend on the byte after it, which for a text's last byte is another text's.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(as_binary(content, cuts).view(pa.string()))

@@ -1,5 +1,6 @@
 import os
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +40,14 @@ def test_segments_give_the_ids_of_whole_texts(name, texts):
     assert encoder_for(content, False)(pa.array(texts)).to_pylist() == expected
 
 
+def test_the_ids_of_a_text_do_not_depend_on_its_neighbours():
+    content, library = json_library("byte_bpe_50k.json")
+    edges = ["", "a", ".", " ", "\n", "  ", "\n\n", " \n", "a\n\n", "\n\n\n", "é", "'s"]
+    texts = [text for pair in product(edges, repeat=2) for text in pair]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder_for(content, False)(pa.array(texts)).to_pylist() == expected
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=TEXTS)
 def test_marked_segments_give_the_pieces_of_whole_texts(piece_file, texts):
