@@ -1,37 +1,50 @@
 """Encoding texts segment by segment, so that a word is tokenized once however often it occurs."""
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from passagemill.llm.arrays import as_binary, as_lists, from_binary, to_strings
+from passagemill.llm.arrays import (
+    as_binary,
+    as_lists,
+    from_binary,
+    mix,
+    offsets_of,
+    ranges,
+    to_strings,
+)
 
 # How much text to encode at once: a larger slice repeats more of its words.
 ENCODING_SLICE_BYTES = 2 << 20
 
-_MAX_REMEMBERED_CHARS = 32
+# A key is a segment filled up with 0xFF, which UTF-8 never holds. Row n is the filling for n bytes.
+_KEY_BYTES = 32
+_FILLING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+
+_SLOTS_PER_SEGMENT = 4
+_IDS_PER_SEGMENT = 8
+_ABSENT = -1
 
 
 class SegmentEncoder:
-    """Encodes the distinct segments of a batch, and remembers them for later batches.
+    """Encodes the distinct segments of a batch, and remembers the short ones for later batches.
 
     ``find_cuts`` marks the bytes before which the tokenizer is certain to start afresh, so the ids
     are those of the whole texts. ``encode`` maps distinct segments, in sorted order, to their ids.
-    About ``capacity`` segments are remembered, at 150 bytes each.
+    Up to ``capacity`` segments are remembered, at no more than 84 bytes each.
     """
 
     def __init__(
         self,
         find_cuts: Callable[[np.ndarray], np.ndarray],
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        capacity: int = 650_000,
+        capacity: int = 1_000_000,
     ):
-        self.find_cuts, self.encode, self.capacity = find_cuts, encode, capacity
-        self.remembered: dict[str, bytes] = {}
+        self.find_cuts, self.encode = find_cuts, encode
+        self.remembered = _SegmentTable(capacity)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         content, text_bounds = from_binary(texts)
@@ -41,23 +54,98 @@ class SegmentEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = pc.dictionary_encode(as_binary(content, cuts).view(pa.string()))
-        ids = self._ids_of(to_strings(segments.dictionary)).take(segments.indices)
+        ids = self._ids_of(segments.dictionary).take(segments.indices)
         ids, offsets = from_binary(ids, np.int32)
         return as_lists(ids, offsets[np.searchsorted(cuts, text_bounds)])
 
-    def _ids_of(self, segments: list[str]) -> pa.BinaryArray:
-        packed = list(map(self.remembered.get, segments))
-        new = sorted((no for no, ids in enumerate(packed) if ids is None), key=segments.__getitem__)
-        if len(self.remembered) + len(new) > self.capacity:
-            # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self.remembered = dict(islice(self.remembered.items(), self.capacity // 2))
-        for no, ids in zip(new, self.encode([segments[no] for no in new]), strict=True):
-            packed[no] = array("i", ids).tobytes()
-            if len(segments[no]) <= _MAX_REMEMBERED_CHARS:
-                self.remembered[segments[no]] = packed[no]
-        return pa.array(packed, pa.large_binary())
+    def _ids_of(self, segments: pa.StringArray) -> pa.BinaryArray:
+        content, bounds = from_binary(segments)
+        keys = _keys_of(content, bounds)
+        entries = self.remembered.find(keys)
+        known, new = np.flatnonzero(entries != _ABSENT), np.flatnonzero(entries == _ABSENT)
+        known_ids = self.remembered.ids_of(entries[known])
+
+        new = new[pc.sort_indices(segments.take(new)).to_numpy()]
+        lists = pa.array(list(self.encode(to_strings(segments.take(new)))), pa.list_(pa.int32()))
+        new_ids = as_binary(lists.values.to_numpy(), lists.offsets.to_numpy())
+        is_short = np.diff(bounds)[new] < _KEY_BYTES
+        self.remembered.add(keys[new[is_short]], new_ids.filter(is_short))
+
+        places = np.empty(len(segments), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(segments))
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
 
 
 def no_cuts(content: np.ndarray) -> np.ndarray:
     """For a tokenizer of which nothing is known: every text is one segment."""
     return np.zeros(len(content), bool)
+
+
+class _SegmentTable:
+    """Ids by key, in a hash table of fixed size that is probed for a whole batch at once.
+
+    A dictionary would need a Python string for every lookup, and twice the memory.
+    """
+
+    def __init__(self, capacity: int):
+        self.slots = np.full(_SLOTS_PER_SEGMENT * capacity, _ABSENT, np.int32)
+        self.keys = np.zeros((capacity, _KEY_BYTES // 8), np.uint64)
+        self.ids = np.zeros(_IDS_PER_SEGMENT * capacity, np.int32)
+        self.offsets = np.zeros(capacity + 1, np.int32)
+        self.size = 0
+
+    def __len__(self) -> int:
+        return self.size
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's entry, or `_ABSENT`."""
+        entries = np.full(len(keys), _ABSENT)
+        pending, slots = np.arange(len(keys)), self._first_slots(keys)
+        while len(pending):
+            entries[pending] = held = self.slots[slots]
+            differs = (self.keys.take(held, axis=0) != keys.take(pending, axis=0)).any(axis=1)
+            goes_on = differs & (held != _ABSENT)
+            pending, slots = pending[goes_on], (slots[goes_on] + 1) % len(self.slots)
+        return entries
+
+    def ids_of(self, entries: np.ndarray) -> pa.BinaryArray:
+        starts = self.offsets[entries]
+        lengths = self.offsets[entries + 1] - starts
+        return as_binary(self.ids[ranges(starts, lengths)], offsets_of(lengths))
+
+    def add(self, keys: np.ndarray, packed_ids: pa.BinaryArray) -> None:
+        """Enter keys that are absent, as many as there is room for."""
+        ids, offsets = from_binary(packed_ids, np.int32)
+        if self._room_for(offsets) < len(keys):
+            # Frequent words tend to be met early, so the older half is the one worth keeping.
+            self.size //= 2
+            self.slots[self.slots >= self.size] = _ABSENT
+        n_new, first_id = self._room_for(offsets), self.offsets[self.size]
+        pending, slots = self.size + np.arange(n_new), self._first_slots(keys[:n_new])
+        self.keys[pending] = keys[:n_new]
+        self.offsets[pending + 1] = first_id + offsets[1 : n_new + 1]
+        self.ids[first_id : first_id + offsets[n_new]] = ids[: offsets[n_new]]
+        self.size += n_new
+        while len(pending):
+            is_free = self.slots[slots] == _ABSENT
+            self.slots[slots[is_free]] = pending[is_free]
+            goes_on = self.slots[slots] != pending
+            pending, slots = pending[goes_on], (slots[goes_on] + 1) % len(self.slots)
+
+    def _room_for(self, offsets: np.ndarray) -> int:
+        n_free_ids = len(self.ids) - self.offsets[self.size]
+        n_fitting = int(np.searchsorted(offsets, n_free_ids, "right")) - 1
+        return min(n_fitting, len(self.keys) - self.size)
+
+    def _first_slots(self, keys: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(keys), np.uint64)
+        for column in keys.T:
+            hashes = mix(hashes + column)
+        return (hashes % len(self.slots)).view(np.int64)
+
+
+def _keys_of(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The key of each segment. One too long for a key gets no filling, so it matches no entry."""
+    padded = np.concatenate([content, np.zeros(_KEY_BYTES, np.uint8)])
+    heads = sliding_window_view(padded, _KEY_BYTES)[bounds[:-1]].view(np.uint64)
+    return heads | _FILLING.take(np.diff(bounds), axis=0, mode="clip")

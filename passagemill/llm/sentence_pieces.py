@@ -13,7 +13,7 @@ from passagemill.llm.tokenizer_files import TokenizerFile
 from passagemill.llm.viterbi import SharedPrefixViterbi
 
 # Fewer than for a tokenizer library, since the Viterbi pass keeps tables of its own.
-_REMEMBERED_WORDS = 280_000
+_REMEMBERED_WORDS = 400_000
 
 
 def encode_pieces(docs: DataFrame, model_file: TokenizerFile) -> DataFrame:

@@ -1,8 +1,10 @@
 """Tokenizer files, run by their libraries: tokenizers for .json and sentencepiece for .model."""
 
+import codecs
 import hashlib
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +27,9 @@ _SEGMENTS_PER_CALL = 2048
 # The first bytes of the white-space characters outside ASCII, such as U+00A0 and U+2003.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# A word of Latin, Greek or Cyrillic letters, or a number: what a byte-level tokenizer never splits.
+_PLAIN_WORD = re.compile(" ?(?:[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+|[0-9]+)")
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -78,7 +83,30 @@ def _json_encoder(content: bytes) -> SegmentEncoder:
     def encode(segments: list[str]) -> list[list[int]]:
         return [one.ids for one in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
 
-    return SegmentEncoder(_byte_level_cuts(json.loads(content)), partial(_in_calls, encode))
+    find_cuts = _byte_level_cuts(json.loads(content))
+    if find_cuts is no_cuts:
+        return SegmentEncoder(no_cuts, partial(_in_calls, encode))
+    merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
+
+    def encode_words(segments: list[str]) -> Iterator[list[int]]:
+        """A plain word goes straight to the library's model, at a third of the cost."""
+        is_plain = list(map(bool, map(_PLAIN_WORD.fullmatch, segments)))
+        others = _in_calls(encode, [one for one, plain in zip(segments, is_plain) if not plain])
+        for segment, plain in zip(segments, is_plain):
+            if plain:
+                spelled, _ = codecs.charmap_decode(segment.encode(), "strict", alphabet)
+                yield [token.id for token in merge(spelled)]
+            else:
+                yield next(others)
+
+    return SegmentEncoder(find_cuts, encode_words)
+
+
+def _byte_alphabet() -> str:
+    """How byte-level models spell each byte: a visible one as itself, the rest from U+0100 on."""
+    characters = set(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    spares = map(chr, range(0x100, 0x200))
+    return "".join(own if own in characters else next(spares) for own in map(chr, range(0x100)))
 
 
 def _in_calls(encode: Callable[[list[str]], Iterable], segments: list[str]) -> Iterator:

@@ -16,6 +16,8 @@ from passagemill.llm.tokenizer_files import library_encoder
 FRAGMENTS = [*"   \n\n\r\t\x1c\x85\xa0\u2003.,'|<1é▁🎮s", "the", "'ll", "<|endoftext|>", "</s>"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 TEXTS = st.lists(st.text() | TRICKY, min_size=1, max_size=6)
+# Words that differ only far from their start, or only by trailing zero bytes.
+LOOKALIKES = st.lists(st.sampled_from([*"  ab\0é", "a" * 29]), max_size=12).map("".join)
 
 encoder_for = cache(library_encoder)
 
@@ -66,3 +68,23 @@ def test_a_segment_is_encoded_once_until_memory_runs_short():
     for no in range(10):
         assert encoder(pa.array([f" the the w{no}", None])).to_pylist() == [[4, 4, 3], []]
     assert asked.count(" the") == 1 and len(encoder.remembered) <= 6
+
+
+def test_every_character_of_the_common_alphabets_encodes_as_in_the_library():
+    content, library = json_library("byte_bpe_50k.json")
+    texts = [f"{char} {char}{char} a{char}s 1{char}2" for char in map(chr, range(0x530))]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder_for(content, False)(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("capacity", [1, 5, 1000])
+@settings(max_examples=100, deadline=None)
+@given(batches=st.lists(st.lists(LOOKALIKES, max_size=4), max_size=8))
+def test_remembered_segments_are_never_confused(capacity, batches):
+    def spell(words):
+        return [list(word.encode()) for word in words]
+
+    encoder = SegmentEncoder(lambda content: content == ord(" "), spell, capacity)
+    for texts in batches * 2:
+        assert encoder(pa.array(texts, pa.string())).to_pylist() == spell(texts)
+        assert len(encoder.remembered) <= capacity
