@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from passagemill.llm.arrays import SEED_STEP, mix, offsets_of, owners_of, runs, to_strings
 from passagemill.llm.rows import text
-from passagemill.llm.tasks import slices, use_small_batches, with_computed
+from passagemill.llm.tasks import slices, with_computed
+from passagemill.session import use_small_batches
 from passagemill.settings import BROADCAST
 from passagemill.sources.storage import materialize_counted
 

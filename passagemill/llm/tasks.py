@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagemill.llm.arrays import as_binary, offsets_of, runs
+from passagemill.session import use_small_batches
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4_000_000
-
 # Small records travel in parcels, one row for all that a sender has for a receiver, because a
 # shuffled row costs several times the bytes of such a record.
 PARCELS = "receiver bigint, sender bigint, records binary"
@@ -66,16 +64,6 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few megabytes at a time, unless the session names its own limit.
-
-    A default batch of documents is tens of megabytes, of which each task holds several copies
-    outside the executor's heap.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
-
-
 def unused_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
