@@ -114,6 +114,25 @@ def test_a_rerun_replaces_only_its_own_date_even_with_no_rows(spark, tmp_path):
         store.read(date(2024, 1, 1))
 
 
+def test_writing_two_weeks_of_snapshots_sorts_no_rows(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), "exec_date date, n int")
+    rows = [(date(2025, 1, 1 + n % 14), n) for n in range(500)]
+    store.write_many(frame(spark, rows, "exec_date date, n int"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert tuples(store.read_all()) == sorted(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_more_dates_than_open_files_are_all_written(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path), "exec_date date, n int")
+    rows = [(date(2025, 1, 1 + n % 31), n) for n in range(500)]
+    assert len(store.write_many(frame(spark, rows, "exec_date date, n int").coalesce(1))) == 31
+    assert tuples(store.read_all()) == sorted(rows)
+
+
 def test_writes_are_all_or_nothing_and_labels_make_them_repeatable(spark, tmp_path):
     table = PartedTable(spark, str(tmp_path), "id bigint")
     assert tuples(table.read()) == []
