@@ -4,12 +4,15 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from passagemill.operators import keywords
 from passagemill.operators.approximate import bulk_exact_search
+from passagemill.operators.blocks import block_join
 from passagemill.operators.cells import collect_cells
 from passagemill.operators.clustering import suitable_cell_count
 from passagemill.operators.joins import salted_join
@@ -84,6 +87,30 @@ def test_few_questions_leave_the_chunks_unshuffled(spark, sample_tables):
     assert "struct<chunk_id:bigint,embedding:array<float>>" in plan
 
 
+@pytest.mark.parametrize("on", [None, "cell"])
+@pytest.mark.parametrize("n_probes", [50, 330])
+def test_more_broadcast_probes_make_more_tasks_and_not_longer_ones(spark, n_probes, on):
+    probes = spark.range(n_probes).selectExpr("id", "array(0L, 1L) AS cell")
+    rows = spark.range(200, numPartitions=2).selectExpr("id", "id % 2 AS cell")
+    schema = StructType.fromDDL("probe bigint, task bigint, n_met bigint")
+
+    def meet(probe_block, row_block):
+        facts = TaskContext.get().partitionId(), row_block.num_rows
+        columns = [np.full(probe_block.num_rows, fact) for fact in facts]
+        return pa.table([probe_block["id"], *columns], schema.names)
+
+    with settings(spark, {"spark.passagemill.block.maxRows": 50}):
+        met = block_join(probes, rows, meet, schema, row_bytes=8, on=on).toArrow()
+    assert np.bincount(met["probe"], met["n_met"]).tolist() == [200] * n_probes
+    assert np.bincount(met["task"], met["n_met"]).max() <= 50 * 100
+
+
+def test_questions_dealt_to_several_scans_get_the_same_answers(spark, sample_tables):
+    with settings(spark, {"spark.passagemill.block.maxRows": 64}):
+        answers = chat.compare_answers(spark, sample_tables).toArrow()
+    assert_same_rows(answers, run_sql(sample_tables, SQL_OF[chat.compare_answers]))
+
+
 def test_too_many_centroids_are_refused(spark, sample_tables, tiny_limits):
     with pytest.raises(ValueError, match="all centroids"):
         collect_cells(read_table(spark, sample_tables, "start_centroids"), 64)
