@@ -16,12 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from passagemill.functions.matrices import to_vectors
-from passagemill.sources.tables import SCHEMAS, table_path
+from passagemill.sources.tables import table_path
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (table.stem for table in Path(data_dir).glob("*.parquet")):
             path = table_path(data_dir, name)
             files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
             connection.read_parquet(files).create_view(name)
